@@ -20,6 +20,7 @@ Job = Callable[..., DataFrame]
 # These jobs return rows that they have stored themselves.
 STORING_JOBS: tuple[Job, ...] = (
     ingest.ingest_coord_csv,
+    ingest.ingest_zone_csv,
     ingest.prepare_coord_window,
     ingest.prepare_zone_window,
     ingest.unified_trips,

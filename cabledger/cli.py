@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in sorted(JOBS.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input-base", required=True, help="folder of the input tables and CSV folders")
         command.add_argument("--output-base", required=True, help="folder for tables, reports and metrics")
         command.add_argument("--run-tag", default=DEFAULT_RUN_TAG, help="keeps this run's metrics apart")

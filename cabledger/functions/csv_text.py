@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 INTEGER_TEXT = r"-?[0-9]+"
 DOUBLE_TEXT = r"-?[0-9]*\.?[0-9]+"
-TIME_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+TIME_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _NUMBER_OR_TIME = r'^"?[-+0-9.: ]*[0-9](?:[eE][-+]?[0-9]+)? *"?\z'

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabledger.operators.frames import computed_once
+from cabledger.operators.frames import with_costly_column
 from cabledger.sources.tables import literal_rows
 from cabledger.sources.workspace import checkpointed
 
@@ -56,21 +56,26 @@ def kmeans(
     would save less than ``tolerance`` of the cost; one such pass is usually enough.
     """
     centres = _centres_of_cells(points, k, flat_map, cell_km, seed)
-    clusters: dict[Point, Row] = {}
-    for _ in range(max_passes if centres else 0):
+    clusters = _settle(points, centres, k, flat_map, tolerance, max_passes) if centres else {}
+    rows = ((no, *centre, row.points, row.squared_km) for no, (centre, row) in enumerate(sorted(clusters.items()), 1))
+    return literal_rows(points.sparkSession, rows, _CLUSTERS)
+
+
+def _settle(
+    points: DataFrame, centres: list[Point], k: int, flat_map: FlatMap, tolerance: float, max_passes: int
+) -> dict[Point, Row]:
+    """Lloyd's algorithm. A pass is one aggregate and brings back a row for each centre that has points."""
+    for _ in range(max_passes):
         assigned = _assigned(points, centres, flat_map)
         clusters = {centres[row.cluster]: row for row in _cluster_summaries(assigned).collect()}
         cost = sum(row.squared_km for row in clusters.values())
         saving = sum(row.points * flat_map.squared_gap(centre, row.mean) for centre, row in clusters.items())
         vacancies = k - len(clusters) if cost > 0 else 0
         if not vacancies and saving <= tolerance * cost:
-            break
+            return clusters
         centres = _in_order([*(row.mean for row in clusters.values()), *_remotest_points(assigned, vacancies)])
-    else:
-        if centres:
-            log.warning("k-means has not settled after %d passes", max_passes)
-    rows = ((no, *centre, row.points, row.squared_km) for no, (centre, row) in enumerate(sorted(clusters.items()), 1))
-    return literal_rows(points.sparkSession, rows, _CLUSTERS)
+    log.warning("k-means has not settled after %d passes", max_passes)
+    return clusters
 
 
 def _centres_of_cells(points: DataFrame, k: int, flat_map: FlatMap, cell_km: float, seed: int) -> list[Point]:
@@ -92,7 +97,7 @@ def _in_order(centres: Iterable[Sequence[float]]) -> list[Point]:
 def _assigned(points: DataFrame, centres: Sequence[Point], flat_map: FlatMap) -> DataFrame:
     """Each point with the index of its nearest centre, the first if several are, and its squared distance."""
     gaps = F.expr(f"array({', '.join(map(flat_map.squared_km, centres))})")
-    return points.withColumn("gaps", computed_once(gaps)).selectExpr(
+    return with_costly_column(points, "gaps", gaps).selectExpr(
         "latitude", "longitude", "array_min(gaps) AS squared_km", "array_position(gaps, squared_km) - 1 AS cluster"
     )
 

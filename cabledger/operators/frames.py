@@ -30,12 +30,13 @@ def as_rows(label: str, groups: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, for costly expressions that are filtered on later.
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is filtered on later.
 
-    Catalyst copies a plain expression into every filter that mentions it, but never a generator.
+    Catalyst copies a plain column's expression into every filter that mentions it. It cannot look
+    through a generator, so the value passes through one that yields a single row.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def published(**reports: DataFrame) -> dict[str, DataFrame]:

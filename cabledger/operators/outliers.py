@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Added to every variance, so that constant or collinear features can be inverted.
-_RIDGE = 1e-6
+from cabledger.operators.frames import with_costly_column
+from cabledger.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -22,66 +21,64 @@ class Gaussian:
     mean: np.ndarray
     covariance: np.ndarray
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Gaussian | None:
-        """Fit the rows that have all features in one aggregate; None if there are no such rows."""
-        pairs = list(combinations_with_replacement(range(len(features)), 2))
-        covariances = F.array(*(F.covar_pop(features[i], features[j]) for i, j in pairs))
-        mean, upper = rows.dropna(subset=list(features)).agg(F.array(*map(F.avg, features)), covariances).first()
-        if None in mean:
-            return None
-        covariance = np.zeros((len(features), len(features)))
-        for (i, j), value in zip(pairs, upper):
-            covariance[i, j] = covariance[j, i] = value
-        return cls(tuple(features), np.array(mean), covariance + _RIDGE * np.eye(len(features)))
-
-    @classmethod
-    def fit_bulk(cls, rows: DataFrame, features: Sequence[str], max_score: float = 3.0, refits: int = 2) -> Gaussian | None:
-        """Fit, then fit again without the rows above ``max_score``, so outliers cannot mask themselves."""
-        model = cls.fit(rows, features)
-        for _ in range(refits if model else 0):
-            model = cls.fit(model.score(rows).where(F.col("score") <= max_score), features) or model
-        return model
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the ``features_used`` for it, and the ``oddest_feature`` given the others.
 
         A row is judged by the features that it has. Its squared distance is put on the scale of a
         standard normal variable (Wilson and Hilferty, 1931), so scores compare however many these are.
         """
-        size = len(self.features)
-        present = " + ".join(f"if({name} IS NULL, 0, {1 << at})" for at, name in enumerate(self.features))
-        offsets = {
-            f"_offset_{at}": F.zeroifnull(F.col(name) - float(self.mean[at])) for at, name in enumerate(self.features)
-        }
-        precisions = np.array([self._precision(pattern) for pattern in range(1 << size)])
-
-        def precision(i: int, j: int) -> str:
-            return f"array({', '.join(f'{value!r}D' for value in precisions[:, i, j].tolist())})[_present]"
-
-        pulls = {
-            f"_pull_{i}": F.expr(" + ".join(f"{precision(i, j)} * _offset_{j}" for j in range(size))) for i in range(size)
-        }
-        squared_distance = " + ".join(f"_pull_{at} * _offset_{at}" for at in range(size))
-        surprises = ", ".join(
-            f"struct(try_divide(pow(_pull_{at}, 2), {precision(at, at)}) AS surprise, '{name}' AS name)"
-            for at, name in enumerate(self.features)
+        axes = range(len(self.features))
+        present = " + ".join(f"if({name} IS NULL, 0, {1 << i})" for i, name in enumerate(self.features))
+        offsets = [f"zeroifnull({name} - ({self.mean[i]}D)) AS _offset_{i}" for i, name in enumerate(self.features)]
+        pulls = [" + ".join(f"{self._precision(i, j)} * _offset_{j}" for j in axes) + f" AS _pull_{i}" for i in axes]
+        surprises = [f"try_divide(_pull_{i} * _pull_{i}, {self._precision(i, i)}) AS _surprise_{i}" for i in axes]
+        measured = (
+            rows.selectExpr("*", f"{present} AS _present", *offsets)
+            .selectExpr("*", "bit_count(_present) AS features_used", *pulls)
+            .selectExpr("*", "try_divide(2, 9 * features_used) AS _variance", *surprises)
         )
-        used = "nullif(bit_count(_present), 0)"
-        return (
-            rows.withColumns(offsets | {"_present": F.expr(present)})
-            .withColumns(pulls)
-            .select(
-                *rows.columns,
-                F.expr(f"(cbrt(({squared_distance}) / {used}) - 1 + 2 / (9 * {used})) / sqrt(2 / (9 * {used})) AS score"),
-                F.expr("bit_count(_present) AS features_used"),
-                F.expr(f"if(_present > 0, array_max(array({surprises})).name, NULL) AS oddest_feature"),
-            )
+        mean_square = f"try_divide({' + '.join(f'_pull_{i} * _offset_{i}' for i in axes)}, features_used)"
+        score = F.expr(f"(cbrt({mean_square}) - 1 + _variance) / sqrt(_variance)")
+        greatest = f"greatest(0D, {', '.join(f'_surprise_{i}' for i in axes)})"
+        names = " ".join(f"WHEN _surprise_{i} THEN '{name}'" for i, name in enumerate(self.features))
+        return with_costly_column(measured, "score", score).selectExpr(
+            *rows.columns, "score", "features_used", f"CASE {greatest} {names} END AS oddest_feature"
         )
 
-    def _precision(self, pattern: int) -> np.ndarray:
-        """The inverse covariance of the features whose bits are set in ``pattern``, and 0 elsewhere."""
-        present = [at for at in range(len(self.features)) if pattern >> at & 1]
-        inverse = np.zeros_like(self.covariance)
-        inverse[np.ix_(present, present)] = np.linalg.inv(self.covariance[np.ix_(present, present)])
-        return inverse
+    def _precision(self, i: int, j: int) -> str:
+        """SQL for an entry of the inverse covariance of the features whose bits are set in ``_present``."""
+        entries = []
+        for pattern in range(1 << len(self.features)):
+            present = [axis for axis in range(len(self.features)) if pattern >> axis & 1]
+            inverse = np.zeros_like(self.covariance)
+            inverse[np.ix_(present, present)] = np.linalg.inv(self.covariance[np.ix_(present, present)])
+            entries.append(f"{inverse[i, j]}D")
+        return f"array({', '.join(entries)})[_present]"
+
+
+def fit_bulk(
+    rows: DataFrame, features: Sequence[str], resolution: float, max_score: float = 3.0, refits: int = 2
+) -> Gaussian | None:
+    """Fit the rows that have all features; None if there are none.
+
+    The fit is repeated without the rows above ``max_score``, so that outliers cannot mask themselves.
+    One scan counts the rows on a grid of the given ``resolution``, and all fits work on these counts.
+    """
+    snapped = ((F.rint(F.col(name) / resolution) * resolution).alias(name) for name in features)
+    cells = checkpointed(rows.dropna(subset=list(features)).groupBy(*snapped).agg(F.count("*").alias("rows")))
+    model = _fit(cells, features, resolution)
+    for _ in range(refits if model else 0):
+        model = _fit(model.score(cells).where(F.col("score") <= max_score), features, resolution) or model
+    return model
+
+
+def _fit(cells: DataFrame, features: Sequence[str], resolution: float) -> Gaussian | None:
+    products = [*features, *(f"{a} * {b}" for a in features for b in features)]
+    moments = cells.selectExpr(*(f"sum(rows * {product}) / sum(rows)" for product in products)).first()
+    if moments[0] is None:
+        return None
+    size = len(features)
+    mean, second = np.array(moments[:size]), np.reshape(moments[size:], (size, size))
+    # The spread within a cell also keeps constant or collinear features invertible.
+    within_cell = np.eye(size) * resolution**2 / 12
+    return Gaussian(tuple(features), mean, second - np.outer(mean, mean) + within_cell)

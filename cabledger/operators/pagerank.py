@@ -18,42 +18,39 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     to 1. A node without outgoing edges, a dead end, spreads its score evenly over all nodes.
     """
     edges = checkpointed(edges)
-    ends = stack(
-        [
-            edges.selectExpr("source AS node", "weight AS out_weight"),
-            edges.selectExpr("target AS node", "weight AS in_weight"),
-        ]
-    )
+    departures = edges.selectExpr("source AS node", "weight AS out_weight")
+    arrivals = edges.selectExpr("target AS node", "weight AS in_weight")
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("out_weight", "in_weight"))
-    nodes = checkpointed(ends.groupBy("node").agg(*totals))
-    even_share = 1 / max(nodes.count(), 1)
-    steps = checkpointed(_steps(edges, nodes, even_share))
+    nodes = checkpointed(stack([departures, arrivals]).groupBy("node").agg(*totals))
+    steps = checkpointed(_steps(edges, nodes))
 
-    scores = steps.groupBy("target").agg(F.sum("restart").alias("score"))
-    received = F.sum(F.expr(f"{damping}D * share * zeroifnull(score) + {1 - damping}D * restart"))
-    same_node = F.expr("source <=> node")
+    scores = steps.groupBy(F.col("target").alias("holder")).agg(F.sum("restart").alias("score"))
+    received = F.sum(F.expr(f"{damping}D * share * zeroifnull(score) + (1 - {damping}D) * restart"))
     for done in range(1, iterations + 1):
-        passed = steps.join(scores.withColumnRenamed("target", "node"), same_node, "left")
-        scores = passed.groupBy("target").agg(received.alias("score"))
+        passed = steps.join(scores.hint("shuffle_hash"), F.expr("source = holder"), "left")
+        scores = passed.groupBy(F.col("target").alias("holder")).agg(received.alias("score"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpointed(scores)
-    return scores.withColumnRenamed("target", "node").join(nodes, "node")
+    return scores.select("holder.node", "score").join(nodes, "node")
 
 
-def _steps(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+def _steps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``share`` of its score that each source passes to each target, and the ``restart`` share.
 
-    The null node holds the combined score of the dead ends: whatever reaches one of them reaches
-    it too, and it passes an even share to every node. An iteration is then a single join and
-    sum, with no total to compute and hand around in between.
+    A null node holds the combined score of the dead ends: whatever reaches one of them reaches it
+    too, and it passes an even share to every node. An iteration is then a single join and sum, with
+    no total to compute and hand around in between. Nodes are wrapped in structs, where null joins.
     """
-    out_weights = nodes.selectExpr("node AS source", "out_weight")
-    followed = edges.join(out_weights, "source").selectExpr(
-        "source", "target", "weight / out_weight AS share", "0D AS restart"
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    followed = edges.join(nodes.selectExpr("node AS source", "out_weight"), "source")
+    steps = stack(
+        [
+            followed.selectExpr("source", "target", "weight / out_weight AS share", "0D AS restart"),
+            nodes.select(F.col("node").alias("target"), even_share.alias("share"), even_share.alias("restart")),
+        ]
     )
-    spread = nodes.select(
-        F.col("node").alias("target"), F.lit(even_share).alias("share"), F.lit(even_share).alias("restart")
+    return (
+        steps.join(nodes.selectExpr("node AS target", "out_weight = 0 AS is_dead_end"), "target")
+        .withColumn("target", F.explode(F.expr("if(is_dead_end, array(target, NULL), array(target))")))
+        .selectExpr("struct(source AS node) AS source", "struct(target AS node) AS target", "share", "restart")
     )
-    steps = stack([followed, spread]).join(nodes.selectExpr("node AS target", "out_weight"), "target")
-    targets = F.expr("if(out_weight = 0, array(target, NULL), array(target))")
-    return steps.select("source", F.explode(targets).alias("target"), "share", "restart")

@@ -91,7 +91,9 @@ def _rank_at(fraction: Fraction) -> Column:
     return F.expr(f"greatest((group_rows * {numerator} + {denominator - 1}) DIV {denominator}, 1)")
 
 
-def _histogram(counts: DataFrame, keys: Sequence[str], value: str, bin_no: Column, sums: Sequence[str] = ()) -> DataFrame:
+def _histogram(
+    counts: DataFrame, keys: Sequence[str], value: str, bin_no: Column, sums: Sequence[str] = ()
+) -> DataFrame:
     """Rows and value range per bin, with ranks. ``bin_no`` must never fall as the value rises."""
     bins = counts.groupBy(*keys, bin_no.alias("bin_no")).agg(
         F.min(value).alias("low"), F.max(value).alias("high"), *(F.sum(name).alias(name) for name in ("rows", *sums))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions import clock
 from cabledger.functions.geo import KM_PER_MILE, DistanceRoutine, haversine_km
-from cabledger.operators.frames import computed_once
+from cabledger.operators.frames import with_costly_column
 from cabledger.operators.validation import billing_rules, location_rules, passing
 from cabledger.settings import CITY, CONGESTION, MIN_STRAIGHT_KM, BoundingBox, CongestionRule
 from cabledger.sources.layouts import COORDINATES, DROPOFF, PICKUP
@@ -88,7 +88,7 @@ def measurable_trips(
     what the meter ran beyond it, their pace and a congestion flag.
     """
     located = with_calendar(with_motion(passing(trips, location_rules(box))))
-    spanned = located.withColumn("haversine_km", computed_once(distance(*map(F.col, COORDINATES))))
+    spanned = with_costly_column(located, "haversine_km", distance(*map(F.col, COORDINATES)))
     metered, straight = F.col("trip_distance_km"), F.col("haversine_km")
     congested = (F.col("speed_kmh") < congestion.below_kmh) & (metered >= congestion.min_km)
     return spanned.where(straight > min_km).withColumns(

@@ -32,10 +32,10 @@ def count_by_zone_name(
     return named.groupBy("zone_name").agg(F.sum("trips").alias("trips"))
 
 
-def joinability(trips: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """One row that splits the trips by whether their ``key`` is a known id, unknown or null."""
+def joinability(counts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """One row that splits the ``trips_per`` ``key`` by whether that is a known id, unknown or null."""
     known = zone_labels(lookup, key).select(key, F.lit(True).alias("known"))
-    ids = trips_per(trips, key).join(known, key, "left")
+    ids = counts.join(known, key, "left")
     unmatched = F.isnotnull(key) & F.isnull("known")
     classes = {
         "total_rows": F.lit(True),

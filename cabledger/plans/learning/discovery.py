@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.geo import haversine_km, inside
 from cabledger.operators.clustering import FlatMap, kmeans
-from cabledger.operators.frames import computed_once
-from cabledger.operators.outliers import Gaussian
+from cabledger.operators.frames import with_costly_column
+from cabledger.operators.outliers import fit_bulk
 from cabledger.operators.trips import with_motion
 from cabledger.settings import CITY, MIN_STRAIGHT_KM
 from cabledger.sources.layouts import COORD, COORDINATES, DROPOFF, PICKUP
@@ -43,12 +43,12 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     located = inside(CITY, "pickup") & inside(CITY, "dropoff")
     straight_km = F.when(located, haversine_km(*map(F.col, COORDINATES)))
     detour = F.when(F.col("straight_km") > MIN_STRAIGHT_KM, F.expr("trip_distance_km / straight_km"))
-    measured = with_motion(trips).withColumn("straight_km", computed_once(straight_km)).withColumn("detour_ratio", detour)
+    measured = with_costly_column(with_motion(trips).withColumn("straight_km", straight_km), "detour_ratio", detour)
     shown = ["vendorid", PICKUP, DROPOFF, *(column for column, _ in _ASPECTS.values())]
     scaled = F.struct(*(_log_scale(column, unit).alias(name) for name, (column, unit) in _ASPECTS.items()))
-    features = measured.select(*shown, computed_once(scaled).alias("scaled")).select(*shown, "scaled.*")
+    features = with_costly_column(measured, "scaled", scaled).select(*shown, "scaled.*")
 
-    model = Gaussian.fit_bulk(features.where(F.least(*_ASPECTS) > 0), list(_ASPECTS))
+    model = fit_bulk(features.where(F.least(*_ASPECTS) > 0), list(_ASPECTS), resolution=1 / 16)
     scored = model.score(features) if model else features.selectExpr("*", *_NO_SCORE)
     return scored.select(
         *shown,

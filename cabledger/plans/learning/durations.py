@@ -41,7 +41,8 @@ class DurationModel:
         """Add ``predicted_minutes``, from 1 to 180; null only if the model was fitted to no trips."""
         on_curve = trips.withColumns(_features()).withColumn("estimate", self.curve)
         minutes = F.when(F.isnotnull("estimate"), F.expr("least(greatest(exp(estimate), 1), 180)"))
-        return add_effects(on_curve, "estimate", self.effects).select(*trips.columns, minutes.alias("predicted_minutes"))
+        estimated = add_effects(on_curve, "estimate", self.effects)
+        return estimated.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def _features() -> dict[str, Column]:

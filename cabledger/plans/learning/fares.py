@@ -31,9 +31,8 @@ _TIP_GROUPS = (("payment_type", "vendorid"), ("payment_type",))
 def fit_tariff(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the least-squares fare as ``base_fare`` plus ``per_mile`` and ``per_minute`` rates."""
     plausible = with_motion(trips).where(f"{PLAUSIBLE_DURATION} AND {PLAUSIBLE_DISTANCE} AND {PLAUSIBLE_FARE}")
-    return fit_plane(plausible, "fare_amount", "trip_distance", "duration_minutes", keys).selectExpr(
-        *keys, "training_rows", "intercept AS base_fare", "first_slope AS per_mile", "second_slope AS per_minute", "r_squared"
-    )
+    fits = fit_plane(plausible, "fare_amount", "trip_distance", "duration_minutes", keys).drop("target_mean")
+    return fits.withColumnsRenamed({"intercept": "base_fare", "first_slope": "per_mile", "second_slope": "per_minute"})
 
 
 @dataclass(frozen=True)

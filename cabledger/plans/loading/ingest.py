@@ -73,6 +73,11 @@ def ingest_coord_csv(spark: SparkSession, input_base: str, output_base: str | No
     return ingest(open_csv(spark, input_base, COORD.name), COORD, Outputs.under(spark, output_base))
 
 
+def ingest_zone_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+    """Load the 2024 CSV files into a typed table, keeping every record however implausible."""
+    return ingest(open_csv(spark, input_base, ZONE.name), ZONE, Outputs.under(spark, output_base))
+
+
 def prepare_coord_window(
     spark: SparkSession,
     input_base: str,
@@ -97,7 +102,7 @@ def prepare_zone_window(
 
 def ingest_inferred_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the 2015 CSV files with types inferred from all rows, and describe each stored column."""
-    records = read_inferred(open_csv(spark, input_base, COORD.name).lines())
+    records = read_inferred(open_csv(spark, input_base, COORD.name).numbered())
     if not records.columns:
         return literal_rows(spark, [], _COLUMN_REPORT)
     stored = write_table(records, Outputs.under(spark, output_base).table("coord_trips_inferred"))

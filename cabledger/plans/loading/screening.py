@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import is_blank, is_header, parse_record, raw_fields
-from cabledger.operators.frames import computed_once, stack
+from cabledger.operators.frames import stack
 from cabledger.operators.joins import join_side
-from cabledger.sources.csv_files import CsvArchive, data_lines, open_csv
+from cabledger.sources.csv_files import CsvArchive, open_csv
 from cabledger.sources.layouts import LAYOUTS, ZONE, Layout
 from cabledger.sources.lookup import read_lookup_csv
-from cabledger.sources.tables import write_table
-from cabledger.sources.workspace import Outputs, checkpointed, reused
+from cabledger.sources.tables import QUARANTINED, write_sorted_out, write_table
+from cabledger.sources.workspace import Outputs, checkpointed
 
 
-def audit_files(lines: DataFrame, layout: Layout) -> DataFrame:
+def audit_files(files: CsvArchive, layout: Layout) -> DataFrame:
     """Per file, whether it has the header of ``layout`` and how many lines are blank, short or long."""
     line, is_first = F.col("raw_line"), F.col("line_no") == 1
-    shapes = lines.select(
+    shapes = files.lines.select(
         "file_name",
         (is_first & is_header(line, layout.header)).alias("is_header"),
         F.when(is_first, None).when(is_blank(line), 0).otherwise(F.size(raw_fields(line))).alias("fields"),
@@ -33,25 +33,29 @@ def audit_files(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def screen_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Each data line with its parsed ``record`` and, if it is damaged, the ``reason``.
+def screen_lines(files: CsvArchive, layout: Layout) -> DataFrame:
+    """Each data line by ``file_name`` and ``line_no``: as typed columns if it is sound, else as text.
 
-    For an unreadable value, ``bad_column`` names the leftmost column that has one.
+    A damaged line has a ``reason``, and for an unreadable value the leftmost ``bad_column``.
     """
-    misfits = checkpointed(CsvArchive(lines).misfit_files(layout.header)).withColumn("misfit", F.lit(True))
+    misfits = checkpointed(files.misfit_files(layout.header)).withColumn("misfit", F.lit(True))
+    lines = join_side(files.data_lines(), misfits, ["file_name"], "left")
     line = F.col("raw_line")
-    readings = F.struct(raw_fields(line).alias("fields"), parse_record(line, layout.schema).alias("record"))
-    read = join_side(data_lines(lines), misfits, ["file_name"], "left").withColumn("read", computed_once(readings))
-    checked = read.select("*", "read.*").withColumn("unreadable", _first_unreadable(layout))
+    parsed = lines.withColumns({"fields": raw_fields(line), "record": parse_record(line, layout.schema)})
     reason = (
         F.when(F.col("misfit"), "bad_header")
         .when(F.size("fields") < len(layout.columns), "too_few_fields")
         .when(F.size("fields") > len(layout.columns), "too_many_fields")
         .when(F.isnotnull("unreadable"), "bad_value")
     )
-    bad_column = F.when(F.col("reason") == "bad_value", F.col("unreadable")).alias("bad_column")
-    return checked.withColumn("reason", reason).select(
-        "file_name", "line_no", "reason", bad_column, "raw_line", "record"
+    judged = parsed.withColumn("unreadable", _first_unreadable(layout)).withColumn("reason", reason)
+    return judged.selectExpr(
+        "file_name",
+        "line_no",
+        "reason",
+        "if(reason = 'bad_value', unreadable, NULL) AS bad_column",
+        "if(reason IS NULL, NULL, raw_line) AS raw_line",
+        *(f"if(reason IS NULL, record.{name}, NULL) AS {name}" for name in layout.columns),
     )
 
 
@@ -75,19 +79,15 @@ def screen_lookup(entries: DataFrame) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, input_base: str) -> DataFrame:
     """Check the header and field counts of every delivered file, before any of them is loaded."""
-    return stack(audit_files(open_csv(spark, input_base, layout.name).lines(), layout) for layout in LAYOUTS)
+    return stack(audit_files(open_csv(spark, input_base, layout.name).numbered(), layout) for layout in LAYOUTS)
 
 
 def csv_quarantine(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the sound records of the 2024 CSV files; quarantine, and return, the damaged lines."""
-    outputs = Outputs.under(spark, output_base)
-    screened = screen_lines(open_csv(spark, input_base, ZONE.name).lines(), ZONE)
-    text_if_damaged = F.when(F.isnotnull("reason"), F.col("raw_line"))
-    flat = screened.withColumn("raw_line", text_if_damaged).select("*", "record.*").drop("record")
-    with reused(flat) as lines:
-        write_table(lines.where("reason IS NULL").select(*ZONE.columns), outputs.table(ZONE.table))
-        damaged = lines.where("reason IS NOT NULL").drop(*ZONE.columns)
-        return write_table(damaged, outputs.quarantine("zone_lines"))
+    path = Outputs.under(spark, output_base).table("zone_trips_screened")
+    screened = screen_lines(open_csv(spark, input_base, ZONE.name).numbered(), ZONE)
+    stored = write_sorted_out(screened, F.isnull("reason"), path)
+    return stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)
 
 
 def zone_lookup_load(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:

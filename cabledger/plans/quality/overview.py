@@ -7,34 +7,31 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.profiling import null_profile
 from cabledger.operators.ranking import top_rows
 from cabledger.operators.zones import joinability, trips_per, zone_labels
 from cabledger.plans.quality.profile import compare_schemas, extreme_trips
-from cabledger.sources.layouts import LAYOUTS, PICKUP, ZONE
+from cabledger.sources.layouts import LAYOUTS, PICKUP
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.tables import read_as_stored, write_json
-from cabledger.sources.workspace import Outputs
+from cabledger.sources.workspace import Outputs, checkpointed
 
 
-def top_pickup_zones(trips: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` known zones with most pickups, with their names."""
-    named = trips_per(trips, "pulocationid").join(zone_labels(lookup, "pulocationid"), "pulocationid")
+def top_pickup_zones(counts: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
+    """Of the ``trips_per`` pickup zone, the ``k`` known zones with most, and their names."""
+    named = counts.join(zone_labels(lookup, "pulocationid"), "pulocationid")
     return top_rows(named, [F.desc("trips"), "pulocationid"], k)
 
 
 def overview_figures(years: Mapping[int, DataFrame], lookup: DataFrame) -> DataFrame:
-    """Null rates, trips per hour and negative totals of each year; days and zones of the zone layout.
+    """Null rates, trips per hour and negative totals of each year; days and zones too where it has zones.
 
-    Only the null rates read whole rows. Every other figure scans a single column.
+    One scan of a table counts rows and nulls per hour, day and sign, and the figures add these up.
+    The zones take a second scan, of one column.
     """
-    figures = stack(
-        [
-            stack_years(years, _common_figures),
-            stack_years({ZONE.year: years[ZONE.year]}, lambda trips: _zone_layout_figures(trips, lookup)),
-        ]
-    )
+    figures = stack_years(years, lambda trips: _year_figures(trips, lookup))
     return figures.select("data_year", "metric", "column_name", "item", "zone_name", "metric_value")
 
 
@@ -46,30 +43,34 @@ def publish_overview(years: Mapping[int, DataFrame], lookup: DataFrame, outputs:
     return write_json(overview_figures(years, lookup), outputs.metrics("overview", "figures"))
 
 
-def _common_figures(trips: DataFrame) -> DataFrame:
-    return stack(
-        [
-            _figure(null_profile(trips), "null_pct", F.col("null_pct"), "column_name"),
-            _distribution(trips, "hour_trips", F.hour(PICKUP)),
-            _figure(trips.where("total_amount < 0"), "negative_totals", F.count("*")),
-        ]
-    )
-
-
-def _zone_layout_figures(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    zone_id = F.col("pulocationid").alias("item")
-    return stack(
-        [
-            _distribution(trips, "day_trips", F.dayofmonth(PICKUP)),
-            _figure(joinability(trips, lookup, "pulocationid"), "joinability_pct", F.col("joinability_pct")),
-            _figure(top_pickup_zones(trips, lookup), "top_zone", F.col("trips"), zone_id, "zone_name"),
-        ]
-    )
-
-
-def _distribution(trips: DataFrame, metric: str, item: Column) -> DataFrame:
-    counts = trips_per(trips.select(item.cast("bigint").alias("item")), "item")
-    return _figure(counts, metric, F.col("trips"), "item")
+def _year_figures(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    slot = {"hour": F.hour(PICKUP), "day": F.dayofmonth(PICKUP), "is_negative": F.col("total_amount") < 0}
+    slots = checkpointed(null_profile(trips, by=[value.alias(name) for name, value in slot.items()]))
+    # An empty table has no slots, but its columns are still listed.
+    columns = stack([slots, null_profile(trips.where(F.lit(False)))]).groupBy("column_name")
+    null_rates = columns.agg(percent(F.sum("null_count"), F.sum("row_count")).alias("rate"))
+    sizes = slots.where(F.col("column_name") == trips.columns[0])
+    figures = [
+        _figure(null_rates, "null_pct", F.col("rate"), "column_name"),
+        _distribution(sizes, "hour"),
+        _figure(sizes.where("is_negative"), "negative_totals", F.zeroifnull(F.sum("row_count"))),
+    ]
+    if "pulocationid" in map(str.lower, trips.columns):
+        figures += [_distribution(sizes, "day"), *_zone_figures(trips, lookup)]
+    return stack(figures)
+
+
+def _distribution(sizes: DataFrame, part: str) -> DataFrame:
+    totals = sizes.groupBy(F.col(part).cast("bigint").alias("item")).agg(F.sum("row_count").alias("trips"))
+    return _figure(totals, f"{part}_trips", F.col("trips"), "item")
+
+
+def _zone_figures(trips: DataFrame, lookup: DataFrame) -> list[DataFrame]:
+    counts, zone_id = checkpointed(trips_per(trips, "pulocationid")), F.col("pulocationid").alias("item")
+    return [
+        _figure(joinability(counts, lookup, "pulocationid"), "joinability_pct", F.col("joinability_pct")),
+        _figure(top_pickup_zones(counts, lookup), "top_zone", F.col("trips"), zone_id, "zone_name"),
+    ]
 
 
 def _figure(rows: DataFrame, metric: str, value: Column, *labels: Column | str) -> DataFrame:

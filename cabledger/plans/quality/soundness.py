@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.validation import VALID, Rules, billing_rules, geometry_rules, outcome
-from cabledger.operators.zones import joinability
+from cabledger.operators.zones import joinability, trips_per
 from cabledger.sources.layouts import COORD, ZONE
 from cabledger.sources.lookup import read_lookup_csv
-from cabledger.sources.tables import read_trips, write_table
+from cabledger.sources.tables import read_trips, write_sorted_out
 from cabledger.sources.workspace import Outputs
 
 
 def split_by_outcome(trips: DataFrame, rules: Rules, path: str) -> DataFrame:
-    """In one pass, write each trip with its ``outcome`` to ``status=valid`` or ``status=quarantined``."""
-    judged = trips.withColumn("outcome", outcome(rules))
-    status = F.when(F.col("outcome") == VALID, VALID).otherwise("quarantined")
-    return write_table(judged.withColumn("status", status), path, partition_by=["status"])
+    """Store each trip with its ``outcome``, the valid ones apart from the quarantined."""
+    return write_sorted_out(trips.withColumn("outcome", outcome(rules)), F.col("outcome") == VALID, path)
 
 
 def trip_validation_funnel(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
@@ -40,6 +38,6 @@ def text_key_joinability(spark: SparkSession, input_base: str) -> DataFrame:
     """How many trips find their pickup zone, and their dropoff zone, in the raw lookup CSV."""
     trips, lookup = read_trips(spark, input_base, ZONE), read_lookup_csv(spark, input_base)
     return stack(
-        joinability(trips, lookup, key).select(F.lit(end).alias("trip_end"), "*")
+        joinability(trips_per(trips, key), lookup, key).select(F.lit(end).alias("trip_end"), "*")
         for end, key in (("pickup", "pulocationid"), ("dropoff", "dolocationid"))
     )

@@ -59,7 +59,8 @@ def fares_beyond_fences(trips: DataFrame, min_trips: int = 5, reach: float = 1.5
         )
     )
     margin = F.expr("q3_cents - q1_cents") * reach
-    side = F.when(F.expr("total_cents - q3_cents") > margin, "high").when(F.expr("q1_cents - total_cents") > margin, "low")
+    above, below = F.expr("total_cents - q3_cents"), F.expr("q1_cents - total_cents")
+    side = F.when(above > margin, "high").when(below > margin, "low")
     return join_side(billed, checkpointed(quartiles), ROUTE).withColumn("side", side).where("side IS NOT NULL")
 
 

@@ -141,4 +141,5 @@ def trip_geometry(spark: SparkSession, input_base: str) -> DataFrame:
     """Every trip with usable coordinates, with its great-circle distance, speed, detour and congestion flag."""
     motion = ("trip_distance_km", "duration_minutes", "speed_kmh", "duration_per_km")
     geometry = ("haversine_km", "distance_gap_km", "detour_ratio", "congestion_candidate")
-    return measurable_trips(read_trips(spark, input_base, COORD)).select("vendorid", PICKUP, DROPOFF, *motion, *geometry)
+    measurable = measurable_trips(read_trips(spark, input_base, COORD))
+    return measurable.select("vendorid", PICKUP, DROPOFF, *motion, *geometry)

@@ -16,31 +16,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabledger.functions.csv_text import CSV_OPTIONS, is_blank, is_header, parse_record
-from cabledger.operators.frames import computed_once
+from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources import filesystem
-from cabledger.sources.layouts import Layout
+from cabledger.sources.layouts import DROPOFF, PICKUP, Layout
 from cabledger.sources.tables import table_path
 from cabledger.sources.workspace import checkpointed
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
+# Compressed bytes of an archive that are worth a task of their own, and that keep a core busy.
+_MIN_TASK_BYTES = 256 * 1024
+_FULL_TASK_BYTES = 16 * 1024 * 1024
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CsvArchive:
-    """CSV files held as rows of ``file_name``, ``line_no`` and ``raw_line``."""
+    """CSV files held as ``lines``: rows of ``file_name``, ``line_no`` and ``raw_line``.
 
-    table: DataFrame
+    Lines pack tightly and are slow to parse, so a small archive has too few splits for its work.
+    With ``parse_tasks`` they are dealt out to that many tasks first.
+    """
 
-    def lines(self) -> DataFrame:
-        return self.table
+    lines: DataFrame
+    parse_tasks: int | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> CsvArchive:
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+        size, cores = filesystem.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+        too_few_splits = 2 * _MIN_TASK_BYTES <= size < cores * _FULL_TASK_BYTES
+        return cls(lines, min(cores, size // _MIN_TASK_BYTES) if too_few_splits else None)
+
+    def numbered(self) -> CsvArchive:
+        """The files with line numbers, which an archive already has."""
+        return self
+
+    def data_lines(self, containing: str | None = None) -> DataFrame:
+        """The lines that are neither the first of their file nor blank, and hold the pattern ``containing``."""
+        lines = self.lines.where((F.col("line_no") != 1) & ~is_blank(F.col("raw_line")))
+        if containing:
+            lines = lines.where(F.col("raw_line").rlike(containing))
+        if self.parse_tasks:
+            lines = lines.repartition(self.parse_tasks, "file_name", F.expr("line_no DIV 256"))
+        return lines
 
     def misfit_files(self, header: str) -> DataFrame:
         """The ``file_name`` of each file whose line 1 is missing or is not ``header``."""
-        fitting = self.table.where((F.col("line_no") == 1) & is_header(F.col("raw_line"), header))
-        names = self.table.select("file_name", F.lit(False).alias("fits"))
+        fitting = self.lines.where((F.col("line_no") == 1) & is_header(F.col("raw_line"), header))
+        names = self.lines.select("file_name", F.lit(False).alias("fits"))
         votes = names.union(fitting.select("file_name", F.lit(True)))
         files = votes.groupBy("file_name").agg(F.bool_or("fits").alias("fits"))
         return files.where("NOT fits").select("file_name")
@@ -50,22 +76,21 @@ class CsvArchive:
 
         Lines in which the pattern ``line_hint`` does not occur may be left out unparsed.
         """
-        lines = data_lines(self.table)
-        return parse_lines(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, schema)
+        return parse_lines(self.data_lines(line_hint), schema)
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The CSV files in a folder or glob, with the same methods as ``CsvArchive``.
-
-    Spark cuts large files into splits, so no task ever reads a whole one.
-    """
+    """The CSV files in a folder or glob. Spark cuts large ones into splits, unless they are compressed."""
 
     spark: SparkSession
     path: str
 
-    def lines(self) -> DataFrame:
-        """The files' numbered lines. They are copied once, so that two passes see the same splits."""
+    def numbered(self) -> CsvArchive:
+        """The files with line numbers: a line's place in its split, plus the lines of the splits before.
+
+        The lines are copied to the shared folder once, so that both passes see the same splits.
+        """
         placed = placed_lines(self._reader().text(self.path))
         scan = checkpointed(placed.withColumn("position", F.monotonically_increasing_id()))
         split_keys = ["file_name", "split_start"]
@@ -73,13 +98,14 @@ class CsvFolder:
         lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
         offsets = splits.select(*split_keys, (lines_so_far - F.expr("size + first - 1")).alias("offset"))
         numbered = join_side(scan, checkpointed(offsets), split_keys)
-        return numbered.select("file_name", F.expr("position + offset").alias("line_no"), "raw_line")
+        return CsvArchive(numbered.selectExpr("file_name", "position + offset AS line_no", "raw_line"))
 
     def misfit_files(self, header: str) -> DataFrame:
+        """As in ``CsvArchive``; a file's name is its full path."""
         return misfit_files(placed_lines(self._reader().text(self.path)), header)
 
     def records(self, schema: T.StructType, line_hint: str | None = None) -> DataFrame:
-        """The CSV reader pushes the caller's filters into its parser, and so needs no hint."""
+        """As in ``CsvArchive``, but by Spark's CSV source, which pushes filters down without a hint."""
         records = self._reader().schema(schema).options(header=True, **CSV_OPTIONS).csv(self.path)
         return records.select(F.col("_metadata.file_path").alias("file_name"), *map(_finite, schema))
 
@@ -105,7 +131,7 @@ def open_csv(spark: SparkSession, input_base: str, name: str) -> CsvFiles:
     folder, archive = csv_paths(input_base, name)
     if filesystem.exists(spark, folder):
         return CsvFolder(spark, folder)
-    return CsvArchive(spark.read.schema(LINE_SCHEMA).parquet(archive))
+    return CsvArchive.read(spark, archive)
 
 
 def read_trips_csv(
@@ -127,28 +153,24 @@ def read_trips_csv(
 
 def without_files(rows: DataFrame, skipped: DataFrame, layout: Layout) -> DataFrame:
     """The rows that come from none of the ``skipped`` files, with a warning if there are such."""
-    skipped_count = skipped.count()
-    if not skipped_count:
+    example = skipped.first()
+    if example is None:
         return rows
-    log.warning("skipping %d CSV file(s) without the header of the %s layout", skipped_count, layout.name)
+    log.warning("skipping the CSV files without the %s layout's header, such as %s", layout.name, example.file_name)
     return join_side(rows, skipped, ["file_name"], "left_anti")
 
 
 def write_trips_csv(trips: DataFrame, path: str, layout: Layout) -> None:
     """Replace the folder at ``path`` by CSV files in ``layout``, each with a header."""
-    writer = trips.select(*layout.columns).write.mode("overwrite").options(header=True, **CSV_OPTIONS)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither the first of their file nor blank."""
-    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("raw_line")))
+    # A cast writes the fraction of a second only where there is one; a format always would.
+    times = {end: F.col(end).cast("string") for end in (PICKUP, DROPOFF)}
+    writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """``file_name`` and the typed fields of each ``raw_line``."""
-    record = computed_once(parse_record(F.col("raw_line"), schema))
-    return lines.select("file_name", record.alias("record")).select("file_name", "record.*")
+    return with_costly_column(lines, "record", parse_record(F.col("raw_line"), schema)).select("file_name", "record.*")
 
 
 def placed_lines(text: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names between the root of the file system and the end of ``path``."""
     filesystem, located = _locate(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabledger.functions.csv_text import DOUBLE_TEXT, INTEGER_TEXT, TIME_TEXT, matches, raw_fields, unquote
-from cabledger.sources.csv_files import data_lines, parse_lines
+from cabledger.sources.csv_files import CsvArchive
 
 _INT, _BIGINT, _DOUBLE, _TIME = 1, 2, 4, 8
 _NARROWEST_FIRST = {
@@ -18,26 +18,26 @@ _NARROWEST_FIRST = {
 }
 
 
-def infer_schema(lines: DataFrame) -> T.StructType:
+def infer_schema(files: CsvArchive) -> T.StructType:
     """Name the columns after the first file's header, and give each the narrowest lossless type.
 
     Every field of every file has a say. Each task folds its fields into one bit mask per column.
     """
-    names = _column_names(lines)
+    names = _column_names(files.lines)
     cells = F.posexplode(F.slice(raw_fields(F.col("raw_line")), 1, len(names)))
-    fields = data_lines(lines).select(cells.alias("position", "field")).where("""field NOT IN ('', '""')""")
+    fields = files.data_lines().select(cells.alias("position", "field")).where("""field NOT IN ('', '""')""")
     texts = fields.select("position", unquote(F.col("field")).alias("text"))
     masks = dict(texts.groupBy("position").agg(F.bit_and(_readable_as(F.col("text")))).collect())
     return T.StructType([T.StructField(name, _narrowest(masks.get(at, 0))) for at, name in enumerate(names)])
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
+def read_inferred(files: CsvArchive) -> DataFrame:
     """The data lines of all files under their inferred schema; no columns if none has a header."""
-    schema = infer_schema(lines)
+    schema = infer_schema(files)
     if not schema.fields:
-        return lines.select()
+        return files.lines.select()
     by_position = T.StructType([T.StructField(f"_{at}", field.dataType) for at, field in enumerate(schema)])
-    return parse_lines(data_lines(lines), by_position).drop("file_name").toDF(*schema.fieldNames())
+    return files.records(by_position).drop("file_name").toDF(*schema.fieldNames())
 
 
 def _column_names(lines: DataFrame) -> list[str]:

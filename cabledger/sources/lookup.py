@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import INTEGER_TEXT, matches, raw_fields, unquote
-from cabledger.operators.frames import computed_once
+from cabledger.operators.frames import with_costly_column
 from cabledger.sources import filesystem
-from cabledger.sources.csv_files import csv_paths, data_lines, open_csv
+from cabledger.sources.csv_files import CsvArchive, csv_paths, open_csv
 from cabledger.sources.layouts import LOOKUP_SCHEMA
 from cabledger.sources.tables import table_path
 
 
-def parse_lookup_lines(lines: DataFrame) -> DataFrame:
+def parse_lookup(file: CsvArchive) -> DataFrame:
     """``line_no`` and the lookup's columns for each data line.
 
     All fields are read as text. An id that is no integer, padding aside, becomes null and so
     matches nothing, where a plain cast would fail the job.
     """
-    split = data_lines(lines).select("line_no", computed_once(raw_fields(F.col("raw_line"))).alias("fields"))
+    split = with_costly_column(file.data_lines(), "fields", raw_fields(F.col("raw_line"))).select("line_no", "fields")
     texts = {
         name: F.nullif(unquote(F.get("fields", at)), F.lit(""))
         for at, name in enumerate(LOOKUP_SCHEMA.fieldNames())
@@ -35,7 +35,7 @@ def lookup_paths(input_base: str) -> tuple[str, ...]:
 
 
 def read_lookup_csv(spark: SparkSession, input_base: str) -> DataFrame:
-    return parse_lookup_lines(open_csv(spark, input_base, "lookup").lines())
+    return parse_lookup(open_csv(spark, input_base, "lookup").numbered())
 
 
 def read_lookup(spark: SparkSession, input_base: str) -> DataFrame:

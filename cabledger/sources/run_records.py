@@ -12,7 +12,9 @@ from cabledger.sources import filesystem
 from cabledger.sources.tables import literal_rows, write_json
 from cabledger.sources.workspace import Outputs
 
-_STANDARD_FIELDS = "job_name string, window_number int, run_tag string, application_id string, execution_time_seconds double"
+_STANDARD_FIELDS = (
+    "job_name string, window_number int, run_tag string, application_id string, execution_time_seconds double"
+)
 _SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
 
 
@@ -38,9 +40,9 @@ class RunLog:
 
     def record(self, job_name: str, seconds: float, **metrics: bool | int | float | str) -> DataFrame:
         """Write the standard fields and the job's own ``metrics``, and return the stored record."""
-        schema = ", ".join([_STANDARD_FIELDS, *(f"{name} {_SQL_TYPES[type(value)]}" for name, value in metrics.items())])
+        own_fields = (f"{name} {_SQL_TYPES[type(value)]}" for name, value in metrics.items())
         standard = (job_name, self.window_number, self.run_tag, self.spark.conf.get("spark.app.id"), seconds)
-        record = literal_rows(self.spark, [(*standard, *metrics.values())], schema)
+        record = literal_rows(self.spark, [(*standard, *metrics.values())], ", ".join([_STANDARD_FIELDS, *own_fields]))
         return write_json(record, self.outputs.metrics(job_name, self.run_tag))
 
     def recorded(self, job_name: str, fields: str) -> Row | None:

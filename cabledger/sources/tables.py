@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, LAYOUTS, Layout
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def table_path(input_base: str, name: str) -> str:
     """The Parquet file or folder of the table called ``name``."""
@@ -56,6 +59,15 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
+def write_sorted_out(rows: DataFrame, is_sound: Column, path: str) -> DataFrame:
+    """Write the sound rows to the subfolder ``status=accepted`` and the rest to ``status=quarantined``.
+
+    One pass fills both and one commit replaces both, so every row is always in exactly one of them.
+    """
+    status = F.when(is_sound, ACCEPTED).otherwise(QUARANTINED)
+    return write_table(rows.withColumn("status", status), path, partition_by=["status"])
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` by one JSON object per row and return what it now holds."""
     rows.write.mode("overwrite").json(path, ignoreNullFields=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,14 @@ from cabledger.sources.tables import write_json
 from cabledger.sources.workspace import Outputs
 from cabledger.streaming.runner import CATCH_UP, LiveTable, Pace, start_appending, stream_trips
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, saved by its changes, and without the extra read per write that counting it costs.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_csv_ingest(
@@ -57,21 +63,21 @@ def start_deduplication(records: DataFrame, outputs: Outputs, name: str, pace: P
     def new_records(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.where("_is_new").drop("_is_new")
 
-    with _default_setting(records.sparkSession, _STATE_STORE, _ROCKSDB):
+    with _default_settings(records.sparkSession, _LARGE_STATE_SETTINGS):
         return start_appending(counted, new_records, records.schema, outputs, name, pace)
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set ``key`` for a block if it is unset. A stream keeps the settings that it was started with."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that are unset, for a block. A stream keeps what it was started with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def stream_csv_ingest(

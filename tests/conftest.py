@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from cabledger.operators import joins
 from cabledger.sources.workspace import Outputs
+from tests.samples import rough_tables, write_input_base
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,24 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def sample_base(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_base(tmp_path_factory) -> str:
+    return write_input_base(tmp_path_factory.mktemp("rough"), **rough_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_base(tmp_path_factory) -> str:
+    return write_input_base(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "rough", "empty"])
+def any_base(request) -> str:
+    """Each of the three input bases in turn."""
+    return request.getfixturevalue(f"{request.param}_base")
