@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cabledger.plans.demand import hourly, patterns, places
+from cabledger.plans.demand import fleet, hourly, patterns, places
 from cabledger.plans.learning import discovery, durations, fares, forecast
-from cabledger.plans.loading import corrections, ingest, screening
+from cabledger.plans.loading import corrections, ingest, screening, zone_lookup
 from cabledger.plans.operations import full_run, housekeeping, timing
 from cabledger.plans.quality import overview, profile, soundness
-from cabledger.plans.revenue import billing, rate_codes, takings
+from cabledger.plans.revenue import billing, rate_codes, restatement, takings
 from cabledger.plans.traffic import grid, speed, travel_times
 from cabledger.streaming import intake, summaries
 
@@ -26,7 +26,7 @@ STORING_JOBS: tuple[Job, ...] = (
     ingest.unified_trips,
     ingest.export_zone_csv,
     screening.csv_quarantine,
-    screening.zone_lookup_load,
+    zone_lookup.zone_lookup_load,
     corrections.late_trip_upsert,
     corrections.hourly_load_merge,
     overview.eda_metrics_report,
@@ -43,6 +43,7 @@ STORING_JOBS: tuple[Job, ...] = (
 REPORTING_JOBS: tuple[Job, ...] = (
     ingest.ingest_inferred_csv,
     screening.csv_file_audit,
+    zone_lookup.zone_lookup_changes,
     profile.schema_profile,
     profile.anomaly_listing,
     profile.numeric_summary,
@@ -59,6 +60,9 @@ REPORTING_JOBS: tuple[Job, ...] = (
     patterns.weekday_hour_load,
     patterns.year_comparison,
     patterns.window_sweep,
+    patterns.demand_surges,
+    fleet.cabs_on_the_road,
+    fleet.zone_cab_balance,
     places.trips_by_zone_name,
     places.top_zones_per_hour,
     places.route_matrix,
@@ -87,6 +91,8 @@ REPORTING_JOBS: tuple[Job, ...] = (
     billing.total_reconciliation,
     billing.refund_matching,
     billing.route_fare_outliers,
+    restatement.repeated_record_report,
+    restatement.revenue_restatement,
     fares.fare_model,
     fares.tip_prediction,
     durations.duration_prediction,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.catalog import JOBS, REPORTING_JOBS, Job
 from cabledger.operators.joins import JOIN_STRATEGIES
+from cabledger.session import start_session
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER
 from cabledger.sources.inventory import folder_inventory
 from cabledger.sources.run_records import RunLog, Stopwatch
@@ -24,6 +25,7 @@ _JOB_OPTIONS = {
     "hours": ("--hours", {"type": int, "nargs": "+", "help": "pickup hours to report on"}),
     "join_strategy": ("--join-strategy", {"choices": JOIN_STRATEGIES, "help": "how to join the lookup"}),
     "question": ("--question", {"help": "SQL text over the view valid_trips"}),
+    "repeats": ("--repeats", {"type": int, "help": "how often to time each variant"}),
     "pace": ("--every", {"type": Pace, "metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'"}),
 }
 
@@ -67,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cabledger {arguments.command}").getOrCreate()
+    spark = start_session(f"cabledger {arguments.command}")
     if arguments.command == "inventory":
         result = folder_inventory(spark, arguments.folder).orderBy("subfolder")
     else:

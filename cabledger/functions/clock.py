@@ -1,7 +1,8 @@
 """Calendar parts and durations of wall-clock (``timestamp_ntz``) times.
 
-Nothing here depends on the session's time zone. ``date_trunc`` and ``timestampdiff`` do: they
-convert to an instant first, which moves times around a daylight-saving change.
+Everything is derived from whole seconds by integer arithmetic. That keeps it independent of the
+session's time zone, which ``date_trunc`` and ``timestampdiff`` are not, and is several times
+cheaper than ``hour`` and ``to_date``, which build date objects for every row.
 """
 
 from __future__ import annotations
@@ -11,6 +12,11 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
 # The bands of the day with the last hour of each; the hours after them are the late band.
 TIME_BANDS = {"Night": 5, "Morning": 11, "Afternoon": 16, "Evening": 21}
 LATE_BAND = "Late"
@@ -21,33 +27,60 @@ def wall_time(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def whole_seconds(column: str) -> Column:
-    """Seconds since 1970 without their fraction, which ``unix_timestamp`` lifts before 1970."""
-    lifted = f"{column} < TIMESTAMP_NTZ '1970-01-01' AND extract(SECOND FROM {column}) % 1 > 0"
-    return F.expr(f"unix_timestamp({column}) - CAST({lifted} AS INT)")
+def epoch_seconds(time: str) -> Column:
+    """Whole seconds from the start of 1970 to the column ``time``."""
+    return F.expr(_epoch_seconds_sql(time))
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    return wall_time(date(1970, 1, 1)) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
 def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start``, each cut to whole seconds first."""
-    return whole_seconds(end) - whole_seconds(start)
+    return F.expr(f"{_epoch_seconds_sql(end)} - {_epoch_seconds_sql(start)}")
+
+
+def hour_of(time: str) -> Column:
+    return F.expr(f"int(pmod({_epoch_seconds_sql(time)}, {SECONDS_PER_DAY}) DIV {SECONDS_PER_HOUR})")
+
 
+def date_of(time: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor({_epoch_seconds_sql(time)} / {SECONDS_PER_DAY})))")
 
-def in_year(column: str, year: int) -> Column:
+
+def day_of_month(time: str) -> Column:
+    return F.dayofmonth(date_of(time))
+
+
+def month_start(time: str) -> Column:
+    return F.trunc(date_of(time), "month")
+
+
+def in_year(time: str, year: int) -> Column:
     """Whether a time lies in ``year``, as a range, which reaches the scan where ``year()`` can't."""
-    moment = F.col(column)
-    return (moment >= wall_time(date(year, 1, 1))) & (moment < wall_time(date(year + 1, 1, 1)))
+    return F.expr(f"{time} >= TIMESTAMP_NTZ '{year:04d}-01-01' AND {time} < TIMESTAMP_NTZ '{year + 1:04d}-01-01'")
 
 
-def month_start(moment: Column | str) -> Column:
-    return F.trunc(F.to_date(moment), "month")
+def weekday_name(day: str) -> Column:
+    """The English short name of the weekday of the date column ``day``."""
+    return F.expr(f"elt(weekday({day}) + 1, {', '.join(map(repr, WEEKDAYS))})")
 
 
-def weekend_flag(moment: Column | str) -> Column:
-    """1 on Saturday and Sunday, else 0."""
-    return (F.weekday(moment) >= 5).cast("int")
+def weekend_flag(day: Column | str) -> Column:
+    """1 if the date ``day`` is a Saturday or Sunday, else 0."""
+    return (F.weekday(day) >= WEEKDAYS.index("Sat")).cast("int")
 
 
 def time_band(hour: str) -> Column:
     """The name of the band of the day that the column ``hour`` falls in."""
     cases = " ".join(f"WHEN {hour} <= {last} THEN '{band}'" for band, last in TIME_BANDS.items())
     return F.expr(f"CASE {cases} ELSE '{LATE_BAND}' END")
+
+
+def _epoch_seconds_sql(time: str) -> str:
+    """``unix_timestamp`` cuts a fraction off towards 1970, and so is a second late for earlier times."""
+    seconds = f"unix_timestamp({time})"
+    is_late = f"{seconds} <= 0 AND second({time}) != pmod({seconds}, 60)"
+    return f"({seconds} - int({is_late}))"

@@ -1,4 +1,4 @@
-"""Splitting, typing and parsing single lines of CSV text.
+"""Splitting lines of CSV text into fields, and reading fields as typed values.
 
 Commas separate fields. A field may stand in double quotes, and may then hold commas and doubled
 quotes. No record spans lines.
@@ -10,64 +10,44 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+# How values are written. The limits on a double's digits and exponent keep it finite.
+INTEGER_TEXT = r"^-?\d++\z"
+DOUBLE_TEXT = r"^-?(?:\d{0,308}+(?:\.\d++)?+|\d(?:\.\d++)?[eE][-+]?[12]?\d?\d)\z"
+TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
-INTEGER_TEXT = r"-?[0-9]+"
-DOUBLE_TEXT = r"-?[0-9]*\.?[0-9]+"
-TIME_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+# Casts that are too lenient: they take "NaN", "12d" or "5.", and the "2024-01" of a cut-off line.
+_CHECKED_BEFORE_CAST = {"double": DOUBLE_TEXT, "timestamp_ntz": TIME_TEXT}
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_NUMBER_OR_TIME = r'^"?[-+0-9.: ]*[0-9](?:[eE][-+]?[0-9]+)? *"?\z'
-# Anything but the characters of numbers, times and the usual flags, or a point without a digit.
-_UNUSUAL = r'[^-0-9,:" NY](?<!\.(?=[0-9]))'
-_USUAL_LINE_BYTES = 300
 
 
-def is_blank(line: Column) -> Column:
-    return F.trim(line) == ""
+def is_blank(line: str) -> Column:
+    return F.expr(f"trim({line}) = ''")
 
 
-def is_header(line: Column, header: str) -> Column:
-    """Whether ``line`` is ``header``, ignoring case."""
-    return line.rlike(rf"(?i)^{re.escape(header)}\z")
+def is_header(line: str, header: str) -> Column:
+    """Whether the column ``line`` is ``header``, ignoring case."""
+    return F.col(line).rlike(rf"(?i)^{re.escape(header)}\z")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether all of ``text`` matches ``pattern``."""
-    return text.rlike(rf"^(?>{pattern})\z")
+def split_fields(line: str) -> Column:
+    """The fields of the column ``line`` as an array of texts, without their quoting."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(F.col(line).contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def field_at(fields: str, position: int) -> Column:
+    """A text from the array column ``fields``; null if it is missing or empty."""
+    return F.expr(f"nullif(get({fields}, {position}), '')")
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
-    unquoted = F.regexp_replace(field, r'^"|"\z|"(")', "$1")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+def read_as(text: str, data_type: str) -> Column:
+    """The column ``text`` as a value of ``data_type``, or null if it is unreadable as one."""
+    value = f"try_cast({text} AS {data_type})"
+    pattern = _CHECKED_BEFORE_CAST.get(data_type)
+    return F.expr(f"if({text} RLIKE r'{pattern}', {value}, NULL)" if pattern else value)
 
 
-def parse_record(line: Column, schema: T.StructType) -> Column:
-    """A line as a struct: missing, empty and unreadable fields are null, surplus ones ignored."""
-    unusual = (F.octet_length(line) > _USUAL_LINE_BYTES) | line.rlike(_UNUSUAL)
-    readable = F.when(unusual, _without_false_numbers(line, schema)).otherwise(line)
-    return F.from_csv(readable, schema.toDDL(), CSV_OPTIONS)
-
-
-def _without_false_numbers(line: Column, schema: T.StructType) -> Column:
-    """Empty the fields that only Java would take for numbers, such as ``NaN``, ``12d`` or ``5.``.
-
-    Surplus fields go too, since the parser gives up on a line with many thousands of them.
-    """
-    text_positions = [at for at, column in enumerate(schema) if column.dataType == T.StringType()]
-
-    def checked(field: Column, position: Column) -> Column:
-        overflows = F.abs(F.btrim(field, F.lit('"')).try_cast("double")).eqNullSafe(float("inf"))
-        keep = position.isin(text_positions) | (field.rlike(_NUMBER_OR_TIME) & ~overflows)
-        return F.when(keep, field).otherwise('""')
-
-    return F.array_join(F.transform(F.slice(raw_fields(line), 1, len(schema)), checked), ",")
+def _unquote(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'^"|"\z|"(")', "$1")).otherwise(field)

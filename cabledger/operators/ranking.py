@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.sources.workspace import checkpointed
 
+_BUCKETS_PER_PLACE = 16
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered in a leading ``place``.
@@ -30,6 +32,25 @@ def top_rows_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_rows_by_each(
+    rows: DataFrame, label: str, scores: Mapping[str, Column], ties: Sequence[Column], k: int
+) -> DataFrame:
+    """For each of ``scores``, named in ``label``, the ``k`` rows with the greatest non-null one.
+
+    However many lists there are, this takes two scans and sorts next to nothing. The first deals
+    the rows into a few buckets and finds each one's maximum. At least ``k`` rows reach the ``k``-th
+    of these maxima, so the second scan can pass over every row that does not.
+    """
+    bucket = F.pmod(F.hash(*rows.columns), _BUCKETS_PER_PLACE * k)
+    maxima = rows.groupBy(bucket).agg(*(F.max(score).alias(name) for name, score in scores.items()))
+    kth_maxima = (F.expr(f"get(sort_array(array_agg({name}), false), {k - 1}) AS {name}") for name in scores)
+    floors = maxima.agg(F.struct(*kth_maxima)).scalar()
+    contending = {name: F.when(score < floors[name], None).otherwise(score) for name, score in scores.items()}
+    contenders = rows.withColumns(contending).unpivot(rows.columns, list(scores), label, "_score")
+    ranked = top_rows_per_group(contenders.where("_score IS NOT NULL"), [label], [F.desc("_score"), *ties], k)
+    return ranked.select(label, "place", *rows.columns)
+
+
 def with_grand_total(groups: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over all of ``groups`` to each of them, as ``name``.
 

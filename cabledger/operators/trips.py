@@ -12,7 +12,7 @@ from cabledger.functions.geo import KM_PER_MILE, DistanceRoutine, haversine_km
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.validation import billing_rules, location_rules, passing
 from cabledger.settings import CITY, CONGESTION, MIN_STRAIGHT_KM, BoundingBox, CongestionRule
-from cabledger.sources.layouts import COORDINATES, DROPOFF, PICKUP
+from cabledger.sources.layouts import COORDINATES, DROPOFF, PICKUP, Layout
 
 
 def picked_up(
@@ -25,9 +25,9 @@ def picked_up(
     if year is not None:
         trips = trips.where(clock.in_year(PICKUP, year))
     if hours is not None:
-        trips = trips.where(F.hour(PICKUP).isin(list(hours)))
+        trips = trips.where(clock.hour_of(PICKUP).isin(list(hours)))
     if days is not None:
-        trips = trips.where(F.dayofmonth(PICKUP).isin(list(days)))
+        trips = trips.where(clock.day_of_month(PICKUP).isin(list(days)))
     return trips
 
 
@@ -49,15 +49,20 @@ def with_motion(trips: DataFrame) -> DataFrame:
 
 def with_calendar(trips: DataFrame) -> DataFrame:
     """Add the date, hour, weekday, weekend flag and time band of the pickup."""
-    dated = trips.withColumns(
+    dated = trips.withColumns({"pickup_date": clock.date_of(PICKUP), "pickup_hour": clock.hour_of(PICKUP)})
+    return dated.withColumns(
         {
-            "pickup_date": F.to_date(PICKUP),
-            "pickup_hour": F.hour(PICKUP),
-            "weekday": F.dayname(PICKUP),
-            "is_weekend": clock.weekend_flag(PICKUP),
+            "weekday": clock.weekday_name("pickup_date"),
+            "is_weekend": clock.weekend_flag("pickup_date"),
+            "time_band": clock.time_band("pickup_hour"),
         }
     )
-    return dated.withColumn("time_band", clock.time_band("pickup_hour"))
+
+
+def with_window_keys(trips: DataFrame, layout: Layout) -> DataFrame:
+    """Add what a window cuts ``layout`` by: ``pickup_hour`` and, if it has days, ``pickup_day``."""
+    by_day = {"pickup_day": clock.day_of_month(PICKUP)} if layout.windowed_by_day else {}
+    return trips.withColumns({"pickup_hour": clock.hour_of(PICKUP)} | by_day)
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:

@@ -11,22 +11,38 @@ from cabledger.sources.workspace import checkpointed
 
 # Trips have no id. These columns, and whether the row is a refund, tell one from another.
 TRIP_IDENTITY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
+TRIP_KEY = (*TRIP_IDENTITY, "is_refund")
+
+
+def with_trip_key(trips: DataFrame) -> DataFrame:
+    """Add ``is_refund``, which completes ``TRIP_KEY``; a row without a total is no refund."""
+    return trips.withColumn("is_refund", F.expr("(total_amount < 0) IS TRUE"))
+
+
+def never_corrected(trips: DataFrame) -> DataFrame:
+    """Add the null ``received_at`` of rows that no delivery has touched."""
+    return trips.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Per ``TRIP_KEY``, the row that was received last; of several such, the greatest.
+
+    This is an aggregate and not a window, so the versions of one trip need not meet in one task.
+    """
+    version = F.struct("received_at", *(column for column in ZONE.columns if column not in TRIP_KEY))
+    newest = with_trip_key(versions).groupBy(*TRIP_KEY).agg(F.max(version).alias("newest"))
+    return newest.select(*TRIP_KEY, "newest.*")
 
 
 def merge_versions(stored: DataFrame, late: DataFrame) -> DataFrame:
     """Let the newest version of each delivered trip replace all its stored rows, or add it.
 
-    Both sides have the zone layout and ``received_at``, which is null in rows that no delivery has
-    touched. Earlier winners compete again, and ties go to the greatest row, so the order of the
-    deliveries does not matter and one applied twice changes nothing.
+    Both sides have the zone layout and ``received_at``. Earlier winners compete again, so the order
+    of the deliveries does not matter and one applied twice changes nothing.
     """
     columns = [*ZONE.columns, "received_at"]
-    key = [*TRIP_IDENTITY, "is_refund"]
-    is_refund = F.expr("(total_amount < 0) IS TRUE").alias("is_refund")
-    stored, late = (rows.select(*columns, is_refund) for rows in (stored, late))
-
-    versions = late.union(stored.where("received_at IS NOT NULL"))
-    version = F.struct("received_at", *(column for column in ZONE.columns if column not in key))
-    winners = checkpointed(versions.groupBy(*key).agg(F.max(version).alias("won")).select(*key, "won.*"))
-    untouched = join_side(stored.where("received_at IS NULL"), winners.select(*key), key, "left_anti")
+    stored, late = stored.select(*columns), late.select(*columns)
+    winners = checkpointed(newest_versions(late.union(stored.where("received_at IS NOT NULL"))))
+    originals = with_trip_key(stored.where("received_at IS NULL"))
+    untouched = join_side(originals, winners.select(*TRIP_KEY), TRIP_KEY, "left_anti")
     return untouched.select(*columns).union(winners.select(*columns))

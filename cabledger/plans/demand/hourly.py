@@ -32,32 +32,48 @@ ORDER BY trips DESC, round(total_revenue, 2) DESC, pickup_date, pickup_hour
 LIMIT 10
 """
 
-_AVERAGED = ("passenger_count", "duration_minutes", "trip_distance", "total_amount")
+HOUR = ("pickup_date", "pickup_hour")
 
 
-def hourly_measures(valid: DataFrame, counted: str = "vendorid") -> DataFrame:
-    """Trips, zones, means and revenue per date and hour, and the ``hour_rows`` behind them.
+def hourly_totals(valid: DataFrame, counted: str = "vendorid") -> DataFrame:
+    """Additive totals of valid trips, in a few rows per date and hour, for a table or a stream.
 
     ``trips`` counts the rows in which ``counted`` is not null, or all of them for "*". The others
     still count in every other measure.
+
+    An hour's zones are kept as bit sets, one row for every 64 consecutive ids in use. That is exact
+    for any ids, shuffles far less than a distinct count, and unlike that works on a stream.
     """
-    return valid.groupBy("pickup_date", "pickup_hour").agg(
+    return valid.groupBy(*HOUR, F.shiftright("pulocationid", 6).alias("zone_block")).agg(
         F.count(counted).alias("trips"),
-        F.count_distinct("pulocationid").alias("unique_pickup_zones"),
-        *(F.avg(column).alias(f"avg_{column}") for column in _AVERAGED),
+        F.count("*").alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, int(pulocationid & 63))")).alias("zone_bits"),
+        F.count("passenger_count").alias("rows_with_passengers"),
+        *(F.sum(name).alias(name) for name in ("passenger_count", "duration_seconds", "trip_distance", "total_amount")),
+    )
+
+
+def hourly_measures(totals: DataFrame) -> DataFrame:
+    """Trips, zones, means and revenue per date and hour of ``hourly_totals``, and the ``hour_rows`` behind them."""
+    return totals.groupBy(*HOUR).agg(
+        F.sum("trips").alias("trips"),
+        F.expr("zeroifnull(sum(bit_count(zone_bits)))").alias("unique_pickup_zones"),
+        F.expr("try_divide(sum(passenger_count), sum(rows_with_passengers))").alias("avg_passenger_count"),
+        F.expr("sum(duration_seconds) / 60 / sum(rows)").alias("avg_duration_minutes"),
+        F.expr("sum(trip_distance) / sum(rows)").alias("avg_trip_distance"),
+        F.expr("sum(total_amount) / sum(rows)").alias("avg_total_amount"),
         F.sum("total_amount").alias("total_revenue"),
-        F.count("*").alias("hour_rows"),
+        F.sum("rows").alias("hour_rows"),
     )
 
 
 def hourly_load(valid: DataFrame) -> DataFrame:
     """``hourly_measures`` with each hour's time band, and its trips as a share of all valid rows."""
-    measures = hourly_measures(valid)
-    hour, figures = measures.columns[:2], measures.columns[2:-1]
+    measures = hourly_measures(hourly_totals(valid))
     return with_grand_total(measures, "hour_rows", "all_rows").select(
-        *hour,
+        *HOUR,
         time_band("pickup_hour").alias("time_band"),
-        *figures,
+        *measures.drop(*HOUR, "hour_rows").columns,
         percent("trips", "all_rows").alias("trip_share_pct"),
     )
 

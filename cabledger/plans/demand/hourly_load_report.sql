@@ -1,7 +1,8 @@
 -- The ten busiest hours of window 245.
 SELECT
-    row_number() OVER (ORDER BY count(vendorid) DESC, round(sum(total_amount) * 100) DESC, pickup_date, pickup_hour)::INT
-        AS place,
+    row_number() OVER (
+        ORDER BY count(vendorid) DESC, round(sum(total_amount) * 100) DESC, pickup_date, pickup_hour
+    )::INT AS place,
     pickup_date, pickup_hour, time_band,
     count(vendorid) AS trips,
     count(DISTINCT pulocationid) AS unique_pickup_zones,

@@ -6,12 +6,13 @@ from collections import Counter
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import weekend_flag
+from cabledger.functions.clock import day_of_month, hour_of, weekday_name, weekend_flag
 from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.trips import overall_speed_kmh, picked_up, valid_trips
+from cabledger.operators.zones import trips_per
 from cabledger.settings import WINDOW_CYCLE, TripWindow
 from cabledger.sources.layouts import COORD, PICKUP, ZONE
 from cabledger.sources.tables import literal_rows, read_trips, read_years
@@ -27,7 +28,7 @@ def load_by_hour_of_week(trips: DataFrame, year: int) -> DataFrame:
     )
     weekdays_in_year = F.lit(_weekday_counts(year))[F.min(F.weekday("pickup_date"))]
     return days.groupBy(
-        F.dayname("pickup_date").alias("weekday"), "pickup_hour", weekend_flag("pickup_date").alias("is_weekend")
+        weekday_name("pickup_date").alias("weekday"), "pickup_hour", weekend_flag("pickup_date").alias("is_weekend")
     ).agg(
         F.sum("day_trips").alias("trips"),
         (F.sum("day_trips") / weekdays_in_year).alias("trips_per_day"),
@@ -44,11 +45,30 @@ def _weekday_counts(year: int) -> list[int]:
     return [counts[weekday] for weekday in range(7)]
 
 
+def surge_days(trips: DataFrame, year: int, min_ratio: float = 1.5, weeks: int = 4) -> DataFrame:
+    """The days of ``year`` with at least ``min_ratio`` times their ``usual_trips``, and their busiest hour.
+
+    Usual is the median of the same weekday from ``weeks`` before to ``weeks`` after, which follows
+    the season and ignores other surges. Days without any trip are missing data and do not count.
+    A surplus within four standard deviations of a random count is put down to chance.
+    """
+    hours = trips_per(valid_trips(picked_up(trips, year)), "pickup_date", "pickup_hour")
+    days = hours.groupBy("pickup_date", weekday_name("pickup_date").alias("weekday")).agg(
+        F.sum("trips").alias("trips"),
+        F.min_by("pickup_hour", F.struct(-F.col("trips"), "pickup_hour")).alias("peak_hour"),
+    )
+    around = Window.partitionBy("weekday").orderBy(F.unix_date("pickup_date")).rangeBetween(-7 * weeks, 7 * weeks)
+    compared = days.withColumn("usual_trips", F.percentile("trips", 0.5).over(around)).selectExpr(
+        "pickup_date", "weekday", "trips", "usual_trips", "trips / usual_trips AS surge_ratio", "peak_hour"
+    )
+    return compared.where(F.col("surge_ratio") >= min_ratio).where("trips - usual_trips > 4 * sqrt(usual_trips)")
+
+
 def compare_years(years: Mapping[int, DataFrame]) -> DataFrame:
     """Trips, mean total and speed of two years side by side, per month and band of the day."""
     earlier, later = sorted(years)
     valid = stack_years({year: valid_trips(picked_up(trips, year)) for year, trips in years.items()})
-    cells = valid.groupBy("data_year", F.month(PICKUP).alias("month_no"), "time_band").agg(
+    cells = valid.groupBy("data_year", F.month("pickup_date").alias("month_no"), "time_band").agg(
         F.count("*").alias("trips"),
         F.avg("total_amount").alias("avg_total"),
         overall_speed_kmh().alias("speed_kmh"),
@@ -79,11 +99,11 @@ def window_sizes(coord_trips: DataFrame, zone_trips: DataFrame) -> DataFrame:
     schema = "window_number int, start_hour int, start_day int, hour int, day int"
     counts = stack(
         picked_up(trips, year)
-        .groupBy(F.hour(PICKUP).alias("hour"), day.alias("day"))
+        .groupBy(hour_of(PICKUP).alias("hour"), day.alias("day"))
         .agg(F.count("*").alias(f"rows_{year}"))
         for trips, year, day in (
             (coord_trips, COORD.year, F.lit(_ANY_DAY)),
-            (zone_trips, ZONE.year, F.dayofmonth(PICKUP)),
+            (zone_trips, ZONE.year, day_of_month(PICKUP)),
         )
     )
     return (
@@ -99,6 +119,11 @@ def weekday_hour_load(spark: SparkSession, input_base: str) -> DataFrame:
     return load_by_hour_of_week(read_trips(spark, input_base, ZONE), ZONE.year)
 
 
+def demand_surges(spark: SparkSession, input_base: str) -> DataFrame:
+    """The days of 2024 that were far busier than their weekday and season explain."""
+    return surge_days(read_trips(spark, input_base, ZONE), ZONE.year)
+
+
 def year_comparison(spark: SparkSession, input_base: str) -> DataFrame:
     """Demand, price and speed of 2015 and 2024 by month and band of the day."""
     return compare_years(read_years(spark, input_base))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import weekend_flag
+from cabledger.functions.clock import date_of, hour_of, weekend_flag
 from cabledger.operators.regression import add_effects, fit_effects, fit_plane
 from cabledger.operators.trips import with_motion
 from cabledger.plans.learning.samples import PLAUSIBLE_DISTANCE, PLAUSIBLE_DURATION, split_by_day
@@ -49,7 +49,7 @@ def _features() -> dict[str, Column]:
     return {
         "log_miles": F.log1p("trip_distance"),
         "log_miles_squared": F.pow(F.log1p("trip_distance"), 2),
-        "hour_slot": weekend_flag(PICKUP) * 24 + F.hour(PICKUP),
+        "hour_slot": weekend_flag(date_of(PICKUP)) * 24 + hour_of(PICKUP),
     }
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cabledger.functions.clock import day_of_month
 from cabledger.sources.layouts import PICKUP
 
 PLAUSIBLE_DURATION = "duration_minutes BETWEEN 1 AND 180"
@@ -18,5 +18,5 @@ def split_by_day(trips: DataFrame, last_training_day: int = 24) -> tuple[DataFra
 
     Whole days are held out, so that copies of a record never land on both sides.
     """
-    day = F.dayofmonth(PICKUP)
+    day = day_of_month(PICKUP)
     return trips.where(day <= last_training_day), trips.where(day > last_training_day)

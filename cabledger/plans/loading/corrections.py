@@ -6,83 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabledger.functions.clock import month_start
+from cabledger.functions.clock import date_of, in_year
 from cabledger.operators.joins import join_side
 from cabledger.operators.trips import valid_trips, with_calendar
-from cabledger.operators.upsert import merge_versions
-from cabledger.plans.demand.hourly import hourly_measures
+from cabledger.operators.upsert import merge_versions, never_corrected
+from cabledger.plans.demand.hourly import HOUR, hourly_measures, hourly_totals
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, PICKUP, ZONE
 from cabledger.sources.revisable import RevisableTable
 from cabledger.sources.tables import read_late_trips, read_trips
 from cabledger.sources.workspace import Outputs, checkpointed
 
-_HOUR = ["pickup_date", "pickup_hour"]
-_STORED_TRIP_SCHEMA = T.StructType([*LATE_TRIP_SCHEMA, T.StructField("pickup_month", T.DateType())])
-_STORED_LOAD_SCHEMA = (
+_LOAD_COLUMNS = (
     "pickup_date date, pickup_hour int, trips bigint, unique_pickup_zones bigint,"
     " total_revenue double, refreshed boolean"
 )
+_ONLY_PART = 0
 
 
 def trip_table(spark: SparkSession, path: str) -> RevisableTable:
-    """The stored trips, by month of pickup. A correction never moves a trip to another month."""
-    return RevisableTable(spark, path, _STORED_TRIP_SCHEMA, partition_by=("pickup_month",))
+    """The stored trips in 13 parts: one per pickup month of their year, and part 0 for all others.
 
-
-def load_table(spark: SparkSession, path: str) -> RevisableTable:
-    """The stored hourly load. At 8,784 rows a year it needs no partitions."""
-    return RevisableTable(spark, path, _STORED_LOAD_SCHEMA)
-
-
-def as_stored(trips: DataFrame) -> DataFrame:
-    """Trips in the form of ``trip_table``; without a ``received_at`` they count as never corrected."""
-    if "received_at" not in trips.columns:
-        trips = trips.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    return trips.withColumn("pickup_month", month_start(PICKUP))
+    A correction never moves a trip to another month. Trips arrive roughly in order, so a task writes
+    to few parts, and the table can be filled without a shuffle.
+    """
+    month = F.when(in_year(PICKUP, ZONE.year), F.month(date_of(PICKUP))).otherwise(0)
+    return RevisableTable(spark, path, LATE_TRIP_SCHEMA, part=month)
 
 
-def in_months_of(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The stored trips of the months in which ``late`` has pickups, as a filter that prunes partitions."""
-    months = [month for (month,) in late.select(month_start(PICKUP)).distinct().collect()]
-    month = F.col("pickup_month")
-    return stored.where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+def load_table(spark: SparkSession, path: str) -> RevisableTable:
+    """The stored hourly load. At 8,784 rows a year, one part is enough."""
+    return RevisableTable(spark, path, T.StructType.fromDDL(_LOAD_COLUMNS), part=F.lit(_ONLY_PART))
 
 
 def apply_deliveries(table: RevisableTable, late: DataFrame) -> None:
-    """Merge ``late`` into a ``trip_table``, rewriting only the months that it touches."""
-    table.revise(as_stored(merge_versions(in_months_of(table.read(), late), late)))
+    """Merge ``late`` into a ``trip_table``, reading and rewriting only the months that it touches."""
+    touched = table.parts_of(late)
+    if touched:
+        table.revise(merge_versions(table.read(touched), late), touched)
 
 
 def stored_load(trips: DataFrame, refreshed: bool = False) -> DataFrame:
     """The valid trips' load per hour, in the form of ``load_table``."""
-    load = hourly_measures(valid_trips(trips)).select(*_HOUR, "trips", "unique_pickup_zones", "total_revenue")
-    return load.withColumn("refreshed", F.lit(refreshed))
+    load = hourly_measures(hourly_totals(valid_trips(trips)))
+    return load.select(*HOUR, "trips", "unique_pickup_zones", "total_revenue", F.lit(refreshed).alias("refreshed"))
 
 
 def refresh_load(table: RevisableTable, stored: DataFrame, late: DataFrame) -> None:
     """Recompute the hours of a ``load_table`` in which ``late`` has pickups.
 
     Distinct zones cannot be corrected by differences, so these hours are rebuilt from their trips.
-    ``stored`` has to hold all earlier deliveries, and may already hold this one.
+    ``stored`` has to hold all earlier deliveries for them, and may already hold this one.
     """
-    touched = checkpointed(with_calendar(late).select(*_HOUR).dropna().distinct())
-    affected = join_side(with_calendar(in_months_of(stored, late)), touched, _HOUR, "left_semi")
+    touched = checkpointed(with_calendar(late).select(*HOUR).dropna().distinct())
+    affected = join_side(with_calendar(stored), touched, HOUR, "left_semi")
     rebuilt = stored_load(merge_versions(affected, late), refreshed=True)
-    table.revise(table.read().join(touched, _HOUR, "left_anti").unionByName(rebuilt))
+    table.revise(table.read().join(touched, list(HOUR), "left_anti").unionByName(rebuilt), [_ONLY_PART])
 
 
 def late_trip_upsert(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store the 2024 trips, merge the late deliveries into them and return the resulting table."""
-    table = trip_table(spark, Outputs.under(spark, output_base).table("zone_trips_corrected"))
-    table.create(as_stored(read_trips(spark, input_base, ZONE)))
+    table = trip_table(spark, Outputs.under(spark, output_base).revisable("zone_trips"))
+    table.create(never_corrected(read_trips(spark, input_base, ZONE)))
     apply_deliveries(table, read_late_trips(spark, input_base))
-    return table.read().drop("pickup_month")
+    return table.read()
 
 
 def hourly_load_merge(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store the hourly load of 2024, then refresh just the hours that late deliveries touch."""
-    table = load_table(spark, Outputs.under(spark, output_base).table("hourly_load"))
+    table = load_table(spark, Outputs.under(spark, output_base).revisable("hourly_load"))
     trips = read_trips(spark, input_base, ZONE)
     table.create(stored_load(trips))
-    refresh_load(table, as_stored(trips), read_late_trips(spark, input_base))
+    refresh_load(table, never_corrected(trips), read_late_trips(spark, input_base))
     return table.read()

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabledger.operators.frames import stack_years
-from cabledger.operators.trips import picked_up
+from cabledger.operators.trips import picked_up, with_window_keys
 from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
-from cabledger.sources.csv_files import CsvFiles, CsvFolder, open_csv, read_trips_csv, write_trips_csv
+from cabledger.sources.csv_files import CsvFiles, CsvFolder, open_csv
+from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
 from cabledger.sources.inference import read_inferred
-from cabledger.sources.layouts import COORD, PICKUP, ZONE, Layout
+from cabledger.sources.layouts import COORD, ZONE, Layout
 from cabledger.sources.tables import literal_rows, read_trips, read_years, write_json, write_table
 from cabledger.sources.workspace import Outputs
 
@@ -41,10 +42,7 @@ def write_window(trips: DataFrame, layout: Layout, window: TripWindow, outputs:
     The table gains ``pickup_hour`` and, if it is cut to days, ``pickup_day``. It is partitioned by
     the last of these.
     """
-    days = _window_days(layout, window)
-    kept = picked_up(trips, layout.year, window.hours, days).withColumn("pickup_hour", F.hour(PICKUP))
-    if days is not None:
-        kept = kept.withColumn("pickup_day", F.dayofmonth(PICKUP))
+    kept = with_window_keys(picked_up(trips, layout.year, window.hours, _window_days(layout, window)), layout)
     return write_table(kept, outputs.table(layout.window_table), partition_by=kept.columns[-1:], compact=True)
 
 

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import is_blank, is_header, parse_record, raw_fields
-from cabledger.operators.frames import stack
+from cabledger.functions.csv_text import is_blank, is_header, split_fields
+from cabledger.operators.frames import stack, with_costly_column
 from cabledger.operators.joins import join_side
-from cabledger.sources.csv_files import CsvArchive, open_csv
+from cabledger.sources.csv_files import CsvArchive, named_fields, open_csv
+from cabledger.sources.csv_trips import typed_columns
 from cabledger.sources.layouts import LAYOUTS, ZONE, Layout
-from cabledger.sources.lookup import read_lookup_csv
-from cabledger.sources.tables import QUARANTINED, write_sorted_out, write_table
+from cabledger.sources.tables import QUARANTINED, write_sorted_out
 from cabledger.sources.workspace import Outputs, checkpointed
 
 
 def audit_files(files: CsvArchive, layout: Layout) -> DataFrame:
     """Per file, whether it has the header of ``layout`` and how many lines are blank, short or long."""
-    line, is_first = F.col("raw_line"), F.col("line_no") == 1
+    is_first = F.col("line_no") == 1
+    field_count = F.when(is_blank("raw_line"), 0).otherwise(F.size(split_fields("raw_line")))
     shapes = files.lines.select(
         "file_name",
-        (is_first & is_header(line, layout.header)).alias("is_header"),
-        F.when(is_first, None).when(is_blank(line), 0).otherwise(F.size(raw_fields(line))).alias("fields"),
+        (is_first & is_header("raw_line", layout.header)).alias("is_header"),
+        F.when(~is_first, field_count).alias("fields"),
     )
     fields, width = F.col("fields"), len(layout.columns)
     return shapes.groupBy(F.lit(layout.name).alias("layout"), "file_name").agg(
@@ -39,13 +40,13 @@ def screen_lines(files: CsvArchive, layout: Layout) -> DataFrame:
     A damaged line has a ``reason``, and for an unreadable value the leftmost ``bad_column``.
     """
     misfits = checkpointed(files.misfit_files(layout.header)).withColumn("misfit", F.lit(True))
-    lines = join_side(files.data_lines(), misfits, ["file_name"], "left")
-    line = F.col("raw_line")
-    parsed = lines.withColumns({"fields": raw_fields(line), "record": parse_record(line, layout.schema)})
+    texts = named_fields(join_side(files.data_lines(), misfits, ["file_name"], "left"), layout.columns)
+    record = F.struct(*(value.alias(name) for name, value in typed_columns(layout).items()))
+    parsed = with_costly_column(texts, "record", record)
     reason = (
         F.when(F.col("misfit"), "bad_header")
-        .when(F.size("fields") < len(layout.columns), "too_few_fields")
-        .when(F.size("fields") > len(layout.columns), "too_many_fields")
+        .when(F.col("field_count") < len(layout.columns), "too_few_fields")
+        .when(F.col("field_count") > len(layout.columns), "too_many_fields")
         .when(F.isnotnull("unreadable"), "bad_value")
     )
     judged = parsed.withColumn("unreadable", _first_unreadable(layout)).withColumn("reason", reason)
@@ -60,23 +61,11 @@ def screen_lines(files: CsvArchive, layout: Layout) -> DataFrame:
 
 
 def _first_unreadable(layout: Layout) -> Column:
-    """The first column that is null in ``record`` although its place in ``fields`` is not empty."""
-    lost = (
-        f"""WHEN record.{name} IS NULL AND get(fields, {at}) NOT IN ('', '""') THEN '{name}'"""
-        for at, name in enumerate(layout.columns)
-    )
+    """The first column that is null in ``record`` although its text is not."""
+    lost = (f"WHEN record.{name} IS NULL AND {name} IS NOT NULL THEN '{name}'" for name in layout.columns)
     return F.expr(f"CASE {' '.join(lost)} END")
 
 
-def screen_lookup(entries: DataFrame) -> DataFrame:
-    """Give each parsed lookup line a ``status``: "ok", "repeated" after an id's first line, or "bad_id"."""
-    first_lines = entries.groupBy("locationid").agg(F.min("line_no").alias("first_line"))
-    status = (
-        F.when(F.isnull("locationid"), "bad_id").when(F.expr("line_no > first_line"), "repeated").otherwise("ok")
-    )
-    return entries.join(first_lines, "locationid", "left").select(*entries.columns, status.alias("status"))
-
-
 def csv_file_audit(spark: SparkSession, input_base: str) -> DataFrame:
     """Check the header and field counts of every delivered file, before any of them is loaded."""
     return stack(audit_files(open_csv(spark, input_base, layout.name).numbered(), layout) for layout in LAYOUTS)
@@ -88,12 +77,3 @@ def csv_quarantine(spark: SparkSession, input_base: str, output_base: str | None
     screened = screen_lines(open_csv(spark, input_base, ZONE.name).numbered(), ZONE)
     stored = write_sorted_out(screened, F.isnull("reason"), path)
     return stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)
-
-
-def zone_lookup_load(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Store the hand-edited lookup CSV with one row per zone id, and say what became of each line."""
-    outputs = Outputs.under(spark, output_base)
-    entries = checkpointed(screen_lookup(read_lookup_csv(spark, input_base)))
-    write_table(entries.where("status = 'ok'").drop("line_no", "status"), outputs.table("zone_lookup"))
-    write_table(entries.where("status != 'ok'"), outputs.quarantine("lookup_lines"))
-    return entries

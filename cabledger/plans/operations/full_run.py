@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from cabledger.plans.quality.overview import publish_overview
 from cabledger.plans.revenue.rate_codes import timed_rate_code_arms
 from cabledger.plans.revenue.takings import route_and_tip_figures
 from cabledger.plans.traffic.speed import speed_reports
+from cabledger.session import side_by_side
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER, MIDDAY_HOURS, TripWindow
 from cabledger.sources.csv_files import csv_paths, open_csv
 from cabledger.sources.inventory import fingerprint
@@ -27,13 +29,14 @@ from cabledger.sources.workspace import Outputs
 logger = logging.getLogger(__name__)
 
 
-def run_stage(log: RunLog, name: str, paths: Sequence[str], work: Callable[[], DataFrame]) -> int:
-    """Do ``work``, which returns its stored output, record it, and return the output's row count.
+def run_stage(log: RunLog, work: Callable[[], DataFrame], paths: Sequence[str]) -> int:
+    """Do ``work``, which returns its stored output, record it by name, and return the output's row count.
 
     ``paths`` are all that the stage reads and writes. The record is written last and holds their
     fingerprint. A stage is skipped only while that still holds, so a stop half way, another window
     number, a new delivery or a damaged output each make it run again.
     """
+    name = work.__name__
     earlier = log.recorded(name, "window_number int, fingerprint string, output_rows bigint")
     if earlier and (earlier.window_number, earlier.fingerprint) == (log.window_number, fingerprint(log.spark, paths)):
         logger.info("stage %s is up to date", name)
@@ -60,17 +63,29 @@ class FullRun:
         lookup = lookup_paths(self.input_base)
         ingested = self.outputs.table(COORD.table)
         coord_window, zone_window = (self.outputs.table(layout.window_table) for layout in (COORD, ZONE))
-        stages = {
-            self.ingest_coord_csv: [*coord_csv, ingested],
-            self.prepare_coord_window: [ingested, coord_window],
-            self.prepare_zone_window: [*zone_csv, zone_window],
-            self.eda_metrics_report: [coord_window, zone_window, *lookup, self.outputs.metrics("overview")],
-            self.route_tip_correlation_report: [coord_window, zone_window, self.outputs.report("routes_and_tips")],
-            self.hourly_load_report: [zone_window, self.outputs.report("hourly_load")],
-            self.speed_report: [ingested, self.outputs.report("speed")],
-            self.rate_code_report: [ingested, *coord_csv, *lookup, self.outputs.report("rate_codes")],
-        }
-        return {work.__name__: run_stage(self._log, work.__name__, paths, work) for work, paths in stages.items()}
+        report = self.outputs.report
+        # Each stage with the paths that it reads and writes. It depends only on earlier waves.
+        waves = [
+            {
+                self.ingest_coord_csv: [*coord_csv, ingested],
+                self.prepare_zone_window: [*zone_csv, zone_window],
+            },
+            {
+                self.prepare_coord_window: [ingested, coord_window],
+                self.hourly_load_report: [zone_window, report("hourly_load")],
+                self.speed_report: [ingested, report("speed")],
+                self.rate_code_report: [ingested, *coord_csv, *lookup, report("rate_codes")],
+            },
+            {
+                self.eda_metrics_report: [coord_window, zone_window, *lookup, self.outputs.metrics("overview")],
+                self.route_tip_correlation_report: [coord_window, zone_window, report("routes_and_tips")],
+            },
+        ]
+        output_rows = {}
+        for wave in waves:
+            stages = {work.__name__: partial(run_stage, self._log, work, paths) for work, paths in wave.items()}
+            output_rows |= zip(stages, side_by_side(self.spark, *stages.values()))
+        return output_rows
 
     def ingest_coord_csv(self) -> DataFrame:
         return ingest(open_csv(self.spark, self.input_base, COORD.name), COORD, self.outputs)

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import day_of_month
 from cabledger.operators.validation import VALID, billing_rules, outcome
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER
 from cabledger.sources.inventory import folder_inventory
 from cabledger.sources.layouts import PICKUP, ZONE
 from cabledger.sources.run_records import RunLog, Stopwatch
-from cabledger.sources.tables import read_trips, write_table
+from cabledger.sources.tables import read_trips, write_parquet
 from cabledger.sources.workspace import Outputs
 
 
 def output_inventory(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store the 2024 trips by day of the month, then list each day's rows, files and bytes."""
     path = Outputs.under(spark, output_base).table("zone_trips_by_day")
-    trips = read_trips(spark, input_base, ZONE).withColumn("pickup_day", F.dayofmonth(PICKUP))
-    write_table(trips, path, partition_by=["pickup_day"], compact=True)
+    trips = read_trips(spark, input_base, ZONE).withColumn("pickup_day", day_of_month(PICKUP))
+    write_parquet(trips, path, partition_by=["pickup_day"], compact=True)
     day = F.substring_index("subfolder", "=", -1).try_cast("int")
     return folder_inventory(spark, path).select(day.alias("pickup_day"), "*").drop("subfolder")
 

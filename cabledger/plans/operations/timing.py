@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import contextlib
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.geo import haversine_km, numpy_haversine
 from cabledger.operators.joins import JOIN_STRATEGIES
 from cabledger.operators.trips import measurable_trips, picked_up, valid_trips
-from cabledger.plans.demand.hourly import busiest_hours, busiest_hours_by_sql, hourly_measures
-from cabledger.plans.revenue import rate_codes
+from cabledger.plans.demand.hourly import busiest_hours, busiest_hours_by_sql, hourly_measures, hourly_totals
+from cabledger.plans.revenue.rate_codes import rate_code_counts, rate_code_counts_by_sql, rate_codes_by_zone_name
 from cabledger.plans.traffic.speed import speed_by_hour, speed_by_hour_sql
 from cabledger.settings import DEFAULT_RUN_TAG, MIDDAY_HOURS
-from cabledger.sources.csv_files import open_csv, read_trips_csv
+from cabledger.sources.csv_files import CsvFolder, open_csv
+from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
 from cabledger.sources.layouts import COORD, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.run_records import Stopwatch
@@ -24,95 +28,111 @@ from cabledger.sources.tables import literal_rows, read_trips, write_json, write
 from cabledger.sources.workspace import Outputs
 
 _TIMINGS = (
-    "run_tag string, report string, choice string, variant string, seconds double,"
-    " relative_time double, result_rows bigint, same_result boolean"
+    "run_tag string, report string, variant string, seconds double, relative_time double,"
+    " result_rows bigint, same_result boolean, operators string"
 )
+# The physical operators that tell the variants apart: scans, joins and calls to Python.
+_TELLING_OPERATORS = re.compile(r"FileScan \w+|\w+Join\b|\w+EvalPython\b")
 
 
 class Comparison(NamedTuple):
-    """Ways to compute a ``report`` from the same rows that differ in one ``choice``.
+    """Ways to compute a ``report`` from the same rows, of which the first is the baseline.
 
-    The first variant is the baseline. The variants must agree on all columns but the ``estimated``.
+    The variants must agree on all columns but the ``estimated``.
     """
 
     report: str
-    choice: str
     variants: Mapping[str, Callable[[], DataFrame]]
     estimated: tuple[str, ...] = ()
 
 
+class _Run(NamedTuple):
+    seconds: float
+    rows: int
+    checksum: int
+    operators: str
+
+
 def time_comparisons(
-    spark: SparkSession, comparisons: Iterable[Comparison], run_tag: str, repeats: int = 2
+    spark: SparkSession, comparisons: Iterable[Comparison], run_tag: str, repeats: int = 1
 ) -> DataFrame:
-    """Each variant's best time, relative to the baseline too, and whether their results agree.
+    """Each variant's best time of ``repeats``, relative to the baseline too, and whether their results agree.
 
-    Nothing is cached, and the variants take turns, so that warming up does not count against the first.
+    Nothing is cached. The baseline first runs once untimed, so that warming up does not count against it.
     """
     rows = []
-    for report, choice, variants, estimated in comparisons:
-        seconds, digests = dict.fromkeys(variants, float("inf")), {}
-        for name in list(variants) * repeats:
-            watch = Stopwatch()
-            digests[name] = _digest(variants[name](), estimated)
-            seconds[name] = min(seconds[name], watch.seconds)
-        baseline = next(iter(variants))
-        for name, digest in digests.items():
-            agrees = (digest.rows, digest.exact) == (digests[baseline].rows, digests[baseline].exact)
-            relative = seconds[name] / seconds[baseline]
-            rows.append((run_tag, report, choice, name, seconds[name], relative, digest.rows, agrees))
+    for report, variants, estimated in comparisons:
+        _run(next(iter(variants.values())), estimated)
+        best = {name: min(_run(build, estimated) for _ in range(repeats)) for name, build in variants.items()}
+        baseline = next(iter(best.values()))
+        for name, run in best.items():
+            agrees = (run.rows, run.checksum) == (baseline.rows, baseline.checksum)
+            relative = run.seconds / baseline.seconds
+            rows.append((run_tag, report, name, run.seconds, relative, run.rows, agrees, run.operators))
     return literal_rows(spark, rows, _TIMINGS)
 
 
-def _digest(result: DataFrame, estimated: tuple[str, ...]) -> Row:
-    """Compute every value of ``result``, and reduce them to checksums that ignore the order of rows.
+def _run(build: Callable[[], DataFrame], estimated: tuple[str, ...]) -> _Run:
+    """Plan a result and compute every value of it, the estimated ones included."""
+    watch = Stopwatch()
+    result = build()
+    rows, exact, _ = result.agg(F.count("*"), _checksum(result.drop(*estimated)), _checksum(result)).first()
+    return _Run(watch.seconds, rows, exact, _operators(result))
 
-    Doubles count with single precision, which hides the order in which they were summed.
-    """
 
-    def checksum(columns: Iterable[tuple[str, str]]):
-        values = (F.col(name).cast("float") if kind == "double" else name for name, kind in columns)
-        return F.sum(F.hash(*values))
+def _checksum(result: DataFrame) -> Column:
+    """Aggregate: a hash of all rows in any order. Single precision hides in which order doubles were summed."""
+    values = (F.col(name).cast("float") if kind == "double" else name for name, kind in result.dtypes)
+    return F.zeroifnull(F.sum(F.hash(*values)))
 
-    exact = checksum(column for column in result.dtypes if column[0] not in estimated)
-    return result.agg(F.count("*").alias("rows"), exact.alias("exact"), checksum(result.dtypes)).first()
 
+def _operators(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return ", ".join(sorted(set(_TELLING_OPERATORS.findall(plan.getvalue()))))
 
-def standard_comparisons(spark: SparkSession, input_base: str, outputs: Outputs) -> list[Comparison]:
+
+def standard_comparisons(spark: SparkSession, input_base: str, outputs: Outputs) -> Iterator[Comparison]:
     """Entry points, distance routines, join strategies and file formats of the main reports."""
     valid = valid_trips(read_trips(spark, input_base, ZONE))
-    trips, lookup = read_trips(spark, input_base, COORD), read_lookup(spark, input_base)
-    midday = picked_up(trips, hours=MIDDAY_HOURS)
-    built_in, in_python = (measurable_trips(midday, routine) for routine in (haversine_km, numpy_haversine()))
-    files = open_csv(spark, input_base, COORD.name)
-    files_as_parquet = write_table(read_trips_csv(files, COORD).trips, outputs.table("coord_trips_timed"))
-
-    hourly_entry_points = {
-        "dataframe": lambda: busiest_hours(hourly_measures(valid, counted="*")).drop("place", "hour_rows"),
-        "sql": partial(busiest_hours_by_sql, valid),
-    }
-    speed_entry_points = {"dataframe": partial(speed_by_hour, built_in), "sql": partial(speed_by_hour_sql, built_in)}
-    routines = {"built_in": partial(speed_by_hour, built_in), "pandas_udf": partial(speed_by_hour, in_python)}
-    rate_entry_points = {
-        "dataframe": partial(rate_codes.rate_code_counts, trips),
-        "sql": partial(rate_codes.rate_code_counts_by_sql, trips),
-    }
-    strategies = {name: partial(rate_codes.rate_codes_by_zone_name, trips, lookup, name) for name in JOIN_STRATEGIES}
-    formats = {
-        "parquet": partial(rate_codes.rate_code_counts, files_as_parquet),
-        "csv": partial(rate_codes.rate_code_counts_from_csv, files),
+    hours = hourly_measures(hourly_totals(valid, counted="*")).drop("hour_rows")
+    yield Comparison(
+        "busiest_hours",
+        {"dataframe": lambda: busiest_hours(hours).drop("place"), "sql": partial(busiest_hours_by_sql, valid)},
+    )
+
+    trips = read_trips(spark, input_base, COORD)
+    midday = partial(measurable_trips, picked_up(trips, hours=MIDDAY_HOURS))
+    speed_variants = {
+        "dataframe": lambda: speed_by_hour(midday(haversine_km)),
+        "sql": lambda: speed_by_hour_sql(midday(haversine_km)),
+        "pandas_udf": lambda: speed_by_hour(midday(numpy_haversine())),
     }
-    return [
-        Comparison("busiest_hours", "entry_point", hourly_entry_points),
-        Comparison("speed", "entry_point", speed_entry_points, ("median_duration_minutes", "p90_duration_minutes")),
-        Comparison("speed", "distance_routine", routines),
-        Comparison("rate_codes", "entry_point", rate_entry_points),
-        Comparison("rate_codes", "join_strategy", strategies),
-        Comparison("rate_codes", "file_format", formats),
-    ]
+    yield Comparison("speed", speed_variants, estimated=("median_duration_minutes", "p90_duration_minutes"))
+
+    entry_points = {"dataframe": partial(rate_code_counts, trips), "sql": partial(rate_code_counts_by_sql, trips)}
+    yield Comparison("rate_codes", entry_points)
+
+    joined = partial(rate_codes_by_zone_name, trips, read_lookup(spark, input_base))
+    yield Comparison("rate_codes_by_zone_name", {name: partial(joined, name) for name in JOIN_STRATEGIES})
+
+    formats = _in_both_formats(read_trips_csv(open_csv(spark, input_base, COORD.name), COORD).trips, outputs)
+    yield Comparison("delivered_rate_codes", {name: partial(rate_code_counts, rows) for name, rows in formats.items()})
+
+
+def _in_both_formats(trips: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
+    """Store the same trips as Parquet and as plain CSV files, and read each back."""
+    as_parquet, folder = write_table(trips, outputs.export("timed_parquet")), outputs.export("timed_csv")
+    write_trips_csv(as_parquet, folder, COORD)
+    return {"parquet": as_parquet, "csv": read_trips_csv(CsvFolder(trips.sparkSession, folder), COORD).trips}
 
 
 def report_timing_comparison(
-    spark: SparkSession, input_base: str, output_base: str | None = None, run_tag: str = DEFAULT_RUN_TAG
+    spark: SparkSession,
+    input_base: str,
+    output_base: str | None = None,
+    run_tag: str = DEFAULT_RUN_TAG,
+    repeats: int = 1,
 ) -> DataFrame:
     """Time the main reports in all their variants, and store the times as JSON under ``run_tag``.
 
@@ -120,4 +140,4 @@ def report_timing_comparison(
     """
     outputs = Outputs.under(spark, output_base)
     path = outputs.metrics("report_timings", run_tag)
-    return write_json(time_comparisons(spark, standard_comparisons(spark, input_base, outputs), run_tag), path)
+    return write_json(time_comparisons(spark, standard_comparisons(spark, input_base, outputs), run_tag, repeats), path)

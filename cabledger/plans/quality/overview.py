@@ -3,78 +3,84 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import day_of_month, hour_of
 from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
-from cabledger.operators.profiling import null_profile
 from cabledger.operators.ranking import top_rows
 from cabledger.operators.zones import joinability, trips_per, zone_labels
 from cabledger.plans.quality.profile import compare_schemas, extreme_trips
-from cabledger.sources.layouts import LAYOUTS, PICKUP
+from cabledger.session import side_by_side
+from cabledger.sources.layouts import LAYOUTS, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.tables import read_as_stored, write_json
 from cabledger.sources.workspace import Outputs, checkpointed
 
 
-def top_pickup_zones(counts: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
-    """Of the ``trips_per`` pickup zone, the ``k`` known zones with most, and their names."""
+def table_figures(trips: DataFrame, by_day: bool) -> DataFrame:
+    """The null rate of each column, the negative totals, and the trips per hour and, ``by_day``, per day.
+
+    One scan counts rows, nulls and negative totals per hour and day. Each of these slots then adds
+    its counts to the figures that it belongs to.
+    """
+    counts = [
+        F.count("*").alias("rows"),
+        F.expr("count_if(total_amount < 0)").alias("negatives"),
+        *(F.expr(f"count(*) - count(`{name}`) AS nulls_{at}") for at, name in enumerate(trips.columns)),
+    ]
+    slots = trips.groupBy(hour_of(PICKUP).alias("hour"), day_of_month(PICKUP).alias("day")).agg(*counts)
+    # A slot without rows makes even an empty table list its columns.
+    empty_slot = trips.where("false").agg(*counts)
+    units = ("hour", "day") if by_day else ("hour",)
+    shares = [
+        "'negative_totals', NULL, NULL, negatives",
+        *(f"'null_pct', {name!r}, NULL, nulls_{at}" for at, name in enumerate(trips.columns)),
+        *(f"'{unit}_trips', NULL, bigint({unit}), nullif(rows, 0)" for unit in units),
+    ]
+    shared = stack([slots, empty_slot]).selectExpr(
+        "rows", f"stack({len(shares)}, {', '.join(shares)}) AS (metric, column_name, item, share)"
+    )
+    total = F.sum("share")
+    value = F.when(F.col("metric") == "null_pct", percent(total, F.sum("rows"))).otherwise(total)
+    return shared.where("share IS NOT NULL").groupBy("metric", "column_name", "item").agg(value.alias("metric_value"))
+
+
+def zone_figures(trips: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
+    """The percentage of pickups in a known zone, and the ``k`` known zones with most, with their names."""
+    counts = checkpointed(trips_per(trips, "pulocationid"))
+    known = joinability(counts, lookup, "pulocationid")
     named = counts.join(zone_labels(lookup, "pulocationid"), "pulocationid")
-    return top_rows(named, [F.desc("trips"), "pulocationid"], k)
+    busiest = top_rows(named, [F.desc("trips"), "pulocationid"], k)
+    return stack(
+        [
+            known.selectExpr("'joinability_pct' AS metric", "joinability_pct AS metric_value"),
+            busiest.selectExpr("'top_zone' AS metric", "pulocationid AS item", "zone_name", "trips AS metric_value"),
+        ]
+    )
 
 
 def overview_figures(years: Mapping[int, DataFrame], lookup: DataFrame) -> DataFrame:
-    """Null rates, trips per hour and negative totals of each year; days and zones too where it has zones.
-
-    One scan of a table counts rows and nulls per hour, day and sign, and the figures add these up.
-    The zones take a second scan, of one column.
-    """
-    figures = stack_years(years, lambda trips: _year_figures(trips, lookup))
+    """The ``table_figures`` of each year, and the ``zone_figures`` of the year that has zones."""
+    tables = {layout.year: table_figures(years[layout.year], layout.windowed_by_day) for layout in LAYOUTS}
+    zones = {ZONE.year: zone_figures(years[ZONE.year], lookup)}
+    figures = stack([stack_years(tables), stack_years(zones)])
     return figures.select("data_year", "metric", "column_name", "item", "zone_name", "metric_value")
 
 
 def publish_overview(years: Mapping[int, DataFrame], lookup: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the schemas, extreme trips and figures of both years as JSON, and return the figures."""
-    schemas = compare_schemas({layout.table: years[layout.year] for layout in LAYOUTS})
-    write_json(schemas, outputs.metrics("overview", "schemas"))
-    write_json(stack_years(years, extreme_trips), outputs.metrics("overview", "anomalies"))
-    return write_json(overview_figures(years, lookup), outputs.metrics("overview", "figures"))
-
-
-def _year_figures(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    slot = {"hour": F.hour(PICKUP), "day": F.dayofmonth(PICKUP), "is_negative": F.col("total_amount") < 0}
-    slots = checkpointed(null_profile(trips, by=[value.alias(name) for name, value in slot.items()]))
-    # An empty table has no slots, but its columns are still listed.
-    columns = stack([slots, null_profile(trips.where(F.lit(False)))]).groupBy("column_name")
-    null_rates = columns.agg(percent(F.sum("null_count"), F.sum("row_count")).alias("rate"))
-    sizes = slots.where(F.col("column_name") == trips.columns[0])
-    figures = [
-        _figure(null_rates, "null_pct", F.col("rate"), "column_name"),
-        _distribution(sizes, "hour"),
-        _figure(sizes.where("is_negative"), "negative_totals", F.zeroifnull(F.sum("row_count"))),
-    ]
-    if "pulocationid" in map(str.lower, trips.columns):
-        figures += [_distribution(sizes, "day"), *_zone_figures(trips, lookup)]
-    return stack(figures)
-
-
-def _distribution(sizes: DataFrame, part: str) -> DataFrame:
-    totals = sizes.groupBy(F.col(part).cast("bigint").alias("item")).agg(F.sum("row_count").alias("trips"))
-    return _figure(totals, f"{part}_trips", F.col("trips"), "item")
-
-
-def _zone_figures(trips: DataFrame, lookup: DataFrame) -> list[DataFrame]:
-    counts, zone_id = checkpointed(trips_per(trips, "pulocationid")), F.col("pulocationid").alias("item")
-    return [
-        _figure(joinability(counts, lookup, "pulocationid"), "joinability_pct", F.col("joinability_pct")),
-        _figure(top_pickup_zones(counts, lookup), "top_zone", F.col("trips"), zone_id, "zone_name"),
-    ]
-
-
-def _figure(rows: DataFrame, metric: str, value: Column, *labels: Column | str) -> DataFrame:
-    return rows.select(F.lit(metric).alias("metric"), *labels, value.cast("double").alias("metric_value"))
+    """Write the figures, extreme trips and schemas of both years as JSON, and return the figures."""
+    folder = partial(outputs.metrics, "overview")
+    figures, _, _ = side_by_side(
+        lookup.sparkSession,
+        lambda: write_json(overview_figures(years, lookup), folder("figures")),
+        lambda: write_json(stack_years(years, extreme_trips), folder("anomalies")),
+        lambda: write_json(compare_schemas({each.table: years[each.year] for each in LAYOUTS}), folder("schemas")),
+    )
+    return figures
 
 
 def eda_metrics_report(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:

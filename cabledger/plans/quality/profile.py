@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import month_start
-from cabledger.operators.frames import stack, stack_years
+from cabledger.operators.frames import stack_years
 from cabledger.operators.profiling import describe, log_histogram, null_profile
-from cabledger.operators.ranking import top_rows
+from cabledger.operators.ranking import top_rows_by_each
 from cabledger.operators.trips import with_motion
 from cabledger.sources.layouts import CHARGES, LAYOUTS, PICKUP, ZONE
 from cabledger.sources.tables import literal_rows, read_as_stored, read_years
@@ -33,17 +33,12 @@ def compare_schemas(tables: Mapping[str, DataFrame]) -> DataFrame:
 def extreme_trips(trips: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` longest distances, longest durations and most negative totals, by ``kind``."""
     shown = ("trip_distance", "duration_minutes", "total_amount")
-    figures = with_motion(trips).select(*shown)
-    lists = {
-        "distance": ("trip_distance IS NOT NULL", F.desc("trip_distance")),
-        "duration": ("duration_minutes IS NOT NULL", F.desc("duration_minutes")),
-        "negative_total": ("total_amount < 0", F.asc("total_amount")),
+    scores = {
+        "distance": F.col("trip_distance"),
+        "duration": F.col("duration_minutes"),
+        "negative_total": F.expr("if(total_amount < 0, -total_amount, NULL)"),
     }
-    ties = [F.desc_nulls_last(column) for column in shown]
-    return stack(
-        top_rows(figures.where(eligible), [worst_first, *ties], k).select(F.lit(kind).alias("kind"), "*")
-        for kind, (eligible, worst_first) in lists.items()
-    )
+    return top_rows_by_each(with_motion(trips).select(*shown), "kind", scores, list(map(F.desc_nulls_last, shown)), k)
 
 
 def schema_profile(spark: SparkSession, input_base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.validation import VALID, Rules, billing_rules, geometry_rules, outcome
 from cabledger.operators.zones import joinability, trips_per
-from cabledger.sources.layouts import COORD, ZONE
+from cabledger.session import side_by_side
+from cabledger.sources.layouts import COORD, ZONE, Layout
 from cabledger.sources.lookup import read_lookup_csv
 from cabledger.sources.tables import read_trips, write_sorted_out
 from cabledger.sources.workspace import Outputs
@@ -23,13 +26,13 @@ def split_by_outcome(trips: DataFrame, rules: Rules, path: str) -> DataFrame:
 def trip_validation_funnel(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store each year's valid and rejected trips apart, and count what each rule removes."""
     outputs = Outputs.under(spark, output_base)
-    judged = {
-        layout.year: split_by_outcome(
-            read_trips(spark, input_base, layout), rules, outputs.table(f"{layout.table}_validated")
-        )
-        for layout, rules in ((COORD, geometry_rules()), (ZONE, billing_rules()))
-    }
-    counts = stack_years(judged).groupBy("data_year", "outcome").agg(F.count("*").alias("row_count"))
+
+    def judged(layout: Layout, rules: Rules) -> tuple[int, DataFrame]:
+        path = outputs.table(f"{layout.table}_validated")
+        return layout.year, split_by_outcome(read_trips(spark, input_base, layout), rules, path)
+
+    years = side_by_side(spark, partial(judged, COORD, geometry_rules()), partial(judged, ZONE, billing_rules()))
+    counts = stack_years(dict(years)).groupBy("data_year", "outcome").agg(F.count("*").alias("row_count"))
     year_rows = F.sum("row_count").over(Window.partitionBy("data_year"))
     return counts.withColumn("share_pct", percent("row_count", year_rows))
 

@@ -9,7 +9,8 @@ from cabledger.operators.frames import stack
 from cabledger.operators.trips import paid_trips
 from cabledger.operators.zones import count_by_zone_name, trips_per
 from cabledger.settings import DEFAULT_RUN_TAG
-from cabledger.sources.csv_files import CsvFiles, open_csv, read_trips_csv
+from cabledger.sources.csv_files import CsvFiles, open_csv
+from cabledger.sources.csv_trips import read_trips_csv
 from cabledger.sources.layouts import COORD
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.run_records import RunLog, Stopwatch
@@ -30,12 +31,6 @@ def rate_code_counts_by_sql(trips: DataFrame) -> DataFrame:
     return trips.sparkSession.sql(RATE_CODE_QUESTION)
 
 
-def rate_code_counts_from_csv(files: CsvFiles) -> DataFrame:
-    """``rate_code_counts`` straight from CSV files in the coordinate layout."""
-    needed = ("ratecodeid", "trip_distance", "fare_amount")
-    return rate_code_counts(read_trips_csv(files, COORD, columns=needed).trips)
-
-
 def rate_codes_by_zone_name(trips: DataFrame, lookup: DataFrame, strategy: str | None) -> DataFrame:
     """Paid trips per name of the zone whose id equals their rate code.
 
@@ -55,7 +50,7 @@ def timed_rate_code_arms(
     paid_trips(trips).createOrReplaceTempView("paid_trips")
     arms = {
         "parquet": lambda: rate_code_counts(trips),
-        "csv": lambda: rate_code_counts_from_csv(files),
+        "csv": lambda: rate_code_counts(read_trips_csv(files, COORD).trips),
         "join": lambda: rate_codes_by_zone_name(trips, lookup, join_strategy),
     }
     results, seconds = [], {}

@@ -1,82 +1,61 @@
 """Delivered CSV files, either as a folder or archived as a Parquet table of their lines.
 
-CSV fields bind by position, so a file in another layout would shift columns without any error.
-Every file's first line is therefore checked, and a file that fails is skipped and reported.
+Both forms answer the same three questions: which files lack a given header, what the fields of
+their data lines are, and which line stands where. Fields stay text here; ``csv_trips`` types them.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cabledger.functions.csv_text import CSV_OPTIONS, is_blank, is_header, parse_record
+from cabledger.functions.csv_text import field_at, is_blank, is_header, split_fields
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources import filesystem
-from cabledger.sources.layouts import DROPOFF, PICKUP, Layout
 from cabledger.sources.tables import table_path
 from cabledger.sources.workspace import checkpointed
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
-# Compressed bytes of an archive that are worth a task of their own, and that keep a core busy.
-_MIN_TASK_BYTES = 256 * 1024
-_FULL_TASK_BYTES = 16 * 1024 * 1024
-
-log = logging.getLogger(__name__)
+# Spark's parser fails the job on a line with more fields, and by default already on 20,480.
+_MAX_FIELDS_PER_LINE = 1_000_000
 
 
 @dataclass(frozen=True)
 class CsvArchive:
-    """CSV files held as ``lines``: rows of ``file_name``, ``line_no`` and ``raw_line``.
-
-    Lines pack tightly and are slow to parse, so a small archive has too few splits for its work.
-    With ``parse_tasks`` they are dealt out to that many tasks first.
-    """
+    """CSV files held as ``lines``: rows of ``file_name``, ``line_no`` and ``raw_line``."""
 
     lines: DataFrame
-    parse_tasks: int | None = None
-
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> CsvArchive:
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-        size, cores = filesystem.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-        too_few_splits = 2 * _MIN_TASK_BYTES <= size < cores * _FULL_TASK_BYTES
-        return cls(lines, min(cores, size // _MIN_TASK_BYTES) if too_few_splits else None)
 
     def numbered(self) -> CsvArchive:
         """The files with line numbers, which an archive already has."""
         return self
 
-    def data_lines(self, containing: str | None = None) -> DataFrame:
-        """The lines that are neither the first of their file nor blank, and hold the pattern ``containing``."""
-        lines = self.lines.where((F.col("line_no") != 1) & ~is_blank(F.col("raw_line")))
-        if containing:
-            lines = lines.where(F.col("raw_line").rlike(containing))
-        if self.parse_tasks:
-            lines = lines.repartition(self.parse_tasks, "file_name", F.expr("line_no DIV 256"))
-        return lines
+    def data_lines(self) -> DataFrame:
+        """The lines that are neither the first of their file nor blank."""
+        return self.lines.where("line_no != 1").where(~is_blank("raw_line"))
 
     def misfit_files(self, header: str) -> DataFrame:
-        """The ``file_name`` of each file whose line 1 is missing or is not ``header``."""
-        fitting = self.lines.where((F.col("line_no") == 1) & is_header(F.col("raw_line"), header))
-        names = self.lines.select("file_name", F.lit(False).alias("fits"))
-        votes = names.union(fitting.select("file_name", F.lit(True)))
-        files = votes.groupBy("file_name").agg(F.bool_or("fits").alias("fits"))
+        """The ``file_name`` of each file whose line 1 is missing or is not ``header``.
+
+        Names and first lines are scanned apart, so that the text of the other lines stays unread.
+        """
+        names = self.lines.selectExpr("file_name", "false AS fits")
+        fitting = self.lines.where("line_no = 1").where(is_header("raw_line", header)).selectExpr("file_name", "true")
+        files = names.union(fitting).groupBy("file_name").agg(F.bool_or("fits").alias("fits"))
         return files.where("NOT fits").select("file_name")
 
-    def records(self, schema: T.StructType, line_hint: str | None = None) -> DataFrame:
-        """``file_name`` and the typed fields of each data line.
+    def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
+        """``file_name`` and the fields of each data line, bound to ``names`` by position.
 
-        Lines in which the pattern ``line_hint`` does not occur may be left out unparsed.
+        Lines in which the pattern ``line_hint`` does not occur may be left out unsplit.
         """
-        return parse_lines(self.data_lines(line_hint), schema)
+        lines = self.data_lines()
+        return named_fields(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, names)
 
 
 @dataclass(frozen=True)
@@ -102,25 +81,21 @@ class CsvFolder:
 
     def misfit_files(self, header: str) -> DataFrame:
         """As in ``CsvArchive``; a file's name is its full path."""
-        return misfit_files(placed_lines(self._reader().text(self.path)), header)
+        return files_without_header(placed_lines(self._reader().text(self.path)), header)
 
-    def records(self, schema: T.StructType, line_hint: str | None = None) -> DataFrame:
-        """As in ``CsvArchive``, but by Spark's CSV source, which pushes filters down without a hint."""
-        records = self._reader().schema(schema).options(header=True, **CSV_OPTIONS).csv(self.path)
-        return records.select(F.col("_metadata.file_path").alias("file_name"), *map(_finite, schema))
+    def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
+        """As in ``CsvArchive``, but split by Spark's CSV source, which has no use for the hint."""
+        reader = self._reader().schema(", ".join(f"{name} string" for name in names))
+        records = reader.csv(self.path, header=True, escape='"', maxColumns=_MAX_FIELDS_PER_LINE)
+        return records.selectExpr("_metadata.file_path AS file_name", *names)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
 
 CsvFiles = CsvArchive | CsvFolder
 
 
-class CsvTrips(NamedTuple):
-    trips: DataFrame
-    skipped_files: DataFrame
-
-
 def csv_paths(input_base: str, name: str) -> tuple[str, str]:
     """Where a delivery can be: in the folder ``<name>_csv`` or in the table ``<name>_csv_lines``."""
     return f"{input_base.rstrip('/')}/{name}_csv", table_path(input_base, f"{name}_csv_lines")
@@ -131,46 +106,14 @@ def open_csv(spark: SparkSession, input_base: str, name: str) -> CsvFiles:
     folder, archive = csv_paths(input_base, name)
     if filesystem.exists(spark, folder):
         return CsvFolder(spark, folder)
-    return CsvArchive.read(spark, archive)
+    return CsvArchive(spark.read.schema(LINE_SCHEMA).parquet(archive))
 
 
-def read_trips_csv(
-    files: CsvFiles, layout: Layout, columns: Sequence[str] | None = None, line_hint: str | None = None
-) -> CsvTrips:
-    """The trips in the files that have the header of ``layout``, and the names of the other files.
-
-    Every data line gives a row, with null for each field that is missing, empty or unreadable.
-    Only ``columns`` are converted and returned, if given.
-    """
-    columns = columns or layout.columns
-    schema = T.StructType(
-        [field if field.name in columns else T.StructField(field.name, T.StringType()) for field in layout.schema]
-    )
-    skipped = checkpointed(files.misfit_files(layout.header))
-    records = without_files(files.records(schema, line_hint), skipped, layout)
-    return CsvTrips(records.select(*columns), skipped)
-
-
-def without_files(rows: DataFrame, skipped: DataFrame, layout: Layout) -> DataFrame:
-    """The rows that come from none of the ``skipped`` files, with a warning if there are such."""
-    example = skipped.first()
-    if example is None:
-        return rows
-    log.warning("skipping the CSV files without the %s layout's header, such as %s", layout.name, example.file_name)
-    return join_side(rows, skipped, ["file_name"], "left_anti")
-
-
-def write_trips_csv(trips: DataFrame, path: str, layout: Layout) -> None:
-    """Replace the folder at ``path`` by CSV files in ``layout``, each with a header."""
-    # A cast writes the fraction of a second only where there is one; a format always would.
-    times = {end: F.col(end).cast("string") for end in (PICKUP, DROPOFF)}
-    writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite").options(**CSV_OPTIONS)
-    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """``file_name`` and the typed fields of each ``raw_line``."""
-    return with_costly_column(lines, "record", parse_record(F.col("raw_line"), schema)).select("file_name", "record.*")
+def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the fields of ``raw_line`` under ``names``, null where missing or empty, and their ``field_count``."""
+    split = with_costly_column(lines, "fields", split_fields("raw_line"))
+    texts = {name: field_at("fields", position) for position, name in enumerate(names)}
+    return split.withColumns(texts | {"field_count": F.size("fields")}).drop("fields")
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
@@ -180,15 +123,9 @@ def placed_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def misfit_files(placed: DataFrame, header: str) -> DataFrame:
+def files_without_header(placed: DataFrame, header: str) -> DataFrame:
     """The ``file_name`` of each file among the ``placed`` lines that does not begin with ``header``."""
     first_splits = placed.where("split_start = 0").withColumn("position", F.monotonically_increasing_id())
-    begins_with_header = F.min_by(is_header(F.col("raw_line"), header), "position")
+    begins_with_header = F.min_by(is_header("raw_line", header), "position")
     files = first_splits.groupBy("file_name").agg(begins_with_header.alias("fits"))
     return files.where("NOT fits").select("file_name")
-
-
-def _finite(field: T.StructField) -> Column:
-    if field.dataType != T.DoubleType():
-        return F.col(field.name)
-    return F.expr(f"if(abs({field.name}) < double('inf'), {field.name}, NULL) AS {field.name}")

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, located = _locate(spark, path)
     return filesystem.exists(located)
@@ -20,10 +16,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder with few entries; none if it is missing."""
     filesystem, located = _locate(spark, path)
-    return filesystem.getContentSummary(located).getLength()
+    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -37,7 +34,13 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(located).close()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, located = _locate(spark, path)
-    if not filesystem.rename(located, _locate(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
+    if not filesystem.mkdirs(located):
+        raise OSError(f"could not make the folder {path}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path as that expects it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

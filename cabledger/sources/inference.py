@@ -1,69 +1,72 @@
-"""Column names and types of CSV files that come without a declared schema."""
+"""Column names and types of CSV files that come without a declared schema.
+
+Spark's own inference takes the names from whichever file it meets first, drops any line that equals
+that header, and knows more types than the trip tables use. This one is independent of file order.
+"""
 
 from __future__ import annotations
 
+from enum import IntFlag, auto
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cabledger.functions.csv_text import DOUBLE_TEXT, INTEGER_TEXT, TIME_TEXT, matches, raw_fields, unquote
+from cabledger.functions.csv_text import INTEGER_TEXT, read_as, split_fields
 from cabledger.sources.csv_files import CsvArchive
 
-_INT, _BIGINT, _DOUBLE, _TIME = 1, 2, 4, 8
-_NARROWEST_FIRST = {
-    _INT: T.IntegerType(),
-    _BIGINT: T.LongType(),
-    _DOUBLE: T.DoubleType(),
-    _TIME: T.TimestampNTZType(),
-}
+
+class _Readable(IntFlag):
+    """The types that can read a text, by their SQL names and the narrowest first."""
+
+    INT = auto()
+    BIGINT = auto()
+    DOUBLE = auto()
+    TIMESTAMP_NTZ = auto()
 
 
-def infer_schema(files: CsvArchive) -> T.StructType:
+def infer_types(files: CsvArchive) -> dict[str, str]:
     """Name the columns after the first file's header, and give each the narrowest lossless type.
 
     Every field of every file has a say. Each task folds its fields into one bit mask per column.
     """
-    names = _column_names(files.lines)
-    cells = F.posexplode(F.slice(raw_fields(F.col("raw_line")), 1, len(names)))
-    fields = files.data_lines().select(cells.alias("position", "field")).where("""field NOT IN ('', '""')""")
-    texts = fields.select("position", unquote(F.col("field")).alias("text"))
-    masks = dict(texts.groupBy("position").agg(F.bit_and(_readable_as(F.col("text")))).collect())
-    return T.StructType([T.StructField(name, _narrowest(masks.get(at, 0))) for at, name in enumerate(names)])
+    names = _column_names(files)
+    lines = files.data_lines().select(F.slice(split_fields("raw_line"), 1, len(names)).alias("fields"))
+    texts = lines.select(F.posexplode_outer("fields").alias("position", "text")).where("text != ''")
+    masks = dict(texts.groupBy("position").agg(F.bit_and(_readable_as("text"))).collect())
+    return {name: _narrowest(masks.get(position, 0)) for position, name in enumerate(names)}
 
 
 def read_inferred(files: CsvArchive) -> DataFrame:
-    """The data lines of all files under their inferred schema; no columns if none has a header."""
-    schema = infer_schema(files)
-    if not schema.fields:
-        return files.lines.select()
-    by_position = T.StructType([T.StructField(f"_{at}", field.dataType) for at, field in enumerate(schema)])
-    return files.records(by_position).drop("file_name").toDF(*schema.fieldNames())
+    """The data lines of all files under their inferred types; no columns if no file has a header."""
+    types = infer_types(files)
+    # A header may hold any text, so the columns go by their positions until they are typed.
+    slots = [f"_{position}" for position in range(len(types))]
+    return files.fields(slots).select(*map(read_as, slots, types.values())).toDF(*types)
 
 
-def _column_names(lines: DataFrame) -> list[str]:
+def _column_names(files: CsvArchive) -> list[str]:
     """The lower-cased header fields. As in Spark's reader, empty and repeated ones get their position."""
-    first_header = lines.where("line_no = 1").orderBy("file_name").limit(1)
-    header = first_header.select(F.transform(raw_fields(F.col("raw_line")), unquote)).first()
+    first_header = files.lines.where("line_no = 1").orderBy("file_name").limit(1)
+    header = first_header.select(split_fields("raw_line")).first()
     names = [name.lower() or f"_c{at}" for at, name in enumerate(header[0] if header else [])]
     return [name if names.count(name) == 1 else f"{name}{at}" for at, name in enumerate(names)]
 
 
-def _readable_as(text: Column) -> Column:
-    """The bit mask of the types that can read ``text``."""
+def _readable_as(text: str) -> Column:
+    """The ``_Readable`` mask of the column ``text``. A cast that fails is slow, so patterns go first."""
 
-    def bit_if_fits(data_type: str, bit: int) -> Column:
-        return F.when(text.try_cast(data_type).isNotNull(), bit).otherwise(0)
+    def bit_if_readable(kind: _Readable) -> Column:
+        return F.isnotnull(read_as(text, kind.name.lower())).cast("int") * kind.value
 
-    finite = F.when(F.abs(text.try_cast("double")) < float("inf"), _DOUBLE).otherwise(0)
-    short = F.octet_length(text) < 10
-    integer = bit_if_fits("int", _INT) + bit_if_fits("bigint", _BIGINT) + finite
+    numeric = _Readable.INT | _Readable.BIGINT | _Readable.DOUBLE
+    fits_any_range = F.octet_length(text) < 10
+    as_integer = F.when(fits_any_range, numeric.value).otherwise(sum(map(bit_if_readable, numeric)))
     return (
-        F.when(matches(text, INTEGER_TEXT), F.when(short, _INT | _BIGINT | _DOUBLE).otherwise(integer))
-        .when(matches(text, DOUBLE_TEXT), F.when(short, _DOUBLE).otherwise(finite))
-        .when(matches(text, TIME_TEXT), bit_if_fits("timestamp_ntz", _TIME))
-        .otherwise(0)
+        F.when(F.col(text).contains(":"), bit_if_readable(_Readable.TIMESTAMP_NTZ))
+        .when(~F.col(text).contains(".") & F.col(text).rlike(INTEGER_TEXT), as_integer)
+        .otherwise(bit_if_readable(_Readable.DOUBLE))
     )
 
 
-def _narrowest(mask: int) -> T.DataType:
-    return next((data_type for bit, data_type in _NARROWEST_FIRST.items() if mask & bit), T.StringType())
+def _narrowest(mask: int) -> str:
+    return next((kind.name.lower() for kind in _Readable(mask)), "string")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import INTEGER_TEXT, matches, raw_fields, unquote
-from cabledger.operators.frames import with_costly_column
+from cabledger.functions.csv_text import INTEGER_TEXT
 from cabledger.sources import filesystem
-from cabledger.sources.csv_files import CsvArchive, csv_paths, open_csv
+from cabledger.sources.csv_files import CsvArchive, csv_paths, named_fields, open_csv
 from cabledger.sources.layouts import LOOKUP_SCHEMA
 from cabledger.sources.tables import table_path
 
@@ -19,14 +18,10 @@ def parse_lookup(file: CsvArchive) -> DataFrame:
     All fields are read as text. An id that is no integer, padding aside, becomes null and so
     matches nothing, where a plain cast would fail the job.
     """
-    split = with_costly_column(file.data_lines(), "fields", raw_fields(F.col("raw_line"))).select("line_no", "fields")
-    texts = {
-        name: F.nullif(unquote(F.get("fields", at)), F.lit(""))
-        for at, name in enumerate(LOOKUP_SCHEMA.fieldNames())
-    }
+    names = LOOKUP_SCHEMA.fieldNames()
     id_text = F.trim("locationid")
-    typed_id = F.when(matches(id_text, INTEGER_TEXT), id_text.try_cast("bigint"))
-    return split.withColumns(texts).withColumn("locationid", typed_id).drop("fields")
+    typed_id = F.when(id_text.rlike(INTEGER_TEXT), id_text.try_cast("bigint"))
+    return named_fields(file.data_lines(), names).select("line_no", *names).withColumn("locationid", typed_id)
 
 
 def lookup_paths(input_base: str) -> tuple[str, ...]:

@@ -1,55 +1,79 @@
-"""Changing a Parquet table in place, so that a stop at any moment loses nothing."""
+"""A Parquet table that can be corrected from its own rows, and survives a stop at any moment."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cabledger.sources import filesystem
-from cabledger.sources.tables import write_table
+from cabledger.sources.tables import literal_rows, write_parquet
 
+_COMPLETE = "_COMPLETE"
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class RevisableTable:
-    """A plain Parquet table with one writer, whose new rows may be computed from its old ones.
+    """A table with one writer, stored as ``revision=<n>/part=<p>``; ``part`` gives a row's part number.
 
-    An overwrite removes the old files before the new ones are in place. A revision is therefore
-    written in full beside the table and marked ready first. Whoever next opens the table finds the
-    mark of an interrupted overwrite and repeats it.
+    Overwriting a folder removes the old files before the new ones are in place. So nothing is
+    overwritten: a revision holds new copies of the parts that it changes, and counts only once it
+    is marked complete. Readers take each part from the latest complete revision that has it, and
+    a revision that was cut short is ignored until the next one takes its place.
     """
 
     spark: SparkSession
     path: str
-    schema: T.StructType | str
-    partition_by: tuple[str, ...] = ()
+    schema: T.StructType
+    part: Column
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
-        self._finish_revision()
-        write_table(rows, self.path, self.partition_by, compact=bool(self.partition_by))
-
-    def read(self) -> DataFrame:
-        self._finish_revision()
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def revise(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or all rows if the table has no partitions."""
-        self._finish_revision()
-        write_table(rows, self._revision, self.partition_by, compact=bool(self.partition_by))
-        filesystem.touch(self.spark, f"{self._revision}/_READY")
-        self._finish_revision()
-
-    @property
-    def _revision(self) -> str:
-        return f"{self.path}.revision"
-
-    def _finish_revision(self) -> None:
-        ready = f"{self._revision}/_READY"
-        if not filesystem.exists(self.spark, ready):
-            return
-        revised = self.spark.read.schema(self.schema).parquet(self._revision)
-        writer = revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
-        filesystem.rename(self.spark, ready, f"{self._revision}/_APPLIED")
+        first = self._with_part(rows).selectExpr("*", "0 AS revision")
+        write_parquet(first, self.path, partition_by=["revision", "part"])
+        self._mark_complete(0)
+
+    def revise(self, rows: DataFrame, parts: Collection[int]) -> None:
+        """Let ``rows`` take the place of all that the given ``parts`` hold."""
+        revision = max(self._revisions(), default=-1) + 1
+        write_parquet(self._with_part(rows), self._folder(revision), partition_by=["part"])
+        # A part that is left without rows still needs its folder, to hide the older ones.
+        for part in parts:
+            filesystem.make_folder(self.spark, f"{self._folder(revision)}/part={part}")
+        self._mark_complete(revision)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or of the given ones."""
+        latest = {
+            part: f"{self._folder(revision)}/part={part}"
+            for revision in self._revisions()
+            for part in self._numbered_folders(self._folder(revision), "part")
+            if parts is None or part in parts
+        }
+        if not latest:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*latest.values())
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the parts that ``rows`` belong in."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.fieldNames(), self.part.alias("part"))
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/revision={revision}"
+
+    def _mark_complete(self, revision: int) -> None:
+        filesystem.touch(self.spark, f"{self._folder(revision)}/{_COMPLETE}")
+
+    def _revisions(self) -> list[int]:
+        """The complete revisions, the oldest first."""
+        begun = sorted(self._numbered_folders(self.path, "revision"))
+        return [number for number in begun if filesystem.exists(self.spark, f"{self._folder(number)}/{_COMPLETE}")]
+
+    def _numbered_folders(self, path: str, key: str) -> list[int]:
+        names = filesystem.names_in(self.spark, path)
+        return [int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}=")]

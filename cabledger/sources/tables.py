@@ -38,17 +38,15 @@ def read_late_trips(spark: SparkSession, input_base: str) -> DataFrame:
     return spark.read.schema(LATE_TRIP_SCHEMA).parquet(table_path(input_base, "late_zone_trips"))
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
     """A handful of Python values as a DataFrame. Going through Arrow spares a Python worker."""
-    struct = T.StructType.fromDDL(schema)
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False
-) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``rows`` and return what it now holds.
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False) -> None:
+    """Replace the Parquet table at ``path`` by ``rows``.
 
     ``compact`` pays one shuffle for evenly sized files: Spark merges thin partitions and splits
     heavy ones. Use it where each task would otherwise leave a sliver in many folders.
@@ -56,6 +54,11 @@ def write_table(
     balanced = rows.hint("rebalance", *partition_by) if compact else rows
     writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
+    """``write_parquet``, and then what the table holds, with its columns in the order of ``rows``."""
+    write_parquet(rows, path, partition_by, compact)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 

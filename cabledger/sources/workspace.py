@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTING_SHARED_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -19,11 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     one machine's disk is invisible to the others.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cabledger-"))
+    with _SETTING_SHARED_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cabledger-"))
     return context.getCheckpointDir()
 
 
@@ -58,6 +62,10 @@ class Outputs:
         """A table, named so that ``<base>/tables`` can be the input base of other jobs."""
         return self._path("tables", f"{name}.parquet")
 
+    def revisable(self, name: str) -> str:
+        """A ``RevisableTable``, which is no plain Parquet folder and so is kept apart from those."""
+        return self._path("revisable", name)
+
     def report(self, *names: str) -> str:
         return self._path("reports", *names)
 

@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.operators.trips import picked_up
-from cabledger.sources.csv_files import csv_paths, misfit_files, parse_lines, placed_lines, without_files
-from cabledger.sources.layouts import PICKUP, ZONE, Layout
+from cabledger.operators.trips import picked_up, with_window_keys
+from cabledger.sources.csv_files import csv_paths, files_without_header, named_fields, placed_lines
+from cabledger.sources.csv_trips import typed_trips, without_files
+from cabledger.sources.layouts import ZONE, Layout
 from cabledger.sources.tables import write_json
 from cabledger.sources.workspace import Outputs
 from cabledger.streaming.runner import CATCH_UP, LiveTable, Pace, start_appending, stream_trips
@@ -39,11 +40,11 @@ def start_csv_ingest(
 
     def typed(lines: DataFrame) -> DataFrame:
         """A header or a blank line has no pickup, and so drops out with the other years."""
-        trips = picked_up(parse_lines(lines, layout.schema), layout.year).select(*layout.columns)
-        return trips.withColumns({"pickup_hour": F.hour(PICKUP), "pickup_day": F.dayofmonth(PICKUP)})
+        trips = typed_trips(named_fields(lines, layout.columns), layout)
+        return with_window_keys(picked_up(trips, layout.year), layout)
 
     def accepted(batch: DataFrame, batch_id: int) -> DataFrame:
-        skipped = write_json(misfit_files(batch, layout.header), f"{skipped_path}/batch_id={batch_id}")
+        skipped = write_json(files_without_header(batch, layout.header), f"{skipped_path}/batch_id={batch_id}")
         return typed(without_files(batch, skipped, layout))
 
     arriving = placed_lines(pace.reader(spark).text(folder))

@@ -15,6 +15,7 @@ from cabledger.functions.clock import month_start
 from cabledger.operators.ranking import top_rows_per_group
 from cabledger.operators.trips import measurable_trips, overall_speed_kmh, valid_trips
 from cabledger.operators.zones import trips_per, zone_labels
+from cabledger.plans.demand.hourly import HOUR, hourly_measures, hourly_totals
 from cabledger.sources.layouts import COORD, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.workspace import Outputs
@@ -22,29 +23,13 @@ from cabledger.streaming.runner import CATCH_UP, LiveTable, Pace, start_summary,
 
 
 def start_hourly_load(trips: DataFrame, outputs: Outputs, pace: Pace = CATCH_UP) -> LiveTable:
-    """Keep trips, distinct pickup zones, mean minutes and revenue per date and hour.
-
-    Streams cannot count distinct values. An hour's zones are therefore kept as bit sets, one state
-    row for every 64 consecutive ids in use, which is exact for any ids.
-    """
-    zone_block = F.shiftright("pulocationid", 6).alias("zone_block")
-    totals = valid_trips(trips).groupBy("pickup_date", "pickup_hour", zone_block).agg(
-        F.count("vendorid").alias("trips"),
-        F.count("*").alias("rows"),
-        F.bit_or(F.expr("shiftleft(1L, int(pulocationid & 63))")).alias("zone_bits"),
-        F.sum("duration_seconds").alias("duration_seconds"),
-        F.sum("total_amount").alias("total_revenue"),
-    )
-    return start_summary(totals, _hourly_load, outputs, "live_hourly_load", pace)
+    """Keep trips, distinct pickup zones, mean minutes and revenue per date and hour."""
+    return start_summary(hourly_totals(valid_trips(trips)), _hourly_load, outputs, "live_hourly_load", pace)
 
 
 def _hourly_load(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("pickup_date", "pickup_hour").agg(
-        F.sum("trips").alias("trips"),
-        F.zeroifnull(F.sum(F.bit_count("zone_bits"))).alias("unique_pickup_zones"),
-        (F.sum("duration_seconds") / 60 / F.sum("rows")).alias("avg_duration_minutes"),
-        F.sum("total_revenue").alias("total_revenue"),
-    )
+    kept = ("trips", "unique_pickup_zones", "avg_duration_minutes", "total_revenue")
+    return hourly_measures(totals).select(*HOUR, *kept)
 
 
 def start_congestion_windows(
