@@ -7,19 +7,18 @@ quotes. No record spans lines.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How values are written. The limits on a double's digits and exponent keep it finite.
+# Spark's parser fails the job on a line with more than ``maxColumns`` fields, by default 20,480.
+CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
+
 INTEGER_TEXT = r"^-?\d++\z"
-DOUBLE_TEXT = r"^-?(?:\d{0,308}+(?:\.\d++)?+|\d(?:\.\d++)?[eE][-+]?[12]?\d?\d)\z"
 TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
-# Casts that are too lenient: they take "NaN", "12d" or "5.", and the "2024-01" of a cut-off line.
-_CHECKED_BEFORE_CAST = {"double": DOUBLE_TEXT, "timestamp_ntz": TIME_TEXT}
-
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED_FIELD = r'(?<=^|,)"(?:[^"]++|"")*+"(?=,|\z)'
 
 
 def is_blank(line: str) -> Column:
@@ -31,23 +30,30 @@ def is_header(line: str, header: str) -> Column:
     return F.col(line).rlike(rf"(?i)^{re.escape(header)}\z")
 
 
-def split_fields(line: str) -> Column:
-    """The fields of the column ``line`` as an array of texts, without their quoting."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(F.col(line).contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
+def text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
 
+def split_fields(line: str, names: Sequence[str]) -> Column:
+    """The column ``line`` as a struct of texts: missing and empty fields are null, surplus ones ignored."""
+    return F.from_csv(line, text_schema(names), CSV_OPTIONS)
 
-def field_at(fields: str, position: int) -> Column:
-    """A text from the array column ``fields``; null if it is missing or empty."""
-    return F.expr(f"nullif(get({fields}, {position}), '')")
+
+def field_count(line: str) -> Column:
+    """How many fields the column ``line`` has: one more than its commas outside quotes."""
+    unquoted = F.when(F.col(line).contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(F.col(line))
+    return F.size(F.split(unquoted, ","))
 
 
 def read_as(text: str, data_type: str) -> Column:
     """The column ``text`` as a value of ``data_type``, or null if it is unreadable as one."""
     value = f"try_cast({text} AS {data_type})"
-    pattern = _CHECKED_BEFORE_CAST.get(data_type)
-    return F.expr(f"if({text} RLIKE r'{pattern}', {value}, NULL)" if pattern else value)
-
-
-def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'^"|"\z|"(")', "$1")).otherwise(field)
+    if data_type == "timestamp_ntz":
+        # The cast alone would also take the "2024-01" of a line that was cut off.
+        return F.expr(f"if({text} RLIKE r'{TIME_TEXT}', {value}, NULL)")
+    if data_type == "double":
+        # The cast alone would also take "NaN", "12d" or "5.", and turn "1e999" into infinity.
+        # Of all remainders by infinity, only that of an infinite value is not the value itself.
+        ends_in_digit = f"contains('0123456789', substr({text}, -1))"
+        return F.expr(f"if({ends_in_digit}, nanvl({value} % double('inf'), NULL), NULL)")
+    return F.expr(value)

@@ -25,7 +25,7 @@ def haversine_km(
     """Great-circle distance as a built-in expression; null if a coordinate is."""
     north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
     east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    half_chord = F.sqrt(F.abs(north + east * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))))
+    half_chord = F.sqrt(F.abs(north + east * (F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)))))
     # Between opposite points the half chord can come out a hair above 1, where asin is undefined.
     return F.nanvl(F.asin(half_chord), F.lit(np.pi / 2)) * (2 * radius_km)
 

@@ -12,6 +12,8 @@ JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 # Keys with more than this share of the rows are spread over many tasks.
 _HOT_KEY_SHARE = 0.002
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -47,10 +49,11 @@ def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str =
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Find the hot keys in one pass, split their rows by a salt, and copy their side rows to every salt."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition id also tells identical rows apart, and a retried task draws the same one.
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

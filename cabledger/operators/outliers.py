@@ -27,33 +27,53 @@ class Gaussian:
         A row is judged by the features that it has. Its squared distance is put on the scale of a
         standard normal variable (Wilson and Hilferty, 1931), so scores compare however many these are.
         """
+        measured = self._with_distance(rows)
+        mean_square, variance = "try_divide(_squared_distance, features_used)", "try_divide(2, 9 * features_used)"
+        score = F.expr(f"(cbrt({mean_square}) - 1 + {variance}) / sqrt({variance})")
+        surprises = {f"_surprise_{axis}": name for axis, name in enumerate(self.features)}
+        cases = " ".join(f"WHEN {surprise} THEN '{name}'" for surprise, name in surprises.items())
+        oddest = f"CASE greatest(0D, {', '.join(surprises)}) {cases} END AS oddest_feature"
+        return with_costly_column(measured, "score", score).selectExpr(*rows.columns, "score", "features_used", oddest)
+
+    def _with_distance(self, rows: DataFrame) -> DataFrame:
+        """Add ``features_used``, the squared Mahalanobis distance, and each feature's surprise.
+
+        With the offsets x from the mean and the inverse covariance P, the pulls are Px and the squared
+        distance is x'Px. A feature's surprise is the part of that which the others leave unexplained.
+        """
         axes = range(len(self.features))
-        present = " + ".join(f"if({name} IS NULL, 0, {1 << i})" for i, name in enumerate(self.features))
-        offsets = [f"zeroifnull({name} - ({self.mean[i]}D)) AS _offset_{i}" for i, name in enumerate(self.features)]
-        pulls = [" + ".join(f"{self._precision(i, j)} * _offset_{j}" for j in axes) + f" AS _pull_{i}" for i in axes]
-        surprises = [f"try_divide(_pull_{i} * _pull_{i}, {self._precision(i, i)}) AS _surprise_{i}" for i in axes]
-        measured = (
-            rows.selectExpr("*", f"{present} AS _present", *offsets)
-            .selectExpr("*", "bit_count(_present) AS features_used", *pulls)
-            .selectExpr("*", "try_divide(2, 9 * features_used) AS _variance", *surprises)
+        offsets, pulls = [f"_offset_{i}" for i in axes], [f"_pull_{i}" for i in axes]
+        precision = self._precision_sql()
+        pattern = " + ".join(f"if({name} IS NULL, 0, {1 << i})" for i, name in enumerate(self.features))
+        centred = rows.selectExpr(
+            "*",
+            f"{pattern} AS _pattern",
+            *(f"zeroifnull({self.features[i]} - ({self.mean[i]}D)) AS {offsets[i]}" for i in axes),
         )
-        mean_square = f"try_divide({' + '.join(f'_pull_{i} * _offset_{i}' for i in axes)}, features_used)"
-        score = F.expr(f"(cbrt({mean_square}) - 1 + _variance) / sqrt(_variance)")
-        greatest = f"greatest(0D, {', '.join(f'_surprise_{i}' for i in axes)})"
-        names = " ".join(f"WHEN _surprise_{i} THEN '{name}'" for i, name in enumerate(self.features))
-        return with_costly_column(measured, "score", score).selectExpr(
-            *rows.columns, "score", "features_used", f"CASE {greatest} {names} END AS oddest_feature"
+        pulled = centred.selectExpr("*", *(f"{_dot(precision[i], offsets)} AS {pulls[i]}" for i in axes))
+        return pulled.selectExpr(
+            "*",
+            "bit_count(_pattern) AS features_used",
+            f"{_dot(pulls, offsets)} AS _squared_distance",
+            *(f"try_divide({pulls[i]} * {pulls[i]}, {precision[i][i]}) AS _surprise_{i}" for i in axes),
         )
 
-    def _precision(self, i: int, j: int) -> str:
-        """SQL for an entry of the inverse covariance of the features whose bits are set in ``_present``."""
-        entries = []
-        for pattern in range(1 << len(self.features)):
-            present = [axis for axis in range(len(self.features)) if pattern >> axis & 1]
-            inverse = np.zeros_like(self.covariance)
+    def _precision_sql(self) -> list[list[str]]:
+        """SQL for each entry of the inverse covariance of the features whose bits are set in ``_pattern``."""
+        axes = range(len(self.features))
+        by_pattern = np.zeros((1 << len(axes), len(axes), len(axes)))
+        for pattern, inverse in enumerate(by_pattern):
+            present = [axis for axis in axes if pattern >> axis & 1]
             inverse[np.ix_(present, present)] = np.linalg.inv(self.covariance[np.ix_(present, present)])
-            entries.append(f"{inverse[i, j]}D")
-        return f"array({', '.join(entries)})[_present]"
+        return [[f"{_array(by_pattern[:, i, j])}[_pattern]" for j in axes] for i in axes]
+
+
+def _dot(left: Sequence[str], right: Sequence[str]) -> str:
+    return " + ".join(f"{a} * {b}" for a, b in zip(left, right))
+
+
+def _array(values: np.ndarray) -> str:
+    return f"array({', '.join(f'{value}D' for value in values)})"
 
 
 def fit_bulk(

@@ -72,7 +72,7 @@ def exact_quantiles(
     candidates = inside.groupBy(*search, value).agg(F.sum("rows").alias("rows"))
     while not bins.where(f"rows > {sort_limit} AND low < high").isEmpty():
         candidates = checkpointed(candidates).drop("rank")
-        linear_bin = F.floor(F.expr(f"({value} - low) / (high - low)") * _BINS_PER_NARROWING)
+        linear_bin = F.floor(F.expr(f"try_divide({value} - low, high - low)") * _BINS_PER_NARROWING)
         ranged = _inside(candidates, bins, search[:-1], search, value)
         bins = checkpointed(_holding_rank(_histogram(ranged, search, value, linear_bin)))
         candidates = _inside(candidates, bins, search[:-1], search, value).drop("low", "high")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import time_band
-from cabledger.functions.money import cents
 from cabledger.functions.stats import percent
 from cabledger.operators.frames import published
 from cabledger.operators.ranking import top_rows, with_grand_total
@@ -83,7 +82,7 @@ def busiest_hours(load: DataFrame, k: int = 10) -> DataFrame:
 
     Revenue is compared in cents, so that the order of summing cannot decide a tie.
     """
-    order = [F.desc("trips"), cents("total_revenue").desc(), "pickup_date", "pickup_hour"]
+    order = [F.desc("trips"), F.round("total_revenue", 2).desc(), *HOUR]
     return top_rows(load, order, k)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import is_blank, is_header, split_fields
+from cabledger.functions.csv_text import field_count, is_blank, is_header
 from cabledger.operators.frames import stack, with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources.csv_files import CsvArchive, named_fields, open_csv
@@ -18,11 +18,10 @@ from cabledger.sources.workspace import Outputs, checkpointed
 def audit_files(files: CsvArchive, layout: Layout) -> DataFrame:
     """Per file, whether it has the header of ``layout`` and how many lines are blank, short or long."""
     is_first = F.col("line_no") == 1
-    field_count = F.when(is_blank("raw_line"), 0).otherwise(F.size(split_fields("raw_line")))
     shapes = files.lines.select(
         "file_name",
         (is_first & is_header("raw_line", layout.header)).alias("is_header"),
-        F.when(~is_first, field_count).alias("fields"),
+        F.when(is_first, None).when(is_blank("raw_line"), 0).otherwise(field_count("raw_line")).alias("fields"),
     )
     fields, width = F.col("fields"), len(layout.columns)
     return shapes.groupBy(F.lit(layout.name).alias("layout"), "file_name").agg(
@@ -49,8 +48,8 @@ def screen_lines(files: CsvArchive, layout: Layout) -> DataFrame:
         .when(F.col("field_count") > len(layout.columns), "too_many_fields")
         .when(F.isnotnull("unreadable"), "bad_value")
     )
-    judged = parsed.withColumn("unreadable", _first_unreadable(layout)).withColumn("reason", reason)
-    return judged.selectExpr(
+    checked = parsed.withColumns({"field_count": field_count("raw_line"), "unreadable": _first_unreadable(layout)})
+    return checked.withColumn("reason", reason).selectExpr(
         "file_name",
         "line_no",
         "reason",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import field_at, is_blank, is_header, split_fields
+from cabledger.functions.csv_text import CSV_OPTIONS, is_blank, is_header, split_fields, text_schema
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources import filesystem
@@ -21,9 +21,6 @@ from cabledger.sources.workspace import checkpointed
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
-# Spark's parser fails the job on a line with more fields, and by default already on 20,480.
-_MAX_FIELDS_PER_LINE = 1_000_000
-
 
 @dataclass(frozen=True)
 class CsvArchive:
@@ -85,8 +82,7 @@ class CsvFolder:
 
     def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
         """As in ``CsvArchive``, but split by Spark's CSV source, which has no use for the hint."""
-        reader = self._reader().schema(", ".join(f"{name} string" for name in names))
-        records = reader.csv(self.path, header=True, escape='"', maxColumns=_MAX_FIELDS_PER_LINE)
+        records = self._reader().schema(text_schema(names)).csv(self.path, header=True, **CSV_OPTIONS)
         return records.selectExpr("_metadata.file_path AS file_name", *names)
 
     def _reader(self) -> DataFrameReader:
@@ -110,10 +106,8 @@ def open_csv(spark: SparkSession, input_base: str, name: str) -> CsvFiles:
 
 
 def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the fields of ``raw_line`` under ``names``, null where missing or empty, and their ``field_count``."""
-    split = with_costly_column(lines, "fields", split_fields("raw_line"))
-    texts = {name: field_at("fields", position) for position, name in enumerate(names)}
-    return split.withColumns(texts | {"field_count": F.size("fields")}).drop("fields")
+    """Add the fields of ``raw_line`` as text columns called ``names``."""
+    return with_costly_column(lines, "fields", split_fields("raw_line", names)).select(*lines.columns, "fields.*")
 
 
 def placed_lines(text: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import read_as
+from cabledger.functions.csv_text import CSV_OPTIONS, read_as
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources.csv_files import CsvFiles
@@ -70,5 +70,5 @@ def write_trips_csv(trips: DataFrame, path: str, layout: Layout) -> None:
     """Replace the folder at ``path`` by CSV files in ``layout``, each with a header."""
     # A cast writes the fraction of a second only where there is one; a format always would.
     times = {end: F.col(end).cast("string") for end in (PICKUP, DROPOFF)}
-    writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite")
-    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

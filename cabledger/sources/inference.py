@@ -11,7 +11,7 @@ from enum import IntFlag, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import INTEGER_TEXT, read_as, split_fields
+from cabledger.functions.csv_text import INTEGER_TEXT, field_count, read_as, split_fields
 from cabledger.sources.csv_files import CsvArchive
 
 
@@ -30,25 +30,37 @@ def infer_types(files: CsvArchive) -> dict[str, str]:
     Every field of every file has a say. Each task folds its fields into one bit mask per column.
     """
     names = _column_names(files)
-    lines = files.data_lines().select(F.slice(split_fields("raw_line"), 1, len(names)).alias("fields"))
-    texts = lines.select(F.posexplode_outer("fields").alias("position", "text")).where("text != ''")
-    masks = dict(texts.groupBy("position").agg(F.bit_and(_readable_as("text"))).collect())
-    return {name: _narrowest(masks.get(position, 0)) for position, name in enumerate(names)}
+    if not names:
+        return {}
+    slots = _slots(len(names))
+    cells = files.fields(slots).select(F.posexplode(F.array(*slots)).alias("position", "text"))
+    masks = cells.where("text IS NOT NULL").groupBy("position").agg(F.bit_and(_readable_as("text")))
+    mask_at = dict(masks.collect())
+    return {name: _narrowest(mask_at.get(position, 0)) for position, name in enumerate(names)}
 
 
 def read_inferred(files: CsvArchive) -> DataFrame:
     """The data lines of all files under their inferred types; no columns if no file has a header."""
     types = infer_types(files)
-    # A header may hold any text, so the columns go by their positions until they are typed.
-    slots = [f"_{position}" for position in range(len(types))]
+    if not types:
+        return files.data_lines().select()
+    slots = _slots(len(types))
     return files.fields(slots).select(*map(read_as, slots, types.values())).toDF(*types)
 
 
+def _slots(count: int) -> list[str]:
+    """Names that stand in for a header's, which may hold any text, until the columns are typed."""
+    return [f"_c{position}" for position in range(count)]
+
+
 def _column_names(files: CsvArchive) -> list[str]:
     """The lower-cased header fields. As in Spark's reader, empty and repeated ones get their position."""
-    first_header = files.lines.where("line_no = 1").orderBy("file_name").limit(1)
-    header = first_header.select(split_fields("raw_line")).first()
-    names = [name.lower() or f"_c{at}" for at, name in enumerate(header[0] if header else [])]
+    first_line = files.lines.where("line_no = 1").orderBy("file_name").limit(1)
+    width = first_line.select(field_count("raw_line")).first()
+    if width is None:
+        return []
+    header = first_line.select(split_fields("raw_line", _slots(width[0]))).first()[0]
+    names = [(name or slot).lower() for slot, name in header.asDict().items()]
     return [name if names.count(name) == 1 else f"{name}{at}" for at, name in enumerate(names)]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cabledger.sources import filesystem
 from cabledger.sources.layouts import Layout
-from cabledger.sources.tables import literal_rows, table_path, write_table
+from cabledger.sources.tables import literal_rows, table_path, write_parquet
 from cabledger.sources.workspace import Outputs
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -85,7 +85,7 @@ def start_summary(
     path = outputs.table(name)
 
     def store(all_totals: DataFrame, batch_id: int) -> None:
-        write_table(finish(all_totals), path)
+        write_parquet(finish(all_totals), path)
 
     query = _start(totals, "complete", store, outputs, name, pace)
     return LiveTable(totals.sparkSession, query, path, finish(totals).schema)
@@ -103,7 +103,7 @@ def start_appending(
     path = outputs.table(name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_table(select(batch, batch_id), f"{path}/batch_id={batch_id}")
+        write_parquet(select(batch, batch_id), f"{path}/batch_id={batch_id}")
 
     return LiveTable(rows.sparkSession, _start(rows, "update", store, outputs, name, pace), path, schema)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -46,11 +47,15 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or their ``columns``, as sorted tuples with nulls first."""
-    collected = (rows.select(*columns) if columns else rows).collect()
-    return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+    return in_order((rows.select(*columns) if columns else rows).collect())
 
 
-def plan_of(rows: DataFrame) -> str:
+def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Python rows as sorted tuples with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from cabledger.operators import joins
+from cabledger.session import start_session
 from cabledger.sources.workspace import Outputs
 from tests.samples import rough_tables, write_input_base
 
@@ -14,16 +14,17 @@ from tests.samples import rough_tables, write_input_base
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with daylight saving, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Chicago")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Chicago",
+        "spark.driver.memory": "4g",
+        # Tests run each plan once on a few rows, which the JVM's quick compiler does fastest.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("cabledger tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,12 +42,24 @@ def outputs(tmp_path) -> Outputs:
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
+def configure(spark):
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def no_broadcast(configure, monkeypatch):
     """Treat every join side as too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")
