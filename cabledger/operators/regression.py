@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.stats import varies
@@ -53,17 +53,13 @@ def fit_plane(rows: DataFrame, target: str, first: str, second: str, keys: Seque
 def fit_effects(rows: DataFrame, residual: str, factors: Sequence[str], prior_rows: int = 20) -> dict[str, DataFrame]:
     """What each value of each factor adds to ``residual``, as tables of the factor and its ``effect``.
 
-    Each factor explains what the earlier ones left. An effect is the mean over the value's rows and
-    ``prior_rows`` imagined rows without any, so a rare value gets little.
+    An effect is the mean over the value's rows and ``prior_rows`` imagined rows without any, so a
+    rare value gets little. The factors need a common type. They are summed side by side and not in
+    combination, so that a task hands on one row per value however many rows it has read.
     """
-    cells = rows.groupBy(*factors).agg(F.count("*").alias("rows"), F.sum(residual).alias("unexplained"))
-    for factor in factors:
-        same_value = Window.partitionBy(factor)
-        effect = F.sum("unexplained").over(same_value) / (F.sum("rows").over(same_value) + prior_rows)
-        cells = cells.withColumn(f"{factor}_effect", effect)
-        cells = cells.withColumn("unexplained", F.expr(f"unexplained - rows * {factor}_effect"))
-    cells = checkpointed(cells)
-    return {factor: cells.groupBy(factor).agg(F.max(f"{factor}_effect").alias("effect")) for factor in factors}
+    values = rows.unpivot(residual, list(factors), "factor", "value").groupBy("factor", "value")
+    effects = checkpointed(values.agg((F.sum(residual) / (F.count("*") + prior_rows)).alias("effect")))
+    return {name: effects.where(F.col("factor") == name).selectExpr(f"value AS {name}", "effect") for name in factors}
 
 
 def add_effects(rows: DataFrame, column: str, effects: Mapping[str, DataFrame]) -> DataFrame:

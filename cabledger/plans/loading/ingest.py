@@ -100,7 +100,7 @@ def prepare_zone_window(
 
 def ingest_inferred_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the 2015 CSV files with types inferred from all rows, and describe each stored column."""
-    records = read_inferred(open_csv(spark, input_base, COORD.name).numbered())
+    records = read_inferred(open_csv(spark, input_base, COORD.name))
     if not records.columns:
         return literal_rows(spark, [], _COLUMN_REPORT)
     stored = write_table(records, Outputs.under(spark, output_base).table("coord_trips_inferred"))

@@ -8,40 +8,47 @@ from pyspark.sql import functions as F
 from cabledger.functions.csv_text import field_count, is_blank, is_header
 from cabledger.operators.frames import stack, with_costly_column
 from cabledger.operators.joins import join_side
-from cabledger.sources.csv_files import CsvArchive, named_fields, open_csv
+from cabledger.sources.csv_files import CsvFiles, data_lines, named_fields, open_csv
 from cabledger.sources.csv_trips import typed_columns
 from cabledger.sources.layouts import LAYOUTS, ZONE, Layout
 from cabledger.sources.tables import QUARANTINED, write_sorted_out
 from cabledger.sources.workspace import Outputs, checkpointed
 
 
-def audit_files(files: CsvArchive, layout: Layout) -> DataFrame:
+def audit_files(files: CsvFiles, layout: Layout) -> DataFrame:
     """Per file, whether it has the header of ``layout`` and how many lines are blank, short or long."""
-    is_first = F.col("line_no") == 1
-    shapes = files.lines.select(
-        "file_name",
-        (is_first & is_header("raw_line", layout.header)).alias("is_header"),
-        F.when(is_first, None).when(is_blank("raw_line"), 0).otherwise(field_count("raw_line")).alias("fields"),
+    shapes = files.scanned_lines().withColumns(
+        {
+            "is_header": F.isnotnull("head_rank") & is_header("raw_line", layout.header),
+            "fields": F.when(is_blank("raw_line"), 0).otherwise(field_count("raw_line")),
+        }
     )
+
+    def holds_for_line_1(condition: Column) -> Column:
+        return F.min_by(condition, "head_rank").eqNullSafe(True)
+
+    def other_lines(condition: Column) -> Column:
+        return F.count_if(condition) - holds_for_line_1(condition).cast("int")
+
     fields, width = F.col("fields"), len(layout.columns)
     return shapes.groupBy(F.lit(layout.name).alias("layout"), "file_name").agg(
-        F.bool_or("is_header").alias("header_ok"),
-        F.count_if(fields == 0).alias("blank_lines"),
-        F.count_if(fields > 0).alias("data_lines"),
-        F.count_if(fields.between(1, width - 1)).alias("short_lines"),
-        F.count_if(fields > width).alias("long_lines"),
+        holds_for_line_1(F.col("is_header")).alias("header_ok"),
+        other_lines(fields == 0).alias("blank_lines"),
+        other_lines(fields > 0).alias("data_lines"),
+        other_lines(fields.between(1, width - 1)).alias("short_lines"),
+        other_lines(fields > width).alias("long_lines"),
     )
 
 
-def screen_lines(files: CsvArchive, layout: Layout) -> DataFrame:
+def screen_lines(files: CsvFiles, layout: Layout) -> DataFrame:
     """Each data line by ``file_name`` and ``line_no``: as typed columns if it is sound, else as text.
 
     A damaged line has a ``reason``, and for an unreadable value the leftmost ``bad_column``.
     """
     misfits = checkpointed(files.misfit_files(layout.header)).withColumn("misfit", F.lit(True))
-    texts = named_fields(join_side(files.data_lines(), misfits, ["file_name"], "left"), layout.columns)
+    lines = join_side(data_lines(files.numbered_lines()), misfits, ["file_name"], "left")
     record = F.struct(*(value.alias(name) for name, value in typed_columns(layout).items()))
-    parsed = with_costly_column(texts, "record", record)
+    parsed = with_costly_column(named_fields(lines, layout.columns), "record", record)
     reason = (
         F.when(F.col("misfit"), "bad_header")
         .when(F.col("field_count") < len(layout.columns), "too_few_fields")
@@ -67,12 +74,12 @@ def _first_unreadable(layout: Layout) -> Column:
 
 def csv_file_audit(spark: SparkSession, input_base: str) -> DataFrame:
     """Check the header and field counts of every delivered file, before any of them is loaded."""
-    return stack(audit_files(open_csv(spark, input_base, layout.name).numbered(), layout) for layout in LAYOUTS)
+    return stack(audit_files(open_csv(spark, input_base, layout.name), layout) for layout in LAYOUTS)
 
 
 def csv_quarantine(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the sound records of the 2024 CSV files; quarantine, and return, the damaged lines."""
     path = Outputs.under(spark, output_base).table("zone_trips_screened")
-    screened = screen_lines(open_csv(spark, input_base, ZONE.name).numbered(), ZONE)
+    screened = screen_lines(open_csv(spark, input_base, ZONE.name), ZONE)
     stored = write_sorted_out(screened, F.isnull("reason"), path)
     return stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)

@@ -1,13 +1,13 @@
 """Delivered CSV files, either as a folder or archived as a Parquet table of their lines.
 
-Both forms answer the same three questions: which files lack a given header, what the fields of
-their data lines are, and which line stands where. Fields stay text here; ``csv_trips`` types them.
+Fields stay text here; ``csv_trips`` and ``inference`` give them types.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,48 +22,37 @@ from cabledger.sources.workspace import checkpointed
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
 
-@dataclass(frozen=True)
-class CsvArchive:
-    """CSV files held as ``lines``: rows of ``file_name``, ``line_no`` and ``raw_line``."""
-
-    lines: DataFrame
+class CsvFiles(Protocol):
+    """What jobs can ask of a delivery, in whichever form it is kept."""
 
-    def numbered(self) -> CsvArchive:
-        """The files with line numbers, which an archive already has."""
-        return self
+    def scanned_lines(self) -> DataFrame:
+        """Every ``raw_line`` with its ``file_name``. A file's line 1 has its smallest non-null ``head_rank``."""
 
-    def data_lines(self) -> DataFrame:
-        """The lines that are neither the first of their file nor blank."""
-        return self.lines.where("line_no != 1").where(~is_blank("raw_line"))
+    def numbered_lines(self) -> DataFrame:
+        """Every ``raw_line`` with its ``file_name`` and ``line_no``, which may cost more than a scan."""
 
     def misfit_files(self, header: str) -> DataFrame:
-        """The ``file_name`` of each file whose line 1 is missing or is not ``header``.
-
-        Names and first lines are scanned apart, so that the text of the other lines stays unread.
-        """
-        names = self.lines.selectExpr("file_name", "false AS fits")
-        fitting = self.lines.where("line_no = 1").where(is_header("raw_line", header)).selectExpr("file_name", "true")
-        files = names.union(fitting).groupBy("file_name").agg(F.bool_or("fits").alias("fits"))
-        return files.where("NOT fits").select("file_name")
+        """The ``file_name`` of each file whose line 1 is missing or is not ``header``."""
 
     def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
         """``file_name`` and the fields of each data line, bound to ``names`` by position.
 
         Lines in which the pattern ``line_hint`` does not occur may be left out unsplit.
         """
-        lines = self.data_lines()
-        return named_fields(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, names)
 
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """The CSV files in a folder or glob. Spark cuts large ones into splits, unless they are compressed."""
+class CsvFolder(CsvFiles):
+    """The CSV files in a folder or glob, named by their full paths. Spark splits large uncompressed ones."""
 
     spark: SparkSession
     path: str
 
-    def numbered(self) -> CsvArchive:
-        """The files with line numbers: a line's place in its split, plus the lines of the splits before.
+    def scanned_lines(self) -> DataFrame:
+        return placed_lines(self._reader().text(self.path)).transform(with_head_rank)
+
+    def numbered_lines(self) -> DataFrame:
+        """A line's number is its place in its split, plus the lines of the splits before.
 
         The lines are copied to the shared folder once, so that both passes see the same splits.
         """
@@ -74,14 +63,12 @@ class CsvFolder:
         lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
         offsets = splits.select(*split_keys, (lines_so_far - F.expr("size + first - 1")).alias("offset"))
         numbered = join_side(scan, checkpointed(offsets), split_keys)
-        return CsvArchive(numbered.selectExpr("file_name", "position + offset AS line_no", "raw_line"))
+        return numbered.selectExpr("file_name", "position + offset AS line_no", "raw_line")
 
     def misfit_files(self, header: str) -> DataFrame:
-        """As in ``CsvArchive``; a file's name is its full path."""
-        return files_without_header(placed_lines(self._reader().text(self.path)), header)
+        return files_without_header(self.scanned_lines(), header)
 
     def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
-        """As in ``CsvArchive``, but split by Spark's CSV source, which has no use for the hint."""
         records = self._reader().schema(text_schema(names)).csv(self.path, header=True, **CSV_OPTIONS)
         return records.selectExpr("_metadata.file_path AS file_name", *names)
 
@@ -89,7 +76,27 @@ class CsvFolder:
         return self.spark.read.option("recursiveFileLookup", True)
 
 
-CsvFiles = CsvArchive | CsvFolder
+@dataclass(frozen=True)
+class CsvArchive(CsvFiles):
+    """CSV files held as ``lines`` in the ``LINE_SCHEMA``."""
+
+    lines: DataFrame
+
+    def scanned_lines(self) -> DataFrame:
+        return self.lines.withColumn("head_rank", F.expr("if(line_no = 1, 0, NULL)"))
+
+    def numbered_lines(self) -> DataFrame:
+        return self.lines
+
+    def misfit_files(self, header: str) -> DataFrame:
+        """Names and first lines are scanned apart, so that the text of the other lines stays unread."""
+        first_lines = self.scanned_lines().where("line_no = 1")
+        names = self.lines.select("file_name")
+        return files_without_header(first_lines.unionByName(names, allowMissingColumns=True), header)
+
+    def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
+        lines = data_lines(self.lines)
+        return named_fields(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, names)
 
 
 def csv_paths(input_base: str, name: str) -> tuple[str, str]:
@@ -105,6 +112,11 @@ def open_csv(spark: SparkSession, input_base: str, name: str) -> CsvFiles:
     return CsvArchive(spark.read.schema(LINE_SCHEMA).parquet(archive))
 
 
+def data_lines(numbered: DataFrame) -> DataFrame:
+    """The ``numbered`` lines that are neither the first of their file nor blank."""
+    return numbered.where("line_no != 1").where(~is_blank("raw_line"))
+
+
 def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the fields of ``raw_line`` as text columns called ``names``."""
     return with_costly_column(lines, "fields", split_fields("raw_line", names)).select(*lines.columns, "fields.*")
@@ -117,9 +129,13 @@ def placed_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def files_without_header(placed: DataFrame, header: str) -> DataFrame:
-    """The ``file_name`` of each file among the ``placed`` lines that does not begin with ``header``."""
-    first_splits = placed.where("split_start = 0").withColumn("position", F.monotonically_increasing_id())
-    begins_with_header = F.min_by(is_header("raw_line", header), "position")
-    files = first_splits.groupBy("file_name").agg(begins_with_header.alias("fits"))
-    return files.where("NOT fits").select("file_name")
+def with_head_rank(placed: DataFrame) -> DataFrame:
+    """Rank the ``placed`` lines of each file's first split in the order in which they are read."""
+    return placed.withColumn("head_rank", F.when(F.col("split_start") == 0, F.monotonically_increasing_id()))
+
+
+def files_without_header(scanned: DataFrame, header: str) -> DataFrame:
+    """The ``file_name`` of each file among the ``scanned`` lines that does not begin with ``header``."""
+    begins_with_header = F.min_by(is_header("raw_line", header), "head_rank")
+    files = scanned.groupBy("file_name").agg(begins_with_header.alias("fits"))
+    return files.where("fits IS NOT TRUE").select("file_name")

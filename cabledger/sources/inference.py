@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import INTEGER_TEXT, field_count, read_as, split_fields
-from cabledger.sources.csv_files import CsvArchive
+from cabledger.sources.csv_files import CsvFiles
+from cabledger.sources.tables import literal_rows
 
 
 class _Readable(IntFlag):
@@ -24,7 +25,7 @@ class _Readable(IntFlag):
     TIMESTAMP_NTZ = auto()
 
 
-def infer_types(files: CsvArchive) -> dict[str, str]:
+def infer_types(files: CsvFiles) -> dict[str, str]:
     """Name the columns after the first file's header, and give each the narrowest lossless type.
 
     Every field of every file has a say. Each task folds its fields into one bit mask per column.
@@ -39,11 +40,11 @@ def infer_types(files: CsvArchive) -> dict[str, str]:
     return {name: _narrowest(mask_at.get(position, 0)) for position, name in enumerate(names)}
 
 
-def read_inferred(files: CsvArchive) -> DataFrame:
+def read_inferred(files: CsvFiles) -> DataFrame:
     """The data lines of all files under their inferred types; no columns if no file has a header."""
     types = infer_types(files)
     if not types:
-        return files.data_lines().select()
+        return files.scanned_lines().select()
     slots = _slots(len(types))
     return files.fields(slots).select(*map(read_as, slots, types.values())).toDF(*types)
 
@@ -53,13 +54,14 @@ def _slots(count: int) -> list[str]:
     return [f"_c{position}" for position in range(count)]
 
 
-def _column_names(files: CsvArchive) -> list[str]:
+def _column_names(files: CsvFiles) -> list[str]:
     """The lower-cased header fields. As in Spark's reader, empty and repeated ones get their position."""
-    first_line = files.lines.where("line_no = 1").orderBy("file_name").limit(1)
-    width = first_line.select(field_count("raw_line")).first()
-    if width is None:
+    heads = files.scanned_lines().where("head_rank IS NOT NULL")
+    first = heads.orderBy("file_name", "head_rank").select("raw_line", field_count("raw_line").alias("width")).first()
+    if first is None:
         return []
-    header = first_line.select(split_fields("raw_line", _slots(width[0]))).first()[0]
+    line = literal_rows(heads.sparkSession, [(first.raw_line,)], "raw_line string")
+    [header] = line.select(split_fields("raw_line", _slots(first.width))).first()
     names = [(name or slot).lower() for slot, name in header.asDict().items()]
     return [name if names.count(name) == 1 else f"{name}{at}" for at, name in enumerate(names)]
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import INTEGER_TEXT
 from cabledger.sources import filesystem
-from cabledger.sources.csv_files import CsvArchive, csv_paths, named_fields, open_csv
+from cabledger.sources.csv_files import CsvFiles, csv_paths, data_lines, named_fields, open_csv
 from cabledger.sources.layouts import LOOKUP_SCHEMA
 from cabledger.sources.tables import table_path
 
 
-def parse_lookup(file: CsvArchive) -> DataFrame:
+def parse_lookup(file: CsvFiles) -> DataFrame:
     """``line_no`` and the lookup's columns for each data line.
 
     All fields are read as text. An id that is no integer, padding aside, becomes null and so
@@ -21,7 +21,8 @@ def parse_lookup(file: CsvArchive) -> DataFrame:
     names = LOOKUP_SCHEMA.fieldNames()
     id_text = F.trim("locationid")
     typed_id = F.when(id_text.rlike(INTEGER_TEXT), id_text.try_cast("bigint"))
-    return named_fields(file.data_lines(), names).select("line_no", *names).withColumn("locationid", typed_id)
+    entries = named_fields(data_lines(file.numbered_lines()), names)
+    return entries.select("line_no", *names).withColumn("locationid", typed_id)
 
 
 def lookup_paths(input_base: str) -> tuple[str, ...]:
@@ -30,7 +31,7 @@ def lookup_paths(input_base: str) -> tuple[str, ...]:
 
 
 def read_lookup_csv(spark: SparkSession, input_base: str) -> DataFrame:
-    return parse_lookup(open_csv(spark, input_base, "lookup").numbered())
+    return parse_lookup(open_csv(spark, input_base, "lookup"))
 
 
 def read_lookup(spark: SparkSession, input_base: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.operators.trips import picked_up, with_window_keys
-from cabledger.sources.csv_files import csv_paths, files_without_header, named_fields, placed_lines
+from cabledger.session import settings_applied
+from cabledger.sources.csv_files import csv_paths, files_without_header, named_fields, placed_lines, with_head_rank
 from cabledger.sources.csv_trips import typed_trips, without_files
 from cabledger.sources.layouts import ZONE, Layout
 from cabledger.sources.tables import write_json
@@ -44,7 +42,8 @@ def start_csv_ingest(
         return with_window_keys(picked_up(trips, layout.year), layout)
 
     def accepted(batch: DataFrame, batch_id: int) -> DataFrame:
-        skipped = write_json(files_without_header(batch, layout.header), f"{skipped_path}/batch_id={batch_id}")
+        misfits = files_without_header(with_head_rank(batch), layout.header)
+        skipped = write_json(misfits, f"{skipped_path}/batch_id={batch_id}")
         return typed(without_files(batch, skipped, layout))
 
     arriving = placed_lines(pace.reader(spark).text(folder))
@@ -64,23 +63,12 @@ def start_deduplication(records: DataFrame, outputs: Outputs, name: str, pace: P
     def new_records(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.where("_is_new").drop("_is_new")
 
-    with _default_settings(records.sparkSession, _LARGE_STATE_SETTINGS):
+    spark = records.sparkSession
+    unset = {key: value for key, value in _LARGE_STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with settings_applied(spark, unset):
         return start_appending(counted, new_records, records.schema, outputs, name, pace)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that are unset, for a block. A stream keeps what it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def stream_csv_ingest(
     spark: SparkSession, input_base: str, output_base: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

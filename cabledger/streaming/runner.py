@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from cabledger.session import settings_applied
 from cabledger.sources import filesystem
 from cabledger.sources.layouts import Layout
 from cabledger.sources.tables import literal_rows, table_path, write_parquet
@@ -21,6 +22,10 @@ from cabledger.sources.workspace import Outputs
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# A summary's state is some ten thousand rows a year. Every batch writes files for each partition of
+# it, and Spark never merges a stream's partitions, so the cluster's usual thousands would only cost.
+SUMMARY_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -87,7 +92,8 @@ def start_summary(
     def store(all_totals: DataFrame, batch_id: int) -> None:
         write_parquet(finish(all_totals), path)
 
-    query = _start(totals, "complete", store, outputs, name, pace)
+    with settings_applied(totals.sparkSession, {"spark.sql.shuffle.partitions": str(SUMMARY_PARTITIONS)}):
+        query = _start(totals, "complete", store, outputs, name, pace)
     return LiveTable(totals.sparkSession, query, path, finish(totals).schema)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import field_count, read_as, split_fields
+from cabledger.plans.loading.screening import audit_files
 from cabledger.sources.csv_files import CsvArchive, CsvFolder, open_csv
 from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
 from cabledger.sources.inference import infer_types, read_inferred
@@ -32,6 +33,10 @@ SPELLINGS = {
 }
 
 
+def by_last_name(rows):
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 @pytest.mark.parametrize("data_type", SPELLINGS)
 def test_unreadable_text_becomes_null(spark, data_type):
     readable, unreadable = SPELLINGS[data_type]
@@ -57,18 +62,19 @@ def test_lines_split_as_pythons_csv_module_wrote_them(spark, quoting):
 def test_a_folder_reads_like_its_archive(spark, tmp_path, configure, layout):
     files = {name: lines for name, lines in rough_files(random.Random(5), layout).items() if None not in lines}
     configure("spark.sql.files.maxPartitionBytes", "20000")
-    from_folder = read_trips_csv(CsvFolder(spark, write_csv_files(tmp_path, files, "\r\n")), layout)
-    assert_same_rows(from_folder.trips, read_trips_csv(archive(spark, files), layout).trips)
-    skipped = from_folder.skipped_files.select(F.substring_index("file_name", "/", -1))
-    assert tuples(skipped) == [("late_header.csv",), ("other_layout.csv",)]
+    folder, archived = CsvFolder(spark, write_csv_files(tmp_path, files, "\r\n")), archive(spark, files)
+    trips, skipped = read_trips_csv(folder, layout)
+    assert_same_rows(trips, read_trips_csv(archived, layout).trips)
+    assert tuples(by_last_name(skipped)) == [("late_header.csv",), ("other_layout.csv",)]
+    assert_same_rows(by_last_name(audit_files(folder, layout)), audit_files(archived, layout))
+    assert infer_types(folder) == infer_types(archived)
 
 
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
     files = {"long.csv": ["" if number % 50 == 7 else f"line {number}" for number in range(1000)], "short.csv": ["one"]}
     configure("spark.sql.files.maxPartitionBytes", "700")
-    lines = CsvFolder(spark, write_csv_files(tmp_path, files)).numbered().lines
-    named = lines.withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert_same_rows(named, archive(spark, files).lines)
+    lines = CsvFolder(spark, write_csv_files(tmp_path, files)).numbered_lines()
+    assert_same_rows(by_last_name(lines), archive(spark, files).lines)
 
 
 def test_compressed_files_in_subfolders_are_read(spark, tmp_path):

@@ -97,7 +97,8 @@ def test_trips_are_counted_even_while_the_lookup_is_empty(spark, tmp_path, outpu
         assert tuples(board, "pulocationid", "trips") == expected
 
 
-def test_deduplication_leaves_the_session_as_it_was(spark, empty_base):
+@pytest.mark.parametrize("job", [intake.stream_distinct_trips, summaries.stream_hourly_load])
+def test_a_stream_leaves_the_session_as_it_was(spark, empty_base, job):
     settings = spark.conf.getAll
-    intake.stream_distinct_trips(spark, empty_base)
+    job(spark, empty_base)
     assert spark.conf.getAll == settings
