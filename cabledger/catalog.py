@@ -30,6 +30,8 @@ STORING_JOBS: tuple[Job, ...] = (
     corrections.late_trip_upsert,
     corrections.hourly_load_merge,
     overview.eda_metrics_report,
+    hourly.hourly_load_report,
+    speed.speed_report,
     housekeeping.run_metrics_record,
     timing.report_timing_comparison,
     intake.stream_csv_ingest,
@@ -51,7 +53,6 @@ REPORTING_JOBS: tuple[Job, ...] = (
     profile.monthly_null_profile,
     soundness.trip_validation_funnel,
     soundness.text_key_joinability,
-    hourly.hourly_load_report,
     hourly.window_time_band_summary,
     hourly.hourly_load_all_hours,
     hourly.time_band_summary,
@@ -70,7 +71,6 @@ REPORTING_JOBS: tuple[Job, ...] = (
     places.distinct_routes_estimate,
     places.zone_flow_rank,
     speed.trip_geometry,
-    speed.speed_report,
     speed.speed_report_sql,
     speed.slowest_trips,
     speed.fastest_trips,

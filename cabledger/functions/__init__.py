@@ -1 +1 @@
-"""Column expressions: wall-clock time, geometry, money, statistics and CSV text."""
+"""Column expressions: wall-clock time, geometry, money, statistics, CSV text and paths."""

@@ -19,7 +19,7 @@ Point = tuple[float, float]
 
 _CLUSTERS = "cluster_no int, latitude double, longitude double, points bigint, squared_km double"
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class FlatMap(NamedTuple):
@@ -74,7 +74,7 @@ def _settle(
         if not vacancies and saving <= tolerance * cost:
             return clusters
         centres = _in_order([*(row.mean for row in clusters.values()), *_remotest_points(assigned, vacancies)])
-    log.warning("k-means has not settled after %d passes", max_passes)
+    logger.warning("k-means has not settled after %d passes", max_passes)
     return clusters
 
 

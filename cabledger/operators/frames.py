@@ -37,10 +37,3 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     through a generator, so the value passes through one that yields a single row.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
-def published(**reports: DataFrame) -> dict[str, DataFrame]:
-    """Register each report as a view of its name, for SQL text to read, and return them all."""
-    for name, report in reports.items():
-        report.createOrReplaceTempView(name)
-    return reports

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.operators.frames import as_rows
+from cabledger.operators.frames import as_rows, stack
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
@@ -59,31 +59,35 @@ def exact_quantiles(
     that holds each wanted rank. A second keeps the values in those bins. They are binned again
     until no more than ``sort_limit`` are left to sort for any quantile.
     """
-    rows = rows.where(F.isnotnull(value))
+    counts = rows.where(F.isnotnull(value)).select(*keys, value, *sums, F.lit(1).alias("rows"))
     log_bin = F.rint(F.signum(value) * F.log(F.abs(value) + 1) * _BINS_PER_LOG_UNIT)
-    counted = rows.withColumn("rows", F.lit(1))
-    histogram = _histogram(counted, keys, value, log_bin, sums)
     totals = {name: F.sum(name).over(Window.partitionBy(*keys)) for name in sums}
+    histogram = _histogram(counts, keys, value, log_bin, sums).withColumns(totals)
     wanted = as_rows("quantile", {name: {"rank": _rank_at(fraction)} for name, fraction in fractions.items()})
-    first_bins = bins = checkpointed(_holding_rank(histogram.withColumns(totals).select("*", wanted)))
+    bins = checkpointed(_holding_rank(histogram.select("*", wanted)))
 
-    search = [*keys, "quantile", "rank"]
-    inside = _inside(counted.select(*keys, value, "rows"), bins, keys, search, value)
-    candidates = inside.groupBy(*search, value).agg(F.sum("rows").alias("rows"))
-    while not bins.where(f"rows > {sort_limit} AND low < high").isEmpty():
-        candidates = checkpointed(candidates).drop("rank")
-        linear_bin = F.floor(F.expr(f"try_divide({value} - low, high - low)") * _BINS_PER_NARROWING)
-        ranged = _inside(candidates, bins, search[:-1], search, value)
-        bins = checkpointed(_holding_rank(_histogram(ranged, search, value, linear_bin)))
-        candidates = _inside(candidates, bins, search[:-1], search, value).drop("low", "high")
-
-    found = _holding_rank(with_ranks(candidates, search, value))
-    quantiles = found.groupBy(*keys).agg(
-        *(F.min(F.when(F.col("quantile") == name, F.col(value))).alias(name) for name in fractions)
+    found = _search_bins(counts.drop(*sums), bins, keys, value, sort_limit)
+    return stack([bins.select(*keys, "group_rows", *sums), found]).groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in ("group_rows", *sums)),
+        *(F.max(F.when(F.col("quantile") == name, F.col(value))).alias(name) for name in fractions),
     )
-    groups = first_bins.select(*keys, "group_rows", *sums)
-    merged = groups.unionByName(quantiles, allowMissingColumns=True)
-    return merged.groupBy(*keys).agg(*(F.max(name).alias(name) for name in merged.columns[len(keys) :]))
+
+
+def _search_bins(counts: DataFrame, bins: DataFrame, keys: Sequence[str], value: str, sort_limit: int) -> DataFrame:
+    """The ``value`` of each group and ``quantile``, given the bin that holds it and its ``rank`` in there."""
+    quantile = [*keys, "quantile"]
+    search = [*quantile, "rank"]
+
+    def inside(values: DataFrame, bins: DataFrame, on: Sequence[str]) -> DataFrame:
+        return join_side(values, bins.select(*search, "low", "high"), on).where(f"{value} BETWEEN low AND high")
+
+    candidates = inside(counts, bins, keys).groupBy(*search, "low", "high", value).agg(F.sum("rows").alias("rows"))
+    while not bins.where(f"rows > {sort_limit} AND low < high").isEmpty():
+        candidates = checkpointed(candidates)
+        finer_bin = F.floor(F.expr(f"try_divide({value} - low, high - low)") * _BINS_PER_NARROWING)
+        bins = checkpointed(_holding_rank(_histogram(candidates, search, value, finer_bin)))
+        candidates = inside(candidates.select(*quantile, value, "rows"), bins, quantile)
+    return _holding_rank(with_ranks(candidates, search, value)).select(*quantile, value)
 
 
 def _rank_at(fraction: Fraction) -> Column:
@@ -104,7 +108,3 @@ def _histogram(
 def _holding_rank(ranked: DataFrame) -> DataFrame:
     """The bins or values that hold their ``rank``, which is then counted from their own first row."""
     return ranked.withColumn("rank", F.expr("rank - (last_rank - rows)")).where("rank BETWEEN 1 AND rows")
-
-
-def _inside(values: DataFrame, bins: DataFrame, on: Sequence[str], search: Sequence[str], value: str) -> DataFrame:
-    return join_side(values, bins.select(*search, "low", "high"), on).where(f"{value} BETWEEN low AND high")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.clock import time_band
 from cabledger.functions.stats import percent
-from cabledger.operators.frames import published
 from cabledger.operators.ranking import top_rows, with_grand_total
 from cabledger.operators.trips import picked_up, valid_trips
 from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
 from cabledger.sources.layouts import DROPOFF, PICKUP, ROUTE, ZONE
+from cabledger.sources.reports import deliver
 from cabledger.sources.tables import read_trips
 
 BUSIEST_HOURS_QUESTION = """
@@ -108,28 +108,22 @@ def window_trips(trips: DataFrame, window: TripWindow) -> DataFrame:
 
 
 def window_load_reports(trips: DataFrame, window: TripWindow, k: int = 10) -> dict[str, DataFrame]:
-    """The busiest hours and the time bands of one window.
-
-    SQL text can then read the window's valid trips as ``window_trips``, and each report by its name.
-    """
+    """The busiest hours and the time bands of a window, whose valid trips become the view ``window_trips``."""
     valid = window_trips(trips, window)
     valid.createOrReplaceTempView("window_trips")
-    return published(
-        window_busiest_hours=busiest_hours(hourly_load(valid), k),
-        window_time_bands=load_by_time_band(valid),
-    )
+    return {"window_busiest_hours": busiest_hours(hourly_load(valid), k), "window_time_bands": load_by_time_band(valid)}
 
 
 def hourly_load_report(
-    spark: SparkSession, input_base: str, window_number: int = DEFAULT_WINDOW_NUMBER
+    spark: SparkSession, input_base: str, output_base: str | None = None, window_number: int = DEFAULT_WINDOW_NUMBER
 ) -> DataFrame:
     """The ten busiest hours of a window of days and hours.
 
-    The window's summary per time band and its trips are left as the views ``window_time_bands``
-    and ``window_trips``.
+    Its summary per time band is delivered with them as ``window_time_bands``, and SQL text can
+    then read its trips as ``window_trips``.
     """
-    window = TripWindow.from_number(window_number)
-    return window_load_reports(read_trips(spark, input_base, ZONE), window)["window_busiest_hours"]
+    reports = window_load_reports(read_trips(spark, input_base, ZONE), TripWindow.from_number(window_number))
+    return deliver(spark, reports, "hourly_load", output_base)["window_busiest_hours"]
 
 
 def window_time_band_summary(

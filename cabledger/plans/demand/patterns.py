@@ -68,21 +68,18 @@ def compare_years(years: Mapping[int, DataFrame]) -> DataFrame:
     """Trips, mean total and speed of two years side by side, per month and band of the day."""
     earlier, later = sorted(years)
     valid = stack_years({year: valid_trips(picked_up(trips, year)) for year, trips in years.items()})
-    cells = valid.groupBy("data_year", F.month("pickup_date").alias("month_no"), "time_band").agg(
-        F.count("*").alias("trips"),
+    by_year = valid.groupBy(F.month("pickup_date").alias("month_no"), "time_band").pivot("data_year", [earlier, later])
+    cells = by_year.agg(
+        F.count(F.lit(1)).alias("trips"),
         F.avg("total_amount").alias("avg_total"),
         overall_speed_kmh().alias("speed_kmh"),
     )
-    of_year = {
-        (measure, year): F.max(F.when(F.col("data_year") == year, F.col(measure)))
-        for measure in ("trips", "avg_total", "speed_kmh")
-        for year in (earlier, later)
-    }
-    trips = {year: F.zeroifnull(of_year.pop(("trips", year))) for year in (earlier, later)}
-    return cells.groupBy("month_no", "time_band").agg(
-        *(count.alias(f"trips_{year}") for year, count in trips.items()),
-        F.try_divide(trips[later], trips[earlier]).alias("trips_ratio"),
-        *(value.alias(f"{measure}_{year}") for (measure, year), value in of_year.items()),
+    return cells.selectExpr(
+        "month_no",
+        "time_band",
+        *(f"zeroifnull(`{year}_trips`) AS trips_{year}" for year in (earlier, later)),
+        f"try_divide(trips_{later}, trips_{earlier}) AS trips_ratio",
+        *(f"`{year}_{name}` AS {name}_{year}" for name in ("avg_total", "speed_kmh") for year in (earlier, later)),
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import types as T
 
 from cabledger.operators.frames import stack_years
 from cabledger.operators.trips import picked_up, with_window_keys
+from cabledger.session import side_by_side
 from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
 from cabledger.sources.csv_files import CsvFiles, CsvFolder, open_csv
 from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
 from cabledger.sources.inference import read_inferred
 from cabledger.sources.layouts import COORD, ZONE, Layout
-from cabledger.sources.tables import literal_rows, read_trips, read_years, write_json, write_table
+from cabledger.sources.tables import literal_rows, read_trips, read_years, write_json, write_parquet, write_table
 from cabledger.sources.workspace import Outputs
 
 _COLUMN_REPORT = "column_no int, column_name string, inferred_type string, row_count bigint, filled_count bigint"
@@ -53,6 +55,32 @@ def read_window(spark: SparkSession, layout: Layout, outputs: Outputs) -> DataFr
     return spark.read.schema(schema).parquet(outputs.table(layout.window_table))
 
 
+def write_years(years: Mapping[int, DataFrame], path: str) -> DataFrame:
+    """Store the ``years`` as the partitions of one table with the columns of both layouts, and return it.
+
+    Each year goes straight to its own folder. A partitioned write would first sort its rows, which
+    doubles the cost.
+    """
+    trips = stack_years(years).select(*dict.fromkeys(["data_year", *ZONE.columns, *COORD.columns]))
+
+    def write(year: int) -> None:
+        write_parquet(trips.where(F.col("data_year") == year).drop("data_year"), f"{path}/data_year={year}")
+
+    side_by_side(trips.sparkSession, *(partial(write, year) for year in years))
+    return trips.sparkSession.read.schema(trips.schema).parquet(path).select(*trips.columns)
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """The position, name and type of each column of ``table``, its rows, and how many of them have a value."""
+    by_position = table.toDF(*(f"_{at}" for at in range(len(table.columns))))
+    row_count, *filled = by_position.agg(F.count("*"), *map(F.count, by_position.columns)).first()
+    columns = (
+        (at + 1, name, data_type.removesuffix("_ntz"), row_count, filled[at])
+        for at, (name, data_type) in enumerate(table.dtypes)
+    )
+    return literal_rows(table.sparkSession, columns, _COLUMN_REPORT)
+
+
 def _window_days(layout: Layout, window: TripWindow) -> Sequence[int] | None:
     return window.days if layout.windowed_by_day else None
 
@@ -101,23 +129,13 @@ def prepare_zone_window(
 def ingest_inferred_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the 2015 CSV files with types inferred from all rows, and describe each stored column."""
     records = read_inferred(open_csv(spark, input_base, COORD.name))
-    if not records.columns:
-        return literal_rows(spark, [], _COLUMN_REPORT)
-    stored = write_table(records, Outputs.under(spark, output_base).table("coord_trips_inferred"))
-    by_position = stored.toDF(*(f"_{at}" for at in range(len(stored.columns))))
-    row_count, *filled = by_position.agg(F.count("*"), *map(F.count, by_position.columns)).first()
-    columns = (
-        (at + 1, name, data_type.removesuffix("_ntz"), row_count, filled[at])
-        for at, (name, data_type) in enumerate(stored.dtypes)
-    )
-    return literal_rows(spark, columns, _COLUMN_REPORT)
+    path = Outputs.under(spark, output_base).table("coord_trips_inferred")
+    return describe_columns(write_table(records, path) if records.columns else records)
 
 
 def unified_trips(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store both years in one table, partitioned by ``data_year``; what a layout lacks is null."""
-    columns = dict.fromkeys(["data_year", *ZONE.columns, *COORD.columns])
-    trips = stack_years(read_years(spark, input_base)).select(*columns)
-    return write_table(trips, Outputs.under(spark, output_base).table("unified_trips"), ["data_year"])
+    return write_years(read_years(spark, input_base), Outputs.under(spark, output_base).table("unified_trips"))
 
 
 def export_zone_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:

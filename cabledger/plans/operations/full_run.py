@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ from cabledger.sources.csv_files import csv_paths, open_csv
 from cabledger.sources.inventory import fingerprint
 from cabledger.sources.layouts import COORD, LAYOUTS, ZONE
 from cabledger.sources.lookup import lookup_paths, read_lookup
+from cabledger.sources.reports import deliver
 from cabledger.sources.run_records import RunLog, Stopwatch
 from cabledger.sources.tables import literal_rows, write_table
 from cabledger.sources.workspace import Outputs
@@ -105,11 +106,11 @@ class FullRun:
 
     def hourly_load_report(self) -> DataFrame:
         reports = window_load_reports(read_window(self.spark, ZONE, self.outputs), self._window)
-        return self._store("hourly_load", reports)["window_busiest_hours"]
+        return deliver(self.spark, reports, "hourly_load", self.outputs.base)["window_busiest_hours"]
 
     def speed_report(self) -> DataFrame:
         reports = speed_reports(measurable_trips(picked_up(self._ingested(), hours=MIDDAY_HOURS)))
-        return self._store("speed", reports)["speed_by_hour"]
+        return deliver(self.spark, reports, "speed", self.outputs.base)["speed_by_hour"]
 
     def rate_code_report(self) -> DataFrame:
         files, lookup = open_csv(self.spark, self.input_base, COORD.name), read_lookup(self.spark, self.input_base)
@@ -130,9 +131,6 @@ class FullRun:
     def _prepared(self) -> dict[int, DataFrame]:
         return {layout.year: read_window(self.spark, layout, self.outputs) for layout in LAYOUTS}
 
-    def _store(self, subject: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return {name: write_table(report, self.outputs.report(subject, name)) for name, report in reports.items()}
-
 
 def run_all_reports(
     spark: SparkSession,

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.geo import DistanceRoutine, haversine_km, numpy_haversine
-from cabledger.operators.frames import published
 from cabledger.operators.quantiles import MEDIAN, P90, value_at, with_ranks
 from cabledger.operators.ranking import top_rows
 from cabledger.operators.trips import measurable_trips, picked_up
 from cabledger.settings import MIDDAY_HOURS
 from cabledger.sources.layouts import COORD, DROPOFF, PICKUP
+from cabledger.sources.reports import deliver
 from cabledger.sources.tables import read_trips
 
 SPEED_QUESTION = """
@@ -80,16 +80,13 @@ def record_trips(measurable: DataFrame, measure: str, k: int = 5) -> DataFrame:
 
 
 def speed_reports(measurable: DataFrame) -> dict[str, DataFrame]:
-    """The hourly figures, slowest trips and fastest trips.
-
-    SQL text can then read the trips as ``measurable_trips``, and each report by its name.
-    """
+    """The hourly figures and the slowest and fastest of the trips, which become the view ``measurable_trips``."""
     measurable.createOrReplaceTempView("measurable_trips")
-    return published(
-        speed_by_hour=speed_by_hour(measurable),
-        slowest_trips=record_trips(measurable, "duration_per_km"),
-        fastest_trips=record_trips(measurable, "speed_kmh"),
-    )
+    return {
+        "speed_by_hour": speed_by_hour(measurable),
+        "slowest_trips": record_trips(measurable, "duration_per_km"),
+        "fastest_trips": record_trips(measurable, "speed_kmh"),
+    }
 
 
 def _read_measurable(
@@ -98,13 +95,16 @@ def _read_measurable(
     return measurable_trips(picked_up(read_trips(spark, input_base, COORD), hours=hours), distance)
 
 
-def speed_report(spark: SparkSession, input_base: str, hours: Sequence[int] = MIDDAY_HOURS) -> DataFrame:
+def speed_report(
+    spark: SparkSession, input_base: str, output_base: str | None = None, hours: Sequence[int] = MIDDAY_HOURS
+) -> DataFrame:
     """Duration, speed, detour and congestion per midday pickup hour.
 
-    The five slowest and fastest trips, and all trips behind the report, are left as the views
-    ``slowest_trips``, ``fastest_trips`` and ``measurable_trips``.
+    The five ``slowest_trips`` and ``fastest_trips`` are delivered with it, and SQL text can then
+    read all trips behind it as ``measurable_trips``.
     """
-    return speed_reports(_read_measurable(spark, input_base, hours))["speed_by_hour"]
+    reports = speed_reports(_read_measurable(spark, input_base, hours))
+    return deliver(spark, reports, "speed", output_base)["speed_by_hour"]
 
 
 def speed_report_sql(spark: SparkSession, input_base: str, hours: Sequence[int] = MIDDAY_HOURS) -> DataFrame:

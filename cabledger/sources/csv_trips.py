@@ -21,7 +21,7 @@ from cabledger.sources.workspace import checkpointed
 
 _MAX_FILES_IN_FILTER = 200
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class CsvTrips(NamedTuple):
@@ -60,7 +60,7 @@ def without_files(rows: DataFrame, skipped: DataFrame, layout: Layout) -> DataFr
     names = [name for (name,) in skipped.take(_MAX_FILES_IN_FILTER + 1)]
     if not names:
         return rows
-    log.warning("skipping the CSV files without the %s layout's header, such as %s", layout.name, names[0])
+    logger.warning("skipping the CSV files without the %s layout's header, such as %s", layout.name, names[0])
     if len(names) <= _MAX_FILES_IN_FILTER:
         return rows.where(~F.col("file_name").isin(names))
     return join_side(rows, skipped, ["file_name"], "left_anti")

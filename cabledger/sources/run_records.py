@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -17,6 +18,8 @@ _STANDARD_FIELDS = (
 )
 _SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stopwatch:
@@ -43,6 +46,7 @@ class RunLog:
         own_fields = (f"{name} {_SQL_TYPES[type(value)]}" for name, value in metrics.items())
         standard = (job_name, self.window_number, self.run_tag, self.spark.conf.get("spark.app.id"), seconds)
         record = literal_rows(self.spark, [(*standard, *metrics.values())], ", ".join([_STANDARD_FIELDS, *own_fields]))
+        logger.info("%s took %.2f s: %s", job_name, seconds, metrics)
         return write_json(record, self.outputs.metrics(job_name, self.run_tag))
 
     def recorded(self, job_name: str, fields: str) -> Row | None:

@@ -123,6 +123,15 @@ def test_one_field_anywhere_widens_its_column(spark):
     }
 
 
+def test_a_blank_first_line_names_one_column(spark):
+    assert infer_types(archive(spark, {"a.csv": ["", "1,2"]})) == {"_c0": "int"}
+
+
+def test_an_empty_folder_holds_no_trips(spark, tmp_path):
+    trips, skipped = read_trips_csv(CsvFolder(spark, str(tmp_path)), ZONE)
+    assert (trips.schema, trips.count(), skipped.count()) == (ZONE.schema, 0, 0)
+
+
 def test_empty_and_repeated_header_fields_get_their_position(spark):
     records = read_inferred(archive(spark, {"a.csv": ['x,,X,"a.b, `c`"', "1,2,3,4"]}))
     assert (records.columns, tuples(records)) == (["x0", "_c1", "x2", "a.b, `c`"], [(1, 2, 3, 4)])

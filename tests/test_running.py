@@ -60,6 +60,12 @@ def test_reports_leave_their_companions_as_views(spark, rough_base):
     assert_same_rows(spark.table("fastest_trips"), speed.fastest_trips(spark, rough_base))
 
 
+def test_with_an_output_base_the_companions_are_stored_too(spark, rough_base, outputs):
+    speed.speed_report(spark, rough_base, outputs.base)
+    stored = spark.read.parquet(outputs.report("speed", "fastest_trips"))
+    assert_same_rows(stored, speed.fastest_trips(spark, rough_base))
+
+
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
