@@ -64,17 +64,26 @@ def refresh_load(table: RevisableTable, stored: DataFrame, late: DataFrame) -> N
 
 
 def late_trip_upsert(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Store the 2024 trips, merge the late deliveries into them and return the resulting table."""
+    """Merge the late deliveries into the stored 2024 trips, and return the resulting table.
+
+    The first run under an output base stores the trips. Later runs merge into what is there.
+    """
     table = trip_table(spark, Outputs.under(spark, output_base).revisable("zone_trips"))
-    table.create(never_corrected(read_trips(spark, input_base, ZONE)))
+    if not table.exists():
+        table.create(never_corrected(read_trips(spark, input_base, ZONE)))
     apply_deliveries(table, read_late_trips(spark, input_base))
     return table.read()
 
 
 def hourly_load_merge(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Store the hourly load of 2024, then refresh just the hours that late deliveries touch."""
+    """Refresh just those hours of the stored hourly load that late deliveries touch.
+
+    The first run under an output base stores the load of the uncorrected trips. The table of late
+    trips has to hold all deliveries so far.
+    """
     table = load_table(spark, Outputs.under(spark, output_base).revisable("hourly_load"))
     trips = read_trips(spark, input_base, ZONE)
-    table.create(stored_load(trips))
+    if not table.exists():
+        table.create(stored_load(trips))
     refresh_load(table, never_corrected(trips), read_late_trips(spark, input_base))
     return table.read()

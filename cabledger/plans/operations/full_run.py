@@ -30,22 +30,36 @@ from cabledger.sources.workspace import Outputs
 logger = logging.getLogger(__name__)
 
 
-def run_stage(log: RunLog, work: Callable[[], DataFrame], paths: Sequence[str]) -> int:
-    """Do ``work``, which returns its stored output, record it by name, and return the output's row count.
+@dataclass(frozen=True)
+class Stage:
+    """A step whose ``work`` stores what it makes of the paths that it ``reads``, and returns its main output."""
 
-    ``paths`` are all that the stage reads and writes. The record is written last and holds their
-    fingerprint. A stage is skipped only while that still holds, so a stop half way, another window
-    number, a new delivery or a damaged output each make it run again.
-    """
-    name = work.__name__
-    earlier = log.recorded(name, "window_number int, fingerprint string, output_rows bigint")
-    if earlier and (earlier.window_number, earlier.fingerprint) == (log.window_number, fingerprint(log.spark, paths)):
-        logger.info("stage %s is up to date", name)
-        return earlier.output_rows
-    watch = Stopwatch()
-    output_rows = work().count()
-    log.record(name, watch.seconds, output_rows=output_rows, fingerprint=fingerprint(log.spark, paths))
-    return output_rows
+    work: Callable[[], DataFrame]
+    reads: Sequence[str]
+    writes: str
+
+    @property
+    def name(self) -> str:
+        return self.work.__name__
+
+    def run(self, log: RunLog) -> int:
+        """Do the work unless it is up to date, and return the rows in the main output.
+
+        The stage's record is written last, with fingerprints of the files as they were read and
+        written. The stage is skipped only while both still hold. So a stop half way, another window
+        number, a damaged output or a new delivery, even one during the work, each make it run again.
+        """
+        inputs = fingerprint(log.spark, self.reads)
+        earlier = log.recorded(self.name, "window_number int, inputs string, outputs string, output_rows bigint")
+        same_task = earlier and (earlier.window_number, earlier.inputs) == (log.window_number, inputs)
+        if same_task and earlier.outputs == fingerprint(log.spark, [self.writes]):
+            logger.info("stage %s is up to date", self.name)
+            return earlier.output_rows
+        watch = Stopwatch()
+        output_rows = self.work().count()
+        seconds, outputs = watch.seconds, fingerprint(log.spark, [self.writes])
+        log.record(self.name, seconds, output_rows=output_rows, inputs=inputs, outputs=outputs)
+        return output_rows
 
 
 @dataclass(frozen=True)
@@ -60,33 +74,34 @@ class FullRun:
 
     def run(self) -> dict[str, int]:
         """Bring every stage up to date, and return the rows in the main output of each."""
+        output_rows = {}
+        for wave in self._waves():
+            counts = side_by_side(self.spark, *(partial(stage.run, self._log) for stage in wave))
+            output_rows |= {stage.name: count for stage, count in zip(wave, counts)}
+        return output_rows
+
+    def _waves(self) -> list[list[Stage]]:
+        """The stages in groups that read only what earlier groups wrote."""
         coord_csv, zone_csv = (csv_paths(self.input_base, layout.name) for layout in (COORD, ZONE))
         lookup = lookup_paths(self.input_base)
-        ingested = self.outputs.table(COORD.table)
+        ingested, report = self.outputs.table(COORD.table), self.outputs.report
         coord_window, zone_window = (self.outputs.table(layout.window_table) for layout in (COORD, ZONE))
-        report = self.outputs.report
-        # Each stage with the paths that it reads and writes. It depends only on earlier waves.
-        waves = [
-            {
-                self.ingest_coord_csv: [*coord_csv, ingested],
-                self.prepare_zone_window: [*zone_csv, zone_window],
-            },
-            {
-                self.prepare_coord_window: [ingested, coord_window],
-                self.hourly_load_report: [zone_window, report("hourly_load")],
-                self.speed_report: [ingested, report("speed")],
-                self.rate_code_report: [ingested, *coord_csv, *lookup, report("rate_codes")],
-            },
-            {
-                self.eda_metrics_report: [coord_window, zone_window, *lookup, self.outputs.metrics("overview")],
-                self.route_tip_correlation_report: [coord_window, zone_window, report("routes_and_tips")],
-            },
+        return [
+            [
+                Stage(self.ingest_coord_csv, coord_csv, ingested),
+                Stage(self.prepare_zone_window, zone_csv, zone_window),
+            ],
+            [
+                Stage(self.prepare_coord_window, [ingested], coord_window),
+                Stage(self.hourly_load_report, [zone_window], report("hourly_load")),
+                Stage(self.speed_report, [ingested], report("speed")),
+                Stage(self.rate_code_report, [ingested, *coord_csv, *lookup], report("rate_codes")),
+            ],
+            [
+                Stage(self.eda_metrics_report, [coord_window, zone_window, *lookup], self.outputs.metrics("overview")),
+                Stage(self.route_tip_correlation_report, [coord_window, zone_window], report("routes_and_tips")),
+            ],
         ]
-        output_rows = {}
-        for wave in waves:
-            stages = {work.__name__: partial(run_stage, self._log, work, paths) for work, paths in wave.items()}
-            output_rows |= zip(stages, side_by_side(self.spark, *stages.values()))
-        return output_rows
 
     def ingest_coord_csv(self) -> DataFrame:
         return ingest(open_csv(self.spark, self.input_base, COORD.name), COORD, self.outputs)

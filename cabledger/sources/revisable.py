@@ -29,6 +29,10 @@ class RevisableTable:
     schema: T.StructType
     part: Column
 
+    def exists(self) -> bool:
+        """Whether the table was created, and that ran to its end."""
+        return bool(self._revisions())
+
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
         first = self._with_part(rows).selectExpr("*", "0 AS revision")

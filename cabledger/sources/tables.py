@@ -39,10 +39,10 @@ def read_late_trips(spark: SparkSession, input_base: str) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A handful of Python values as a DataFrame. Going through Arrow spares a Python worker."""
+    """A handful of Python values as a DataFrame of one partition. Going through Arrow spares a Python worker."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from cabledger.crosscheck import crosscheck_sql
 from cabledger.operators.upsert import never_corrected
+from cabledger.plans.loading import corrections
 from cabledger.plans.loading.corrections import apply_deliveries, load_table, refresh_load, stored_load, trip_table
 from cabledger.sources import filesystem
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, ZONE
 from cabledger.sources.tables import read_late_trips, read_trips
 from tests.compare import assert_same_rows, duckdb_result, tuples
-from tests.samples import frame, trip
+from tests.samples import frame, trip, write_input_base
 
 JANUARY, MARCH = trip("2024-01-12 06:00"), trip("2024-03-05 09:00")
 
@@ -56,6 +57,14 @@ def test_a_stopped_merge_is_invisible_and_can_be_run_again(spark, table, monkeyp
     assert tuples(table.read(), "total_amount") == [(5.0,), (14.0,), (20.0,)]
 
 
+def test_nightly_runs_of_the_job_build_on_each_other(spark, tmp_path, outputs):
+    for night, corrected in enumerate([JANUARY, MARCH], 1):
+        late = [corrected | {"total_amount": 20.0, "received_at": datetime(2025, 1, night)}]
+        base = write_input_base(tmp_path / str(night), zone_trips=[JANUARY, MARCH], late_zone_trips=late)
+        merged = corrections.late_trip_upsert(spark, base, outputs.base)
+    assert tuples(merged, "total_amount") == [(20.0,), (20.0,)]
+
+
 def test_a_part_that_is_revised_to_nothing_stays_empty(table):
     table.revise(table.read().where("false"), parts=[1])
     assert table.parts_of(table.read()) == {3}

@@ -79,16 +79,27 @@ def test_a_stage_runs_again_only_if_its_files_or_window_changed(spark, outputs,
         runs.append(source.read_text())
         return write_table(spark.read.text(str(source)), outputs.table("copy"))
 
-    def run(window_number=1):
-        return full_run.run_stage(RunLog(spark, outputs, window_number), copy, [str(source), outputs.table("copy")])
-
+    stage, log = full_run.Stage(copy, [str(source)], outputs.table("copy")), RunLog(spark, outputs)
     source.write_text("a")
-    assert (run(), run(), len(runs)) == (1, 1, 1)
+    assert (stage.run(log), stage.run(log), len(runs)) == (1, 1, 1)
     source.write_text("a\nb")
-    assert (run(), len(runs)) == (2, 2)
+    assert (stage.run(log), len(runs)) == (2, 2)
     write_table(spark.range(5), outputs.table("copy"))
-    assert (run(), len(runs)) == (2, 3)
-    assert (run(window_number=2), len(runs)) == (2, 4)
+    assert (stage.run(log), len(runs)) == (2, 3)
+    assert (stage.run(RunLog(spark, outputs, window_number=2)), len(runs)) == (2, 4)
+
+
+def test_a_delivery_during_a_stage_is_picked_up_by_the_next_run(spark, outputs, tmp_path):
+    source = tmp_path / "source.txt"
+
+    def copy():
+        stored = write_table(spark.read.text(str(source)), outputs.table("copy"))
+        source.write_text("a\nb")
+        return stored
+
+    stage, log = full_run.Stage(copy, [str(source)], outputs.table("copy")), RunLog(spark, outputs)
+    source.write_text("a")
+    assert (stage.run(log), stage.run(log)) == (1, 2)
 
 
 def test_a_run_record_holds_the_standard_fields_and_the_jobs_own(spark, any_base, outputs):
