@@ -12,6 +12,8 @@ from cabledger.sources.workspace import checkpointed, reused
 
 # A value that lies exactly on the limit stays, whatever the floating-point error of the limit.
 _SLACK = 1 + 1e-12
+# Values that differ by less than the error of their mean count as equal, and a variance can overflow.
+_HAS_USABLE_SPREAD = "high - low > 1e-9 * abs(mean) AND spread < double('inf')"
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3.0, passes: int = 5) -> DataFrame:
@@ -23,7 +25,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
     """
     origin = [*keys, "all_rows", "raw_mean"]
     reach = f"{deviations * _SLACK}D * spread"
-    has_outliers = F.expr(f"low < high AND (low < mean - {reach} OR high > mean + {reach})")
+    has_outliers = F.expr(f"{_HAS_USABLE_SPREAD} AND (low < mean - {reach} OR high > mean + {reach})")
     with reused(rows.select(*keys, value).where(F.isnotnull(value))) as values:
         unclipped = values.groupBy(*keys).agg(*_summary(value))
         groups = checkpointed(unclipped.selectExpr("*", "kept_rows AS all_rows", "mean AS raw_mean"))

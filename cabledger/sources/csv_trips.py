@@ -67,7 +67,7 @@ def without_files(rows: DataFrame, skipped: DataFrame, layout: Layout) -> DataFr
 
 
 def write_trips_csv(trips: DataFrame, path: str, layout: Layout) -> None:
-    """Replace the folder at ``path`` by CSV files in ``layout``, each with a header."""
+    """Replace the folder ``path`` by CSV files in ``layout``, each with a header; empty text reads back as null."""
     # A cast writes the fraction of a second only where there is one; a format always would.
     times = {end: F.col(end).cast("string") for end in (PICKUP, DROPOFF)}
     writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite").options(**CSV_OPTIONS)

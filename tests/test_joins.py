@@ -28,7 +28,7 @@ def test_null_matches_null_in_every_kind_of_join(spark, request, how, side_fits)
     if not side_fits:
         request.getfixturevalue("no_broadcast")
     rows, side = literal_rows(spark, ROWS, "key bigint, number int"), literal_rows(spark, SIDE, "key int, label string")
-    joined = join_side(rows, side, ["key"], how)
+    joined = join_side(rows.repartition(4), side, ["key"], how)
     assert ("BroadcastHashJoin" in plan_of(joined)) == side_fits
     assert tuples(joined) == in_order(by_nested_loops(how))
 

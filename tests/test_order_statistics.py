@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows, duckdb_result, in_order, tuples
 
 def grouped_values(spark, groups):
     rows = ((key, float(value)) for key, values in groups.items() for value in values)
-    return literal_rows(spark, rows, "key string, value double")
+    return literal_rows(spark, rows, "key string, value double").repartition(3)
 
 
 @pytest.mark.parametrize("sort_limit", [1_000_000, 20])
@@ -71,6 +71,12 @@ def test_clipping_equals_the_plain_loop(spark):
     assert tuples(sigma_clip(grouped_values(spark, groups), ["key"], "value")) == in_order(expected)
 
 
+def test_clipping_never_loses_a_group_to_floating_point_error(spark):
+    groups = {"nearly equal": [0.1, np.nextafter(0.1, 1)] * 5000, "overflowing": [1e300, -1e300, 1.0, 2.0]}
+    clipped = sigma_clip(grouped_values(spark, groups), ["key"], "value")
+    assert tuples(clipped, "key", "kept_rows") == [(key, len(values)) for key, values in groups.items()]
+
+
 def test_route_estimates_are_close_to_the_exact_counts(spark, any_base):
     exact = """
         SELECT
