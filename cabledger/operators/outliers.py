@@ -24,7 +24,7 @@ class Gaussian:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the ``features_used`` for it, and the ``oddest_feature`` given the others.
 
-        A row is judged by the features that it has. Its squared distance is put on the scale of a
+        A row is scored by the features that it has. Its squared distance is put on the scale of a
         standard normal variable (Wilson and Hilferty, 1931), so scores compare however many these are.
         """
         measured = self._with_distance(rows)

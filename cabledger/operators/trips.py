@@ -60,9 +60,9 @@ def with_calendar(trips: DataFrame) -> DataFrame:
 
 
 def with_window_keys(trips: DataFrame, layout: Layout) -> DataFrame:
-    """Add what a window cuts ``layout`` by: ``pickup_hour`` and, if it has days, ``pickup_day``."""
-    by_day = {"pickup_day": clock.day_of_month(PICKUP)} if layout.windowed_by_day else {}
-    return trips.withColumns({"pickup_hour": clock.hour_of(PICKUP)} | by_day)
+    """Add the ``window_keys`` of ``layout``."""
+    derived = {"pickup_hour": clock.hour_of(PICKUP), "pickup_day": clock.day_of_month(PICKUP)}
+    return trips.withColumns({key: derived[key] for key in layout.window_keys})
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:

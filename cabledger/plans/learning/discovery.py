@@ -16,7 +16,7 @@ from cabledger.sources.tables import read_trips
 
 CITY_MAP = FlatMap(km_per_latitude=111.2, km_per_longitude=84.3)
 
-# Each judged aspect of a trip: its column, and the size below which differences stop mattering.
+# Each scored aspect of a trip: its column, and the size below which differences stop mattering.
 _ASPECTS = {
     "distance": ("trip_distance", 0.2),
     "duration": ("duration_minutes", 1.0),
@@ -37,7 +37,7 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every trip with an ``anomaly_score`` for how badly its distance, duration, detour and fare fit.
 
     An ordinary trip scores about 0, give or take 1, and ``is_anomaly`` marks those above
-    ``threshold``. ``oddest_aspect`` is what fits the rest worst. A trip is judged by the aspects
+    ``threshold``. ``oddest_aspect`` is what fits the rest worst. A trip is scored by the aspects
     that it has; without usable coordinates it has no detour.
     """
     located = inside(CITY, "pickup") & inside(CITY, "dropoff")

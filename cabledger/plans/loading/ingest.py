@@ -1,18 +1,15 @@
-"""From raw CSV files to typed Parquet tables: whole, or cut to a window of hours and days."""
+"""Converting whole years: from CSV files to typed Parquet tables, into one table, and back to CSV."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabledger.operators.frames import stack_years
-from cabledger.operators.trips import picked_up, with_window_keys
 from cabledger.session import side_by_side
-from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
 from cabledger.sources.csv_files import CsvFiles, CsvFolder, open_csv
 from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
 from cabledger.sources.inference import read_inferred
@@ -30,31 +27,6 @@ def ingest(files: CsvFiles, layout: Layout, outputs: Outputs) -> DataFrame:
     return write_table(trips, outputs.table(layout.table))
 
 
-def prepare(files: CsvFiles, layout: Layout, window: TripWindow, outputs: Outputs) -> DataFrame:
-    """Store a window of the files' trips with ``write_window``, and the skipped files' names beside it."""
-    hint = _time_pattern(layout.year, window.hours, _window_days(layout, window))
-    trips, skipped_files = read_trips_csv(files, layout, line_hint=hint)
-    write_json(skipped_files, outputs.quarantine(f"{layout.window_table}_skipped_files"))
-    return write_window(trips, layout, window, outputs)
-
-
-def write_window(trips: DataFrame, layout: Layout, window: TripWindow, outputs: Outputs) -> DataFrame:
-    """Store the trips picked up in the layout's year and in ``window`` as the table ``<layout>_window``.
-
-    The table gains ``pickup_hour`` and, if it is cut to days, ``pickup_day``. It is partitioned by
-    the last of these.
-    """
-    kept = with_window_keys(picked_up(trips, layout.year, window.hours, _window_days(layout, window)), layout)
-    return write_table(kept, outputs.table(layout.window_table), partition_by=kept.columns[-1:], compact=True)
-
-
-def read_window(spark: SparkSession, layout: Layout, outputs: Outputs) -> DataFrame:
-    """The table that ``write_window`` stored."""
-    added = ("pickup_hour", "pickup_day") if layout.windowed_by_day else ("pickup_hour",)
-    schema = T.StructType([*layout.schema, *(T.StructField(name, T.IntegerType()) for name in added)])
-    return spark.read.schema(schema).parquet(outputs.table(layout.window_table))
-
-
 def write_years(years: Mapping[int, DataFrame], path: str) -> DataFrame:
     """Store the ``years`` as the partitions of one table with the columns of both layouts, and return it.
 
@@ -81,19 +53,6 @@ def describe_columns(table: DataFrame) -> DataFrame:
     return literal_rows(table.sparkSession, columns, _COLUMN_REPORT)
 
 
-def _window_days(layout: Layout, window: TripWindow) -> Sequence[int] | None:
-    return window.days if layout.windowed_by_day else None
-
-
-def _time_pattern(year: int, hours: Sequence[int], days: Sequence[int] | None) -> str:
-    """How a time in the window is written. Most lines hold none, and need not be parsed at all."""
-
-    def any_of(numbers: Sequence[int] | None) -> str:
-        return ".." if numbers is None else f"(?:{'|'.join(f'{number:02d}' for number in numbers)})"
-
-    return f"{year}-..-{any_of(days)} {any_of(hours)}:"
-
-
 def ingest_coord_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the 2015 CSV files into a typed table, keeping every record however implausible."""
     return ingest(open_csv(spark, input_base, COORD.name), COORD, Outputs.under(spark, output_base))
@@ -104,28 +63,6 @@ def ingest_zone_csv(spark: SparkSession, input_base: str, output_base: str | Non
     return ingest(open_csv(spark, input_base, ZONE.name), ZONE, Outputs.under(spark, output_base))
 
 
-def prepare_coord_window(
-    spark: SparkSession,
-    input_base: str,
-    output_base: str | None = None,
-    window_number: int = DEFAULT_WINDOW_NUMBER,
-) -> DataFrame:
-    """Store the trips of the 2015 CSV files that were picked up in a window's hours, on any day."""
-    files, outputs = open_csv(spark, input_base, COORD.name), Outputs.under(spark, output_base)
-    return prepare(files, COORD, TripWindow.from_number(window_number), outputs)
-
-
-def prepare_zone_window(
-    spark: SparkSession,
-    input_base: str,
-    output_base: str | None = None,
-    window_number: int = DEFAULT_WINDOW_NUMBER,
-) -> DataFrame:
-    """Store the trips of the 2024 CSV files that were picked up in a window's days and hours."""
-    files, outputs = open_csv(spark, input_base, ZONE.name), Outputs.under(spark, output_base)
-    return prepare(files, ZONE, TripWindow.from_number(window_number), outputs)
-
-
 def ingest_inferred_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Load the 2015 CSV files with types inferred from all rows, and describe each stored column."""
     records = read_inferred(open_csv(spark, input_base, COORD.name))

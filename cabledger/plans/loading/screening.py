@@ -78,8 +78,11 @@ def csv_file_audit(spark: SparkSession, input_base: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Load the sound records of the 2024 CSV files; quarantine, and return, the damaged lines."""
-    path = Outputs.under(spark, output_base).table("zone_trips_screened")
+    """Load the sound records of the 2024 CSV files; quarantine, and return, the damaged lines.
+
+    The typed table is ``screened/zone_lines/status=accepted``, with the quarantine folder beside it.
+    """
+    path = Outputs.under(spark, output_base).screened("zone_lines")
     screened = screen_lines(open_csv(spark, input_base, ZONE.name), ZONE)
     stored = write_sorted_out(screened, F.isnull("reason"), path)
     return stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.operators.trips import measurable_trips, picked_up
 from cabledger.plans.demand.hourly import window_load_reports
-from cabledger.plans.loading.ingest import ingest, prepare, read_window, write_window
+from cabledger.plans.loading.ingest import ingest
+from cabledger.plans.loading.windows import prepare, read_window, write_window
 from cabledger.plans.quality.overview import publish_overview
 from cabledger.plans.revenue.rate_codes import timed_rate_code_arms
 from cabledger.plans.revenue.takings import route_and_tip_figures

@@ -28,7 +28,7 @@ from cabledger.sources.tables import literal_rows, read_trips, write_json, write
 from cabledger.sources.workspace import Outputs
 
 _TIMINGS = (
-    "run_tag string, report string, variant string, seconds double, relative_time double,"
+    "run_tag string, report string, choice string, variant string, seconds double, relative_time double,"
     " result_rows bigint, same_result boolean, operators string"
 )
 # The physical operators that tell the variants apart: scans, joins and calls to Python.
@@ -36,12 +36,13 @@ _TELLING_OPERATORS = re.compile(r"FileScan \w+|\w+Join\b|\w+EvalPython\b")
 
 
 class Comparison(NamedTuple):
-    """Ways to compute a ``report`` from the same rows, of which the first is the baseline.
+    """Ways to compute a ``report`` from the same rows that differ in one ``choice``.
 
-    The variants must agree on all columns but the ``estimated``.
+    The first is the baseline. The variants must agree on all columns but the ``estimated``.
     """
 
     report: str
+    choice: str
     variants: Mapping[str, Callable[[], DataFrame]]
     estimated: tuple[str, ...] = ()
 
@@ -58,17 +59,19 @@ def time_comparisons(
 ) -> DataFrame:
     """Each variant's best time of ``repeats``, relative to the baseline too, and whether their results agree.
 
-    Nothing is cached. The baseline first runs once untimed, so that warming up does not count against it.
+    Nothing is cached. Each report first runs once untimed, so that warming up does not count against a baseline.
     """
-    rows = []
-    for report, variants, estimated in comparisons:
-        _run(next(iter(variants.values())), estimated)
+    rows, warmed_up = [], set()
+    for report, choice, variants, estimated in comparisons:
+        if report not in warmed_up:
+            _run(next(iter(variants.values())), estimated)
+            warmed_up.add(report)
         best = {name: min(_run(build, estimated) for _ in range(repeats)) for name, build in variants.items()}
         baseline = next(iter(best.values()))
         for name, run in best.items():
             agrees = (run.rows, run.checksum) == (baseline.rows, baseline.checksum)
             relative = run.seconds / baseline.seconds
-            rows.append((run_tag, report, name, run.seconds, relative, run.rows, agrees, run.operators))
+            rows.append((run_tag, report, choice, name, run.seconds, relative, run.rows, agrees, run.operators))
     return literal_rows(spark, rows, _TIMINGS)
 
 
@@ -94,37 +97,46 @@ def _operators(result: DataFrame) -> str:
 
 def standard_comparisons(spark: SparkSession, input_base: str, outputs: Outputs) -> Iterator[Comparison]:
     """Entry points, distance routines, join strategies and file formats of the main reports."""
-    valid = valid_trips(read_trips(spark, input_base, ZONE))
-    hours = hourly_measures(hourly_totals(valid, counted="*")).drop("hour_rows")
-    yield Comparison(
-        "busiest_hours",
-        {"dataframe": lambda: busiest_hours(hours).drop("place"), "sql": partial(busiest_hours_by_sql, valid)},
-    )
-
-    trips = read_trips(spark, input_base, COORD)
-    midday = partial(measurable_trips, picked_up(trips, hours=MIDDAY_HOURS))
-    speed_variants = {
-        "dataframe": lambda: speed_by_hour(midday(haversine_km)),
-        "sql": lambda: speed_by_hour_sql(midday(haversine_km)),
-        "pandas_udf": lambda: speed_by_hour(midday(numpy_haversine())),
-    }
-    yield Comparison("speed", speed_variants, estimated=("median_duration_minutes", "p90_duration_minutes"))
+    coord_trips = read_trips(spark, input_base, COORD)
+    yield _busiest_hours_comparison(read_trips(spark, input_base, ZONE))
+    yield from _speed_comparisons(coord_trips)
+    yield from _rate_code_comparisons(coord_trips, read_lookup(spark, input_base))
+    yield _format_comparison(read_trips_csv(open_csv(spark, input_base, COORD.name), COORD).trips, outputs)
 
-    entry_points = {"dataframe": partial(rate_code_counts, trips), "sql": partial(rate_code_counts_by_sql, trips)}
-    yield Comparison("rate_codes", entry_points)
 
-    joined = partial(rate_codes_by_zone_name, trips, read_lookup(spark, input_base))
-    yield Comparison("rate_codes_by_zone_name", {name: partial(joined, name) for name in JOIN_STRATEGIES})
+def _busiest_hours_comparison(trips: DataFrame) -> Comparison:
+    valid = valid_trips(trips)
+
+    def by_dataframe() -> DataFrame:
+        return busiest_hours(hourly_measures(hourly_totals(valid, counted="*"))).drop("place", "hour_rows")
+
+    variants = {"dataframe": by_dataframe, "sql": partial(busiest_hours_by_sql, valid)}
+    return Comparison("busiest_hours", "entry_point", variants)
+
 
-    formats = _in_both_formats(read_trips_csv(open_csv(spark, input_base, COORD.name), COORD).trips, outputs)
-    yield Comparison("delivered_rate_codes", {name: partial(rate_code_counts, rows) for name, rows in formats.items()})
+def _speed_comparisons(trips: DataFrame) -> Iterator[Comparison]:
+    midday = picked_up(trips, hours=MIDDAY_HOURS)
+    built_in, in_python = (measurable_trips(midday, routine) for routine in (haversine_km, numpy_haversine()))
+    entry_points = {"dataframe": partial(speed_by_hour, built_in), "sql": partial(speed_by_hour_sql, built_in)}
+    yield Comparison("speed", "entry_point", entry_points, ("median_duration_minutes", "p90_duration_minutes"))
+    routines = {"built_in": partial(speed_by_hour, built_in), "pandas_udf": partial(speed_by_hour, in_python)}
+    yield Comparison("speed", "distance_routine", routines)
+
+
+def _rate_code_comparisons(trips: DataFrame, lookup: DataFrame) -> Iterator[Comparison]:
+    entry_points = {"dataframe": partial(rate_code_counts, trips), "sql": partial(rate_code_counts_by_sql, trips)}
+    yield Comparison("rate_codes", "entry_point", entry_points)
+    strategies = {name: partial(rate_codes_by_zone_name, trips, lookup, name) for name in JOIN_STRATEGIES}
+    yield Comparison("rate_codes_by_zone_name", "join_strategy", strategies)
 
 
-def _in_both_formats(trips: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
-    """Store the same trips as Parquet and as plain CSV files, and read each back."""
+def _format_comparison(trips: DataFrame, outputs: Outputs) -> Comparison:
+    """Store the same trips as Parquet and as plain CSV files, to be counted from each."""
     as_parquet, folder = write_table(trips, outputs.export("timed_parquet")), outputs.export("timed_csv")
     write_trips_csv(as_parquet, folder, COORD)
-    return {"parquet": as_parquet, "csv": read_trips_csv(CsvFolder(trips.sparkSession, folder), COORD).trips}
+    as_csv = read_trips_csv(CsvFolder(trips.sparkSession, folder), COORD).trips
+    formats = {"parquet": partial(rate_code_counts, as_parquet), "csv": partial(rate_code_counts, as_csv)}
+    return Comparison("rate_codes", "file_format", formats)
 
 
 def report_timing_comparison(

@@ -27,11 +27,11 @@ def trip_validation_funnel(spark: SparkSession, input_base: str, output_base: st
     """Store each year's valid and rejected trips apart, and count what each rule removes."""
     outputs = Outputs.under(spark, output_base)
 
-    def judged(layout: Layout, rules: Rules) -> tuple[int, DataFrame]:
-        path = outputs.table(f"{layout.table}_validated")
+    def split(layout: Layout, rules: Rules) -> tuple[int, DataFrame]:
+        path = outputs.screened(layout.table)
         return layout.year, split_by_outcome(read_trips(spark, input_base, layout), rules, path)
 
-    years = side_by_side(spark, partial(judged, COORD, geometry_rules()), partial(judged, ZONE, billing_rules()))
+    years = side_by_side(spark, partial(split, COORD, geometry_rules()), partial(split, ZONE, billing_rules()))
     counts = stack_years(dict(years)).groupBy("data_year", "outcome").agg(F.count("*").alias("row_count"))
     year_rows = F.sum("row_count").over(Window.partitionBy("data_year"))
     return counts.withColumn("share_pct", percent("row_count", year_rows))

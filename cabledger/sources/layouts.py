@@ -41,6 +41,11 @@ class Layout:
     def window_table(self) -> str:
         return f"{self.name}_window"
 
+    @property
+    def window_keys(self) -> tuple[str, ...]:
+        """The derived columns that a window cuts this layout by."""
+        return ("pickup_hour", "pickup_day") if self.windowed_by_day else ("pickup_hour",)
+
 
 def _schema(types: dict[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])

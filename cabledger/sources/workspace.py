@@ -66,6 +66,10 @@ class Outputs:
         """A ``RevisableTable``, which is no plain Parquet folder and so is kept apart from those."""
         return self._path("revisable", name)
 
+    def screened(self, name: str) -> str:
+        """Rows that ``write_sorted_out`` has split into an accepted table and a quarantine folder."""
+        return self._path("screened", name)
+
     def report(self, *names: str) -> str:
         return self._path("reports", *names)
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from cabledger.plans.demand.hourly import time_band_summary
-from cabledger.plans.loading import ingest, screening, zone_lookup
+from cabledger.plans.loading import ingest, screening, windows, zone_lookup
 from cabledger.sources.layouts import COORD, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
 from tests.compare import assert_same_rows, tuples
@@ -36,8 +36,8 @@ def test_a_window_wraps_past_midnight_and_replaces_the_one_before(spark, deliver
     inside = ["2024-05-23 00:00:00", "2024-05-25 23:59:59", "2024-12-24 01:59:59"]
     outside = ["2024-05-26 00:00:00", "2024-05-23 02:00:00", "2023-05-23 22:00:00", "2024-01-12 06:00:00", None]
     base = deliver("zone_csv", a=[ZONE.header, *(csv_line(trip(time, minutes=-10)) for time in inside + outside)])
-    assert ingest.prepare_zone_window(spark, base, outputs.base, window_number=245).count() == 1
-    prepared = ingest.prepare_zone_window(spark, base, outputs.base, window_number=22)
+    assert windows.prepare_zone_window(spark, base, outputs.base, window_number=245).count() == 1
+    prepared = windows.prepare_zone_window(spark, base, outputs.base, window_number=22)
     expected = [(time, time.hour, time.day) for time in map(datetime.fromisoformat, inside)]
     assert tuples(prepared, PICKUP, "pickup_hour", "pickup_day") == expected
 
@@ -61,7 +61,7 @@ def test_every_line_is_either_accepted_or_quarantined(spark, deliver, outputs):
         (7, "too_many_fields", None, damaged[1]),
         (8, "bad_value", "passenger_count", damaged[2]),
     ]
-    accepted = spark.read.parquet(f"{outputs.table('zone_trips_screened')}/status=accepted")
+    accepted = spark.read.parquet(f"{outputs.screened('zone_lines')}/status=accepted")
     assert_same_rows(accepted.select(*ZONE.columns), frame(spark, sound))
 
 
