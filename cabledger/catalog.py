@@ -53,6 +53,7 @@ REPORTING_JOBS: tuple[Job, ...] = (
     profile.monthly_null_profile,
     soundness.trip_validation_funnel,
     soundness.text_key_joinability,
+    soundness.delivery_delay_profile,
     hourly.window_time_band_summary,
     hourly.hourly_load_all_hours,
     hourly.time_band_summary,
@@ -84,6 +85,7 @@ REPORTING_JOBS: tuple[Job, ...] = (
     grid.congestion_episodes,
     rate_codes.rate_code_report,
     rate_codes.rate_code_counts_sql,
+    rate_codes.rate_codes_by_service_zone,
     takings.route_tip_correlation_report,
     takings.pairwise_correlations,
     takings.tip_rates,

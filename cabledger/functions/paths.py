@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def source_path() -> Column:
-    """The full path of the file that a row was read from, without the escapes of its URI."""
-    uri = F.col("_metadata.file_path")
+def plain_path(uri_column: str) -> Column:
+    """A file's path without the escapes of the URI that Spark gives for it."""
+    uri = F.col(uri_column)
     # A plus sign in a path stands for itself, where ``url_decode`` would read a space.
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.stats import percent
 from cabledger.operators.joins import with_strategy
+from cabledger.sources.layouts import ROUTE
+
+# Stands for the borough or service zone of an id that has none.
+UNKNOWN = "Unknown"
 
 
 def zone_labels(lookup: DataFrame, key: str, name: str = "zone_name", column: str = "zone") -> DataFrame:
@@ -19,6 +23,13 @@ def zone_labels(lookup: DataFrame, key: str, name: str = "zone_name", column: st
     return known.groupBy(F.col("locationid").alias(key)).agg(F.min(column).alias(name))
 
 
+def with_end_labels(routes: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
+    """Add the lookup's ``column`` for both zones of a route, as ``pickup_<column>`` and ``dropoff_<column>``."""
+    for end, key in zip(("pickup", "dropoff"), ROUTE):
+        routes = routes.join(zone_labels(lookup, key, f"{end}_{column}", column), key, "left")
+    return routes
+
+
 def trips_per(trips: DataFrame, *keys: str) -> DataFrame:
     """The number of rows, as ``trips``, for each value of ``keys``; null is a value."""
     return trips.groupBy(*keys).agg(F.count("*").alias("trips"))

@@ -10,14 +10,12 @@ from cabledger.operators.frames import as_rows
 from cabledger.operators.pagerank import pagerank
 from cabledger.operators.ranking import top_rows_per_group
 from cabledger.operators.trips import overall_speed_kmh, paid_trips, routed_trips, valid_trips
-from cabledger.operators.zones import count_by_zone_name, trips_per, zone_labels
+from cabledger.operators.zones import UNKNOWN, count_by_zone_name, trips_per, with_end_labels, zone_labels
 from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
 from cabledger.sources.layouts import ROUTE, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.tables import read_trips
 
-UNKNOWN_BOROUGH = "Unknown"
-
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -41,19 +39,15 @@ def origin_destination_table(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
     )
     origin_trips = F.sum("trips").over(Window.partitionBy("pulocationid"))
-    return (
-        routes.join(zone_labels(lookup, "pulocationid", "pickup_zone"), "pulocationid", "left")
-        .join(zone_labels(lookup, "dolocationid", "dropoff_zone"), "dolocationid", "left")
-        .select(
-            *ROUTE,
-            "pickup_zone",
-            "dropoff_zone",
-            "trips",
-            percent("trips", origin_trips).alias("origin_share_pct"),
-            "avg_duration_minutes",
-            "agg_speed_kmh",
-            "total_revenue",
-        )
+    return with_end_labels(routes, lookup, "zone").select(
+        *ROUTE,
+        "pickup_zone",
+        "dropoff_zone",
+        "trips",
+        percent("trips", origin_trips).alias("origin_share_pct"),
+        "avg_duration_minutes",
+        "agg_speed_kmh",
+        "total_revenue",
     )
 
 
@@ -63,10 +57,9 @@ def flows_between_boroughs(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     routes = valid_trips(trips).groupBy("time_band", *ROUTE).agg(
         F.count("*").alias("trips"), F.sum("total_amount").alias("total_revenue")
     )
-    for key, borough in zip(ROUTE, boroughs):
-        routes = routes.join(zone_labels(lookup, key, borough, column="borough"), key, "left")
     flows = (
-        routes.fillna(UNKNOWN_BOROUGH, boroughs)
+        with_end_labels(routes, lookup, "borough")
+        .fillna(UNKNOWN, boroughs)
         .groupBy("time_band", *boroughs)
         .agg(F.sum("trips").alias("trips"), F.sum("total_revenue").alias("total_revenue"))
     )

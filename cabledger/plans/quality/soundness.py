@@ -1,4 +1,4 @@
-"""How many trips the reports can use, and what is wrong with the rest."""
+"""How many trips the reports can use, what is wrong with the rest, and how long trips keep coming."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import date_of
 from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
+from cabledger.operators.trips import picked_up
 from cabledger.operators.validation import VALID, Rules, billing_rules, geometry_rules, outcome
 from cabledger.operators.zones import joinability, trips_per
 from cabledger.session import side_by_side
-from cabledger.sources.layouts import COORD, ZONE, Layout
+from cabledger.sources.layouts import COORD, PICKUP, ZONE, Layout
 from cabledger.sources.lookup import read_lookup_csv
-from cabledger.sources.tables import read_trips, write_sorted_out
+from cabledger.sources.tables import read_late_trips, read_trips, write_sorted_out
 from cabledger.sources.workspace import Outputs
 
 
@@ -23,6 +25,17 @@ def split_by_outcome(trips: DataFrame, rules: Rules, path: str) -> DataFrame:
     return write_sorted_out(trips.withColumn("outcome", outcome(rules)), F.col("outcome") == VALID, path)
 
 
+def lateness(late: DataFrame, year: int) -> DataFrame:
+    """The late rows for ``year`` per whole week from pickup date to delivery, and the share that has come by then."""
+    weeks = F.floor(F.datediff(date_of("received_at"), date_of(PICKUP)) / 7).cast("int")
+    counts = picked_up(late, year).groupBy(weeks.alias("weeks_late")).agg(F.count("*").alias("row_count"))
+    # There is a row per week, so these windows stay tiny however many trips are late.
+    by_week = Window.orderBy("weeks_late")
+    so_far = F.sum("row_count").over(by_week)
+    in_all = F.sum("row_count").over(by_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.withColumns({"share_pct": percent("row_count", in_all), "arrived_pct": percent(so_far, in_all)})
+
+
 def trip_validation_funnel(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Store each year's valid and rejected trips apart, and count what each rule removes."""
     outputs = Outputs.under(spark, output_base)
@@ -44,3 +57,8 @@ def text_key_joinability(spark: SparkSession, input_base: str) -> DataFrame:
         joinability(trips_per(trips, key), lookup, key).select(F.lit(end).alias("trip_end"), "*")
         for end, key in (("pickup", "pulocationid"), ("dropoff", "dolocationid"))
     )
+
+
+def delivery_delay_profile(spark: SparkSession, input_base: str) -> DataFrame:
+    """How many weeks after a 2024 trip its late versions arrive, to tell when a month can be closed."""
+    return lateness(read_late_trips(spark, input_base), ZONE.year)

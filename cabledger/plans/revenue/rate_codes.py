@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabledger.functions.geo import KM_PER_MILE
+from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack
 from cabledger.operators.trips import paid_trips
-from cabledger.operators.zones import count_by_zone_name, trips_per
+from cabledger.operators.zones import UNKNOWN, count_by_zone_name, trips_per, with_end_labels
 from cabledger.settings import DEFAULT_RUN_TAG
 from cabledger.sources.csv_files import CsvFiles, open_csv
 from cabledger.sources.csv_trips import read_trips_csv
-from cabledger.sources.layouts import COORD
+from cabledger.sources.layouts import COORD, ROUTE, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.run_records import RunLog, Stopwatch
 from cabledger.sources.tables import read_trips
@@ -39,6 +41,28 @@ def rate_codes_by_zone_name(trips: DataFrame, lookup: DataFrame, strategy: str |
     return count_by_zone_name(paid_trips(trips), lookup, "ratecodeid", strategy)
 
 
+def tariff_use(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Paid trips per rate code and pair of service zones, their share of the code's trips, and their prices."""
+    ends = ["pickup_service_zone", "dropoff_service_zone"]
+    routes = paid_trips(trips).groupBy("ratecodeid", *ROUTE).agg(
+        F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"), F.sum("trip_distance").alias("miles")
+    )
+    pairs = (
+        with_end_labels(routes, lookup, "service_zone")
+        .fillna(UNKNOWN, ends)
+        .groupBy("ratecodeid", *ends)
+        .agg(*(F.sum(name).alias(name) for name in ("trips", "fares", "miles")))
+    )
+    return pairs.select(
+        "ratecodeid",
+        *ends,
+        "trips",
+        percent("trips", F.sum("trips").over(Window.partitionBy("ratecodeid"))).alias("code_share_pct"),
+        (F.col("fares") / F.col("trips")).alias("avg_fare"),
+        (F.col("fares") / (F.col("miles") * KM_PER_MILE)).alias("fare_per_km"),
+    )
+
+
 def timed_rate_code_arms(
     trips: DataFrame, files: CsvFiles, lookup: DataFrame, log: RunLog, join_strategy: str | None = "merge"
 ) -> DataFrame:
@@ -78,3 +102,8 @@ def rate_code_report(
 def rate_code_counts_sql(spark: SparkSession, input_base: str) -> DataFrame:
     """Paid 2015 trips per rate code, asked in SQL text."""
     return rate_code_counts_by_sql(read_trips(spark, input_base, COORD))
+
+
+def rate_codes_by_service_zone(spark: SparkSession, input_base: str) -> DataFrame:
+    """Where each tariff is used in 2024 and what it costs, to find airport fares far from any airport."""
+    return tariff_use(read_trips(spark, input_base, ZONE), read_lookup(spark, input_base))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import CSV_OPTIONS, is_blank, is_header, split_fields, text_schema
-from cabledger.functions.paths import source_path
+from cabledger.functions.paths import plain_path
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources import filesystem
@@ -71,7 +71,7 @@ class CsvFolder(CsvFiles):
 
     def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
         records = self._reader().schema(text_schema(names)).csv(self.path, header=True, **CSV_OPTIONS)
-        return records.select(source_path().alias("file_name"), *names)
+        return records.select(plain_path("_metadata.file_path").alias("file_name"), *names)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
@@ -126,7 +126,7 @@ def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def placed_lines(text: DataFrame) -> DataFrame:
     """The ``raw_line`` values of a text scan, each with its ``file_name`` and the offset of its split."""
     return text.select(
-        source_path().alias("file_name"),
+        plain_path("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_line"),
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.paths import source_path
+from cabledger.functions.paths import plain_path
 from cabledger.operators.frames import stack
 from cabledger.sources import filesystem
 from cabledger.sources.tables import literal_rows
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The data files at or under ``paths``, without markers and checksums. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.select(source_path().alias("file_path"), "_metadata.file_size", "_metadata.file_modification_time")
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def folder_inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -33,11 +33,11 @@ def folder_inventory(spark: SparkSession, path: str) -> DataFrame:
         logger.warning("the folder %s does not exist", path)
         return literal_rows(spark, [], _INVENTORY_SCHEMA)
     reader = spark.read.schema("_unread int").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    counted = reader.parquet(path).groupBy(source_path().alias("file_path")).agg(F.count("*").alias("file_rows"))
+    counted = reader.parquet(path).groupBy("_metadata.file_path").agg(F.count("*").alias("file_rows"))
     below_path = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{filesystem.depth(spark, path)}}}/(.*)/[^/]*$"
     return (
         stack([list_files(spark, [path]), counted])
-        .groupBy(F.regexp_extract("file_path", below_path, 1).alias("subfolder"))
+        .groupBy(F.regexp_extract(plain_path("file_path"), below_path, 1).alias("subfolder"))
         .agg(
             F.zeroifnull(F.sum("file_rows")).alias("row_count"),
             F.count("file_size").alias("file_count"),
