@@ -17,8 +17,7 @@ def deliver(
 ) -> Mapping[str, DataFrame]:
     """Register each report as a view of its name, for SQL text to read, and return them all.
 
-    With an ``output_base`` they are first stored as ``reports/<subject>/<name>``. Without one, a
-    report is only computed if somebody reads it.
+    With an ``output_base`` they are first stored as ``reports/<subject>/<name>``.
     """
     if output_base is not None:
         outputs = Outputs(output_base)

@@ -148,5 +148,5 @@ def test_timed_variants_agree_and_really_differ(spark, rough_base, outputs):
 
 def test_a_variant_that_computes_something_else_is_exposed(spark):
     variants = {"all": lambda: spark.range(5), "shifted": lambda: spark.range(1, 6)}
-    timings = timing.time_comparisons(spark, [timing.Comparison("numbers", variants)], "trial", repeats=2)
+    timings = timing.time_comparisons(spark, [timing.Comparison("numbers", "start", variants)], "trial", repeats=2)
     assert tuples(timings, "variant", "same_result") == [("all", True), ("shifted", False)]
