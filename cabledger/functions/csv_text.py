@@ -47,13 +47,22 @@ def field_count(line: str) -> Column:
 
 def read_as(text: str, data_type: str) -> Column:
     """The column ``text`` as a value of ``data_type``, or null if it is unreadable as one."""
-    value = f"try_cast({text} AS {data_type})"
-    if data_type == "timestamp_ntz":
-        # The cast alone would also take the "2024-01" of a line that was cut off.
-        return F.expr(f"if({text} RLIKE r'{TIME_TEXT}', {value}, NULL)")
-    if data_type == "double":
-        # The cast alone would also take "NaN", "12d" or "5.", and turn "1e999" into infinity.
-        # Of all remainders by infinity, only that of an infinite value is not the value itself.
-        ends_in_digit = f"contains('0123456789', substr({text}, -1))"
-        return F.expr(f"if({ends_in_digit}, nanvl({value} % double('inf'), NULL), NULL)")
-    return F.expr(value)
+    strict = {"double": _read_double, "timestamp_ntz": _read_time}.get(data_type)
+    return strict(text) if strict else F.expr(f"try_cast({text} AS {data_type})")
+
+
+def _read_time(text: str) -> Column:
+    """A cast alone would also take the "2024-01" of a line that was cut off."""
+    return F.expr(f"if({text} RLIKE r'{TIME_TEXT}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
+
+
+def _read_double(text: str) -> Column:
+    """A cast alone would also take "NaN", "12d", "5." and "0x1p3", and turn "1e999" into infinity.
+
+    Most fields are doubles, so these checks do without a regular expression.
+    """
+    ends_in_digit = f"contains('0123456789', substr({text}, -1))"
+    is_hexadecimal = f"contains({text}, 'x') OR contains({text}, 'X')"
+    # The remainder by infinity is the value itself, or NaN if that is infinite.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return F.expr(f"if({ends_in_digit} AND NOT ({is_hexadecimal}), {finite}, NULL)")

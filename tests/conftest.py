@@ -15,7 +15,8 @@ from tests.samples import rough_tables, write_input_base
 def spark():
     """A session in a time zone with daylight saving, which no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "4g",

@@ -24,7 +24,7 @@ SPELLINGS = {
     "bigint": ({"2147483648": 2**31, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "4L"]),
     "double": (
         {"4.50": 4.5, "-3": -3.0, ".5": 0.5, "1.0E7": 1e7},
-        ["$4.50", "4,50", "NaN", "Infinity", "12d", "5.", "1.2.3", "1e999", "-" + "9" * 400],
+        ["$4.50", "4,50", "NaN", "Infinity", "12d", "5.", "0x1p3", "1.2.3", "1e999", "-" + "9" * 400],
     ),
     "timestamp_ntz": (
         {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},

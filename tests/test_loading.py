@@ -2,14 +2,17 @@
 
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cabledger.plans.demand.hourly import time_band_summary
 from cabledger.plans.loading import ingest, screening, windows, zone_lookup
 from cabledger.sources.layouts import COORD, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
+from cabledger.sources.tables import read_trips
 from tests.compare import assert_same_rows, tuples
-from tests.samples import csv_line, frame, trip, write_csv_files, write_input_base
+from tests.samples import arrow_table, csv_line, frame, trip, write_csv_files, write_input_base
 
 
 @pytest.fixture
@@ -32,6 +35,15 @@ def test_ingested_tables_are_an_input_base_and_a_second_run_adds_nothing(spark,
     assert skipped.endswith("/zone_csv/other")
 
 
+def test_a_table_from_another_loader_is_read_as_it_is(spark, tmp_path):
+    usual = arrow_table([trip()], ZONE.schema)
+    narrower = {pa.int64(): pa.int32()}
+    foreign = usual.cast(pa.schema((field.name, narrower.get(field.type, field.type)) for field in usual.schema))
+    renamed = foreign.rename_columns({"vendorid": "VendorID", "pulocationid": "PULocationID"})
+    pq.write_table(renamed, tmp_path / "zone_trips.parquet", use_deprecated_int96_timestamps=True)
+    assert_same_rows(read_trips(spark, str(tmp_path), ZONE), usual)
+
+
 def test_a_window_wraps_past_midnight_and_replaces_the_one_before(spark, deliver, outputs):
     inside = ["2024-05-23 00:00:00", "2024-05-25 23:59:59", "2024-12-24 01:59:59"]
     outside = ["2024-05-26 00:00:00", "2024-05-23 02:00:00", "2023-05-23 22:00:00", "2024-01-12 06:00:00", None]
