@@ -65,8 +65,11 @@ class LiveTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
     def when_caught_up(self) -> DataFrame:
-        """Wait until a stream without an interval has stopped, and read the table."""
-        self.query.awaitTermination()
+        """Wait until a stream without an interval has stopped, and read the table. An interrupt stops it too."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.query.stop()
         return self.read()
 
 

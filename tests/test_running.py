@@ -36,6 +36,12 @@ def test_a_command_stores_shows_and_records_its_report(spark, tmp_path, outputs,
     assert all(text in shown for text in ("== Physical Plan ==", "|Late", "|reports/window_time_band_summary"))
 
 
+def test_a_command_shows_its_report_in_order(spark, rough_base, outputs):
+    options = ["--input-base", rough_base, "--output-base", outputs.base]
+    shown = cli.run_job(spark, JOBS["window_sweep"], cli.build_parser().parse_args(["window_sweep", *options]))
+    assert [row.window_number for row in shown.take(5)] == [0, 1, 2, 3, 4]
+
+
 def test_an_option_that_a_job_lacks_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["tip_rates", "--input-base", "a", "--output-base", "b", "--hours", "1"])
