@@ -11,7 +11,8 @@ from cabledger.sources.workspace import checkpointed
 
 # Trips have no id. These columns, and whether the row is a refund, tell one from another.
 TRIP_IDENTITY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
-TRIP_KEY = (*TRIP_IDENTITY, "is_refund")
+# The pickup leads, because a sort compares whole keys only where their first column ties.
+TRIP_KEY = (PICKUP, DROPOFF, *ROUTE, "vendorid", "is_refund")
 
 
 def with_trip_key(trips: DataFrame) -> DataFrame:
