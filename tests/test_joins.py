@@ -13,9 +13,9 @@ ROWS = [(key, number) for number, key in enumerate([7] * 300 + [None] * 200 + li
 SIDE = [(7, "hot"), (7, "hot again"), (None, "null"), (3, "cold"), (999, "unused")]
 
 
-def by_nested_loops(how):
+def by_nested_loops(side, how):
     for row in ROWS:
-        labels = [label for key, label in SIDE if key == row[0]]
+        labels = [label for key, label in side if key == row[0]]
         if how in ("inner", "left"):
             yield from ((*row, label) for label in labels or [None] * (how == "left"))
         elif bool(labels) == (how == "left_semi"):
@@ -24,13 +24,14 @@ def by_nested_loops(how):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("side_fits", [True, False])
-def test_null_matches_null_in_every_kind_of_join(spark, request, how, side_fits):
+@pytest.mark.parametrize("side", [SIDE, [row for row in SIDE if row[0] is not None]], ids=["null key", "no null key"])
+def test_null_matches_null_in_every_kind_of_join(spark, request, how, side_fits, side):
     if not side_fits:
         request.getfixturevalue("no_broadcast")
-    rows, side = literal_rows(spark, ROWS, "key bigint, number int"), literal_rows(spark, SIDE, "key int, label string")
-    joined = join_side(rows.repartition(4), side, ["key"], how)
+    rows = literal_rows(spark, ROWS, "key bigint, number int").repartition(4)
+    joined = join_side(rows, literal_rows(spark, side, "key int, label string"), ["key"], how)
     assert ("BroadcastHashJoin" in plan_of(joined)) == side_fits
-    assert tuples(joined) == in_order(by_nested_loops(how))
+    assert tuples(joined) == in_order(by_nested_loops(side, how))
 
 
 def test_identical_rows_are_spread_over_the_join_tasks(spark, no_broadcast, configure):
