@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,11 @@ SLICE_BYTES = 1 << 20
 def batch_function(function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that gives ``function`` its arguments as Arrow arrays.
 
-    The first argument holds texts or lists. A call sees at most ``limit`` of their bytes or
-    elements, or one longer row on its own.
+    A call sees at most ``limit`` bytes of text and elements of lists, or one longer row on its own.
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = bounded_slices(_sizes(columns[0]), limit)
+        parts = bounded_slices(sum(map(_sizes, columns)), limit)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     # The mark keeps Catalyst from copying the call into every filter on its result.
@@ -41,6 +40,13 @@ def row_function(function: Callable[..., object], returns: str) -> Callable[...,
     return batch_function(each_row, returns)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of ``batches`` as Python values, converted a bounded slice at a time."""
+    for batch in batches:
+        for part in bounded_slices(sum(map(_sizes, batch.columns)), SLICE_BYTES):
+            yield from zip(*(column[part].to_pylist() for column in batch.columns))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}
@@ -114,5 +120,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.ones(len(column), np.int64)
     lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     return lengths.fill_null(0).to_numpy()

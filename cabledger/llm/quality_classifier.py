@@ -75,7 +75,8 @@ def fit_quality_model(
     spreads = examples.agg(*(F.zeroifnull(F.stddev_pop(F.col("vector")[i])) for i in range(len(_inputs())))).first()
     features = FourierFeatures.draw(bandwidth * np.maximum(spreads, _LEAST_SPREAD), n_features, seed)
     gram, moments = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # By eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
     weights = inverse @ moments
     return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
 

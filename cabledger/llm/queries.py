@@ -9,12 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import bpe
+from cabledger.llm.batches import text_or_empty
 from cabledger.llm.decontamination import find_contamination
+from cabledger.llm.near_duplicates import near_duplicate_classes
+from cabledger.llm.pseudonyms import pseudonymise
 from cabledger.llm.quality_classifier import fit_quality_model, score_quality
 from cabledger.llm.quality_rules import judge_quality
+from cabledger.llm.repeated_lines import remove_repeated_units
+from cabledger.llm.repeated_spans import remove_repeated_spans
+from cabledger.llm.sharding import assign_shards, document_size, write_shards
 from cabledger.llm.text_statistics import with_counts
 from cabledger.sources.tables import read_as_stored
-from cabledger.sources.workspace import checkpointed
+from cabledger.sources.workspace import Outputs, checkpointed
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -39,6 +45,22 @@ def token_round_trip(spark: SparkSession, input_base: str, tokenizer_dir: str |
     )
 
 
+def repeated_span_removal(spark: SparkSession, input_base: str) -> DataFrame:
+    """Per document: how many bytes lie in 100-byte strings that occur earlier, and a digest of the rest."""
+    return remove_repeated_spans(_texts(spark, input_base)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_line_removal(spark: SparkSession, input_base: str) -> DataFrame:
+    """Per document: its text without the lines that occur earlier, and where these stood."""
+    return remove_repeated_units(_texts(spark, input_base))
+
+
 def benchmark_contamination(spark: SparkSession, input_base: str) -> DataFrame:
     """Per document: how many of its words lie in passages of the benchmark, and of which items."""
     return find_contamination(_texts(spark, input_base), read_as_stored(spark, input_base, "benchmark")).select(
@@ -57,6 +79,30 @@ def quality_verdicts(spark: SparkSession, input_base: str) -> DataFrame:
     return judge_quality(read_documents(spark, input_base)).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def near_duplicate_components(spark: SparkSession, input_base: str) -> DataFrame:
+    """Per document: its class of near copies, at five-word shingles and a similarity of 0.75."""
+    return near_duplicate_classes(_texts(spark, input_base))
+
+
+def balanced_shards(spark: SparkSession, input_base: str, output_base: str | None = None, n_shards: int = 24) -> DataFrame:
+    """Store the documents in shards of near equal size, copies together, and list where each one lies."""
+    assigned = assign_shards(read_documents(spark, input_base), n_shards=n_shards)
+    return write_shards(assigned, Outputs.under(spark, output_base).table("document_shards")).select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, input_base: str) -> DataFrame:
+    """Per document: its text with surrogates for personal data, and what they replace."""
+    return pseudonymise(_texts(spark, input_base)).withColumn("n_replaced", F.size("replaced").cast("long"))
+
+
 def quality_scores(spark: SparkSession, input_base: str, folds: int = 5, threshold: float = 0.3) -> DataFrame:
     """Per document: its probability of good quality, learnt without the labels of one of ``folds`` folds."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
