@@ -68,7 +68,7 @@ def text_or_empty() -> Column:
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have both."""
-    return docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -65,7 +65,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     blocks = pieces.repartition("route").sortWithinPartitions("route")
     repeats = blocks.mapInArrow(partial(_repeats_per_block, min_bytes), "doc_id bigint, start bigint, end bigint")
 
-    others = docs.where("doc_id IS NULL OR text IS NULL").selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
+    others = docs.where("doc_id IS NULL OR text IS NULL").selectExpr("doc_id", "binary(text) AS text")
     marked = texts.join(_per_document(repeats), "doc_id", "left").unionByName(others, allowMissingColumns=True)
     removed = row_function(_without_repeats, f"struct<n_bytes: bigint, spans: {SPANS}, kept: binary>")
     return with_fields(marked, removed("text", "items")).drop("text", "items")
