@@ -19,8 +19,6 @@ from cabledger.sources.tables import write_table
 from cabledger.sources.workspace import Outputs
 from cabledger.streaming.runner import Pace
 
-_MAX_ROWS_TO_SORT = 1_000_000
-
 # The parameters that only some jobs have, with the flag and the options of each.
 _JOB_OPTIONS = {
     "window_number": ("--window-number", {"type": int, "help": "selects the hours and days under study"}),
@@ -56,7 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFrame:
     """Run ``job``, store its result as ``reports/<job>`` unless it does so itself, and record the run.
 
-    A result of moderate size comes back sorted by its columns, whose first ones are its key.
+    The result comes back sorted by its columns, whose first ones are its key. Showing its first rows
+    is a top-k, so that costs one scan at any size.
     """
     outputs, given = Outputs(arguments.output_base), vars(arguments)
     log = RunLog(spark, outputs, given.get("window_number", DEFAULT_WINDOW_NUMBER), arguments.run_tag)
@@ -68,7 +67,7 @@ def run_job(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> Dat
         result = write_table(result, outputs.report(job.__name__))
     seconds, output_rows = watch.seconds, result.count()
     log.record(job.__name__, seconds, output_rows=output_rows)
-    return result.orderBy(*range(1, len(result.columns) + 1)) if output_rows <= _MAX_ROWS_TO_SORT else result
+    return result.orderBy(*range(1, len(result.columns) + 1))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -19,8 +18,6 @@ Point = tuple[float, float]
 
 _CLUSTERS = "cluster_no int, latitude double, longitude double, points bigint, squared_km double"
 
-logger = logging.getLogger(__name__)
-
 
 class FlatMap(NamedTuple):
     """A flat approximation of a small part of the globe."""
@@ -53,7 +50,8 @@ def kmeans(
 
     MLlib iterates on the weighted centroids of grid cells, whose number depends on the area alone.
     Its centres are then checked on all points, and moved by Lloyd's algorithm until a further move
-    would save less than ``tolerance`` of the cost; one such pass is usually enough.
+    would save less than ``tolerance`` of the cost; one such pass is usually enough. Centres that
+    have not settled after ``max_passes`` raise RuntimeError.
     """
     centres = _centres_of_cells(points, k, flat_map, cell_km, seed)
     clusters = _settle(points, centres, k, flat_map, tolerance, max_passes) if centres else {}
@@ -74,8 +72,7 @@ def _settle(
         if not vacancies and saving <= tolerance * cost:
             return clusters
         centres = _in_order([*(row.mean for row in clusters.values()), *_remotest_points(assigned, vacancies)])
-    logger.warning("k-means has not settled after %d passes", max_passes)
-    return clusters
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
 
 def _centres_of_cells(points: DataFrame, k: int, flat_map: FlatMap, cell_km: float, seed: int) -> list[Point]:

@@ -27,13 +27,15 @@ def fits_broadcast(side: DataFrame) -> bool:
 def with_strategy(side: DataFrame, strategy: str | None) -> DataFrame:
     """Ask for a join strategy for this one use of ``side``, leaving the session's settings alone.
 
-    None lets Spark choose. A side that is too large for "broadcast" is merged instead.
+    None lets Spark choose. A side that is too large for "broadcast" raises ValueError.
     """
     if strategy is None:
         return side
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {JOIN_STRATEGIES}")
-    return side.hint("merge" if strategy == "broadcast" and not fits_broadcast(side) else strategy)
+    if strategy == "broadcast" and not fits_broadcast(side):
+        raise ValueError(f"a side of over {BROADCAST_LIMIT_BYTES} bytes is too large to broadcast")
+    return side.hint(strategy)
 
 
 def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

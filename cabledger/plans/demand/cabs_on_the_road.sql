@@ -2,7 +2,6 @@
 WITH rides AS (
     SELECT date_trunc('second', tpep_pickup_datetime) AS began, date_trunc('second', tpep_dropoff_datetime) AS ended
     FROM $valid_trips
-    WHERE year(pickup_date) = 2024 AND duration_minutes <= 180
 ), changes AS (
     SELECT moment, sum(change) AS change
     FROM (

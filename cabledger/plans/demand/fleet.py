@@ -7,30 +7,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds, hour_of, time_band
+from cabledger.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds, hour_of, time_band, wall_time
 from cabledger.operators.frames import as_rows
-from cabledger.operators.trips import picked_up, routed_trips, valid_trips
+from cabledger.operators.trips import routed_trips, valid_trips
 from cabledger.operators.zones import zone_labels
 from cabledger.sources.layouts import DROPOFF, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.tables import read_trips
 
 
-def occupied_cabs(trips: DataFrame, year: int, max_minutes: float = 180) -> DataFrame:
+def occupied_cabs(trips: DataFrame, year: int) -> DataFrame:
     """The most and the mean number of trips under way at once, for every hour of ``year``.
 
-    Counted are the valid trips picked up in that year, from their pickup second up to, but without,
-    their dropoff second. A meter that ran for more than ``max_minutes`` was merely left on.
+    Every valid trip counts, however long and whenever it began, from its pickup second up to, but
+    without, its dropoff second.
 
     Trips are never paired. Each adds 1 at its start and takes 1 away at its end, and these changes
     are summed up in two steps: over at most 3,600 seconds within each hour, then over the hours.
     """
-    rides = valid_trips(picked_up(trips, year)).where(F.col("duration_minutes") <= max_minutes)
+    first_day, end_day = date(year, 1, 1), date(year + 1, 1, 1)
+    first_hour, end_hour = ((day - date(1970, 1, 1)).days * 24 for day in (first_day, end_day))
+    rides = valid_trips(trips.where((F.col(PICKUP) < wall_time(end_day)) & (F.col(DROPOFF) > wall_time(first_day))))
+    start = F.greatest(epoch_seconds(PICKUP), F.lit(first_hour * SECONDS_PER_HOUR))
     ends = {
-        "pickup": {"second": epoch_seconds(PICKUP), "change": F.lit(1)},
+        "pickup": {"second": start, "change": F.lit(1)},
         "dropoff": {"second": epoch_seconds(DROPOFF), "change": F.lit(-1)},
     }
-    first_hour, end_hour = ((date(each, 1, 1) - date(1970, 1, 1)).days * 24 for each in (year, year + 1))
     # A change of 0 at the start of every hour makes quiet hours appear, with the trips that run through them.
     hour_starts = trips.sparkSession.range(first_hour, end_hour).selectExpr(f"id * {SECONDS_PER_HOUR}", "0")
     changes = (

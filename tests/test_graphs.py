@@ -64,12 +64,18 @@ def test_pagerank_equals_the_matrix_iteration(spark):
 def test_occupied_cabs_equal_a_count_of_every_second(spark):
     rng, start = random.Random(10), datetime(2024, 12, 31, 12)
     spans = [(rng.randrange(0, 4 * 3600, 600), rng.choice([1, 600, 3600, 10_800])) for _ in range(40)]
-    spans += [(8 * 3600 - 1, 7202), (12 * 3600 - 30, 600)]
+    spans += [(8 * 3600 - 1, 7202), (12 * 3600 - 30, 600), (0, 181 * 60)]
     under_way = Counter(second for first, length in spans for second in range(first, first + length))
-    trips = [trip(start + timedelta(seconds=first), length / 60) for first, length in spans] + [trip(start, 181)]
+    trips = [trip(start + timedelta(seconds=first), length / 60) for first, length in spans]
     hours = tuples(occupied_cabs(frame(spark, trips), 2024))
     by_hour = [[under_way[hour * 3600 + second] for second in range(3600)] for hour in range(12)]
     assert [hour[1:] for hour in hours[:-12]] == [(0, 0)] * (366 * 24 - 12)
     assert hours[-12:] == [
         (start + timedelta(hours=hour), max(cabs), pytest.approx(np.mean(cabs))) for hour, cabs in enumerate(by_hour)
     ]
+
+
+def test_trips_that_began_before_the_year_count_in_it(spark):
+    trips = [trip("2023-12-31 23:50", 40), trip("2023-12-30 00:00", 50 * 60), trip("2023-12-31 23:50", 10)]
+    hours = tuples(occupied_cabs(frame(spark, trips), 2024).where("peak_cabs > 0"))
+    assert hours == [(datetime(2024, 1, 1, 0), 2, 1.5), (datetime(2024, 1, 1, 1), 1, 1.0)]

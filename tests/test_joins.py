@@ -61,8 +61,9 @@ def test_a_strategy_changes_the_plan_but_neither_result_nor_session(spark, rough
     assert spark.conf.getAll == settings
 
 
-def test_a_broadcast_that_does_not_fit_becomes_a_merge(spark, rough_base, no_broadcast):
-    assert "SortMergeJoin" in plan_of(trips_by_zone_name(spark, rough_base, "broadcast"))
+def test_a_broadcast_that_does_not_fit_is_refused(spark, rough_base, no_broadcast):
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        trips_by_zone_name(spark, rough_base, "broadcast")
 
 
 def test_an_unknown_strategy_is_refused(spark):
