@@ -45,6 +45,7 @@ STORING_JOBS: tuple[Job, ...] = (
 REPORTING_JOBS: tuple[Job, ...] = (
     ingest.ingest_inferred_csv,
     screening.csv_file_audit,
+    screening.csv_null_causes,
     zone_lookup.zone_lookup_changes,
     profile.schema_profile,
     profile.anomaly_listing,

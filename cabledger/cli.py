@@ -23,6 +23,9 @@ from cabledger.streaming.runner import Pace
 _JOB_OPTIONS = {
     "window_number": ("--window-number", {"type": int, "help": "selects the hours and days under study"}),
     "hours": ("--hours", {"type": int, "nargs": "+", "help": "pickup hours to report on"}),
+    "coord_csv": ("--coord-csv", {"nargs": "+", "metavar": "PATH", "help": "2015 CSV files or folders to read"}),
+    "zone_csv": ("--zone-csv", {"nargs": "+", "metavar": "PATH", "help": "2024 CSV files or folders to read"}),
+    "lookup_csv": ("--lookup-csv", {"nargs": 1, "metavar": "PATH", "help": "the lookup's CSV file"}),
     "join_strategy": ("--join-strategy", {"choices": JOIN_STRATEGIES, "help": "how to join the lookup"}),
     "question": ("--question", {"help": "SQL text over the view valid_trips"}),
     "repeats": ("--repeats", {"type": int, "help": "how often to time each variant"}),

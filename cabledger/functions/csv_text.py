@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser fails the job on a line with more than ``maxColumns`` fields, by default 20,480.
-CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
+CSV_OPTIONS = {"escape": '"'}
 
 INTEGER_TEXT = r"^-?\d++\z"
 TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 _QUOTED_FIELD = r'(?<=^|,)"(?:[^"]++|"")*+"(?=,|\z)'
+# Spark's parser fails the job on a line of more than 20,480 fields. A line of this many bytes has fewer.
+_SHORT_LINE_BYTES = 20_000
 
 
 def is_blank(line: str) -> Column:
@@ -30,13 +31,14 @@ def is_header(line: str, header: str) -> Column:
     return F.col(line).rlike(rf"(?i)^{re.escape(header)}\z")
 
 
-def text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
 def split_fields(line: str, names: Sequence[str]) -> Column:
-    """The column ``line`` as a struct of texts: missing and empty fields are null, surplus ones ignored."""
-    return F.from_csv(line, text_schema(names), CSV_OPTIONS)
+    """The column ``line`` as a struct of texts: missing and empty fields are null, surplus ones ignored.
+
+    A long line is cut after its last wanted field, so no number of surplus fields can do harm.
+    """
+    wanted = F.regexp_extract(line, rf"(?s)^(?:(?>{_QUOTED_FIELD}|[^,]*+),){{{len(names)}}}|^.*", 0)
+    short = F.when(F.octet_length(line) > _SHORT_LINE_BYTES, wanted).otherwise(F.col(line))
+    return F.from_csv(short, ", ".join(f"{name} string" for name in names), CSV_OPTIONS)
 
 
 def field_count(line: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabledger.operators.frames import stack_years
 from cabledger.session import side_by_side
 from cabledger.sources.csv_files import CsvFiles, CsvFolder, open_csv
-from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
+from cabledger.sources.csv_trips import fits_csv, read_trips_csv, write_trips_csv
 from cabledger.sources.inference import read_inferred
 from cabledger.sources.layouts import COORD, ZONE, Layout
 from cabledger.sources.tables import literal_rows, read_trips, read_years, write_json, write_parquet, write_table
@@ -53,19 +53,25 @@ def describe_columns(table: DataFrame) -> DataFrame:
     return literal_rows(table.sparkSession, columns, _COLUMN_REPORT)
 
 
-def ingest_coord_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+def ingest_coord_csv(
+    spark: SparkSession, input_base: str, output_base: str | None = None, coord_csv: Sequence[str] = ()
+) -> DataFrame:
     """Load the 2015 CSV files into a typed table, keeping every record however implausible."""
-    return ingest(open_csv(spark, input_base, COORD.name), COORD, Outputs.under(spark, output_base))
+    return ingest(open_csv(spark, input_base, COORD.name, coord_csv), COORD, Outputs.under(spark, output_base))
 
 
-def ingest_zone_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+def ingest_zone_csv(
+    spark: SparkSession, input_base: str, output_base: str | None = None, zone_csv: Sequence[str] = ()
+) -> DataFrame:
     """Load the 2024 CSV files into a typed table, keeping every record however implausible."""
-    return ingest(open_csv(spark, input_base, ZONE.name), ZONE, Outputs.under(spark, output_base))
+    return ingest(open_csv(spark, input_base, ZONE.name, zone_csv), ZONE, Outputs.under(spark, output_base))
 
 
-def ingest_inferred_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+def ingest_inferred_csv(
+    spark: SparkSession, input_base: str, output_base: str | None = None, coord_csv: Sequence[str] = ()
+) -> DataFrame:
     """Load the 2015 CSV files with types inferred from all rows, and describe each stored column."""
-    records = read_inferred(open_csv(spark, input_base, COORD.name))
+    records = read_inferred(open_csv(spark, input_base, COORD.name, coord_csv))
     path = Outputs.under(spark, output_base).table("coord_trips_inferred")
     return describe_columns(write_table(records, path) if records.columns else records)
 
@@ -76,7 +82,16 @@ def unified_trips(spark: SparkSession, input_base: str, output_base: str | None
 
 
 def export_zone_csv(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Hand the 2024 trips on as a folder of CSV files, and return what a reader of the folder gets."""
-    folder = Outputs.under(spark, output_base).export("zone_csv")
-    write_trips_csv(read_trips(spark, input_base, ZONE), folder, ZONE)
+    """Hand the 2024 trips on as a folder of CSV files, and return what a reader of the folder gets.
+
+    Every exported trip reads back unchanged. One that CSV cannot carry, such as one with a line
+    break in its flag, is stored in ``quarantine/unexported_zone_trips`` instead.
+    """
+    outputs, trips = Outputs.under(spark, output_base), read_trips(spark, input_base, ZONE)
+    folder = outputs.export("zone_csv")
+    side_by_side(
+        spark,
+        partial(write_trips_csv, trips.where(fits_csv(ZONE)), folder, ZONE),
+        partial(write_parquet, trips.where(~fits_csv(ZONE)), outputs.quarantine("unexported_zone_trips")),
+    )
     return read_trips_csv(CsvFolder(spark, folder), ZONE).trips

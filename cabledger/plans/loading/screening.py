@@ -2,87 +2,152 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.csv_text import field_count, is_blank, is_header
-from cabledger.operators.frames import stack, with_costly_column
+from cabledger.functions.stats import percent
+from cabledger.operators.frames import stack, stack_years, with_costly_column
 from cabledger.operators.joins import join_side
-from cabledger.sources.csv_files import CsvFiles, data_lines, named_fields, open_csv
-from cabledger.sources.csv_trips import typed_columns
-from cabledger.sources.layouts import LAYOUTS, ZONE, Layout
-from cabledger.sources.tables import QUARANTINED, write_sorted_out
-from cabledger.sources.workspace import Outputs, checkpointed
+from cabledger.sources.csv_files import (
+    PLACE,
+    CsvFiles,
+    is_data_line,
+    is_first_line,
+    named_fields,
+    open_csv,
+    with_line_numbers,
+)
+from cabledger.sources.csv_trips import typed_columns, without_files
+from cabledger.sources.layouts import COORD, ZONE, Layout
+from cabledger.sources.tables import ACCEPTED, QUARANTINED, write_table
+from cabledger.sources.workspace import Outputs
+
+# The status of a first or blank line, of which only the place is kept.
+SKIPPED = "skipped"
 
 
 def audit_files(files: CsvFiles, layout: Layout) -> DataFrame:
-    """Per file, whether it has the header of ``layout`` and how many lines are blank, short or long."""
-    shapes = files.scanned_lines().withColumns(
-        {
-            "is_header": F.isnotnull("head_rank") & is_header("raw_line", layout.header),
-            "fields": F.when(is_blank("raw_line"), 0).otherwise(field_count("raw_line")),
-        }
-    )
-
-    def holds_for_line_1(condition: Column) -> Column:
-        return F.min_by(condition, "head_rank").eqNullSafe(True)
-
-    def other_lines(condition: Column) -> Column:
-        return F.count_if(condition) - holds_for_line_1(condition).cast("int")
-
+    """Per file, whether it has the header of ``layout`` and how many other lines are blank, short or long."""
+    counted = F.when(is_first_line(), None).when(is_blank("raw_line"), 0).otherwise(field_count("raw_line"))
     fields, width = F.col("fields"), len(layout.columns)
-    return shapes.groupBy(F.lit(layout.name).alias("layout"), "file_name").agg(
-        holds_for_line_1(F.col("is_header")).alias("header_ok"),
-        other_lines(fields == 0).alias("blank_lines"),
-        other_lines(fields > 0).alias("data_lines"),
-        other_lines(fields.between(1, width - 1)).alias("short_lines"),
-        other_lines(fields > width).alias("long_lines"),
+    lines = files.placed_lines().withColumn("fields", counted)
+    return lines.groupBy(F.lit(layout.name).alias("layout"), "file_name").agg(
+        F.bool_or(is_first_line() & is_header("raw_line", layout.header)).alias("header_ok"),
+        F.count_if(fields == 0).alias("blank_lines"),
+        F.count_if(fields > 0).alias("data_lines"),
+        F.count_if(fields.between(1, width - 1)).alias("short_lines"),
+        F.count_if(fields > width).alias("long_lines"),
     )
 
 
 def screen_lines(files: CsvFiles, layout: Layout) -> DataFrame:
-    """Each data line by ``file_name`` and ``line_no``: as typed columns if it is sound, else as text.
+    """Each line by its place and ``status``: as typed columns if it is accepted, as text if quarantined.
 
-    A damaged line has a ``reason``, and for an unreadable value the leftmost ``bad_column``.
+    A quarantined line has a ``reason``, and for an unreadable value the leftmost ``bad_column``.
     """
-    misfits = checkpointed(files.misfit_files(layout.header)).withColumn("misfit", F.lit(True))
-    lines = join_side(data_lines(files.numbered_lines()), misfits, ["file_name"], "left")
-    record = F.struct(*(value.alias(name) for name, value in typed_columns(layout).items()))
-    parsed = with_costly_column(named_fields(lines, layout.columns), "record", record)
+    misfits = files.misfit_files(layout.header).withColumn("misfit", F.lit(True))
+    lines = join_side(files.placed_lines(), misfits, ["file_name"], "left")
     reason = (
-        F.when(F.col("misfit"), "bad_header")
+        F.when(~is_data_line(), SKIPPED)
+        .when(F.col("misfit"), "bad_header")
         .when(F.col("field_count") < len(layout.columns), "too_few_fields")
         .when(F.col("field_count") > len(layout.columns), "too_many_fields")
         .when(F.isnotnull("unreadable"), "bad_value")
     )
-    checked = parsed.withColumns({"field_count": field_count("raw_line"), "unreadable": _first_unreadable(layout)})
+    checked = _with_record(named_fields(lines, layout.columns), layout).withColumns(
+        {"field_count": field_count("raw_line"), "unreadable": _first_unreadable(layout)}
+    )
     return checked.withColumn("reason", reason).selectExpr(
-        "file_name",
-        "line_no",
+        *PLACE,
+        f"CASE WHEN reason IS NULL THEN '{ACCEPTED}' WHEN reason = '{SKIPPED}' THEN reason"
+        f" ELSE '{QUARANTINED}' END AS status",
         "reason",
         "if(reason = 'bad_value', unreadable, NULL) AS bad_column",
-        "if(reason IS NULL, NULL, raw_line) AS raw_line",
+        f"if(reason != '{SKIPPED}', raw_line, NULL) AS raw_line",
         *(f"if(reason IS NULL, record.{name}, NULL) AS {name}" for name in layout.columns),
     )
 
 
+def null_causes(files: CsvFiles, layout: Layout) -> DataFrame:
+    """Per column, most nulls first: the loaded lines in which its field is missing, empty or unreadable.
+
+    Lines are first counted by their pattern of faults, two bit masks and a length, of which there are few.
+    """
+
+    def null_mask(prefix: str) -> Column:
+        return F.expr(" + ".join(f"if({prefix}{name} IS NULL, {1 << at}, 0)" for at, name in enumerate(layout.columns)))
+
+    def lines_where(condition: str) -> str:
+        return f"zeroifnull(sum(lines) FILTER (WHERE {condition}))"
+
+    fields = without_files(files.fields(layout.columns), files.misfit_files(layout.header), layout)
+    width = len(layout.columns)
+    length = F.when(F.isnull(layout.columns[-1]), F.least(field_count("raw_line"), F.lit(width))).otherwise(width)
+    patterns = _with_record(fields, layout).groupBy(
+        length.alias("length"), null_mask("").alias("no_text"), null_mask("record.").alias("no_value")
+    )
+    causes = (
+        f"""struct(
+            {at} AS column_no, '{name}' AS column_name, {lines_where("true")} AS row_count,
+            {lines_where(f"length <= {at}")} AS missing_count,
+            {lines_where(f"length > {at} AND getbit(no_text, {at}) = 1")} AS empty_count,
+            {lines_where(f"getbit(no_value - no_text, {at}) = 1")} AS unreadable_count
+        )"""
+        for at, name in enumerate(layout.columns)
+    )
+    columns = patterns.agg(F.count("*").alias("lines")).selectExpr(f"inline(array({', '.join(causes)}))")
+    nulls = F.expr("missing_count + empty_count + unreadable_count")
+    place = F.row_number().over(Window.orderBy(nulls.desc(), "column_no"))
+    return columns.select(place.alias("place"), "*", percent(nulls, "row_count").alias("null_pct")).drop("column_no")
+
+
+def _with_record(fields: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``record``, the typed values of the text columns."""
+    record = F.struct(*(value.alias(name) for name, value in typed_columns(layout).items()))
+    return with_costly_column(fields, "record", record)
+
+
 def _first_unreadable(layout: Layout) -> Column:
     """The first column that is null in ``record`` although its text is not."""
     lost = (f"WHEN record.{name} IS NULL AND {name} IS NOT NULL THEN '{name}'" for name in layout.columns)
     return F.expr(f"CASE {' '.join(lost)} END")
 
 
-def csv_file_audit(spark: SparkSession, input_base: str) -> DataFrame:
+def csv_file_audit(
+    spark: SparkSession, input_base: str, coord_csv: Sequence[str] = (), zone_csv: Sequence[str] = ()
+) -> DataFrame:
     """Check the header and field counts of every delivered file, before any of them is loaded."""
-    return stack(audit_files(open_csv(spark, input_base, layout.name), layout) for layout in LAYOUTS)
+    deliveries = ((COORD, coord_csv), (ZONE, zone_csv))
+    return stack(audit_files(open_csv(spark, input_base, layout.name, paths), layout) for layout, paths in deliveries)
+
+
+def csv_null_causes(
+    spark: SparkSession, input_base: str, coord_csv: Sequence[str] = (), zone_csv: Sequence[str] = ()
+) -> DataFrame:
+    """Each year's columns by their null rate after loading, worst first, and whether the feed or its transport failed.
+
+    A field that was sent empty points at the meters; one that is cut off or unreadable, at the files.
+    """
+    years = {
+        layout.year: null_causes(open_csv(spark, input_base, layout.name, paths), layout)
+        for layout, paths in ((COORD, coord_csv), (ZONE, zone_csv))
+    }
+    return stack_years(years).orderBy("data_year", "place")
 
 
-def csv_quarantine(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+def csv_quarantine(
+    spark: SparkSession, input_base: str, output_base: str | None = None, zone_csv: Sequence[str] = ()
+) -> DataFrame:
     """Load the sound records of the 2024 CSV files; quarantine, and return, the damaged lines.
 
-    The typed table is ``screened/zone_lines/status=accepted``, with the quarantine folder beside it.
+    The files are read once. The typed table is ``screened/zone_lines/status=accepted``, and the
+    damaged lines go to ``quarantine/zone_lines`` with their line numbers.
     """
-    path = Outputs.under(spark, output_base).screened("zone_lines")
-    screened = screen_lines(open_csv(spark, input_base, ZONE.name), ZONE)
-    stored = write_sorted_out(screened, F.isnull("reason"), path)
-    return stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)
+    outputs = Outputs.under(spark, output_base)
+    screened = screen_lines(open_csv(spark, input_base, ZONE.name, zone_csv), ZONE)
+    stored = write_table(screened, outputs.screened("zone_lines"), partition_by=["status"])
+    damaged = stored.where(F.col("status") == QUARANTINED).drop("status", *ZONE.columns)
+    return write_table(with_line_numbers(damaged, stored), outputs.quarantine("zone_lines"))

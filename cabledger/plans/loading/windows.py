@@ -53,16 +53,24 @@ def _time_pattern(year: int, hours: Sequence[int], days: Sequence[int] | None) -
 
 
 def prepare_coord_window(
-    spark: SparkSession, input_base: str, output_base: str | None = None, window_number: int = DEFAULT_WINDOW_NUMBER
+    spark: SparkSession,
+    input_base: str,
+    output_base: str | None = None,
+    window_number: int = DEFAULT_WINDOW_NUMBER,
+    coord_csv: Sequence[str] = (),
 ) -> DataFrame:
     """Store the trips of the 2015 CSV files that were picked up in a window's hours, on any day."""
-    files, outputs = open_csv(spark, input_base, COORD.name), Outputs.under(spark, output_base)
+    files, outputs = open_csv(spark, input_base, COORD.name, coord_csv), Outputs.under(spark, output_base)
     return prepare(files, COORD, TripWindow.from_number(window_number), outputs)
 
 
 def prepare_zone_window(
-    spark: SparkSession, input_base: str, output_base: str | None = None, window_number: int = DEFAULT_WINDOW_NUMBER
+    spark: SparkSession,
+    input_base: str,
+    output_base: str | None = None,
+    window_number: int = DEFAULT_WINDOW_NUMBER,
+    zone_csv: Sequence[str] = (),
 ) -> DataFrame:
     """Store the trips of the 2024 CSV files that were picked up in a window's days and hours."""
-    files, outputs = open_csv(spark, input_base, ZONE.name), Outputs.under(spark, output_base)
+    files, outputs = open_csv(spark, input_base, ZONE.name, zone_csv), Outputs.under(spark, output_base)
     return prepare(files, ZONE, TripWindow.from_number(window_number), outputs)

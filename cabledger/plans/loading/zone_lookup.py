@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +39,18 @@ def changed_zones(old: DataFrame, new: DataFrame, trips: DataFrame) -> DataFrame
     )
 
 
-def zone_lookup_load(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
+def zone_lookup_load(
+    spark: SparkSession, input_base: str, output_base: str | None = None, lookup_csv: Sequence[str] = ()
+) -> DataFrame:
     """Store the hand-edited lookup CSV with one row per zone id, and say what became of each line."""
     outputs = Outputs.under(spark, output_base)
-    entries = checkpointed(screen_lookup(read_lookup_csv(spark, input_base)))
+    entries = checkpointed(screen_lookup(read_lookup_csv(spark, input_base, lookup_csv)))
     write_parquet(entries.where("status = 'ok'").drop("line_no", "status"), outputs.table("zone_lookup"))
     write_parquet(entries.where("status != 'ok'"), outputs.quarantine("lookup_lines"))
     return entries
 
 
-def zone_lookup_changes(spark: SparkSession, input_base: str) -> DataFrame:
+def zone_lookup_changes(spark: SparkSession, input_base: str, lookup_csv: Sequence[str] = ()) -> DataFrame:
     """What the lookup CSV would change in the stored lookup, and how many 2024 pickups each change touches."""
-    edition = screen_lookup(read_lookup_csv(spark, input_base)).where("status = 'ok'")
+    edition = screen_lookup(read_lookup_csv(spark, input_base, lookup_csv)).where("status = 'ok'")
     return changed_zones(read_lookup(spark, input_base), edition, read_trips(spark, input_base, ZONE))

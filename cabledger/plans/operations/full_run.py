@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from cabledger.plans.revenue.takings import route_and_tip_figures
 from cabledger.plans.traffic.speed import speed_reports
 from cabledger.session import side_by_side
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER, MIDDAY_HOURS, TripWindow
-from cabledger.sources.csv_files import csv_paths, open_csv
+from cabledger.sources.csv_files import CsvFiles, csv_paths, open_csv
 from cabledger.sources.inventory import fingerprint
 from cabledger.sources.layouts import COORD, LAYOUTS, ZONE
 from cabledger.sources.lookup import lookup_paths, read_lookup
@@ -105,7 +105,7 @@ class FullRun:
         ]
 
     def ingest_coord_csv(self) -> DataFrame:
-        return ingest(open_csv(self.spark, self.input_base, COORD.name), COORD, self.outputs)
+        return ingest(self._coord_files, COORD, self.outputs)
 
     def prepare_coord_window(self) -> DataFrame:
         """The ingested table keeps every record, so the CSV files need not be parsed again."""
@@ -129,10 +129,15 @@ class FullRun:
         return deliver(self.spark, reports, "speed", self.outputs.base)["speed_by_hour"]
 
     def rate_code_report(self) -> DataFrame:
-        files, lookup = open_csv(self.spark, self.input_base, COORD.name), read_lookup(self.spark, self.input_base)
-        arms = timed_rate_code_arms(self._ingested(), files, lookup, self._log)
+        lookup = read_lookup(self.spark, self.input_base)
+        arms = timed_rate_code_arms(self._ingested(), self._coord_files, lookup, self._log)
         return write_table(arms, self.outputs.report("rate_codes"))
 
+    @cached_property
+    def _coord_files(self) -> CsvFiles:
+        """Shared by two stages, so that the headers are read once."""
+        return open_csv(self.spark, self.input_base, COORD.name)
+
     @property
     def _window(self) -> TripWindow:
         return TripWindow.from_number(self.window_number)

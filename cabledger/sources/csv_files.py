@@ -1,18 +1,22 @@
-"""Delivered CSV files, either as a folder or archived as a Parquet table of their lines.
+"""Delivered CSV files, either as they came or archived as a Parquet table of their lines.
 
-Fields stay text here; ``csv_trips`` and ``inference`` give them types.
+Both forms hand out lines, and one parser splits those. Fields stay text here; ``csv_trips`` and
+``inference`` give them types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import CSV_OPTIONS, is_blank, is_header, split_fields, text_schema
+from cabledger.functions.csv_text import is_blank, is_header, split_fields
 from cabledger.functions.paths import plain_path
 from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
@@ -21,83 +25,91 @@ from cabledger.sources.tables import table_path
 from cabledger.sources.workspace import checkpointed
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
+# Where a line lies: its file, the byte offset of its split, and its position in that split, from 0.
+PLACE = ("file_name", "split_start", "position")
 
+# At this size and cost per file, Spark neither splits files nor packs several into one task.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
-class CsvFiles(Protocol):
+
+class CsvFiles(ABC):
     """What jobs can ask of a delivery, in whichever form it is kept."""
 
-    def scanned_lines(self) -> DataFrame:
-        """Every ``raw_line`` with its ``file_name``. A file's line 1 has its smallest non-null ``head_rank``."""
+    @abstractmethod
+    def placed_lines(self) -> DataFrame:
+        """Every ``raw_line`` with its ``PLACE``, in one scan."""
 
+    @abstractmethod
     def numbered_lines(self) -> DataFrame:
-        """Every ``raw_line`` with its ``file_name`` and ``line_no``, which may cost more than a scan."""
+        """Every line in the ``LINE_SCHEMA``. That may cost a copy, so it suits small files such as the lookup."""
+
+    @abstractmethod
+    def _read_first_lines(self) -> DataFrame:
+        """The rows of ``first_lines``."""
+
+    @cached_property
+    def first_lines(self) -> DataFrame:
+        """Each ``file_name`` with its line 1 as ``raw_line``, null if that is missing. It is read only once."""
+        return checkpointed(self._read_first_lines())
 
     def misfit_files(self, header: str) -> DataFrame:
         """The ``file_name`` of each file whose line 1 is missing or is not ``header``."""
+        return self.first_lines.where(~is_header("raw_line", header).eqNullSafe(True)).select("file_name")
 
     def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
-        """``file_name`` and the fields of each data line, bound to ``names`` by position.
+        """Each data line with its fields, bound to ``names`` by position.
 
-        Lines in which the pattern ``line_hint`` does not occur may be left out unsplit.
+        Lines in which the pattern ``line_hint`` does not occur are left out unsplit.
         """
+        lines = self.placed_lines().where(is_data_line())
+        return named_fields(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, names)
 
 
-@dataclass(frozen=True)
 class CsvFolder(CsvFiles):
-    """The CSV files in a folder or glob, named by their full paths. Spark splits large uncompressed ones."""
+    """The CSV files at some paths, each a file, folder or glob. Spark splits large uncompressed ones."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, *paths: str) -> None:
+        self.spark, self.paths = spark, list(paths)
+        # The files are listed here, once. One that lands later is never loaded with its header unchecked.
+        self._text = self._scan(spark)
 
-    def scanned_lines(self) -> DataFrame:
-        return placed_lines(self._reader().text(self.path)).transform(with_head_rank)
+    def placed_lines(self) -> DataFrame:
+        return split_lines(self._text).withColumn("position", _position_in_split())
 
     def numbered_lines(self) -> DataFrame:
-        """A line's number is its place in its split, plus the lines of the splits before.
+        placed = checkpointed(self.placed_lines())
+        return with_line_numbers(placed, placed)
 
-        The lines are copied to the shared folder once, so that both passes see the same splits.
-        """
-        placed = placed_lines(self._reader().text(self.path))
-        scan = checkpointed(placed.withColumn("position", F.monotonically_increasing_id()))
-        split_keys = ["file_name", "split_start"]
-        splits = scan.groupBy(*split_keys).agg(F.min("position").alias("first"), F.count("*").alias("size"))
-        lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-        offsets = splits.select(*split_keys, (lines_so_far - F.expr("size + first - 1")).alias("offset"))
-        numbered = join_side(scan, checkpointed(offsets), split_keys)
-        return numbered.selectExpr("file_name", "position + offset AS line_no", "raw_line")
-
-    def misfit_files(self, header: str) -> DataFrame:
-        return files_without_header(self.scanned_lines(), header)
-
-    def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
-        records = self._reader().schema(text_schema(names)).csv(self.path, header=True, **CSV_OPTIONS)
-        return records.select(plain_path("_metadata.file_path").alias("file_name"), *names)
+    def _read_first_lines(self) -> DataFrame:
+        """A task per file, which stops after one line. No DataFrame operator limits each partition alone."""
+        session = self.spark.newSession()
+        for key, value in (self.spark.conf.getAll | _TASK_PER_FILE).items():
+            if key.startswith("fs.") or key in _TASK_PER_FILE:
+                session.conf.set(key, value)
+        lines = split_lines(self._scan(session))
+        heads = self.spark.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)), lines.schema)
+        return heads.where("split_start = 0").drop("split_start").hint("rebalance")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
+    def _scan(self, session: SparkSession) -> DataFrame:
+        return session.read.text(self.paths, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
 class CsvArchive(CsvFiles):
     """CSV files held as ``lines`` in the ``LINE_SCHEMA``."""
 
-    lines: DataFrame
+    def __init__(self, lines: DataFrame) -> None:
+        self.lines = lines
 
-    def scanned_lines(self) -> DataFrame:
-        return self.lines.withColumn("head_rank", F.expr("if(line_no = 1, 0, NULL)"))
+    def placed_lines(self) -> DataFrame:
+        return self.lines.selectExpr("file_name", "0L AS split_start", "raw_line", "line_no - 1 AS position")
 
     def numbered_lines(self) -> DataFrame:
         return self.lines
 
-    def misfit_files(self, header: str) -> DataFrame:
+    def _read_first_lines(self) -> DataFrame:
         """Names and first lines are scanned apart, so that the text of the other lines stays unread."""
-        first_lines = self.scanned_lines().where("line_no = 1")
-        names = self.lines.select("file_name")
-        return files_without_header(first_lines.unionByName(names, allowMissingColumns=True), header)
-
-    def fields(self, names: Sequence[str], line_hint: str | None = None) -> DataFrame:
-        lines = data_lines(self.lines)
-        return named_fields(lines.where(F.col("raw_line").rlike(line_hint)) if line_hint else lines, names)
+        both = self.lines.where("line_no = 1").unionByName(self.lines.select("file_name"), allowMissingColumns=True)
+        return both.groupBy("file_name").agg(F.get(F.collect_list("raw_line"), 0).alias("raw_line"))
 
 
 def csv_paths(input_base: str, name: str) -> tuple[str, str]:
@@ -105,17 +117,23 @@ def csv_paths(input_base: str, name: str) -> tuple[str, str]:
     return f"{input_base.rstrip('/')}/{name}_csv", table_path(input_base, f"{name}_csv_lines")
 
 
-def open_csv(spark: SparkSession, input_base: str, name: str) -> CsvFiles:
-    """The delivery called ``name``: its folder if there is one, else its archive."""
+def open_csv(spark: SparkSession, input_base: str, name: str, paths: str | Sequence[str] = ()) -> CsvFiles:
+    """The files at ``paths`` or, without any, the delivery called ``name``: its folder or else its archive."""
+    if paths:
+        return CsvFolder(spark, *([paths] if isinstance(paths, str) else paths))
     folder, archive = csv_paths(input_base, name)
     if filesystem.exists(spark, folder):
         return CsvFolder(spark, folder)
     return CsvArchive(spark.read.schema(LINE_SCHEMA).parquet(archive))
 
 
-def data_lines(numbered: DataFrame) -> DataFrame:
-    """The ``numbered`` lines that are neither the first of their file nor blank."""
-    return numbered.where("line_no != 1").where(~is_blank("raw_line"))
+def is_first_line() -> Column:
+    return F.expr("split_start = 0 AND position = 0")
+
+
+def is_data_line() -> Column:
+    """Whether a placed line is neither the first of its file nor blank."""
+    return ~is_first_line() & ~is_blank("raw_line")
 
 
 def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -123,7 +141,7 @@ def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return with_costly_column(lines, "fields", split_fields("raw_line", names)).select(*lines.columns, "fields.*")
 
 
-def placed_lines(text: DataFrame) -> DataFrame:
+def split_lines(text: DataFrame) -> DataFrame:
     """The ``raw_line`` values of a text scan, each with its ``file_name`` and the offset of its split."""
     return text.select(
         plain_path("_metadata.file_path").alias("file_name"),
@@ -132,13 +150,28 @@ def placed_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def with_head_rank(placed: DataFrame) -> DataFrame:
-    """Rank the ``placed`` lines of each file's first split in the order in which they are read."""
-    return placed.withColumn("head_rank", F.when(F.col("split_start") == 0, F.monotonically_increasing_id()))
+def with_line_numbers(some: DataFrame, every: DataFrame) -> DataFrame:
+    """Turn the ``PLACE`` of ``some`` lines into ``line_no``, given the places of ``every`` line of the same scan."""
+    split = ["file_name", "split_start"]
+    splits = every.groupBy(*split).agg((F.max("position") + 1).alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("size")
+    numbered = join_side(some, checkpointed(splits.select(*split, earlier.alias("earlier"))), split)
+    return numbered.select("file_name", F.expr("earlier + position + 1 AS line_no"), *some.drop(*PLACE).columns)
+
+
+def _position_in_split() -> Column:
+    """Text scans have no row index, and a task reads several splits in a row. Only a hash goes to Python."""
 
+    @F.arrow_udf("bigint")
+    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for batch in batches:
+            splits, runs = batch.to_numpy(), []
+            for run in np.split(splits, np.flatnonzero(np.diff(splits)) + 1):
+                first = counted if run[0] == current else 0
+                current, counted = run[0], first + len(run)
+                runs.append(np.arange(first, counted))
+            yield pa.array(np.concatenate(runs))
 
-def files_without_header(scanned: DataFrame, header: str) -> DataFrame:
-    """The ``file_name`` of each file among the ``scanned`` lines that does not begin with ``header``."""
-    begins_with_header = F.min_by(is_header("raw_line", header), "head_rank")
-    files = scanned.groupBy("file_name").agg(begins_with_header.alias("fits"))
-    return files.where("fits IS NOT TRUE").select("file_name")
+    # The mark keeps Catalyst from filtering lines before they are counted.
+    return positions.asNondeterministic()(F.xxhash64("file_name", "split_start"))

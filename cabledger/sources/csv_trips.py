@@ -17,7 +17,6 @@ from cabledger.operators.frames import with_costly_column
 from cabledger.operators.joins import join_side
 from cabledger.sources.csv_files import CsvFiles
 from cabledger.sources.layouts import DROPOFF, PICKUP, Layout
-from cabledger.sources.workspace import checkpointed
 
 _MAX_FILES_IN_FILTER = 200
 
@@ -33,9 +32,9 @@ def read_trips_csv(files: CsvFiles, layout: Layout, line_hint: str | None = None
     """The trips in the files that have the header of ``layout``, and the names of the other files.
 
     Every data line gives a row, with null for each field that is missing, empty or unreadable.
-    Lines in which the pattern ``line_hint`` does not occur may be left out.
+    Lines in which the pattern ``line_hint`` does not occur are left out.
     """
-    skipped = checkpointed(files.misfit_files(layout.header))
+    skipped = files.misfit_files(layout.header)
     fields = without_files(files.fields(layout.columns, line_hint), skipped, layout)
     return CsvTrips(typed_trips(fields, layout), skipped)
 
@@ -66,8 +65,27 @@ def without_files(rows: DataFrame, skipped: DataFrame, layout: Layout) -> DataFr
     return join_side(rows, skipped, ["file_name"], "left_anti")
 
 
+def fits_csv(layout: Layout) -> Column:
+    """Whether a trip reads back from CSV as it is.
+
+    The format has no empty text, no line break or NUL in a text, no number that is not finite and
+    no year beyond four digits.
+    """
+    faults = {
+        "string": r"{0} RLIKE r'\A\z|[\r\n\x00]'",
+        "double": "NOT abs({0}) < double('inf')",
+        "timestamp_ntz": "{0} NOT BETWEEN TIMESTAMP_NTZ '0001-01-01' AND TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'",
+    }
+    checks = (faults.get(field.dataType.simpleString(), "false").format(field.name) for field in layout.schema)
+    return F.expr(f"({' OR '.join(checks)}) IS NOT TRUE")
+
+
 def write_trips_csv(trips: DataFrame, path: str, layout: Layout) -> None:
-    """Replace the folder ``path`` by CSV files in ``layout``, each with a header; empty text reads back as null."""
+    """Replace the folder ``path`` by CSV files in ``layout``, each with a header.
+
+    A trip that fails ``fits_csv`` fails the write, where it would otherwise be changed unnoticed.
+    """
+    trips = trips.where(F.when(fits_csv(layout), True).otherwise(F.raise_error("CSV cannot carry one of the trips")))
     # A cast writes the fraction of a second only where there is one; a format always would.
     times = {end: F.col(end).cast("string") for end in (PICKUP, DROPOFF)}
     writer = trips.withColumns(times).select(*layout.columns).write.mode("overwrite").options(**CSV_OPTIONS)

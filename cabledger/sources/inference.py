@@ -44,7 +44,7 @@ def read_inferred(files: CsvFiles) -> DataFrame:
     """The data lines of all files under their inferred types; no columns if no file has a header."""
     types = infer_types(files)
     if not types:
-        return files.scanned_lines().select()
+        return files.placed_lines().select()
     slots = _slots(len(types))
     return files.fields(slots).select(*map(read_as, slots, types.values())).toDF(*types)
 
@@ -56,8 +56,8 @@ def _slots(count: int) -> list[str]:
 
 def _column_names(files: CsvFiles) -> list[str]:
     """The lower-cased header fields. As in Spark's reader, empty and repeated ones get their position."""
-    heads = files.scanned_lines().where("head_rank IS NOT NULL")
-    first = heads.orderBy("file_name", "head_rank").select("raw_line", field_count("raw_line").alias("width")).first()
+    heads = files.first_lines.where("raw_line IS NOT NULL")
+    first = heads.orderBy("file_name").select("raw_line", field_count("raw_line").alias("width")).first()
     if first is None:
         return []
     line = literal_rows(heads.sparkSession, [(first.raw_line,)], "raw_line string")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.csv_text import INTEGER_TEXT
+from cabledger.functions.csv_text import INTEGER_TEXT, is_blank
 from cabledger.sources import filesystem
-from cabledger.sources.csv_files import CsvFiles, csv_paths, data_lines, named_fields, open_csv
+from cabledger.sources.csv_files import CsvFiles, csv_paths, named_fields, open_csv
 from cabledger.sources.layouts import LOOKUP_SCHEMA
 from cabledger.sources.tables import table_path
 
@@ -21,7 +23,7 @@ def parse_lookup(file: CsvFiles) -> DataFrame:
     names = LOOKUP_SCHEMA.fieldNames()
     id_text = F.trim("locationid")
     typed_id = F.when(id_text.rlike(INTEGER_TEXT), id_text.try_cast("bigint"))
-    entries = named_fields(data_lines(file.numbered_lines()), names)
+    entries = named_fields(file.numbered_lines().where("line_no != 1").where(~is_blank("raw_line")), names)
     return entries.select("line_no", *names).withColumn("locationid", typed_id)
 
 
@@ -30,13 +32,13 @@ def lookup_paths(input_base: str) -> tuple[str, ...]:
     return table_path(input_base, "zone_lookup"), *csv_paths(input_base, "lookup")
 
 
-def read_lookup_csv(spark: SparkSession, input_base: str) -> DataFrame:
-    return parse_lookup(open_csv(spark, input_base, "lookup"))
+def read_lookup_csv(spark: SparkSession, input_base: str, lookup_csv: Sequence[str] = ()) -> DataFrame:
+    return parse_lookup(open_csv(spark, input_base, "lookup", lookup_csv))
 
 
-def read_lookup(spark: SparkSession, input_base: str) -> DataFrame:
-    """The table ``zone_lookup`` or, where there is none, the lookup's CSV file."""
+def read_lookup(spark: SparkSession, input_base: str, lookup_csv: Sequence[str] = ()) -> DataFrame:
+    """The file that ``lookup_csv`` names, else the table ``zone_lookup``, else the input base's CSV file."""
     path = table_path(input_base, "zone_lookup")
-    if filesystem.exists(spark, path):
+    if not lookup_csv and filesystem.exists(spark, path):
         return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-    return read_lookup_csv(spark, input_base).drop("line_no")
+    return read_lookup_csv(spark, input_base, lookup_csv).drop("line_no")

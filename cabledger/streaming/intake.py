@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.csv_text import is_header
 from cabledger.operators.trips import picked_up, with_window_keys
 from cabledger.session import settings_applied
-from cabledger.sources.csv_files import csv_paths, files_without_header, named_fields, placed_lines, with_head_rank
+from cabledger.sources.csv_files import csv_paths, named_fields, split_lines
 from cabledger.sources.csv_trips import typed_trips, without_files
 from cabledger.sources.layouts import ZONE, Layout
 from cabledger.sources.tables import write_json
@@ -42,11 +43,13 @@ def start_csv_ingest(
         return with_window_keys(picked_up(trips, layout.year), layout)
 
     def accepted(batch: DataFrame, batch_id: int) -> DataFrame:
-        misfits = files_without_header(with_head_rank(batch), layout.header)
+        ranked = batch.withColumn("rank", F.when(F.col("split_start") == 0, F.monotonically_increasing_id()))
+        files = ranked.groupBy("file_name").agg(F.min_by(is_header("raw_line", layout.header), "rank").alias("fits"))
+        misfits = files.where("fits IS NOT TRUE").select("file_name")
         skipped = write_json(misfits, f"{skipped_path}/batch_id={batch_id}")
         return typed(without_files(batch, skipped, layout))
 
-    arriving = placed_lines(pace.reader(spark).text(folder))
+    arriving = split_lines(pace.reader(spark).text(folder))
     return start_appending(arriving, accepted, typed(arriving).schema, outputs, name, pace)
 
 

@@ -37,6 +37,10 @@ def by_last_name(rows):
     return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
 
+def local_bytes_read(spark):
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 @pytest.mark.parametrize("data_type", SPELLINGS)
 def test_unreadable_text_becomes_null(spark, data_type):
     readable, unreadable = SPELLINGS[data_type]
@@ -70,6 +74,32 @@ def test_a_folder_reads_like_its_archive(spark, tmp_path, configure, layout):
     assert infer_types(folder) == infer_types(archived)
 
 
+def test_only_line_1_and_blank_lines_are_skipped_in_either_form(spark, tmp_path):
+    declared, undeclared = {"a.csv": [ZONE.header, "\t", "\x01", "  ", ZONE.header]}, {"a": ["n", "1"], "b": ["", "x", "2"]}
+    for files in (CsvFolder(spark, write_csv_files(tmp_path / "declared", declared)), archive(spark, declared)):
+        assert tuples(read_trips_csv(files, ZONE).trips, "vendorid") == [(None,)] * 3
+    for files in (CsvFolder(spark, write_csv_files(tmp_path / "undeclared", undeclared)), archive(spark, undeclared)):
+        assert tuples(read_inferred(files)) == [("1",), ("2",), ("x",)]
+
+
+def test_any_number_of_surplus_fields_is_ignored(spark):
+    commas = trip(store_and_fwd_flag="," * 30_000)
+    lines = [csv_line(trip()) + ",x" * 1_100_000, csv_line(commas, store_and_fwd_flag=f'"{"," * 30_000}"')]
+    trips = read_trips_csv(archive(spark, {"a.csv": [ZONE.header, *lines, lines[1] + "," * 30_000]}), ZONE).trips
+    assert_same_rows(trips, frame(spark, [trip(), commas, commas]))
+
+
+def test_a_declared_load_reads_a_folder_once_and_an_inferred_load_twice(spark, tmp_path):
+    folder = write_csv_files(tmp_path, {"a.csv": [ZONE.header, *[csv_line(trip()) + "," + "x" * 900] * 40_000]})
+
+    def passes(load):
+        before = local_bytes_read(spark)
+        load(CsvFolder(spark, folder)).write.format("noop").mode("overwrite").save()
+        return round((local_bytes_read(spark) - before) / (tmp_path / "a.csv").stat().st_size)
+
+    assert (passes(lambda files: read_trips_csv(files, ZONE).trips), passes(read_inferred)) == (1, 2)
+
+
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
     files = {"long.csv": ["" if number % 50 == 7 else f"line {number}" for number in range(1000)], "short.csv": ["one"]}
     configure("spark.sql.files.maxPartitionBytes", "700")

@@ -8,6 +8,7 @@ import pytest
 
 from cabledger.plans.demand.hourly import time_band_summary
 from cabledger.plans.loading import ingest, screening, windows, zone_lookup
+from cabledger.sources.csv_trips import write_trips_csv
 from cabledger.sources.layouts import COORD, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.tables import read_trips
@@ -61,7 +62,8 @@ def test_a_table_is_replaced_whole_even_if_the_session_overwrites_by_partition(s
     assert tuples(unified, "data_year") == [(2024,)]
 
 
-def test_every_line_is_either_accepted_or_quarantined(spark, deliver, outputs):
+def test_every_line_is_either_accepted_or_quarantined(spark, deliver, outputs, configure):
+    configure("spark.sql.files.maxPartitionBytes", "150")
     sound = [trip(), trip(), trip(vendorid=None, trip_distance=-4.0)]
     damaged = ["1,2", csv_line(trip()) + ",", csv_line(trip(), passenger_count="1.5", fare_amount="$4")]
     base = deliver("zone_csv", a=[ZONE.header, *map(csv_line, sound), "", *damaged], b=["vendor", csv_line(trip())])
@@ -88,3 +90,24 @@ def test_the_lookup_keeps_the_first_line_of_each_id_and_sets_the_rest_aside(spar
 def test_without_a_lookup_table_its_csv_file_serves(spark, deliver):
     base = deliver("lookup_csv", a=["id,borough,zone,service", "7,North,Elm,Core"])
     assert tuples(read_lookup(spark, base)) == [(7, "North", "Elm", "Core")]
+
+
+def test_null_causes_tell_missing_from_empty_and_unreadable_fields(spark, deliver, empty_base):
+    lines = [csv_line(trip(), tip_amount=text) for text in ("", '""', "$2")] + [csv_line(trip()).rpartition(",")[0]]
+    base = deliver("named", a=[ZONE.header, *lines, " "], b=["another header", ",,,"])
+    causes = screening.csv_null_causes(spark, empty_base, zone_csv=[f"{base}/named/a", f"{base}/named/b"]).collect()
+    assert [tuple(row) for row in (causes[0], *causes[19:22])] == [
+        (2015, 1, "vendorid", 0, 0, 0, 0, None),
+        (2024, 1, "tip_amount", 4, 0, 2, 1, 75.0),
+        (2024, 2, "total_amount", 4, 1, 0, 0, 25.0),
+        (2024, 3, "vendorid", 4, 0, 0, 0, 0.0),
+    ]
+
+
+def test_an_export_sets_aside_what_csv_cannot_carry(spark, tmp_path, outputs):
+    unfit = [trip(store_and_fwd_flag=""), trip(store_and_fwd_flag="N\nY"), trip(extra=float("inf"))]
+    base = write_input_base(tmp_path / "in", zone_trips=[trip(), *unfit])
+    assert_same_rows(ingest.export_zone_csv(spark, base, outputs.base), frame(spark, [trip()]))
+    assert_same_rows(spark.read.parquet(outputs.quarantine("unexported_zone_trips")), frame(spark, unfit))
+    with pytest.raises(Exception, match="CSV cannot carry"):
+        write_trips_csv(frame(spark, unfit), outputs.export("unfit"), ZONE)
