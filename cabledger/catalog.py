@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cabledger.plans.demand import fleet, hourly, patterns, places
 from cabledger.plans.learning import discovery, durations, fares, forecast
-from cabledger.plans.loading import corrections, ingest, screening, windows, zone_lookup
+from cabledger.plans.loading import compaction, corrections, ingest, screening, windows, zone_lookup
 from cabledger.plans.operations import full_run, housekeeping, timing
 from cabledger.plans.quality import overview, profile, soundness
 from cabledger.plans.revenue import billing, rate_codes, restatement, takings
@@ -47,6 +47,7 @@ REPORTING_JOBS: tuple[Job, ...] = (
     screening.csv_file_audit,
     screening.csv_null_causes,
     zone_lookup.zone_lookup_changes,
+    compaction.trip_archive_compaction,
     profile.schema_profile,
     profile.anomaly_listing,
     profile.numeric_summary,

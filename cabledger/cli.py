@@ -8,14 +8,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cabledger.catalog import JOBS, REPORTING_JOBS, Job
 from cabledger.operators.joins import JOIN_STRATEGIES
 from cabledger.session import start_session
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER
 from cabledger.sources.inventory import folder_inventory
+from cabledger.sources.revisable import RevisableTable
 from cabledger.sources.run_records import RunLog, Stopwatch
-from cabledger.sources.tables import write_table
+from cabledger.sources.tables import literal_rows, write_table
 from cabledger.sources.workspace import Outputs
 from cabledger.streaming.runner import Pace
 
@@ -27,6 +29,8 @@ _JOB_OPTIONS = {
     "zone_csv": ("--zone-csv", {"nargs": "+", "metavar": "PATH", "help": "2024 CSV files or folders to read"}),
     "lookup_csv": ("--lookup-csv", {"nargs": 1, "metavar": "PATH", "help": "the lookup's CSV file"}),
     "join_strategy": ("--join-strategy", {"choices": JOIN_STRATEGIES, "help": "how to join the lookup"}),
+    "archive_folder": ("--archive", {"metavar": "FOLDER", "help": "the trip archive, if not under the output base"}),
+    "target_bytes": ("--target-bytes", {"type": int, "help": "the wanted size of a file"}),
     "question": ("--question", {"help": "SQL text over the view valid_trips"}),
     "repeats": ("--repeats", {"type": int, "help": "how often to time each variant"}),
     "pace": ("--every", {"type": Pace, "metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'"}),
@@ -48,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
             flag, options = _JOB_OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **options)
     inventory = commands.add_parser("inventory", help="List the subfolders, files, bytes and rows under a folder.")
-    inventory.add_argument("folder")
+    superseded = commands.add_parser("superseded", help="List the folders of a revisable table that may be deleted.")
+    for command in (inventory, superseded):
+        command.add_argument("folder")
     for command in commands.choices.values():
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     return parser
@@ -80,6 +86,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = start_session(f"cabledger {arguments.command}")
     if arguments.command == "inventory":
         result = folder_inventory(spark, arguments.folder).orderBy("subfolder")
+    elif arguments.command == "superseded":
+        folders = RevisableTable(spark, arguments.folder, StructType()).superseded()
+        result = literal_rows(spark, zip(folders), "folder string")
     else:
         result = run_job(spark, JOBS[arguments.command], arguments)
     result.show(arguments.show, truncate=False)

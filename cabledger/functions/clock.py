@@ -63,6 +63,11 @@ def in_year(time: str, year: int) -> Column:
     return F.expr(f"{time} >= TIMESTAMP_NTZ '{year:04d}-01-01' AND {time} < TIMESTAMP_NTZ '{year + 1:04d}-01-01'")
 
 
+def day_within(time: str, year: int) -> Column:
+    """The day of ``year``, from 1, on which a time lies; 0 for other years and for null."""
+    return F.when(in_year(time, year), F.dayofyear(date_of(time))).otherwise(0)
+
+
 def weekday_name(day: str) -> Column:
     """The English short name of the weekday of the date column ``day``."""
     return F.expr(f"elt(weekday({day}) + 1, {', '.join(map(repr, WEEKDAYS))})")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabledger.functions.clock import date_of, in_year
-from cabledger.operators.joins import join_side
+from cabledger.functions.clock import day_within
 from cabledger.operators.trips import valid_trips, with_calendar
 from cabledger.operators.upsert import merge_versions, never_corrected
 from cabledger.plans.demand.hourly import HOUR, hourly_measures, hourly_totals
@@ -20,29 +19,27 @@ _LOAD_COLUMNS = (
     "pickup_date date, pickup_hour int, trips bigint, unique_pickup_zones bigint,"
     " total_revenue double, refreshed boolean"
 )
-_ONLY_PART = 0
 
 
 def trip_table(spark: SparkSession, path: str) -> RevisableTable:
-    """The stored trips in 13 parts: one per pickup month of their year, and part 0 for all others.
+    """The stored trips in one part per pickup day of their year, and part 0 for all others.
 
-    A correction never moves a trip to another month. Trips arrive roughly in order, so a task writes
-    to few parts, and the table can be filled without a shuffle.
+    A correction never moves a trip to another day, so a delivery concerns only the days that it names.
     """
-    month = F.when(in_year(PICKUP, ZONE.year), F.month(date_of(PICKUP))).otherwise(0)
-    return RevisableTable(spark, path, LATE_TRIP_SCHEMA, part=month)
+    return RevisableTable(spark, path, LATE_TRIP_SCHEMA, part=day_within(PICKUP, ZONE.year))
 
 
 def load_table(spark: SparkSession, path: str) -> RevisableTable:
     """The stored hourly load. At 8,784 rows a year, one part is enough."""
-    return RevisableTable(spark, path, T.StructType.fromDDL(_LOAD_COLUMNS), part=F.lit(_ONLY_PART))
+    return RevisableTable(spark, path, T.StructType.fromDDL(_LOAD_COLUMNS))
 
 
 def apply_deliveries(table: RevisableTable, late: DataFrame) -> None:
-    """Merge ``late`` into a ``trip_table``, reading and rewriting only the months that it touches."""
+    """Merge ``late`` into a ``trip_table``, reading and rewriting only the days that it touches."""
     touched = table.parts_of(late)
     if touched:
         table.revise(merge_versions(table.read(touched), late), touched)
+        table.remove_superseded()
 
 
 def stored_load(trips: DataFrame, refreshed: bool = False) -> DataFrame:
@@ -51,16 +48,17 @@ def stored_load(trips: DataFrame, refreshed: bool = False) -> DataFrame:
     return load.select(*HOUR, "trips", "unique_pickup_zones", "total_revenue", F.lit(refreshed).alias("refreshed"))
 
 
-def refresh_load(table: RevisableTable, stored: DataFrame, late: DataFrame) -> None:
-    """Recompute the hours of a ``load_table`` in which ``late`` has pickups.
+def refresh_load(load: RevisableTable, trips: RevisableTable, late: DataFrame) -> None:
+    """Merge ``late`` into a ``trip_table``, and recompute the hours of a ``load_table`` in which it has pickups.
 
-    Distinct zones cannot be corrected by differences, so these hours are rebuilt from their trips.
-    ``stored`` has to hold all earlier deliveries for them, and may already hold this one.
+    Distinct zones cannot be corrected by differences, so these hours are rebuilt from the corrected
+    trips of their days, which hold all earlier deliveries too. Either step can safely be repeated.
     """
-    touched = checkpointed(with_calendar(late).select(*HOUR).dropna().distinct())
-    affected = join_side(with_calendar(stored), touched, HOUR, "left_semi")
-    rebuilt = stored_load(merge_versions(affected, late), refreshed=True)
-    table.revise(table.read().join(touched, list(HOUR), "left_anti").unionByName(rebuilt), [_ONLY_PART])
+    apply_deliveries(trips, late)
+    touched = checkpointed(with_calendar(late).select(*HOUR).distinct())
+    rebuilt = stored_load(trips.read(trips.parts_of(late)), refreshed=True).join(touched, list(HOUR), "left_semi")
+    load.create(load.read().join(touched, list(HOUR), "left_anti").unionByName(rebuilt))
+    load.remove_superseded()
 
 
 def late_trip_upsert(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
@@ -68,22 +66,27 @@ def late_trip_upsert(spark: SparkSession, input_base: str, output_base: str | No
 
     The first run under an output base stores the trips. Later runs merge into what is there.
     """
-    table = trip_table(spark, Outputs.under(spark, output_base).revisable("zone_trips"))
-    if not table.exists():
-        table.create(never_corrected(read_trips(spark, input_base, ZONE)))
-    apply_deliveries(table, read_late_trips(spark, input_base))
-    return table.read()
+    trips = _stored_trips(spark, input_base, Outputs.under(spark, output_base))
+    apply_deliveries(trips, read_late_trips(spark, input_base))
+    return trips.read()
 
 
 def hourly_load_merge(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
     """Refresh just those hours of the stored hourly load that late deliveries touch.
 
-    The first run under an output base stores the load of the uncorrected trips. The table of late
-    trips has to hold all deliveries so far.
+    It keeps the same trip table current as ``late_trip_upsert``, so each night's delivery is enough.
+    The first run under an output base stores the load of that table.
     """
-    table = load_table(spark, Outputs.under(spark, output_base).revisable("hourly_load"))
-    trips = read_trips(spark, input_base, ZONE)
+    outputs = Outputs.under(spark, output_base)
+    trips, load = _stored_trips(spark, input_base, outputs), load_table(spark, outputs.revisable("hourly_load"))
+    if not load.exists():
+        load.create(stored_load(trips.read()))
+    refresh_load(load, trips, read_late_trips(spark, input_base))
+    return load.read()
+
+
+def _stored_trips(spark: SparkSession, input_base: str, outputs: Outputs) -> RevisableTable:
+    table = trip_table(spark, outputs.revisable("zone_trips"))
     if not table.exists():
-        table.create(stored_load(trips))
-    refresh_load(table, never_corrected(trips), read_late_trips(spark, input_base))
-    return table.read()
+        table.create(never_corrected(read_trips(spark, input_base, ZONE)))
+    return table

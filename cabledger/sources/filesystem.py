@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,11 +18,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder with few entries; none if it is missing."""
+def numbered_entries(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The number n of each entry ``<key>=<n>`` directly inside a folder; none if it is missing."""
     filesystem, located = _locate(spark, path)
-    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
-    return [entry.getPath().getName() for entry in entries]
+    if not filesystem.exists(located):
+        return []
+    # One text for the whole listing spares several calls into the JVM per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(located))
+    listing = getattr(spark._jvm, "java.util.Arrays").toString(paths)
+    return sorted(map(int, re.findall(rf"/{key}=(-?\d+)(?:, |\]$)", listing)))
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -40,7 +46,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not make the folder {path}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Only for a folder that the caller has made itself, in this run."""
+    filesystem, located = _locate(spark, path)
+    filesystem.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path as that expects it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

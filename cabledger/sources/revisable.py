@@ -2,82 +2,116 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabledger.sources import filesystem
-from cabledger.sources.tables import literal_rows, write_parquet
+from cabledger.sources.tables import literal_rows
 
-_COMPLETE = "_COMPLETE"
+_LOG = "_revisions"
 
 
-@dataclass(frozen=True, eq=False)
 class RevisableTable:
-    """A table with one writer, stored as ``revision=<n>/part=<p>``; ``part`` gives a row's part number.
+    """A table with one writer, stored as ``part=<p>/revision=<n>``; ``part`` gives a row's part number.
 
     Overwriting a folder removes the old files before the new ones are in place. So nothing is
     overwritten: a revision holds new copies of the parts that it changes, and counts only once it
-    is marked complete. Readers take each part from the latest complete revision that has it, and
-    a revision that was cut short is ignored until the next one takes its place.
+    is marked complete. Readers take each part from its latest complete revision. A revision that
+    was cut short is ignored, and its number is never used again. Without ``part`` all rows are in part 0.
     """
 
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    part: Column
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: Column | None = None) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.part = F.lit(0) if part is None else part
+        self._written: set[tuple[int, int]] = set()
 
     def exists(self) -> bool:
         """Whether the table was created, and that ran to its end."""
-        return bool(self._revisions())
+        return bool(self._marked("complete"))
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows``."""
-        first = self._with_part(rows).selectExpr("*", "0 AS revision")
-        write_parquet(first, self.path, partition_by=["revision", "part"])
-        self._mark_complete(0)
-
-    def revise(self, rows: DataFrame, parts: Collection[int]) -> None:
-        """Let ``rows`` take the place of all that the given ``parts`` hold."""
-        revision = max(self._revisions(), default=-1) + 1
-        write_parquet(self._with_part(rows), self._folder(revision), partition_by=["part"])
+        """Let ``rows`` take the place of all that the table holds."""
+        self.revise(rows, parts=None)
+
+    def revise(self, rows: DataFrame, parts: Collection[int] | None) -> None:
+        """Let ``rows`` take the place of all that the given ``parts``, or all parts, hold."""
+        self.store(self.with_part(rows).hint("rebalance", "part"), parts)
+
+    def store(
+        self, dealt: DataFrame, parts: Collection[int] | None, subfolders: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
+        """``revise`` for rows ``with_part`` that the caller has dealt to tasks.
+
+        The columns ``subfolders`` divide a part further, and each file is sorted by ``order``.
+        """
+        revision, levels = max(self._marked("begun"), default=-1) + 1, ["part", "revision", *subfolders]
+        self._mark(revision, "begun")
+        arranged = dealt.withColumn("revision", F.lit(revision)).sortWithinPartitions(*levels, *order)
+        arranged.write.mode("append").partitionBy(levels).parquet(self.path)
         # A part that is left without rows still needs its folder, to hide the older ones.
-        for part in parts:
-            filesystem.make_folder(self.spark, f"{self._folder(revision)}/part={part}")
-        self._mark_complete(revision)
+        for part in self._parts(parts):
+            filesystem.make_folder(self.spark, self._folder(part, revision))
+            self._written.add((part, revision))
+        self._mark(revision, "complete")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
-        latest = {
-            part: f"{self._folder(revision)}/part={part}"
-            for revision in self._revisions()
-            for part in self._numbered_folders(self._folder(revision), "part")
-            if parts is None or part in parts
-        }
-        if not latest:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*latest.values())
+        folders = self.folders(parts)
+        if not folders:
+            return literal_rows(self.spark, [], self.schema.toNullable())
+        return self.spark.read.schema(self.schema).parquet(*folders.values(), recursiveFileLookup=True)
 
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The numbers of the parts that ``rows`` belong in."""
-        return {part for (part,) in rows.select(self.part).distinct().collect()}
+    def folders(self, parts: Collection[int] | None = None) -> dict[int, str]:
+        """The folder with the current rows of each part."""
+        return {part: self._folder(part, revisions[-1]) for part, revisions in self._complete(parts).items()}
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
+    def with_part(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.fieldNames(), self.part.alias("part"))
 
-    def _folder(self, revision: int) -> str:
-        return f"{self.path}/revision={revision}"
-
-    def _mark_complete(self, revision: int) -> None:
-        filesystem.touch(self.spark, f"{self._folder(revision)}/{_COMPLETE}")
-
-    def _revisions(self) -> list[int]:
-        """The complete revisions, the oldest first."""
-        begun = sorted(self._numbered_folders(self.path, "revision"))
-        return [number for number in begun if filesystem.exists(self.spark, f"{self._folder(number)}/{_COMPLETE}")]
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the parts that ``rows`` belong in."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
-    def _numbered_folders(self, path: str, key: str) -> list[int]:
-        names = filesystem.names_in(self.spark, path)
-        return [int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}=")]
+    def remove_superseded(self, spare: int = 0) -> None:
+        """Remove what this object wrote and has replaced since, but for the last ``spare`` copies of each part.
+
+        What an earlier run wrote is never removed, since others may be reading it; ``superseded`` lists it.
+        """
+        complete = self._complete({part for part, _ in self._written})
+        for part, revision in sorted(self._written):
+            if sum(later > revision for later in complete.get(part, ())) > spare:
+                filesystem.remove_folder(self.spark, self._folder(part, revision))
+                self._written.remove((part, revision))
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open, and that can be deleted once the present ones are done."""
+        return [
+            self._folder(part, revision)
+            for part, revisions in sorted(self._complete(None).items())
+            for revision in self._revisions_of(part)
+            if revision < revisions[-1]
+        ]
+
+    def _complete(self, parts: Collection[int] | None) -> dict[int, list[int]]:
+        """The complete revisions of each part that has any, the oldest first."""
+        marked = self._marked("complete")
+        found = {part: sorted(marked.intersection(self._revisions_of(part))) for part in self._parts(parts)}
+        return {part: revisions for part, revisions in found.items() if revisions}
+
+    def _parts(self, parts: Collection[int] | None) -> Collection[int]:
+        return filesystem.numbered_entries(self.spark, self.path, "part") if parts is None else parts
+
+    def _revisions_of(self, part: int) -> list[int]:
+        return filesystem.numbered_entries(self.spark, f"{self.path}/part={part}", "revision")
+
+    def _folder(self, part: int, revision: int) -> str:
+        return f"{self.path}/part={part}/revision={revision}"
+
+    def _mark(self, revision: int, state: str) -> None:
+        filesystem.touch(self.spark, f"{self.path}/{_LOG}/{state}={revision}")
+
+    def _marked(self, state: str) -> set[int]:
+        return set(filesystem.numbered_entries(self.spark, f"{self.path}/{_LOG}", state))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger import cli
 from cabledger.crosscheck import crosscheck_sql
 from cabledger.operators.upsert import never_corrected
 from cabledger.plans.loading import corrections
@@ -23,6 +24,10 @@ def delivery(spark, *trips):
     return frame(spark, (row | {"received_at": datetime(2025, 1, 1)} for row in trips), LATE_TRIP_SCHEMA)
 
 
+def stored_folders(table):
+    return sorted(str(folder.relative_to(table.path)) for folder in Path(table.path).glob("part=*/revision=*"))
+
+
 @pytest.fixture
 def table(spark, outputs):
     stored = trip_table(spark, outputs.revisable("trips"))
@@ -38,10 +43,21 @@ def test_deliveries_one_by_one_in_any_order_and_twice_equal_one_merge(spark, rou
     assert_same_rows(table.read(), duckdb_result(crosscheck_sql("late_trip_upsert"), rough_base))
 
 
-def test_only_touched_months_are_written_again(spark, table):
+def test_only_the_touched_day_is_read_and_written_again(spark, table):
+    # Deliberately corrupted, so that any read of another day fails.
+    for file in Path(table.path).glob("part=65/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
     apply_deliveries(table, delivery(spark, JANUARY | {"total_amount": 20.0}))
-    assert tuples(table.read(), "total_amount") == [(14.0,), (20.0,)]
-    assert [part.name for part in Path(table.path).glob("revision=1/part=*")] == ["part=1"]
+    assert tuples(table.read([12]), "total_amount") == [(20.0,)]
+    assert stored_folders(table) == ["part=12/revision=1", "part=65/revision=0"]
+
+
+def test_what_an_earlier_run_wrote_is_listed_as_superseded_but_left_in_place(spark, table, capsys):
+    apply_deliveries(trip_table(spark, table.path), delivery(spark, JANUARY))
+    assert stored_folders(table) == ["part=12/revision=0", "part=12/revision=1", "part=65/revision=0"]
+    assert table.superseded() == [f"{table.path}/part=12/revision=0"]
+    cli.main(["superseded", table.path])
+    assert "part=12/revision=0" in capsys.readouterr().out
 
 
 def test_a_stopped_merge_is_invisible_and_can_be_run_again(spark, table, monkeypatch):
@@ -66,8 +82,8 @@ def test_nightly_runs_of_the_job_build_on_each_other(spark, tmp_path, outputs):
 
 
 def test_a_part_that_is_revised_to_nothing_stays_empty(table):
-    table.revise(table.read().where("false"), parts=[1])
-    assert table.parts_of(table.read()) == {3}
+    table.revise(table.read().where("false"), parts=[12])
+    assert table.parts_of(table.read()) == {65}
 
 
 def test_starting_afresh_forgets_earlier_revisions(spark, table):
@@ -82,6 +98,14 @@ def test_a_refresh_adds_and_removes_hours_and_can_be_repeated(spark, table, outp
     late = delivery(spark, MARCH | {"total_amount": 0.0}, trip("2024-03-06 10:00"))
     expected = [(date(2024, 1, 12), 6, 2, 1, 28.0, False), (date(2024, 3, 6), 10, 1, 1, 14.0, True)]
     for _ in range(2):
-        refresh_load(load, table.read(table.parts_of(late)), late)
+        refresh_load(load, table, late)
         assert tuples(load.read()) == expected
-        apply_deliveries(table, late)
+
+
+def test_two_nightly_deliveries_into_one_hour_equal_a_full_rebuild(spark, tmp_path, outputs):
+    trips = [JANUARY, JANUARY | {"pulocationid": 7}]
+    for night, corrected in enumerate(trips, 1):
+        late = [corrected | {"total_amount": 20.0, "received_at": datetime(2025, 1, night)}]
+        base = write_input_base(tmp_path / str(night), zone_trips=trips, late_zone_trips=late)
+        load = corrections.hourly_load_merge(spark, base, outputs.base)
+    assert tuples(load) == [(date(2024, 1, 12), 6, 2, 2, 40.0, True)]
