@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import day_within
 from cabledger.functions.csv_text import is_header
 from cabledger.operators.trips import picked_up, with_window_keys
-from cabledger.session import settings_applied
 from cabledger.sources.csv_files import csv_paths, named_fields, split_lines
 from cabledger.sources.csv_trips import typed_trips, without_files
-from cabledger.sources.layouts import ZONE, Layout
+from cabledger.sources.layouts import PICKUP, ZONE, Layout
 from cabledger.sources.tables import write_json
 from cabledger.sources.workspace import Outputs
-from cabledger.streaming.runner import CATCH_UP, LiveTable, Pace, start_appending, stream_trips
-
-# State on disk, saved by its changes, and without the extra read per write that counting it costs.
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from cabledger.streaming.runner import CATCH_UP, BatchTable, LiveTable, Pace, start_appending, stream_trips
 
 
 def start_csv_ingest(
@@ -50,26 +41,23 @@ def start_csv_ingest(
         return typed(without_files(batch, skipped, layout))
 
     arriving = split_lines(pace.reader(spark).text(folder))
-    return start_appending(arriving, accepted, typed(arriving).schema, outputs, name, pace)
+    return start_appending(arriving, accepted, BatchTable(spark, outputs, name, typed(arriving).schema), pace)
 
 
-def start_deduplication(records: DataFrame, outputs: Outputs, name: str, pace: Pace = CATCH_UP) -> LiveTable:
+def start_deduplication(
+    trips: DataFrame, outputs: Outputs, name: str, layout: Layout = ZONE, pace: Pace = CATCH_UP
+) -> LiveTable:
     """Append each distinct record to the table ``name`` once, however late a copy of it comes.
 
-    ``dropDuplicates`` would send every copy of a record to one task. An aggregate collapses copies
-    before the shuffle, and knows a record as new if the first batch that held it is also the last.
-    Every record stays in the state, so that is kept on disk unless the session says otherwise.
+    The stream keeps no state: the table is its memory. Copies share their pickup, so a batch is
+    compared only with the stored rows of its own days. Its copies collapse before any shuffle.
     """
-    sightings = records.withColumn("_batch_time", F.current_timestamp()).groupBy(*records.columns)
-    counted = sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    table = BatchTable(trips.sparkSession, outputs, name, trips.schema, day=day_within(PICKUP, layout.year))
 
     def new_records(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.where("_is_new").drop("_is_new")
+        return batch.distinct().subtract(table.same_days_before(batch, batch_id))
 
-    spark = records.sparkSession
-    unset = {key: value for key, value in _LARGE_STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with settings_applied(spark, unset):
-        return start_appending(counted, new_records, records.schema, outputs, name, pace)
+    return start_appending(trips, new_records, table, pace)
 
 
 def stream_csv_ingest(
@@ -85,4 +73,4 @@ def stream_distinct_trips(
 ) -> DataFrame:
     """Store the 2024 trips that have arrived without the records that meters sent more than once."""
     trips, outputs = stream_trips(spark, input_base, ZONE, pace), Outputs.under(spark, output_base)
-    return start_deduplication(trips, outputs, "live_distinct_trips", pace).when_caught_up()
+    return start_deduplication(trips, outputs, "live_distinct_trips", ZONE, pace).when_caught_up()

@@ -1,7 +1,7 @@
 """Sources, sinks and start-up that the streams share.
 
 No stream has a watermark, because trips arrive weeks late and none may be dropped. Spark repeats
-the last batch after a stop, so both sinks overwrite what that batch wrote instead of adding to it.
+the last batch after a stop, so each sink replaces what that batch wrote instead of adding to it.
 """
 
 from __future__ import annotations
@@ -10,22 +10,20 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cabledger.session import settings_applied
 from cabledger.sources import filesystem
 from cabledger.sources.layouts import Layout
-from cabledger.sources.tables import literal_rows, table_path, write_parquet
+from cabledger.sources.revisable import RevisableTable
+from cabledger.sources.tables import literal_rows, table_path
 from cabledger.sources.workspace import Outputs
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
-# A summary's state is some ten thousand rows a year. Every batch writes files for each partition of
-# it, and Spark never merges a stream's partitions, so the cluster's usual thousands would only cost.
-SUMMARY_PARTITIONS = 4
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,10 +31,14 @@ class Pace:
 
     With an ``interval`` such as "5 minutes" a stream keeps running. Without one it works off the
     files that are there and stops.
+
+    A summary's state is some ten thousand rows a year. Every batch writes files for each of its
+    ``state_partitions``, so the cluster's usual thousands would only cost. The first start fixes them.
     """
 
     interval: str | None = None
     max_batch_bytes: int = MAX_BATCH_BYTES
+    state_partitions: int = 4
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True)
@@ -51,18 +53,10 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A Parquet table and the running stream that writes it."""
+    """A running stream, and how to ``read`` the rows that it has stored so far."""
 
-    spark: SparkSession
     query: StreamingQuery
-    path: str
-    schema: T.StructType
-
-    def read(self) -> DataFrame:
-        """The rows stored so far."""
-        if not filesystem.exists(self.spark, self.path):
-            return literal_rows(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+    read: Callable[[], DataFrame]
 
     def when_caught_up(self) -> DataFrame:
         """Wait until a stream without an interval has stopped, and read the table. An interrupt stops it too."""
@@ -73,6 +67,42 @@ class LiveTable:
         return self.read()
 
 
+@dataclass(frozen=True, eq=False)
+class BatchTable:
+    """The Parquet table ``name``, with a folder per batch; within each ``day=<n>``, if rows have a ``day``."""
+
+    spark: SparkSession
+    outputs: Outputs
+    name: str
+    schema: T.StructType
+    day: Column | None = None
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of what an earlier attempt at it has stored."""
+        folders = ({} if self.day is None else {"day": self.day}) | {"batch_id": F.lit(batch_id)}
+        dealt = rows.withColumns(folders) if self.day is None else rows.withColumns(folders).hint("rebalance", "day")
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folders).parquet(self.outputs.table(self.name))
+
+    def read(self) -> DataFrame:
+        path = self.outputs.table(self.name)
+        return self._scan([path] if filesystem.exists(self.spark, path) else []).select(*self.schema.names)
+
+    def same_days_before(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored for the days of ``rows``. No other day is even listed."""
+        path = self.outputs.table(self.name)
+        stored = set(filesystem.numbered_entries(self.spark, path, "day"))
+        days = stored and stored.intersection(day for (day,) in rows.select(self.day).distinct().collect())
+        earlier = self._scan([f"{path}/day={day}" for day in days]).where(F.col("batch_id") < batch_id)
+        return earlier.select(*self.schema.names)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema.toNullable().toDDL()}, batch_id bigint"
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.outputs.table(self.name)).parquet(*folders)
+
+
 def stream_trips(spark: SparkSession, input_base: str, layout: Layout, pace: Pace = CATCH_UP) -> DataFrame:
     """The Parquet files of a trip table as they appear."""
     path = table_path(input_base, layout.table)
@@ -85,36 +115,31 @@ def stream_trips(spark: SparkSession, input_base: str, layout: Layout, pace: Pac
 def start_summary(
     totals: DataFrame, finish: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str, pace: Pace
 ) -> LiveTable:
-    """After each batch, replace the table ``name`` by ``finish`` of a streaming aggregate.
+    """After each batch, store ``finish`` of a streaming aggregate as a new revision of the table ``name``.
 
     All of ``totals`` is handed on each time. That suits aggregates keyed by the calendar, whose
-    size does not depend on the number of trips.
+    size does not depend on the number of trips. Readers always find a whole revision, and the one
+    before it stays for those that are still reading.
     """
-    path = outputs.table(name)
+    table = RevisableTable(totals.sparkSession, outputs.revisable(name), finish(totals).schema)
 
     def store(all_totals: DataFrame, batch_id: int) -> None:
-        write_parquet(finish(all_totals), path)
+        table.create(finish(all_totals))
+        table.remove_superseded(spare=1)
 
-    with settings_applied(totals.sparkSession, {"spark.sql.shuffle.partitions": str(SUMMARY_PARTITIONS)}):
-        query = _start(totals, "complete", store, outputs, name, pace)
-    return LiveTable(totals.sparkSession, query, path, finish(totals).schema)
+    with settings_applied(totals.sparkSession, {"spark.sql.shuffle.partitions": str(pace.state_partitions)}):
+        return LiveTable(_start(totals, "complete", store, outputs, name, pace), table.read)
 
 
 def start_appending(
-    rows: DataFrame,
-    select: Callable[[DataFrame, int], DataFrame],
-    schema: T.StructType,
-    outputs: Outputs,
-    name: str,
-    pace: Pace,
+    rows: DataFrame, select: Callable[[DataFrame, int], DataFrame], table: BatchTable, pace: Pace
 ) -> LiveTable:
-    """Add what ``select`` makes of each batch and its id to the table ``name``, in a folder per batch."""
-    path = outputs.table(name)
+    """Add what ``select`` makes of each batch and its id to ``table``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(select(batch, batch_id), f"{path}/batch_id={batch_id}")
+        table.put(select(batch, batch_id), batch_id)
 
-    return LiveTable(rows.sparkSession, _start(rows, "update", store, outputs, name, pace), path, schema)
+    return LiveTable(_start(rows, "append", store, table.outputs, table.name, pace), table.read)
 
 
 def _start(

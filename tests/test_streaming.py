@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from cabledger.crosscheck import crosscheck_sql
 from cabledger.operators.trips import picked_up, with_window_keys
+from cabledger.sources import filesystem
 from cabledger.sources.csv_trips import read_trips_csv
 from cabledger.sources.layouts import COORD, LOOKUP_SCHEMA, ZONE
-from cabledger.sources.tables import write_parquet
-from cabledger.streaming import intake, runner, summaries
-from cabledger.streaming.runner import Pace, stream_trips
+from cabledger.sources.revisable import RevisableTable
+from cabledger.streaming import intake, summaries
+from cabledger.streaming.runner import BatchTable, Pace, stream_trips
 from tests.compare import assert_same_rows, duckdb_result, tuples
 from tests.samples import archive, arrow_table, frame, rough_files, rough_tables, trip, write_csv_files
 
@@ -25,12 +27,16 @@ def second_batch_fails(monkeypatch):
     """Stop a stream at the worst moment: its second batch is stored, but not yet noted as done."""
     writes = itertools.count(1)
 
-    def write_then_fail(*arguments):
-        write_parquet(*arguments)
-        if next(writes) == 2:
-            raise InterruptedError("stopped for the test")
+    def then_failing(write):
+        def write_then_fail(*arguments):
+            write(*arguments)
+            if next(writes) == 2:
+                raise InterruptedError("stopped for the test")
 
-    monkeypatch.setattr(runner, "write_parquet", write_then_fail)
+        return write_then_fail
+
+    monkeypatch.setattr(BatchTable, "put", then_failing(BatchTable.put))
+    monkeypatch.setattr(RevisableTable, "create", then_failing(RevisableTable.create))
 
 
 def land(base, layout, file_name, trips):
@@ -73,6 +79,35 @@ def test_each_landed_csv_file_is_appended_once(spark, tmp_path, outputs, second_
     assert [path.rpartition("/")[2] for (path,) in skipped] == ["late_header.csv", "other_layout.csv"]
 
 
+def test_late_copies_are_dropped_by_reading_only_their_own_days(spark, tmp_path, outputs):
+    january, undated, december = trip("2024-01-01 06:00", vendorid=None), trip(None), trip("2024-12-01 06:00")
+    land(tmp_path, ZONE, "a", [january, undated, trip("2024-01-02 06:00")])
+    intake.stream_distinct_trips(spark, str(tmp_path), outputs.base)
+    [other_day] = Path(outputs.table("live_distinct_trips")).glob("day=2/*/*.parquet")
+    content = other_day.read_bytes()
+    # Deliberately corrupted for the length of one batch, so that any read of that day fails.
+    other_day.write_bytes(b"not Parquet")
+    land(tmp_path, ZONE, "b", [december, january, undated, december])
+    intake.stream_distinct_trips(spark, str(tmp_path), outputs.base)
+    other_day.write_bytes(content)
+    stored = intake.stream_distinct_trips(spark, str(tmp_path), outputs.base)
+    assert_same_rows(stored, frame(spark, [january, undated, trip("2024-01-02 06:00"), december]))
+
+
+def test_a_summary_stopped_in_mid_write_still_shows_its_last_table(spark, tmp_path, outputs, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    land(tmp_path, ZONE, "a", [trip()])
+    schema = summaries.stream_hourly_load(spark, str(tmp_path), outputs.base).schema
+    land(tmp_path, ZONE, "b", [trip()])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patched.setattr(filesystem, "make_folder", stop)
+        summaries.stream_hourly_load(spark, str(tmp_path), outputs.base)
+    assert tuples(RevisableTable(spark, outputs.revisable("live_hourly_load"), schema).read(), "trips") == [(1,)]
+    assert tuples(summaries.stream_hourly_load(spark, str(tmp_path), outputs.base), "trips") == [(2,)]
+
+
 def test_an_overtaken_zone_leaves_a_running_leaderboard(spark, tmp_path, outputs):
     lookup = frame(spark, [{"locationid": 1, "zone": "Elm"}, {"locationid": 2, "zone": "Oak"}], LOOKUP_SCHEMA)
     pace = Pace(interval="100 milliseconds")
