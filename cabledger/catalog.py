@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cabledger.plans.demand import fleet, hourly, patterns, places
+from cabledger.plans.demand import chosen_days, fleet, hourly, patterns, places
 from cabledger.plans.learning import discovery, durations, fares, forecast
 from cabledger.plans.loading import compaction, corrections, ingest, screening, windows, zone_lookup
 from cabledger.plans.operations import full_run, housekeeping, timing
@@ -31,6 +31,7 @@ STORING_JOBS: tuple[Job, ...] = (
     corrections.hourly_load_merge,
     overview.eda_metrics_report,
     hourly.hourly_load_report,
+    chosen_days.csv_to_chosen_days_report,
     speed.speed_report,
     housekeeping.run_metrics_record,
     timing.report_timing_comparison,
@@ -107,4 +108,7 @@ REPORTING_JOBS: tuple[Job, ...] = (
     full_run.run_all_reports,
 )
 
+# These jobs return their rows in an order that says more than that of their columns.
+SELF_ORDERING_JOBS: tuple[Job, ...] = (overview.eda_metrics_report,)
+
 JOBS: dict[str, Job] = {job.__name__: job for job in STORING_JOBS + REPORTING_JOBS}

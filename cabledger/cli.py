@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabledger.catalog import JOBS, REPORTING_JOBS, Job
+from cabledger.catalog import JOBS, REPORTING_JOBS, SELF_ORDERING_JOBS, Job
 from cabledger.operators.joins import JOIN_STRATEGIES
 from cabledger.session import start_session
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER
@@ -25,6 +25,9 @@ from cabledger.streaming.runner import Pace
 _JOB_OPTIONS = {
     "window_number": ("--window-number", {"type": int, "help": "selects the hours and days under study"}),
     "hours": ("--hours", {"type": int, "nargs": "+", "help": "pickup hours to report on"}),
+    "days": ("--days", {"type": int, "nargs": "+", "help": "days of the month to report on"}),
+    "k": ("--top", {"type": int, "help": "how many places to list"}),
+    "prepared": ("--prepared", {"action": "store_true", "help": "read the prepared windows, not the whole years"}),
     "coord_csv": ("--coord-csv", {"nargs": "+", "metavar": "PATH", "help": "2015 CSV files or folders to read"}),
     "zone_csv": ("--zone-csv", {"nargs": "+", "metavar": "PATH", "help": "2024 CSV files or folders to read"}),
     "lookup_csv": ("--lookup-csv", {"nargs": 1, "metavar": "PATH", "help": "the lookup's CSV file"}),
@@ -44,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input-base", required=True, help="folder of the input tables and CSV folders")
+        command.add_argument("--input-base", default=".", help="folder of the input tables and CSV folders")
         command.add_argument("--output-base", required=True, help="folder for tables, reports and metrics")
         command.add_argument("--run-tag", default=DEFAULT_RUN_TAG, help="keeps this run's metrics apart")
         command.add_argument("--explain", action="store_true", help="print the physical plan of the result")
@@ -76,7 +79,7 @@ def run_job(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> Dat
         result = write_table(result, outputs.report(job.__name__))
     seconds, output_rows = watch.seconds, result.count()
     log.record(job.__name__, seconds, output_rows=output_rows)
-    return result.orderBy(*range(1, len(result.columns) + 1))
+    return result if job in SELF_ORDERING_JOBS else result.orderBy(*range(1, len(result.columns) + 1))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -33,16 +33,23 @@ def top_rows_per_group(
 
 
 def top_rows_by_each(
-    rows: DataFrame, label: str, scores: Mapping[str, Column], ties: Sequence[Column], k: int
+    rows: DataFrame,
+    label: str,
+    scores: Mapping[str, Column],
+    ties: Sequence[Column],
+    k: int,
+    maxima: DataFrame | None = None,
 ) -> DataFrame:
     """For each of ``scores``, named in ``label``, the ``k`` rows with the greatest non-null one.
 
     However many lists there are, this takes two scans and sorts next to nothing. The first deals
     the rows into a few buckets and finds each one's maximum. At least ``k`` rows reach the ``k``-th
-    of these maxima, so the second scan can pass over every row that does not.
+    of these maxima, so the second scan can pass over every row that does not. A caller that has
+    each score's ``maxima`` for any grouping of the rows spares the first scan.
     """
-    bucket = F.pmod(F.hash(*rows.columns), _BUCKETS_PER_PLACE * k)
-    maxima = rows.groupBy(bucket).agg(*(F.max(score).alias(name) for name, score in scores.items()))
+    if maxima is None:
+        bucket = F.pmod(F.hash(*rows.columns), _BUCKETS_PER_PLACE * k)
+        maxima = rows.groupBy(bucket).agg(*(F.max(score).alias(name) for name, score in scores.items()))
     kth_maxima = (F.expr(f"get(sort_array(array_agg({name}), false), {k - 1}) AS {name}") for name in scores)
     floors = maxima.agg(F.struct(*kth_maxima)).scalar()
     contending = {name: F.when(score < floors[name], None).otherwise(score) for name, score in scores.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
 from cabledger.sources.layouts import DROPOFF, PICKUP, ROUTE, ZONE
 from cabledger.sources.reports import deliver
 from cabledger.sources.tables import read_trips
+from cabledger.sources.workspace import Outputs
 
 BUSIEST_HOURS_QUESTION = """
 SELECT
@@ -115,23 +118,36 @@ def window_load_reports(trips: DataFrame, window: TripWindow, k: int = 10) -> di
 
 
 def hourly_load_report(
-    spark: SparkSession, input_base: str, output_base: str | None = None, window_number: int = DEFAULT_WINDOW_NUMBER
+    spark: SparkSession,
+    input_base: str,
+    output_base: str | None = None,
+    window_number: int = DEFAULT_WINDOW_NUMBER,
+    days: Sequence[int] | None = None,
+    hours: Sequence[int] | None = None,
+    k: int = 10,
+    prepared: bool = False,
 ) -> DataFrame:
-    """The ten busiest hours of a window of days and hours.
+    """The ``k`` busiest hours of a window, or of the ``days`` and ``hours`` that are given in place of its own.
 
-    Its summary per time band is delivered with them as ``window_time_bands``, and SQL text can
-    then read its trips as ``window_trips``.
+    Its summary per time band is stored with them as ``window_time_bands``, and SQL text can then
+    read its trips as ``window_trips``.
     """
-    reports = window_load_reports(read_trips(spark, input_base, ZONE), TripWindow.from_number(window_number))
-    return deliver(spark, reports, "hourly_load", output_base)["window_busiest_hours"]
+    window = TripWindow.from_number(window_number).choosing(days, hours)
+    reports = window_load_reports(read_trips(spark, input_base, ZONE, prepared), window, k)
+    return deliver(spark, reports, "hourly_load", Outputs.under(spark, output_base))["window_busiest_hours"]
 
 
 def window_time_band_summary(
-    spark: SparkSession, input_base: str, window_number: int = DEFAULT_WINDOW_NUMBER
+    spark: SparkSession,
+    input_base: str,
+    window_number: int = DEFAULT_WINDOW_NUMBER,
+    days: Sequence[int] | None = None,
+    hours: Sequence[int] | None = None,
+    prepared: bool = False,
 ) -> DataFrame:
     """Trips, duration, distance and revenue per band of the day, within a window of days and hours."""
-    window = TripWindow.from_number(window_number)
-    return load_by_time_band(window_trips(read_trips(spark, input_base, ZONE), window))
+    window = TripWindow.from_number(window_number).choosing(days, hours)
+    return load_by_time_band(window_trips(read_trips(spark, input_base, ZONE, prepared), window))
 
 
 def hourly_load_all_hours(spark: SparkSession, input_base: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from cabledger.operators.trips import picked_up, with_window_keys
 from cabledger.settings import DEFAULT_WINDOW_NUMBER, TripWindow
@@ -33,12 +32,6 @@ def write_window(trips: DataFrame, layout: Layout, window: TripWindow, outputs:
     return write_table(kept, outputs.table(layout.window_table), partition_by=layout.window_keys[-1:], compact=True)
 
 
-def read_window(spark: SparkSession, layout: Layout, outputs: Outputs) -> DataFrame:
-    """The table that ``write_window`` stored."""
-    schema = T.StructType([*layout.schema, *(T.StructField(key, T.IntegerType()) for key in layout.window_keys)])
-    return spark.read.schema(schema).parquet(outputs.table(layout.window_table))
-
-
 def _window_days(layout: Layout, window: TripWindow) -> Sequence[int] | None:
     return window.days if layout.windowed_by_day else None
 

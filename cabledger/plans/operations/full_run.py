@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.operators.trips import measurable_trips, picked_up
 from cabledger.plans.demand.hourly import window_load_reports
 from cabledger.plans.loading.ingest import ingest
-from cabledger.plans.loading.windows import prepare, read_window, write_window
+from cabledger.plans.loading.windows import prepare, write_window
 from cabledger.plans.quality.overview import publish_overview
 from cabledger.plans.revenue.rate_codes import timed_rate_code_arms
 from cabledger.plans.revenue.takings import route_and_tip_figures
@@ -21,11 +21,11 @@ from cabledger.session import side_by_side
 from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER, MIDDAY_HOURS, TripWindow
 from cabledger.sources.csv_files import CsvFiles, csv_paths, open_csv
 from cabledger.sources.inventory import fingerprint
-from cabledger.sources.layouts import COORD, LAYOUTS, ZONE
+from cabledger.sources.layouts import COORD, ZONE
 from cabledger.sources.lookup import lookup_paths, read_lookup
 from cabledger.sources.reports import deliver
 from cabledger.sources.run_records import RunLog, Stopwatch
-from cabledger.sources.tables import literal_rows, write_table
+from cabledger.sources.tables import literal_rows, read_trips, read_years, write_table
 from cabledger.sources.workspace import Outputs
 
 logger = logging.getLogger(__name__)
@@ -121,12 +121,12 @@ class FullRun:
         return write_table(route_and_tip_figures(self._prepared()), self.outputs.report("routes_and_tips"))
 
     def hourly_load_report(self) -> DataFrame:
-        reports = window_load_reports(read_window(self.spark, ZONE, self.outputs), self._window)
-        return deliver(self.spark, reports, "hourly_load", self.outputs.base)["window_busiest_hours"]
+        reports = window_load_reports(read_trips(self.spark, self.outputs.tables, ZONE, prepared=True), self._window)
+        return deliver(self.spark, reports, "hourly_load", self.outputs)["window_busiest_hours"]
 
     def speed_report(self) -> DataFrame:
         reports = speed_reports(measurable_trips(picked_up(self._ingested(), hours=MIDDAY_HOURS)))
-        return deliver(self.spark, reports, "speed", self.outputs.base)["speed_by_hour"]
+        return deliver(self.spark, reports, "speed", self.outputs)["speed_by_hour"]
 
     def rate_code_report(self) -> DataFrame:
         lookup = read_lookup(self.spark, self.input_base)
@@ -147,10 +147,10 @@ class FullRun:
         return RunLog(self.spark, self.outputs, self.window_number, self.run_tag)
 
     def _ingested(self) -> DataFrame:
-        return self.spark.read.schema(COORD.schema).parquet(self.outputs.table(COORD.table))
+        return read_trips(self.spark, self.outputs.tables, COORD)
 
     def _prepared(self) -> dict[int, DataFrame]:
-        return {layout.year: read_window(self.spark, layout, self.outputs) for layout in LAYOUTS}
+        return read_years(self.spark, self.outputs.tables, prepared=True)
 
 
 def run_all_reports(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +12,42 @@ from cabledger.functions.clock import day_of_month, hour_of
 from cabledger.functions.stats import percent
 from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.ranking import top_rows
+from cabledger.operators.trips import with_motion
 from cabledger.operators.zones import joinability, trips_per, zone_labels
-from cabledger.plans.quality.profile import compare_schemas, extreme_trips
+from cabledger.plans.quality.profile import compare_schemas, extreme_trips, extremeness
 from cabledger.session import side_by_side
 from cabledger.sources.layouts import LAYOUTS, PICKUP, ZONE
 from cabledger.sources.lookup import read_lookup
-from cabledger.sources.tables import read_as_stored, write_json
+from cabledger.sources.tables import read_as_stored, read_years, write_json
 from cabledger.sources.workspace import Outputs, checkpointed
 
 
-def table_figures(trips: DataFrame, by_day: bool) -> DataFrame:
-    """The null rate of each column, the negative totals, and the trips per hour and, ``by_day``, per day.
-
-    One scan counts rows, nulls and negative totals per hour and day. Each of these slots then adds
-    its counts to the figures that it belongs to.
-    """
-    counts = [
+def slot_totals(trips: DataFrame) -> DataFrame:
+    """One scan's counts of rows, nulls and negative totals, and greatest ``extremeness``, per hour and day."""
+    totals = [
         F.count("*").alias("rows"),
         F.expr("count_if(total_amount < 0)").alias("negatives"),
         *(F.expr(f"count(*) - count(`{name}`) AS nulls_{at}") for at, name in enumerate(trips.columns)),
+        *(F.max(score).alias(kind) for kind, score in extremeness().items()),
     ]
-    slots = trips.groupBy(hour_of(PICKUP).alias("hour"), day_of_month(PICKUP).alias("day")).agg(*counts)
+    moving = with_motion(trips)
+    slots = moving.groupBy(hour_of(PICKUP).alias("hour"), day_of_month(PICKUP).alias("day")).agg(*totals)
     # A slot without rows makes even an empty table list its columns.
-    empty_slot = trips.where("false").agg(*counts)
+    return stack([slots, moving.where("false").agg(*totals)])
+
+
+def table_figures(slots: DataFrame, columns: Sequence[str], by_day: bool) -> DataFrame:
+    """The null rate of each column, the negative totals, and the trips per hour and, ``by_day``, per day.
+
+    Each of the ``slot_totals`` adds its counts to the figures that it belongs to.
+    """
     units = ("hour", "day") if by_day else ("hour",)
     shares = [
         "'negative_totals', NULL, NULL, negatives",
-        *(f"'null_pct', {name!r}, NULL, nulls_{at}" for at, name in enumerate(trips.columns)),
+        *(f"'null_pct', {name!r}, NULL, nulls_{at}" for at, name in enumerate(columns)),
         *(f"'{unit}_trips', NULL, bigint({unit}), nullif(rows, 0)" for unit in units),
     ]
-    shared = stack([slots, empty_slot]).selectExpr(
+    shared = slots.selectExpr(
         "rows", f"stack({len(shares)}, {', '.join(shares)}) AS (metric, column_name, item, share)"
     )
     total = F.sum("share")
@@ -49,9 +55,8 @@ def table_figures(trips: DataFrame, by_day: bool) -> DataFrame:
     return shared.where("share IS NOT NULL").groupBy("metric", "column_name", "item").agg(value.alias("metric_value"))
 
 
-def zone_figures(trips: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
-    """The percentage of pickups in a known zone, and the ``k`` known zones with most, with their names."""
-    counts = checkpointed(trips_per(trips, "pulocationid"))
+def zone_figures(counts: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
+    """From pickups per zone: the percentage in a known zone, and the ``k`` known zones with most, by name."""
     known = joinability(counts, lookup, "pulocationid")
     named = counts.join(zone_labels(lookup, "pulocationid"), "pulocationid")
     busiest = top_rows(named, [F.desc("trips"), "pulocationid"], k)
@@ -63,27 +68,41 @@ def zone_figures(trips: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def overview_figures(years: Mapping[int, DataFrame], lookup: DataFrame) -> DataFrame:
-    """The ``table_figures`` of each year, and the ``zone_figures`` of the year that has zones."""
-    tables = {layout.year: table_figures(years[layout.year], layout.windowed_by_day) for layout in LAYOUTS}
-    zones = {ZONE.year: zone_figures(years[ZONE.year], lookup)}
-    figures = stack([stack_years(tables), stack_years(zones)])
-    return figures.select("data_year", "metric", "column_name", "item", "zone_name", "metric_value")
-
-
 def publish_overview(years: Mapping[int, DataFrame], lookup: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the figures, extreme trips and schemas of both years as JSON, and return the figures."""
-    folder = partial(outputs.metrics, "overview")
-    figures, _, _ = side_by_side(
-        lookup.sparkSession,
-        lambda: write_json(overview_figures(years, lookup), folder("figures")),
-        lambda: write_json(stack_years(years, extreme_trips), folder("anomalies")),
+    """Write the figures, extreme trips and schemas of both years as JSON, and return the figures.
+
+    Null rates and top zones come greatest first, hours and days in their own order.
+    """
+    spark, folder = lookup.sparkSession, partial(outputs.metrics, "overview")
+    scans = [trips_per(years[ZONE.year], "pulocationid"), *(slot_totals(years[layout.year]) for layout in LAYOUTS)]
+    pickups, *slots = side_by_side(spark, *(partial(checkpointed, scan) for scan in scans))
+    tables, extremes = {}, {}
+    for layout, totals in zip(LAYOUTS, slots):
+        tables[layout.year] = table_figures(totals, years[layout.year].columns, layout.windowed_by_day)
+        extremes[layout.year] = extreme_trips(years[layout.year], maxima=totals)
+    figures = stack([stack_years(tables), stack_years({ZONE.year: zone_figures(pickups, lookup)})]).select(
+        "data_year", "metric", "column_name", "item", "zone_name", "metric_value"
+    )
+    stored, _, _ = side_by_side(
+        spark,
+        lambda: write_json(figures, folder("figures")),
+        lambda: write_json(stack_years(extremes), folder("anomalies")),
         lambda: write_json(compare_schemas({each.table: years[each.year] for each in LAYOUTS}), folder("schemas")),
     )
-    return figures
+    ranked_value = F.when(F.col("metric").isin("null_pct", "top_zone"), F.col("metric_value"))
+    return stored.coalesce(1).orderBy("data_year", "metric", ranked_value.desc(), "item", "column_name")
 
 
-def eda_metrics_report(spark: SparkSession, input_base: str, output_base: str | None = None) -> DataFrame:
-    """Profile both years and publish the figures, schemas and extreme trips as JSON."""
-    years = {layout.year: read_as_stored(spark, input_base, layout.table) for layout in LAYOUTS}
-    return publish_overview(years, read_lookup(spark, input_base), Outputs.under(spark, output_base))
+def eda_metrics_report(
+    spark: SparkSession,
+    input_base: str,
+    output_base: str | None = None,
+    prepared: bool = False,
+    lookup_csv: Sequence[str] = (),
+) -> DataFrame:
+    """Profile both years, or their ``prepared`` windows, and publish the figures, schemas and extreme trips as JSON."""
+    if prepared:
+        years = read_years(spark, input_base, prepared)
+    else:
+        years = {layout.year: read_as_stored(spark, input_base, layout.table) for layout in LAYOUTS}
+    return publish_overview(years, read_lookup(spark, input_base, lookup_csv), Outputs.under(spark, output_base))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import month_start
@@ -30,15 +30,20 @@ def compare_schemas(tables: Mapping[str, DataFrame]) -> DataFrame:
     return literal_rows(left.sparkSession, rows, _SCHEMA_REPORT)
 
 
-def extreme_trips(trips: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` longest distances, longest durations and most negative totals, by ``kind``."""
-    shown = ("trip_distance", "duration_minutes", "total_amount")
-    scores = {
+def extremeness() -> dict[str, Column]:
+    """How extreme a trip ``with_motion`` is, in each kind of list."""
+    return {
         "distance": F.col("trip_distance"),
         "duration": F.col("duration_minutes"),
         "negative_total": F.expr("if(total_amount < 0, -total_amount, NULL)"),
     }
-    return top_rows_by_each(with_motion(trips).select(*shown), "kind", scores, list(map(F.desc_nulls_last, shown)), k)
+
+
+def extreme_trips(trips: DataFrame, k: int = 5, maxima: DataFrame | None = None) -> DataFrame:
+    """The ``k`` longest distances, longest durations and most negative totals, by ``kind``."""
+    shown = ("trip_distance", "duration_minutes", "total_amount")
+    ties = list(map(F.desc_nulls_last, shown))
+    return top_rows_by_each(with_motion(trips).select(*shown), "kind", extremeness(), ties, k, maxima)
 
 
 def schema_profile(spark: SparkSession, input_base: str) -> DataFrame:

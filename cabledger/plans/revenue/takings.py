@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.stats import pearson, percent
-from cabledger.operators.frames import as_rows, stack, stack_years
+from cabledger.operators.frames import stack, stack_years
 from cabledger.operators.profiling import correlations
 from cabledger.operators.ranking import top_rows
 from cabledger.operators.trips import paid_trips, picked_up, valid_trips
 from cabledger.operators.zones import trips_per
 from cabledger.sources.layouts import ROUTE, ZONE
-from cabledger.sources.tables import read_trips, read_years
+from cabledger.sources.tables import literal_rows, read_trips, read_years
 
 _CORRELATED = {
     "corr_distance_fare": ("trip_distance", "fare_amount"),
@@ -72,11 +72,17 @@ def _route_figures(trips: DataFrame) -> DataFrame:
 
 
 def _tip_figures(trips: DataFrame) -> DataFrame:
-    tips = trips.groupBy(F.lit("avg_tip").alias("metric"), "vendorid").agg(F.avg("tip_amount").alias("metric_value"))
-    zero_filled = {
-        metric: {"metric_value": pearson(F.zeroifnull(x), F.zeroifnull(y))} for metric, (x, y) in _CORRELATED.items()
-    }
-    return stack([tips, trips.select(as_rows("metric", zero_filled))])
+    """One rollup: its rows per vendor give the tips, and its total row the correlations."""
+    groups = trips.rollup("vendorid").agg(
+        (F.grouping("vendorid") == 1).alias("is_total"),
+        F.avg("tip_amount").alias("avg_tip"),
+        *(pearson(F.zeroifnull(x), F.zeroifnull(y)).alias(metric) for metric, (x, y) in _CORRELATED.items()),
+    )
+    figures = groups.unpivot(["vendorid", "is_total"], None, "metric", "metric_value")
+    wanted = figures.where(F.col("is_total") != (F.col("metric") == "avg_tip"))
+    # A rollup of no rows has no total row, but the correlations are listed even then.
+    listed = literal_rows(trips.sparkSession, zip(_CORRELATED), "metric string")
+    return stack([wanted, listed]).groupBy("metric", "vendorid").agg(F.max("metric_value").alias("metric_value"))
 
 
 def daily_revenue_trend(spark: SparkSession, input_base: str) -> DataFrame:
@@ -89,9 +95,9 @@ def tip_rates(spark: SparkSession, input_base: str) -> DataFrame:
     return stack_years(read_years(spark, input_base), tipping)
 
 
-def route_tip_correlation_report(spark: SparkSession, input_base: str) -> DataFrame:
+def route_tip_correlation_report(spark: SparkSession, input_base: str, prepared: bool = False) -> DataFrame:
     """The most travelled routes, the mean tip per vendor, and correlations of distance, fare and tip."""
-    return route_and_tip_figures(read_years(spark, input_base))
+    return route_and_tip_figures(read_years(spark, input_base, prepared))
 
 
 def pairwise_correlations(spark: SparkSession, input_base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cabledger.settings import MIDDAY_HOURS
 from cabledger.sources.layouts import COORD, DROPOFF, PICKUP
 from cabledger.sources.reports import deliver
 from cabledger.sources.tables import read_trips
+from cabledger.sources.workspace import Outputs
 
 SPEED_QUESTION = """
 SELECT
@@ -31,6 +32,7 @@ SELECT
     avg(congestion_candidate) AS congestion_candidate_share
 FROM measurable_trips
 GROUP BY ALL
+ORDER BY pickup_hour
 """
 
 _SUMMED = ("trip_distance_km", "speed_kmh", "haversine_km", "distance_gap_km", "detour_ratio", "congestion_candidate")
@@ -100,11 +102,11 @@ def speed_report(
 ) -> DataFrame:
     """Duration, speed, detour and congestion per midday pickup hour.
 
-    The five ``slowest_trips`` and ``fastest_trips`` are delivered with it, and SQL text can then
+    The five ``slowest_trips`` and ``fastest_trips`` are stored with it, and SQL text can then
     read all trips behind it as ``measurable_trips``.
     """
     reports = speed_reports(_read_measurable(spark, input_base, hours))
-    return deliver(spark, reports, "speed", output_base)["speed_by_hour"]
+    return deliver(spark, reports, "speed", Outputs.under(spark, output_base))["speed_by_hour"]
 
 
 def speed_report_sql(spark: SparkSession, input_base: str, hours: Sequence[int] = MIDDAY_HOURS) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 DEFAULT_WINDOW_NUMBER = 245
 DEFAULT_RUN_TAG = "default"
@@ -38,6 +39,11 @@ class TripWindow:
             top_k=number % 11 + 10,
         )
 
+    def choosing(self, days: Sequence[int] | None, hours: Sequence[int] | None) -> TripWindow:
+        """This window with other ``days`` or ``hours``; None keeps its own."""
+        chosen = {"days": days, "hours": hours}
+        return replace(self, **{name: tuple(values) for name, values in chosen.items() if values is not None})
+
 
 @dataclass(frozen=True)
 class BoundingBox:

@@ -12,17 +12,14 @@ from cabledger.sources.tables import write_table
 from cabledger.sources.workspace import Outputs
 
 
-def deliver(
-    spark: SparkSession, reports: Mapping[str, DataFrame], subject: str, output_base: str | None
-) -> Mapping[str, DataFrame]:
-    """Register each report as a view of its name, for SQL text to read, and return them all.
+def deliver(spark: SparkSession, reports: Mapping[str, DataFrame], subject: str, outputs: Outputs) -> dict[str, DataFrame]:
+    """Store each report as ``reports/<subject>/<name>``, register it as a view of its name, and return them all.
 
-    With an ``output_base`` they are first stored as ``reports/<subject>/<name>``.
+    These reports have a few rows each, and come back in order of their first column.
     """
-    if output_base is not None:
-        outputs = Outputs(output_base)
-        writes = (partial(write_table, report, outputs.report(subject, name)) for name, report in reports.items())
-        reports = dict(zip(reports, side_by_side(spark, *writes)))
-    for name, report in reports.items():
-        report.createOrReplaceTempView(name)
-    return reports
+    writes = (partial(write_table, report, outputs.report(subject, name)) for name, report in reports.items())
+    delivered = {}
+    for name, stored in zip(reports, side_by_side(spark, *writes)):
+        delivered[name] = stored.coalesce(1).orderBy(stored.columns[0])
+        delivered[name].createOrReplaceTempView(name)
+    return delivered

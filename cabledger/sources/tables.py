@@ -25,13 +25,16 @@ def read_as_stored(spark: SparkSession, input_base: str, name: str) -> DataFrame
     return spark.read.parquet(table_path(input_base, name))
 
 
-def read_trips(spark: SparkSession, input_base: str, layout: Layout) -> DataFrame:
-    return spark.read.schema(layout.schema).parquet(table_path(input_base, layout.table))
+def read_trips(spark: SparkSession, input_base: str, layout: Layout, prepared: bool = False) -> DataFrame:
+    """A year's trips or, if ``prepared``, its stored window, which has the layout's ``window_keys`` too."""
+    keys = [T.StructField(key, T.IntegerType()) for key in layout.window_keys] if prepared else []
+    path = table_path(input_base, layout.window_table if prepared else layout.table)
+    return spark.read.schema(T.StructType([*layout.schema, *keys])).parquet(path)
 
 
-def read_years(spark: SparkSession, input_base: str) -> dict[int, DataFrame]:
+def read_years(spark: SparkSession, input_base: str, prepared: bool = False) -> dict[int, DataFrame]:
     """The trips of every layout, by the year that it covers."""
-    return {layout.year: read_trips(spark, input_base, layout) for layout in LAYOUTS}
+    return {layout.year: read_trips(spark, input_base, layout, prepared) for layout in LAYOUTS}
 
 
 def read_late_trips(spark: SparkSession, input_base: str) -> DataFrame:

@@ -58,8 +58,12 @@ class Outputs:
         """Outputs under ``output_base``, or in a new part of the shared folder if it is None."""
         return cls(output_base or f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}")
 
+    @property
+    def tables(self) -> str:
+        """The folder of all tables, which can be the input base of other jobs."""
+        return self._path("tables")
+
     def table(self, name: str) -> str:
-        """A table, named so that ``<base>/tables`` can be the input base of other jobs."""
         return self._path("tables", f"{name}.parquet")
 
     def revisable(self, name: str) -> str:

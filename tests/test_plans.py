@@ -7,6 +7,8 @@ import pytest
 from cabledger.catalog import JOBS
 from cabledger.operators.trips import picked_up, with_window_keys
 from cabledger.plans.loading.screening import screen_lines
+from cabledger.plans.quality import overview
+from cabledger.plans.traffic import speed
 from cabledger.sources.csv_files import open_csv
 from cabledger.sources.csv_trips import read_trips_csv
 from cabledger.sources.layouts import COORD, DROPOFF, PICKUP, ZONE
@@ -17,7 +19,9 @@ LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
-def plan(spark, rough_base):
+def plan(spark, rough_base, monkeypatch):
+    """A function that gives a job's plan; for the speed report, the plan that computes what it stores."""
+    monkeypatch.setattr(speed, "deliver", lambda spark, reports, *_: reports)
     return lambda name: plan_of(JOBS[name](spark, rough_base))
 
 
@@ -63,6 +67,22 @@ def test_a_report_scans_once_shuffles_little_and_stays_in_the_jvm(plan, name, sh
     assert not [operator for operator in used if "Python" in operator]
 
 
+def test_the_route_report_scans_each_year_once_for_tips_and_once_more_for_routes(plan):
+    assert operators(plan("route_tip_correlation_report")).count("Scan parquet") == 3
+
+
+def test_the_profile_scans_each_year_twice_and_the_pickup_zones_once_more(spark, rough_base, monkeypatch):
+    plans = []
+
+    def recording(action):
+        return lambda rows, *arguments: plans.append(plan_of(rows, "cost")) or action(rows, *arguments)
+
+    monkeypatch.setattr(overview, "checkpointed", recording(overview.checkpointed))
+    monkeypatch.setattr(overview, "write_json", recording(overview.write_json))
+    overview.eda_metrics_report(spark, rough_base)
+    assert len(re.findall(r"Relation \[vendorid", "".join(plans))) == 5
+
+
 def test_a_python_distance_is_computed_once_and_in_batches(plan):
     assert [name for name in operators(plan("custom_distance_hourly_trips")) if "Python" in name] == ["ArrowEvalPython"]
 

@@ -1,6 +1,7 @@
 """The command line, the views that jobs leave for SQL text, and where jobs keep their files."""
 
 import json
+import re
 import threading
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +13,10 @@ from cabledger.catalog import JOBS
 from cabledger.plans.demand import hourly
 from cabledger.plans.traffic import speed
 from cabledger.session import side_by_side
+from cabledger.sources.layouts import ZONE
 from cabledger.sources.workspace import shared_folder
 from tests.compare import assert_same_rows, tuples
-from tests.samples import trip, write_input_base
+from tests.samples import csv_line, trip, write_csv_files, write_input_base
 
 
 def session_on(master, settings):
@@ -42,6 +44,25 @@ def test_a_command_shows_its_report_in_order(spark, rough_base, outputs):
     assert [row.window_number for row in shown.take(5)] == [0, 1, 2, 3, 4]
 
 
+def test_a_large_result_is_shown_in_order_too(spark, outputs):
+    def countdown(spark):
+        return spark.range(1_200_000, 0, -1)
+
+    arguments = cli.build_parser().parse_args(["tip_rates", "--output-base", outputs.base])
+    assert [row.id for row in cli.run_job(spark, countdown, arguments).take(3)] == [1, 2, 3]
+
+
+def test_commands_lead_from_one_csv_file_to_a_prepared_table_to_a_report_on_chosen_days(spark, tmp_path, outputs, capsys):
+    pickups = ["2024-01-12 06:00", *["2024-02-13 07:00"] * 2, *["2024-01-14 05:00"] * 3, "2024-03-14 08:00"]
+    folder = write_csv_files(tmp_path, {"delivery.csv": [ZONE.header, *(csv_line(trip(pickup)) for pickup in pickups)]})
+    cli.main(["prepare_zone_window", "--zone-csv", f"{folder}/delivery.csv", "--output-base", outputs.base])
+    capsys.readouterr()
+    chosen = ["--prepared", "--days", "13", "14", "--top", "2"]
+    cli.main(["hourly_load_report", "--input-base", outputs.tables, "--output-base", outputs.base, *chosen])
+    shown = re.findall(r"^\|(\d) +\|(\S+) +\|(\d)", capsys.readouterr().out, re.MULTILINE)
+    assert shown == [("1", "2024-01-14", "5"), ("2", "2024-02-13", "7")]
+
+
 def test_an_option_that_a_job_lacks_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["tip_rates", "--input-base", "a", "--output-base", "b", "--hours", "1"])
@@ -58,9 +79,11 @@ def test_any_question_can_be_asked_of_the_valid_trips(spark, tmp_path):
     assert tuples(answer) == [("Fri", 1)]
 
 
-def test_reports_leave_their_companions_as_views(spark, rough_base):
+def test_reports_store_their_companions_and_leave_them_as_views(spark, rough_base):
     hourly.hourly_load_report(spark, rough_base)
     speed.speed_report(spark, rough_base)
+    for name in ("window_time_bands", "slowest_trips", "fastest_trips"):
+        assert f"/{name}/" in spark.table(name).inputFiles()[0]
     assert_same_rows(spark.table("window_time_bands"), hourly.load_by_time_band(spark.table("window_trips")))
     assert_same_rows(spark.table("slowest_trips"), speed.slowest_trips(spark, rough_base))
     assert_same_rows(spark.table("fastest_trips"), speed.fastest_trips(spark, rough_base))
