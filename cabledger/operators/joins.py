@@ -47,10 +47,12 @@ def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str =
     """
     if fits_broadcast(side):
         return _null_safe_join(rows, F.broadcast(side), keys, how)
-    return _salted_join(rows, side, keys, how)
+    return salted_join(rows, side, keys, how)
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str | None = None
+) -> DataFrame:
     """Find the hot keys in one pass, split their rows by a salt, and copy their side rows to every salt."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
@@ -60,7 +62,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = side.withColumn("_salt", F.explode(every_salt))
-    return _null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return _null_safe_join(spread, with_strategy(copied, strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _null_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.geo import haversine_km, numpy_haversine
-from cabledger.operators.joins import JOIN_STRATEGIES
-from cabledger.operators.trips import measurable_trips, picked_up, valid_trips
-from cabledger.plans.demand.hourly import busiest_hours, busiest_hours_by_sql, hourly_measures, hourly_totals
-from cabledger.plans.revenue.rate_codes import rate_code_counts, rate_code_counts_by_sql, rate_codes_by_zone_name
+from cabledger.operators.joins import JOIN_STRATEGIES, salted_join, with_strategy
+from cabledger.operators.trips import measurable_trips, overall_speed_kmh, paid_trips, picked_up, valid_trips
+from cabledger.operators.zones import trips_per, zone_labels
+from cabledger.plans.demand.hourly import HOUR, busiest_hours, busiest_hours_by_sql
+from cabledger.plans.revenue.rate_codes import rate_code_counts, rate_code_counts_by_sql
 from cabledger.plans.traffic.speed import speed_by_hour, speed_by_hour_sql
 from cabledger.settings import DEFAULT_RUN_TAG, MIDDAY_HOURS
 from cabledger.sources.csv_files import CsvFolder, open_csv
-from cabledger.sources.csv_trips import read_trips_csv, write_trips_csv
+from cabledger.sources.csv_trips import fits_csv, read_trips_csv, write_trips_csv
 from cabledger.sources.layouts import COORD, ZONE
 from cabledger.sources.lookup import read_lookup
 from cabledger.sources.run_records import Stopwatch
@@ -59,14 +60,13 @@ def time_comparisons(
 ) -> DataFrame:
     """Each variant's best time of ``repeats``, relative to the baseline too, and whether their results agree.
 
-    Nothing is cached. Each report first runs once untimed, so that warming up does not count against a baseline.
+    Nothing is cached, and a time covers all that building the result does. Every variant first runs
+    once untimed, so that none pays for warming up, and then they take turns.
     """
-    rows, warmed_up = [], set()
+    rows = []
     for report, choice, variants, estimated in comparisons:
-        if report not in warmed_up:
-            _run(next(iter(variants.values())), estimated)
-            warmed_up.add(report)
-        best = {name: min(_run(build, estimated) for _ in range(repeats)) for name, build in variants.items()}
+        _, *turns = ([_run(build, estimated) for build in variants.values()] for _ in range(1 + repeats))
+        best = dict(zip(variants, map(min, zip(*turns))))
         baseline = next(iter(best.values()))
         for name, run in best.items():
             agrees = (run.rows, run.checksum) == (baseline.rows, baseline.checksum)
@@ -104,11 +104,30 @@ def standard_comparisons(spark: SparkSession, input_base: str, outputs: Outputs)
     yield _format_comparison(read_trips_csv(open_csv(spark, input_base, COORD.name), COORD).trips, outputs)
 
 
+def joined_then_counted(trips: DataFrame, lookup: DataFrame, strategy: str) -> DataFrame:
+    """Paid trips per name of their rate code's zone, with every trip passing through the join that is to be timed.
+
+    One code holds most trips, so the strategies that shuffle have to find and split it.
+    """
+    codes, names = paid_trips(trips).select("ratecodeid").dropna(), zone_labels(lookup, "ratecodeid")
+    if strategy == "broadcast":
+        return trips_per(codes.join(with_strategy(names, strategy), "ratecodeid"), "zone_name")
+    return trips_per(salted_join(codes, names, ["ratecodeid"], strategy=strategy), "zone_name")
+
+
 def _busiest_hours_comparison(trips: DataFrame) -> Comparison:
     valid = valid_trips(trips)
 
     def by_dataframe() -> DataFrame:
-        return busiest_hours(hourly_measures(hourly_totals(valid, counted="*"))).drop("place", "hour_rows")
+        """The same aggregates as in the SQL text, so that only the entry point differs."""
+        averaged = ("passenger_count", "duration_minutes", "trip_distance", "total_amount")
+        load = valid.groupBy(*HOUR).agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("pulocationid").alias("unique_pickup_zones"),
+            *map(_mean, averaged),
+            F.sum("total_amount").alias("total_revenue"),
+        )
+        return busiest_hours(load).drop("place")
 
     variants = {"dataframe": by_dataframe, "sql": partial(busiest_hours_by_sql, valid)}
     return Comparison("busiest_hours", "entry_point", variants)
@@ -117,8 +136,23 @@ def _busiest_hours_comparison(trips: DataFrame) -> Comparison:
 def _speed_comparisons(trips: DataFrame) -> Iterator[Comparison]:
     midday = picked_up(trips, hours=MIDDAY_HOURS)
     built_in, in_python = (measurable_trips(midday, routine) for routine in (haversine_km, numpy_haversine()))
-    entry_points = {"dataframe": partial(speed_by_hour, built_in), "sql": partial(speed_by_hour_sql, built_in)}
-    yield Comparison("speed", "entry_point", entry_points, ("median_duration_minutes", "p90_duration_minutes"))
+    percentiles = ("median_duration_minutes", "p90_duration_minutes")
+
+    def by_dataframe() -> DataFrame:
+        """With the sketched percentiles of the SQL text."""
+        sketch = F.percentile_approx("duration_minutes", [0.5, 0.9])
+        hours = built_in.groupBy("pickup_hour").agg(
+            F.count("*").alias("trips"),
+            _mean("duration_minutes"),
+            *(sketch[at].alias(name) for at, name in enumerate(percentiles)),
+            _mean("speed_kmh"),
+            overall_speed_kmh().alias("agg_speed_kmh"),
+            *map(_mean, ("haversine_km", "distance_gap_km", "detour_ratio", "congestion_candidate")),
+        )
+        return hours.orderBy("pickup_hour")
+
+    entry_points = {"dataframe": by_dataframe, "sql": partial(speed_by_hour_sql, built_in)}
+    yield Comparison("speed", "entry_point", entry_points, percentiles)
     routines = {"built_in": partial(speed_by_hour, built_in), "pandas_udf": partial(speed_by_hour, in_python)}
     yield Comparison("speed", "distance_routine", routines)
 
@@ -126,19 +160,25 @@ def _speed_comparisons(trips: DataFrame) -> Iterator[Comparison]:
 def _rate_code_comparisons(trips: DataFrame, lookup: DataFrame) -> Iterator[Comparison]:
     entry_points = {"dataframe": partial(rate_code_counts, trips), "sql": partial(rate_code_counts_by_sql, trips)}
     yield Comparison("rate_codes", "entry_point", entry_points)
-    strategies = {name: partial(rate_codes_by_zone_name, trips, lookup, name) for name in JOIN_STRATEGIES}
+    strategies = {name: partial(joined_then_counted, trips, lookup, name) for name in JOIN_STRATEGIES}
     yield Comparison("rate_codes_by_zone_name", "join_strategy", strategies)
 
 
 def _format_comparison(trips: DataFrame, outputs: Outputs) -> Comparison:
-    """Store the same trips as Parquet and as plain CSV files, to be counted from each."""
-    as_parquet, folder = write_table(trips, outputs.export("timed_parquet")), outputs.export("timed_csv")
-    write_trips_csv(as_parquet, folder, COORD)
-    as_csv = read_trips_csv(CsvFolder(trips.sparkSession, folder), COORD).trips
-    formats = {"parquet": partial(rate_code_counts, as_parquet), "csv": partial(rate_code_counts, as_csv)}
+    """Store the same trips as Parquet and as plain CSV files. Listing files and checking headers is timed too."""
+    spark, parquet_folder, csv_folder = trips.sparkSession, outputs.export("timed_parquet"), outputs.export("timed_csv")
+    write_trips_csv(write_table(trips.where(fits_csv(COORD)), parquet_folder), csv_folder, COORD)
+    formats = {
+        "parquet": lambda: rate_code_counts(spark.read.schema(COORD.schema).parquet(parquet_folder)),
+        "csv": lambda: rate_code_counts(read_trips_csv(CsvFolder(spark, csv_folder), COORD).trips),
+    }
     return Comparison("rate_codes", "file_format", formats)
 
 
+def _mean(column: str) -> Column:
+    return F.avg(column).alias(f"avg_{column}")
+
+
 def report_timing_comparison(
     spark: SparkSession,
     input_base: str,

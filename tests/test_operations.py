@@ -9,9 +9,11 @@ import pytest
 from cabledger.crosscheck import crosscheck_sql, expand_sql
 from cabledger.plans.operations import full_run, housekeeping, timing
 from cabledger.sources.inventory import folder_inventory
+from cabledger.sources.layouts import COORD
+from cabledger.sources.lookup import read_lookup
 from cabledger.sources.run_records import RunLog
-from cabledger.sources.tables import write_table
-from tests.compare import assert_same_rows, duckdb_result, tuples
+from cabledger.sources.tables import read_trips, write_table
+from tests.compare import assert_same_rows, duckdb_result, plan_of, tuples
 from tests.samples import rough_tables, write_input_base
 
 
@@ -150,3 +152,16 @@ def test_a_variant_that_computes_something_else_is_exposed(spark):
     variants = {"all": lambda: spark.range(5), "shifted": lambda: spark.range(1, 6)}
     timings = timing.time_comparisons(spark, [timing.Comparison("numbers", "start", variants)], "trial", repeats=2)
     assert tuples(timings, "variant", "same_result") == [("all", True), ("shifted", False)]
+
+
+def test_every_variant_is_warmed_up_before_any_is_timed(spark):
+    built = []
+    variants = {name: lambda name=name: built.append(name) or spark.range(1) for name in "ab"}
+    timing.time_comparisons(spark, [timing.Comparison("numbers", "name", variants)], "trial", repeats=2)
+    assert "".join(built) == "ababab"
+
+
+def test_the_timed_join_takes_every_trip_and_splits_the_hot_code(spark, rough_base):
+    counted = timing.joined_then_counted(read_trips(spark, rough_base, COORD), read_lookup(spark, rough_base), "merge")
+    above, below = plan_of(counted, "simple").split("SortMergeJoin")
+    assert "count(1)" in above and "count(1)" not in below and "_salt" in below.splitlines()[0]
