@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from cabledger.plans.demand import chosen_days, fleet, hourly, patterns, places
 from cabledger.plans.learning import discovery, durations, fares, forecast
-from cabledger.plans.loading import compaction, corrections, ingest, screening, windows, zone_lookup
+from cabledger.plans.loading import compaction, corrections, gap_filling, ingest, screening, windows, zone_lookup
 from cabledger.plans.operations import full_run, housekeeping, timing
 from cabledger.plans.quality import overview, profile, soundness
-from cabledger.plans.revenue import billing, rate_codes, restatement, takings
-from cabledger.plans.traffic import grid, speed, travel_times
+from cabledger.plans.revenue import billing, cube, rate_codes, restatement, takings
+from cabledger.plans.traffic import grid, pooling, speed, travel_times
 from cabledger.streaming import intake, summaries
 
 Job = Callable[..., DataFrame]
@@ -29,6 +29,8 @@ STORING_JOBS: tuple[Job, ...] = (
     zone_lookup.zone_lookup_load,
     corrections.late_trip_upsert,
     corrections.hourly_load_merge,
+    gap_filling.trip_gap_filling,
+    cube.revenue_cube,
     overview.eda_metrics_report,
     hourly.hourly_load_report,
     chosen_days.csv_to_chosen_days_report,
@@ -86,6 +88,7 @@ REPORTING_JOBS: tuple[Job, ...] = (
     grid.top_grid_routes,
     grid.frequent_grid_routes,
     grid.congestion_episodes,
+    pooling.shared_ride_potential,
     rate_codes.rate_code_report,
     rate_codes.rate_code_counts_sql,
     rate_codes.rate_codes_by_service_zone,

@@ -30,9 +30,9 @@ def overcounting(trips: DataFrame) -> DataFrame:
 def delivery_effects(stored: DataFrame, late: DataFrame) -> DataFrame:
     """What merging ``late`` into ``stored`` would do, per pickup month and ``effect``; nothing is written.
 
-    A delivered trip is "added" if it has no stored row. Otherwise it is "unchanged" if its newest
-    total equals that of its stored rows together, "voided" if that total is 0, or else "corrected".
-    A missing total counts as 0.
+    A delivered trip is "added" if it has no stored row. If its newest total is that of every stored
+    row, it is "unchanged", or "deduplicated" where it replaces several copies. Otherwise it is
+    "voided" if that total is 0, or else "corrected". A missing total counts as 0.
     """
     billed = F.zeroifnull(cents("total_amount"))
     delivered = checkpointed(newest_versions(late).select(*TRIP_KEY, billed.alias("new_cents")))
@@ -41,10 +41,12 @@ def delivery_effects(stored: DataFrame, late: DataFrame) -> DataFrame:
         F.sum("new_cents").alias("new_cents"),
         F.zeroifnull(F.sum("old_cents")).alias("old_cents"),
         F.count("old_cents").alias("old_rows"),
+        F.expr("min(old_cents) = sum(new_cents) AND max(old_cents) = sum(new_cents)").alias("is_resend"),
     )
     effect = (
         F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_cents") == F.col("old_cents"), "unchanged")
+        .when(F.col("is_resend") & (F.col("old_rows") == 1), "unchanged")
+        .when(F.col("is_resend"), "deduplicated")
         .when(F.col("new_cents") == 0, "voided")
         .otherwise("corrected")
     )

@@ -6,7 +6,8 @@ WITH winners AS (
         date_trunc('month', any_value(late.tpep_pickup_datetime))::DATE AS pickup_month,
         coalesce(any_value(late.total_amount)::VARCHAR::DECIMAL(20, 2), 0) AS new_total,
         coalesce(sum(stored.total_amount::VARCHAR::DECIMAL(20, 2)), 0) AS old_total,
-        count(stored.found) AS old_rows
+        count(stored.found) AS old_rows,
+        list(DISTINCT coalesce(stored.total_amount::VARCHAR::DECIMAL(20, 2), 0)) AS old_totals
     FROM winners AS late
     LEFT JOIN (SELECT *, true AS found FROM zone_trips) AS stored
         ON late.vendorid IS NOT DISTINCT FROM stored.vendorid
@@ -21,7 +22,7 @@ SELECT
     pickup_month,
     CASE
         WHEN old_rows = 0 THEN 'added'
-        WHEN new_total = old_total THEN 'unchanged'
+        WHEN old_totals = [new_total] THEN if(old_rows = 1, 'unchanged', 'deduplicated')
         WHEN new_total = 0 THEN 'voided'
         ELSE 'corrected'
     END AS effect,

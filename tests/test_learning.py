@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabledger.crosscheck import expand_sql
 from cabledger.functions.geo import inside
+from cabledger.operators.clustering import kmeans
 from cabledger.plans.learning.discovery import CITY_MAP, find_hotspots, pickup_hotspots, score_trips
 from cabledger.plans.learning.durations import duration_prediction, predict_held_out_durations
 from cabledger.plans.learning.fares import fit_tariff, predict_held_out_tips, tip_prediction
@@ -136,3 +137,9 @@ def test_a_trip_is_scored_by_the_aspects_that_it_has(spark):
     trips = [trip()] * 5 + [trip(pickup_latitude=None, fare_amount=None), dict.fromkeys(COORD.columns)]
     scored = score_trips(frame(spark, trips, COORD.schema))
     assert tuples(scored, "aspects_used", "is_anomaly") == [(0, None), (2, False)] + [(4, False)] * 5
+
+
+def test_centres_that_have_not_settled_are_refused(spark):
+    points = spark.range(100).selectExpr("40.7D + id / 1000 AS latitude", "-74D AS longitude")
+    with pytest.raises(RuntimeError, match="has not settled"):
+        kmeans(points, 3, CITY_MAP, cell_km=1000, max_passes=1)
