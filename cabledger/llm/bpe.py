@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+import string
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cabledger.llm.batches import batch_function, bounds_of, cut_bytes, flat_bytes, text_or_empty
+from cabledger.llm.merge_trees import GONE, Merges
 
 # How byte-level tokenizers cut text into the pieces within which they merge.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 8 << 20
-_CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 64
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,7 @@ class Vocabulary:
 
     token_bytes: Sequence[bytes]
     byte_ids: Sequence[int]
-    ranks: Mapping[tuple[int, int], int]
-    merged_ids: Sequence[int]
+    merges: Merges
     special_ids: Mapping[str, int]
 
     @classmethod
@@ -48,8 +48,7 @@ class Vocabulary:
         return cls(
             token_bytes=[spelled.get(id_, b"") for id_ in range(max(spelled) + 1)],
             byte_ids=[ids[letter] for letter in alphabet],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
+            merges=Merges([(ids[left], ids[right], ids[left + right]) for left, right in merges]),
             special_ids=special_ids,
         )
 
@@ -82,79 +81,68 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", batch_function(decode_batch, "string")(F.col("token_ids")))
 
 
-def merge_pairs(ids: Sequence[int], ranks: Mapping[tuple[int, int], int], merged_ids: Sequence[int]) -> list[int]:
-    """Merge the leftmost pair of lowest rank until no pair has a rank, in O(n log n).
-
-    Leaf i of a segment tree holds ``rank * width + i`` for the pair that starts at i, and a node
-    the minimum below it, so the root names the next merge. A merge changes three leaves.
-    """
-    count, no_rank = len(ids), len(merged_ids)
-    width = 1 << count.bit_length()
-    idle = no_rank * width
-    tokens = [*ids, None]
-    following, preceding = list(range(1, count + 2)), list(range(-1, count))
-    tree = [idle] * (2 * width)
-
-    def put(place: int, rank: int) -> None:
-        node, value = width + place, idle if rank == no_rank else rank * width + place
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    for place in range(count - 1):
-        put(place, ranks.get((tokens[place], tokens[place + 1]), no_rank))
-    while tree[1] != idle:
-        rank, left = divmod(tree[1], width)
-        right = following[left]
-        before, after = preceding[left], following[right]
-        tokens[left], tokens[right] = merged_ids[rank], None
-        following[left], preceding[after] = after, left
-        put(right, no_rank)
-        if before >= 0:
-            put(before, ranks.get((tokens[before], tokens[left]), no_rank))
-        put(left, ranks.get((tokens[left], tokens[after]), no_rank))
-    return [token for token in tokens if token is not None]
-
-
 class _Encoder:
-    """Encodes each distinct word of a batch once, and remembers a bounded number of them for the task."""
+    """Cuts each distinct word of a batch into pieces once, and merges each distinct piece once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._pieces = regex.compile(PIECE_PATTERN)
-        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._known: dict[bytes, tuple[int, ...]] = {}
+        self._byte_ids, self._merges = np.array(vocabulary.byte_ids), vocabulary.merges
+        self._special_ids = vocabulary.special_ids
+        self._is_word_bound = _word_bounds(self._special_ids)
+        # Only as a pattern matcher: other engines' Unicode versions disagree with it on what is a letter.
+        self._pattern = Split(Regex(PIECE_PATTERN), "isolated")
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
-        # No piece runs on from a visible character into a space, so words can be cut apart there.
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_WHITE_SPACE[data[:-1]]
+        is_bound[1:-1] = self._is_word_bound.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
         words = cut_bytes(data, word_bounds).dictionary_encode()
-        distinct = [self._known.get(word) or self._encode_word(word) for word in words.dictionary.to_pylist()]
-        encoded = pa.array(distinct, pa.list_(pa.int32())).take(words.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(word_bounds, text_bounds)), encoded.values)
-
-    def _encode_word(self, word: bytes) -> tuple[int, ...]:
-        vocabulary, ids = self._vocabulary, []
-        for part in self._specials.split(word.decode(errors="replace")):
-            if part in vocabulary.special_ids:
-                ids.append(vocabulary.special_ids[part])
-                continue
-            for piece in self._pieces.findall(part):
-                byte_ids = [vocabulary.byte_ids[byte] for byte in piece.encode()]
-                ids += merge_pairs(byte_ids, vocabulary.ranks, vocabulary.merged_ids)
-        if len(self._known) >= _CACHED_WORDS:
-            self._known.clear()
-        encoded = tuple(ids)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self._known[word] = encoded
-        return encoded
+        cut = [self._cut(word.decode(errors="replace")) for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        word_pieces = pa.array(cut, pa.list_(pa.string()))
+        pieces = word_pieces.values.dictionary_encode()
+        word_ids = _joined(self._encode_pieces(pieces.dictionary).take(pieces.indices), word_pieces.offsets)
+        return _joined(word_ids.take(words.indices), np.searchsorted(word_bounds, text_bounds))
+
+    def _cut(self, word: str) -> Sequence[str]:
+        """The pieces of ``word``; a special token is a piece of its own."""
+        if word.removeprefix(" ").isalpha():
+            return (word,)
+        pieces: list[str] = []
+        for part in self._specials.split(word):
+            if part in self._special_ids:
+                pieces.append(part)
+            else:
+                pieces += [piece for piece, _ in self._pattern.pre_tokenize_str(part)]
+        return tuple(pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(pieces)
+        ids = self._merges.apply(self._byte_ids[data], bounds)
+        for token, id_ in self._special_ids.items():
+            if (piece := pieces.index(token).as_py()) >= 0:
+                ids[bounds[piece] : bounds[piece + 1]] = GONE
+                ids[bounds[piece]] = id_
+        return pa.ListArray.from_arrays(bounds_of(ids != GONE)[bounds], ids[ids != GONE].astype(np.int32))
+
+
+def _word_bounds(special_tokens: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether a piece is sure to end between them, so that both sides can be cut alone."""
+    characters = [chr(code) for code in range(256)]
+    is_letter = np.isin(characters, list(string.ascii_letters))
+    may_end_space = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+    is_bound = np.outer(is_letter, ~is_letter & (np.arange(256) < 128))
+    is_bound[~may_end_space, ord(" ")] = True
+    for token in map(str.encode, special_tokens):
+        is_bound[list(token[:-1]), list(token[1:])] = False
+    return is_bound
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """The ``lists`` between each two ``bounds`` as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _byte_alphabet() -> list[str]:
