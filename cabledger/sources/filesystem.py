@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,12 +19,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def numbered_entries(spark: SparkSession, path: str, key: str) -> list[int]:
     """The number n of each entry ``<key>=<n>`` directly inside a folder; none if it is missing."""
     filesystem, located = _locate(spark, path)
-    if not filesystem.exists(located):
-        return []
-    # One text for the whole listing spares several calls into the JVM per entry.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(located))
-    listing = getattr(spark._jvm, "java.util.Arrays").toString(paths)
-    return sorted(map(int, re.findall(rf"/{key}=(-?\d+)(?:, |\]$)", listing)))
+    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}="))
 
 
 def depth(spark: SparkSession, path: str) -> int:

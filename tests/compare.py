@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -50,6 +51,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order((rows.select(*columns) if columns else rows).collect())
 
 
+def about(rows: Iterable[Sequence]) -> list[tuple]:
+    """Expected rows in the order of ``tuples``, whose doubles may differ in their last digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in in_order(rows)]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Python rows as sorted tuples with nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

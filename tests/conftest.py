@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from cabledger.catalog import JOBS
 from cabledger.operators import joins
 from cabledger.session import start_session
 from cabledger.sources.workspace import Outputs
+from tests.compare import tuples
 from tests.samples import rough_tables, write_input_base
 
 
@@ -42,6 +44,12 @@ def outputs(tmp_path) -> Outputs:
     return Outputs(str(tmp_path / "out"))
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """A function that runs the job of a name on the given rows of input tables, and returns its sorted rows."""
+    return lambda name, **tables: tuples(JOBS[name](spark, write_input_base(tmp_path / "given", **tables)))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes a setting of the session until the test ends."""
