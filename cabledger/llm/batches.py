@@ -22,9 +22,11 @@ def batch_function(function: Callable[..., pa.Array], returns: str, limit: int =
     A call sees at most ``limit`` bytes of text and elements of lists, or one longer row on its own.
     """
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = bounded_slices(sum(map(_sizes, columns)), limit)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in bounded_slices(sum(map(_sizes, columns)), limit):
+                yield function(*(column[part] for column in columns))
 
     # The mark keeps Catalyst from copying the call into every filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()

@@ -11,12 +11,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from cabledger.llm.batches import batch_function, bounds_of, cut_bytes, flat_bytes, text_or_empty
+from cabledger.llm.batches import batch_function, bounds_of, cut_bytes, flat_bytes, text_or_empty, with_fields
 from cabledger.llm.merge_trees import GONE, Merges
 
 # How byte-level tokenizers cut text into the pieces within which they merge.
@@ -69,17 +70,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8, as where a list stops inside a character, become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.token_bytes, b""], pa.large_binary())
-    unknown = len(spellings) - 1
+    return rows.withColumn("decoded", batch_function(_Decoder(vocabulary).decode_batch, "string")("token_ids"))
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode``, and add ``round_trip_ok``: whether the ids decode to the text. One Python worker does both."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(decoder.decode_batch(ids), texts)], ["token_ids", "round_trip_ok"])
+
+    checked = batch_function(round_trip, "struct<token_ids: array<int>, round_trip_ok: boolean>", _BATCH_BYTES)
+    return with_fields(docs, checked(text_or_empty()))
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._spellings = pa.array([*vocabulary.token_bytes, b""], pa.large_binary())
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._spellings) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, token_bounds = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        data, token_bounds = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         texts = cut_bytes(data, token_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return rows.withColumn("decoded", batch_function(decode_batch, "string")(F.col("token_ids")))
-
 
 class _Encoder:
     """Cuts each distinct word of a batch into pieces once, and merges each distinct piece once."""
