@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import bpe
-from cabledger.llm.batches import text_or_empty
 from cabledger.llm.decontamination import decontaminate
 from cabledger.llm.near_duplicates import drop_near_duplicates
 from cabledger.llm.pseudonyms import pseudonymise
@@ -45,14 +44,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` (none for a null text), ``n_tokens`` and ``round_trip_ok``."""
-    vocabulary = read_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).withColumn("digest", F.md5(text_or_empty()))
-    return bpe.decode(encoded.drop("text"), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.md5("decoded") == F.col("digest")).alias("round_trip_ok"),
-    )
+    encoded = bpe.encode_checked(docs.select("doc_id", "text"), read_vocabulary())
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip_ok")
 
 
 STAGES = [
