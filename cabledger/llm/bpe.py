@@ -79,7 +79,8 @@ def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def round_trip(texts: pa.Array) -> pa.Array:
         ids = encoder.encode_batch(texts)
-        return pa.StructArray.from_arrays([ids, pc.equal(decoder.decode_batch(ids), texts)], ["token_ids", "round_trip_ok"])
+        is_unchanged = pc.equal(decoder.decode_batch(ids), texts)
+        return pa.StructArray.from_arrays([ids, is_unchanged], ["token_ids", "round_trip_ok"])
 
     checked = batch_function(round_trip, "struct<token_ids: array<int>, round_trip_ok: boolean>", _BATCH_BYTES)
     return with_fields(docs, checked(text_or_empty()))

@@ -21,7 +21,8 @@ from cabledger.sources.workspace import checkpointed
 SECRET_SETTING = "spark.cabledger.surrogates.secret"
 
 _ENTITY = ["kind", "value"]
-_REWRITTEN = "struct<text: string, replaced: array<struct<start: bigint, end: bigint, kind: string, surrogate: string>>>"
+_REPLACED = "struct<start: bigint, end: bigint, kind: string, surrogate: string>"
+_REWRITTEN = f"struct<text: string, replaced: array<{_REPLACED}>>"
 
 
 def pseudonymise(docs: DataFrame, secret: str | None = None, given_names: Mapping[str, str] = GIVEN_NAMES) -> DataFrame:
@@ -58,7 +59,8 @@ def _free_attempts(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
     """For each entity, the first ``attempt`` whose surrogate is neither a real value nor another entity's."""
     taken, waiting, granted = entities.select(F.col("value").alias("surrogate")), entities, []
     for attempt in count():
-        drawn = waiting.withColumn("surrogate", row_function(partial(surrogates.draw, attempt=attempt), "string")(*_ENTITY))
+        draw = row_function(partial(surrogates.draw, attempt=attempt), "string")
+        drawn = waiting.withColumn("surrogate", draw(*_ENTITY))
         claims = drawn.groupBy("surrogate").agg(F.min(F.struct(*_ENTITY)).alias("entity"))
         won = checkpointed(claims.join(taken, "surrogate", "left_anti").select("entity.*", "surrogate"))
         granted.append(won.select(*_ENTITY, F.lit(attempt).alias("attempt")))

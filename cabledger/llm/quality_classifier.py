@@ -135,7 +135,8 @@ def _calibration(
         leverage = (mapped @ inverse * mapped).sum(axis=1)
         return pa.array(np.clip((mapped @ weights - leverage * targets.to_numpy()) / (1 - leverage), 0, 1))
 
-    scored = examples.withColumn("raw", batch_function(left_out_scores, "double", _VALUES_PER_BATCH)("vector", "target"))
+    left_out = batch_function(left_out_scores, "double", _VALUES_PER_BATCH)
+    scored = examples.withColumn("raw", left_out("vector", "target"))
     bins = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_BINS)).agg(F.avg("raw"), F.avg("target"), F.count("*"))
     blocks = isotonic_blocks(np.array([row[1:] for row in sorted(bins.collect())] or [(0.5, 0.5, 1)]))
     return blocks[:, 0], np.clip(blocks[:, 1], 0, 1)

@@ -84,7 +84,9 @@ def near_duplicate_components(spark: SparkSession, input_base: str) -> DataFrame
     return near_duplicate_classes(_texts(spark, input_base))
 
 
-def balanced_shards(spark: SparkSession, input_base: str, output_base: str | None = None, n_shards: int = 24) -> DataFrame:
+def balanced_shards(
+    spark: SparkSession, input_base: str, output_base: str | None = None, n_shards: int = 24
+) -> DataFrame:
     """Store the documents in shards of near equal size, copies together, and list where each one lies."""
     assigned = assign_shards(read_documents(spark, input_base), n_shards=n_shards)
     return write_shards(assigned, Outputs.under(spark, output_base).table("document_shards")).select(
@@ -109,7 +111,8 @@ def quality_scores(spark: SparkSession, input_base: str, folds: int = 5, thresho
     counted = checkpointed(with_counts(_texts(spark, input_base)).drop("text"))
     model = fit_quality_model(counted, read_as_stored(spark, input_base, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int")
-    return score_quality(counted, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_quality(counted, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def _texts(spark: SparkSession, input_base: str) -> DataFrame:

@@ -43,8 +43,11 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     passages = hashed.select("conv_id", "id", "turn", F.inline("passages"))
     tree = checkpointed(ids.join(_parents(passages), "id", "left"))
     placed = tree.join(depth_first_order(tree), "id").withColumn("quoted_turns", F.coalesce("quoted_turns", F.array()))
-    spoken = keyed.select("key", "role", row_function(without_quotes, "string")("text").alias("text")).dropDuplicates(["key"])
-    return placed.join(spoken, "key").select("conv_id", "position", "turn", "role", "text", "depth", "reply_to", "quoted_turns")
+    own_text = row_function(without_quotes, "string")("text")
+    spoken = keyed.select("key", "role", own_text.alias("text")).dropDuplicates(["key"])
+    return placed.join(spoken, "key").select(
+        "conv_id", "position", "turn", "role", "text", "depth", "reply_to", "quoted_turns"
+    )
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:

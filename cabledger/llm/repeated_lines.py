@@ -25,7 +25,9 @@ UNITS = {
 _CLEANED = f"struct<text: string, n_units: bigint, n_removed: bigint, spans: {SPANS}>"
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 10, rank: Column | None = None) -> DataFrame:
+def remove_repeated_units(
+    docs: DataFrame, unit: str = "line", min_words: int = 10, rank: Column | None = None
+) -> DataFrame:
     """Take repeated units out of each row's ``text``; ``spans`` are their character ranges in the original.
 
     Units are equal if they are after NFKC, case folding and collapsing white space. The earliest
@@ -62,7 +64,8 @@ def _units(pattern: re.Pattern, text: str | None) -> Iterator[re.Match]:
 
 
 def _digests(pattern: re.Pattern, text: str | None) -> list[tuple[bytes, int]]:
-    return [(xxhash.xxh3_128_digest(" ".join(normal_words(unit[0])).encode()), unit.start()) for unit in _units(pattern, text)]
+    spellings = ((" ".join(normal_words(unit[0])), unit.start()) for unit in _units(pattern, text))
+    return [(xxhash.xxh3_128_digest(spelling.encode()), start) for spelling, start in spellings]
 
 
 def _cleaned(pattern: re.Pattern, min_words: int, text: str | None, starts: list[int] | None) -> tuple:

@@ -89,7 +89,8 @@ def _recurring_segments(texts: DataFrame, width: int) -> DataFrame:
 
     group = Window.partitionBy("anchor", "salt")
     in_order = group.orderBy("digest", "doc_id", "start")
-    linked = _with_sources(salted, in_order, neighbour=F.coalesce(F.lag("digest").over(in_order), F.lead("digest").over(in_order)))
+    neighbour = F.coalesce(F.lag("digest").over(in_order), F.lead("digest").over(in_order))
+    linked = _with_sources(salted, in_order, neighbour=neighbour)
     recurring = linked.where("neighbour IS NOT NULL OR periodic OR salt IS NOT NULL")
     own_bytes = F.when(F.col("source_id").isNull(), _end(width) - F.col("start"))
     sized = recurring.withColumn("group_bytes", F.sum(own_bytes).over(group))
@@ -112,7 +113,8 @@ def _copied_windows(segments: DataFrame, texts: DataFrame, width: int) -> DataFr
     in_order = Window.partitionBy("digest", "salt").orderBy("doc_id", "start")
     within = _with_sources(windows.withColumn("salt", F.pmod(_page_key(), F.lit(salts))), in_order)
     heads_together = within.withColumn("salt", F.when(F.col("source_id").isNotNull(), F.col("salt")))
-    across = _with_sources(heads_together.withColumnsRenamed({"source_id": "near_id", "source_start": "near_start"}), in_order)
+    renamed = heads_together.withColumnsRenamed({"source_id": "near_id", "source_start": "near_start"})
+    across = _with_sources(renamed, in_order)
     sources = (F.coalesce(f"near_{part}", f"source_{part}").alias(f"source_{part}") for part in ("id", "start"))
     return across.select("doc_id", "start", F.lit(1).alias("n_windows"), *sources).where("source_id IS NOT NULL")
 
@@ -136,7 +138,9 @@ def _copies_with_sources(copies: DataFrame, width: int) -> DataFrame:
     in_order = Window.partitionBy("target", "page", "doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pieces = ranges.withColumn("gap", F.col("start") > reached).withColumn("piece", F.count_if("gap").over(in_order))
-    merged = pieces.groupBy("target", "page", "doc_id", "piece").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = pieces.groupBy("target", "page", "doc_id", "piece").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
     return merged.select(F.xxhash64("target", "page").alias("route"), "doc_id", "start", "end")
 
 
@@ -183,8 +187,9 @@ def _repeats_in(pieces: list[tuple[int, int, bytes]], width: int) -> pa.RecordBa
     repeated = np.sort(places[(places > earliest) & (places != _NO_WINDOW)])
 
     opens = np.diff(repeated, prepend=-width - 1) > width
-    first, last = repeated[opens], repeated[np.roll(opens, -1)]
-    return pa.record_batch({"doc_id": doc_ids[first >> 32], "start": first % (1 << 32), "end": last % (1 << 32) + width})
+    ranks, first = np.divmod(repeated[opens], 1 << 32)
+    last = repeated[np.roll(opens, -1)] % (1 << 32)
+    return pa.record_batch({"doc_id": doc_ids[ranks], "start": first, "end": last + width})
 
 
 def _without_repeats(text: bytes | None, items: list[dict] | None) -> tuple:

@@ -13,6 +13,7 @@ from cabledger.sources.workspace import checkpointed
 BLOCK_IDS = 1 << 15
 
 _END = -1
+_RANKED = "step bigint, before bigint, entered bigint, open bigint"
 
 
 def depth_first_order(messages: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
@@ -24,7 +25,7 @@ def depth_first_order(messages: DataFrame, block_ids: int = BLOCK_IDS) -> DataFr
     before, and pointers are doubled: within blocks of ids first, then between the blocks' borders.
     """
     steps = _steps(messages, block_ids).withColumn("block", F.expr(f"step DIV {2 * block_ids}"))
-    ranked = checkpointed(steps.groupBy("block").applyInPandas(_within_block, "step bigint, before bigint, entered bigint, open bigint"))
+    ranked = checkpointed(steps.groupBy("block").applyInPandas(_within_block, _RANKED))
     borders = checkpointed(ranked.join(ranked.select(F.col("before").alias("step")).distinct(), "step", "left_semi"))
     while not borders.where(F.col("before") != _END).isEmpty():
         borders = checkpointed(_jumped(borders, borders))
@@ -36,14 +37,19 @@ def _steps(messages: DataFrame, block_ids: int) -> DataFrame:
     """Step 2 * id enters a message and step 2 * id + 1 leaves it; each with the step ``before`` it."""
     family = ["conv_id", "parent"]
     # A family is gathered block by block, so even one that holds most messages is spread over tasks.
-    parts = messages.groupBy(*family, F.expr(f"id DIV {block_ids}").alias("block")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    block = F.expr(f"id DIV {block_ids} AS block")
+    parts = messages.groupBy(*family, block).agg(F.sort_array(F.collect_list("id")).alias("ids"))
     in_order = Window.partitionBy(*family).orderBy("block")
     ends = parts.select(*family, "block", F.array_min("ids").alias("first"), F.array_max("ids").alias("last"))
-    neighbours = ends.select("first", F.lag("last").over(in_order).alias("elder"), F.lead("first").over(in_order).isNull().alias("is_last"))
+    neighbours = ends.select(
+        "first", F.lag("last").over(in_order).alias("elder"), F.lead("first").over(in_order).isNull().alias("is_last")
+    )
     linked = parts.withColumn("first", F.array_min("ids")).join(neighbours, "first")
     siblings = checkpointed(linked.selectExpr(
         "parent",
-        "inline(transform(ids, (id, i) -> struct(id AS id, if(i = 0, elder, ids[i - 1]) AS elder, is_last AND i = size(ids) - 1 AS is_last)))",
+        """inline(transform(ids, (id, i) -> struct(
+            id AS id, if(i = 0, elder, ids[i - 1]) AS elder, is_last AND i = size(ids) - 1 AS is_last
+        )))""",
     ))
     youngest = siblings.where("is_last AND parent IS NOT NULL").selectExpr("parent AS id", "id AS youngest")
     return siblings.join(youngest, "id", "left").selectExpr(f"""stack(2,
@@ -67,6 +73,9 @@ def _within_block(block: pd.DataFrame) -> pd.DataFrame:
 
 def _jumped(steps: DataFrame, targets: DataFrame) -> DataFrame:
     """Let each of ``steps`` that has not reached the start point where its target points."""
-    moving = steps.where(F.col("before") != _END).join(targets.toDF("before", "further", "more_entered", "more_open"), "before")
-    moved = moving.selectExpr("step", "further AS before", "entered + more_entered AS entered", "open + more_open AS open")
+    targets = targets.toDF("before", "further", "more_entered", "more_open")
+    moving = steps.where(F.col("before") != _END).join(targets, "before")
+    moved = moving.selectExpr(
+        "step", "further AS before", "entered + more_entered AS entered", "open + more_open AS open"
+    )
     return steps.where(F.col("before") == _END).unionByName(moved)

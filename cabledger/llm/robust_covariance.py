@@ -27,7 +27,9 @@ START_POINTS = 2000
 _RANDOM_STARTS = 4
 _LEAST_GAIN = 5e-3
 _SHELLS_PER_LOG = 64
-_ESTIMATE = "pool bigint, centre array<double>, scatter array<double>, inverse array<double>, log_det double, settled boolean"
+_ESTIMATE = (
+    "pool bigint, centre array<double>, scatter array<double>, inverse array<double>, log_det double, settled boolean"
+)
 
 
 def fit_estimates(points: DataFrame, dimensions: int, support: float) -> DataFrame:
@@ -127,7 +129,9 @@ def _concentrated(points: DataFrame, estimates: DataFrame, dimensions: int, supp
     return shells.groupBy("pool").applyInPandas(from_inner_shells, _ESTIMATE)
 
 
-def _estimate(pool: int, centre: np.ndarray, scatter: np.ndarray, settled: bool, log_det: float = math.inf) -> pd.DataFrame:
+def _estimate(
+    pool: int, centre: np.ndarray, scatter: np.ndarray, settled: bool, log_det: float = math.inf
+) -> pd.DataFrame:
     """``log_det`` is what the next step has to beat, so only a step over all points sets it."""
     return pd.DataFrame([(pool, centre, scatter.ravel(), _inverse(scatter).ravel(), log_det, settled)])
 

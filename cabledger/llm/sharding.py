@@ -61,19 +61,21 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by one folder per ``shard``, and return the stored rows with their ``slot``.
+    """Write one folder per ``shard`` under the new ``path``, and return the stored rows with their ``slot``.
 
     A slot is a row's position in its shard, from 0, when the files are read in the order of their
     names. Rows lie in order of ``doc_id``, nulls first. Many tasks write a large shard.
     """
     order = ("shard", "doc_id")
     writer = assigned.drop("slot").repartitionByRange(*order).sortWithinPartitions(*order).write
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "shard", "zstd")
+    writer.parquet(path, partitionBy="shard", compression="zstd")
 
     stored = assigned.sparkSession.read.schema(assigned.drop("slot").schema).parquet(path)
-    file, before, metadata = spare_name(stored, "file"), spare_name(stored, "before"), stored.metadataColumn("_metadata")
+    file, before = spare_name(stored, "file"), spare_name(stored, "before")
+    metadata = stored.metadataColumn("_metadata")
     located = stored.withColumns({file: metadata["file_name"], "slot": metadata["row_index"]})
     files = located.groupBy("shard", file).agg(F.count("*").alias(before))
     in_order = Window.partitionBy("shard").orderBy(file)
     offsets = checkpointed(files.withColumn(before, F.sum(before).over(in_order) - F.col(before)))
-    return join_side(located, offsets, ["shard", file]).withColumn("slot", F.col("slot") + F.col(before)).drop(file, before)
+    placed = join_side(located, offsets, ["shard", file])
+    return placed.withColumn("slot", F.col("slot") + F.col(before)).drop(file, before)

@@ -23,9 +23,9 @@ class SuffixAutomaton:
             for word in words:
                 state = self._extend(state, word)
         self._shortest = min([window, *(len(words) for _, words in items)])
-        self._window_state = self._nearest_suffix(
-            {state for state, link in enumerate(self._link) if state and self._length[link] < window <= self._length[state]}
-        )
+        long_enough = {state for state, length in enumerate(self._length) if length >= window}
+        holding_a_window = {state for state in long_enough if self._link[state] not in long_enough}
+        self._window_state = self._nearest_suffix(holding_a_window)
         for item, words in items:
             for _, _, state in self.longest_matches(words, min(window, len(words))):
                 if len(words) < window:

@@ -70,7 +70,8 @@ class Surrogates:
         characters = list(filter(str.isalnum, surrogate))
         surplus = len(characters) - sum(map(str.isalnum, original))
         fills = iter(["".join(characters[: surplus + 1]), *characters[surplus + 1 :]])
-        return "".join((next(fills).upper() if old.isupper() else next(fills)) if old.isalnum() else old for old in original)
+        filled = (next(fills) if old.isalnum() else old for old in original)
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(original, filled))
 
     def _dice(self, subject: str) -> Iterator[int]:
         """Endless 32-bit numbers that only a holder of the secret can work out from ``subject``."""
@@ -105,7 +106,8 @@ def _alphabet(character: str, is_hexadecimal: bool) -> Sequence[str]:
         return letters[:6] if is_hexadecimal else letters
     block, category = ord(character) // 64 * 64, unicodedata.category(character)
     neighbours = (letter for letter in map(chr, range(block, block + 64)) if letter.swapcase().swapcase() == letter)
-    return [letter for letter in neighbours if (_script(letter), unicodedata.category(letter)) == (script, category)] or character
+    letters = [letter for letter in neighbours if (_script(letter), unicodedata.category(letter)) == (script, category)]
+    return letters or character
 
 
 def _script(letter: str) -> str:

@@ -14,7 +14,9 @@ TEST_ITEM = prose(999, 30)
 
 @pytest.fixture
 def input_base(spark, tmp_path):
-    literal_rows(spark, [(1, TEST_ITEM)], "item_id bigint, text string").write.parquet(table_path(str(tmp_path), "benchmark"))
+    literal_rows(spark, [(1, TEST_ITEM)], "item_id bigint, text string").write.parquet(
+        table_path(str(tmp_path), "benchmark")
+    )
     return str(tmp_path)
 
 

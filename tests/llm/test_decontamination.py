@@ -57,12 +57,16 @@ def test_odd_and_long_texts_and_items_in_one_block_or_several(spark, block_words
     long_item = prose(1, 9000)
     items = [*enumerate(ODD_TEXTS), (100, long_item), (20, prose(1, 15)), (20, prose(1, 15)), (None, "no id")]
     texts = [*ODD_TEXTS, prose(2, 100_000) + long_item[20_000:40_000].upper(), prose(1, 9), prose(1, 10), "No-ID!"]
-    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), Matching(10, block_words)))
+    found = by_id(
+        find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), Matching(10, block_words))
+    )
     search = brute_force([(item, words_of(text)) for item, text in items], 10)
     for doc_id, text in enumerate(texts):
         hit, owners = search(words_of(text))
         row = found[doc_id]
-        assert (row.n_words, row.n_hit, row.item_ids) == (len(words_of(text)), len(hit), sorted(map(str, owners - {None})))
+        assert (row.n_words, row.n_hit, row.item_ids) == (
+            len(words_of(text)), len(hit), sorted(map(str, owners - {None}))
+        )
         assert words_of(row.clean_text) == [word for place, word in enumerate(words_of(text)) if place not in hit]
 
 
@@ -71,16 +75,22 @@ def test_passages_are_cut_out_and_mostly_covered_documents_go(spark):
     docs = with_clashes(documents(spark, rows), "n_hit", "row", "earlier")
     cleaned = decontaminate(docs, benchmark(spark, [(1, "WHAT is É")]))
     assert cleaned.columns == docs.columns
-    assert tuples(cleaned, "doc_id", "text", "n_hit") == [(None, None, "mine"), *[(1, "So, ? It is a letter.", "mine")] * 2]
+    assert tuples(cleaned, "doc_id", "text", "n_hit") == [
+        (None, None, "mine"), *[(1, "So, ? It is a letter.", "mine")] * 2
+    ]
 
 
 def test_no_items_and_no_documents(spark):
-    assert tuples(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit") == [(2, 0)]
+    assert tuples(
+        find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit"
+    ) == [(2, 0)]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
 
 
 def test_the_sample_documents_match_brute_force_without_a_shuffle(spark, sample_base):
-    search = brute_force([(str(item), words_of(text)) for item, text in stored_texts(sample_base, "benchmark").items()], 10)
+    search = brute_force(
+        [(str(item), words_of(text)) for item, text in stored_texts(sample_base, "benchmark").items()], 10
+    )
     expected = []
     for doc_id, text in stored_texts(sample_base).items():
         hit, items = search(words_of(text))

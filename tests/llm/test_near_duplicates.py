@@ -48,7 +48,9 @@ def numbers(start, stop):
 def test_the_corrected_estimate_is_unbiased_and_as_wide_as_stated(spark, bits):
     minhash = MinHash(shingle_words=1, bands=25, bits=bits)
     halves = [(numbers(start, start + 150), numbers(start + 50, start + 200)) for start in range(0, 100_000, 200)]
-    sketches = literal_rows(spark, halves, "a string, b string").select(*(minhash.sketch(F.col(name)).alias(name) for name in "ab"))
+    sketches = literal_rows(spark, halves, "a string, b string").select(
+        *(minhash.sketch(F.col(name)).alias(name) for name in "ab")
+    )
     estimates = np.array(sketches.select(minhash.estimate("a.signature", "b.signature")).collect())
     assert estimates.mean() == pytest.approx(0.5, abs=0.015)
     assert estimates.std() == pytest.approx(minhash.estimate_error(0.5), rel=0.15)
@@ -58,7 +60,9 @@ def test_odd_and_long_texts_chains_and_the_exact_threshold(spark):
     at_threshold = [numbers(0, 11), numbers(1, 12), numbers(100, 110), numbers(101, 111)]
     chain = [numbers(start, start + 104) for start in range(1400, 1000, -14)]
     long = prose(1, 200_000)
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "one TWO three", "ÜNÏCÖDÉ", *at_threshold, *chain, long, long[9000:]], -7))
+    texts = dict(
+        enumerate([*ODD_TEXTS, *ODD_TEXTS, "one TWO three", "ÜNÏCÖDÉ", *at_threshold, *chain, long, long[9000:]], -7)
+    )
     assert tuples(near_duplicate_classes(documents(spark, texts.items()))) == brute_force(texts)
 
 
@@ -66,8 +70,12 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(near_duplicates, "DRAWN_MEMBERS", 2)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
     dice = random.Random(2)
-    edited = [" ".join(f"x{dice.random()}" if dice.random() < 0.025 else str(n) for n in range(200)) for _ in range(200)]
-    endings = [numbers(start, start + dice.randrange(5, 40)) for start in dice.choices(range(10_000, 13_000, 10), k=200)]
+    edited = [
+        " ".join(f"x{dice.random()}" if dice.random() < 0.025 else str(n) for n in range(200)) for _ in range(200)
+    ]
+    endings = [
+        numbers(start, start + dice.randrange(5, 40)) for start in dice.choices(range(10_000, 13_000, 10), k=200)
+    ]
     texts = dict(enumerate([*edited, *(f"{numbers(500, 570)} {ending}" for ending in endings), *[edited[0]] * 200]))
     assert tuples(near_duplicate_classes(documents(spark, texts.items()))) == brute_force(texts)
 
@@ -75,7 +83,9 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, no_broadcast):
 def test_components_of_a_path_and_a_star_that_span_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = random.Random(3).sample(range(-300, 300), 600)
-    edges = [*zip(path, path[1:]), *((9999, leaf) for leaf in range(1000, 1300)), (5000, 5001), (5001, 5000), (6000, 6000)]
+    edges = [
+        *zip(path, path[1:]), *((9999, leaf) for leaf in range(1000, 1300)), (5000, 5001), (5001, 5000), (6000, 6000)
+    ]
     found = connected_components(literal_rows(spark, edges, "a bigint, b bigint").repartition(4), edges_per_task=300)
     assert tuples(found) == sorted(roots({node for edge in edges for node in edge}, edges).items())
 

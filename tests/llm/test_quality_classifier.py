@@ -38,7 +38,9 @@ def test_pooling_violators_gives_the_isotonic_fit(values):
 def test_a_boundary_that_no_line_draws_is_learnt_from_odd_labels(spark):
     lengths = {doc_id: (5, 80, 1500)[doc_id % 3] + doc_id % 4 for doc_id in range(120)}
     rows = [(doc_id, prose(doc_id, length)) for doc_id, length in lengths.items()]
-    counted = with_counts(documents(spark, [*rows, rows[0], *((None, text) for text in [*ODD_TEXTS, prose(0, 200_000)])]))
+    counted = with_counts(
+        documents(spark, [*rows, rows[0], *((None, text) for text in [*ODD_TEXTS, prose(0, 200_000)])])
+    )
     known = [(doc_id, int(doc_id % 3 == 1)) for doc_id in range(90)]
     model = fit_quality_model(counted, labels(spark, [*known, known[0], (91, None), (None, 1), (999, 0)]))
     scores = tuples(score_quality(with_clashes(counted, "score", "vector"), model), "doc_id", "score")
@@ -49,7 +51,9 @@ def test_a_boundary_that_no_line_draws_is_learnt_from_odd_labels(spark):
 def test_no_labels_one_label_and_no_documents(spark):
     counted = with_counts(documents(spark, [(1, "a"), (2, None)]))
     assert tuples(score_quality(counted, fit_quality_model(counted, labels(spark, []))), "score") == [(0.5,), (0.5,)]
-    assert tuples(score_quality(counted, fit_quality_model(counted, labels(spark, [(1, 1)]))), "score") == [(1.0,), (1.0,)]
+    assert tuples(
+        score_quality(counted, fit_quality_model(counted, labels(spark, [(1, 1)]))), "score"
+    ) == [(1.0,), (1.0,)]
     nothing = with_counts(documents(spark, []))
     assert score_quality(nothing, fit_quality_model(nothing, labels(spark, [(1, 1)]))).collect() == []
 
@@ -63,6 +67,10 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_base, tmp_pa
     for label in held_out:
         label["quality"] = 1 - label["quality"]
     pq.write_table(pa.Table.from_pylist(given_labels), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(table_path(sample_base, "documents"), columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(table_path(sample_base, "documents"), columns=["doc_id", "text"]), tmp_path / "documents.parquet"
+    )
     again = by_id(queries.quality_scores(spark, str(tmp_path)))
-    np.testing.assert_allclose([again[doc_id].score for doc_id in scored], [row.score for row in scored.values()], atol=1e-6)
+    np.testing.assert_allclose(
+        [again[doc_id].score for doc_id in scored], [row.score for row in scored.values()], atol=1e-6
+    )

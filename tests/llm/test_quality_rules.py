@@ -19,11 +19,15 @@ SOURCED = "doc_id bigint, text string, lang string, source string"
 
 
 def plain_counts(text):
-    words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if line.strip(" \t\r\v\f")]
+    words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [
+        line for line in text.split("\n") if line.strip(" \t\r\v\f")
+    ]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), len("".join(words)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def as_table(text):
@@ -71,12 +75,18 @@ def test_a_document_is_judged_among_its_own_source_or_else_its_language(spark):
 
 def test_few_documents_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     good = [(1, prose(1, 50), "en", "a"), (1, prose(1, 50), "en", "a"), (None, prose(2, 50), None, None)]
-    docs = with_clashes(literal_rows(spark, [*good, (1, "short", "en", "a"), (None, "", None, None)], SOURCED), "content", "kept")
-    assert tuples(keep_quality(docs), "doc_id", "content", "kept") == [(None, "mine", "mine"), *[(1, "mine", "mine")] * 2]
+    docs = with_clashes(
+        literal_rows(spark, [*good, (1, "short", "en", "a"), (None, "", None, None)], SOURCED), "content", "kept"
+    )
+    assert tuples(keep_quality(docs), "doc_id", "content", "kept") == [
+        (None, "mine", "mine"), *[(1, "mine", "mine")] * 2
+    ]
     assert judge_quality(literal_rows(spark, [], SOURCED)).collect() == []
 
 
 def test_the_verdicts_on_the_sample_agree_with_its_labels(spark, sample_base):
     verdicts = queries.quality_verdicts(spark, sample_base).join(read_as_stored(spark, sample_base, "labels"), "doc_id")
-    kept_share = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    kept_share = dict(
+        verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    )
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05

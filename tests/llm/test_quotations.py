@@ -76,7 +76,9 @@ def test_deep_and_wide_trees_across_many_blocks(spark):
 
 def test_nulls_repeats_ties_long_texts_clashing_columns_and_no_rows(spark):
     long = prose(1, 100_000)
-    rows = [(None, 1, None, long), (None, 1, None, long), (None, None, "user", "> " + long.replace("\n", "\n> ") + "\nYes.")]
+    rows = [
+        (None, 1, None, long), (None, 1, None, long), (None, None, "user", "> " + long.replace("\n", "\n> ") + "\nYes.")
+    ]
     rows += [(None, 2, "user", None), (2, 0, "user", ""), (2, 0, "assistant", "")]
     threaded = thread_conversations(with_clashes(messages(spark, rows), "id", "key", "position"))
     assert tuples(threaded, "conv_id", "position", "turn", "text") == [

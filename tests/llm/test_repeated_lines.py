@@ -28,25 +28,33 @@ def test_every_later_line_goes_as_by_brute_force(spark, sample_base):
 
 def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
     respelled = "  THE ﬁrst   line has ten words in it, no more.\r\n"
-    found = by_id(remove_repeated_units(documents(spark, [(1, f"Yes.\n{LINE}\n{LINE}"), (2, f"Yes.\n😀\n{respelled}End")])))
+    found = by_id(
+        remove_repeated_units(documents(spark, [(1, f"Yes.\n{LINE}\n{LINE}"), (2, f"Yes.\n😀\n{respelled}End")]))
+    )
     assert (found[1].text, found[1].n_units, found[1].n_removed) == (f"Yes.\n{LINE}\n", 3, 1)
     assert (found[2].text, found[2].spans[0][:]) == ("Yes.\n😀\nEnd", (7, 7 + len(respelled)))
 
 
 def test_a_run_of_short_lines_counts_as_a_whole(spark):
     poem = LINE.replace(" ", "\n")
-    assert tuples(remove_repeated_units(documents(spark, [(1, poem), (2, f"New\n{poem}")])), "text") == [("New\n",), (poem,)]
+    assert tuples(
+        remove_repeated_units(documents(spark, [(1, poem), (2, f"New\n{poem}")])), "text"
+    ) == [("New\n",), (poem,)]
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
-    docs = documents(spark, [(1, f"One\n\n{LINE}"), (2, LINE.replace(" ten ", "\nten ") + "\n \nTwo"), (3, f"{LINE}\nThree")])
+    docs = documents(
+        spark, [(1, f"One\n\n{LINE}"), (2, LINE.replace(" ten ", "\nten ") + "\n \nTwo"), (3, f"{LINE}\nThree")]
+    )
     assert tuples(remove_repeated_units(docs, "paragraph"), "doc_id", "n_removed") == [(1, 0), (2, 1), (3, 0)]
     with pytest.raises(ValueError, match="unit must be"):
         remove_repeated_units(docs, "chapter")
 
 
 def test_the_best_rank_wins_and_ties_go_to_the_smaller_id(spark):
-    docs = literal_rows(spark, [(1, LINE, None), (2, LINE, 9), (3, LINE, 5), (4, LINE, 5)], "doc_id int, text string, rank int")
+    docs = literal_rows(
+        spark, [(1, LINE, None), (2, LINE, 9), (3, LINE, 5), (4, LINE, 5)], "doc_id int, text string, rank int"
+    )
     assert tuples(remove_repeated_units(docs, rank=F.col("rank")).where("n_removed = 0"), "doc_id") == [(3,)]
 
 
@@ -56,7 +64,9 @@ def test_a_line_in_every_document_stays_once(spark, no_broadcast):
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
-    docs = with_clashes(documents(spark, [(None, LINE), (1, LINE), (1, LINE), (2, LINE), (3, None)]), "starts", "digest", "spans")
+    docs = with_clashes(
+        documents(spark, [(None, LINE), (1, LINE), (1, LINE), (2, LINE), (3, None)]), "starts", "digest", "spans"
+    )
     assert tuples(remove_repeated_units(docs), "doc_id", "text", "starts") == [
         (None, LINE, "mine"), (1, LINE, "mine"), (1, LINE, "mine"), (2, "", "mine"), (3, None, "mine")
     ]

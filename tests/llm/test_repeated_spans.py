@@ -71,11 +71,15 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
 
 def test_odd_periodic_and_long_texts(spark):
     long = prose(2, 30_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[70_000:] + "!" + long[:90_000], "é" * 80_000, "abc" * 500 + "x" + "abc" * 40]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, long, long[70_000:] + "!" + long[:90_000], "é" * 80_000, "abc" * 500 + "x" + "abc" * 40
+    ]
     assert_as_brute_force(spark, {(doc_id - 5) * 10**15: text for doc_id, text in enumerate(texts)}, 100)
 
 
-@pytest.mark.parametrize("limits", [{}, {"ANCHOR_BYTES": 60, "BLOCK_BYTES": 3000}, {"SURVEYED_SHARE": 1.0, "SEGMENTS_PER_SALT": 5}])
+@pytest.mark.parametrize(
+    "limits", [{}, {"ANCHOR_BYTES": 60, "BLOCK_BYTES": 3000}, {"SURVEYED_SHARE": 1.0, "SEGMENTS_PER_SALT": 5}]
+)
 def test_crowded_and_salted_anchors_lose_no_repeat(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(repeated_spans, name, value)

@@ -64,7 +64,9 @@ def test_own_groups_and_sizes_fill_few_shards(spark):
     rows = [("a", 4), ("a", 3), ("b", 6), (None, 2), (None, 2), ("", 2), ("c", None), ("d", 25)]
     docs = literal_rows(spark, ((n, *row) for n, row in enumerate(rows)), "doc_id int, site string, size int")
     assigned = assign_shards(docs, capacity=10, group=F.col("site"), size=F.col("size"))
-    assert tuples(assigned.select("shard", "site").distinct()) == [(0, "d"), (1, ""), (1, "a"), (1, "c"), (2, None), (2, "b")]
+    assert tuples(assigned.select("shard", "site").distinct()) == [
+        (0, "d"), (1, ""), (1, "a"), (1, "c"), (2, None), (2, "b")
+    ]
     with pytest.raises(ValueError, match="either"):
         assign_shards(docs, capacity=10, n_shards=2)
 
