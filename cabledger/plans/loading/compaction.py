@@ -27,7 +27,8 @@ def trip_archive(spark: SparkSession, path: str) -> RevisableTable:
 def start_archive(archive: RevisableTable, trips: DataFrame, late: DataFrame) -> None:
     """Fill the archive with ``trips`` and, in files of its own, each delivery of ``late``."""
     rows = archive.with_part(never_corrected(trips).unionByName(late))
-    archive.store(rows.withColumn("delivery", _delivery_name()).hint("rebalance", "part", "delivery"), None, ["delivery"])
+    dealt = rows.withColumn("delivery", _delivery_name()).hint("rebalance", "part", "delivery")
+    archive.store(dealt, parts=None, subfolders=["delivery"])
 
 
 def compact_archive(archive: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -40,7 +41,7 @@ def compact_archive(archive: RevisableTable, target_bytes: int = TARGET_FILE_BYT
     if total_bytes:
         placed = archive.read().withColumns({"part": archive.part, "place": F.xxhash64("_metadata")})
         ranged = placed.repartitionByRange(math.ceil(total_bytes / target_bytes), "part", PICKUP, "place")
-        archive.store(ranged.drop("place"), None, order=[PICKUP])
+        archive.store(ranged.drop("place"), parts=None, order=[PICKUP])
         archive.remove_superseded()
 
 

@@ -13,7 +13,11 @@ from cabledger.sources.tables import read_trips, write_table
 from cabledger.sources.workspace import Outputs, checkpointed
 
 # The columns that are filled, and the column that marks each filling.
-FILL_MARKS = {"trip_distance": "distance_filled", "passenger_count": "passengers_filled", "ratecodeid": "ratecode_filled"}
+FILL_MARKS = {
+    "trip_distance": "distance_filled",
+    "passenger_count": "passengers_filled",
+    "ratecodeid": "ratecode_filled",
+}
 
 
 def usual_values(trips: DataFrame) -> DataFrame:
@@ -30,7 +34,8 @@ def usual_values(trips: DataFrame) -> DataFrame:
         "passenger_count": {"measure": recorded("passenger_count").cast("double"), "code": F.lit(None)},
         "ratecodeid": {"measure": F.lit(None), "code": recorded("ratecodeid")},
     }
-    donated = trips.dropna(subset=ROUTE).select(*ROUTE, as_rows("column", values)).dropna("all", subset=["measure", "code"])
+    cells = trips.dropna(subset=ROUTE).select(*ROUTE, as_rows("column", values))
+    donated = cells.dropna("all", subset=["measure", "code"])
     counts = donated.groupBy(*donated.columns).agg(F.count("*").alias("rows"))
     columns = with_ranks(counts, [*ROUTE, "column"], "measure").groupBy(*ROUTE, "column").agg(
         value_at("measure", MEDIAN).alias("median"), F.min_by("code", F.struct(-F.col("rows"), "code")).alias("mode")
@@ -44,9 +49,9 @@ def usual_values(trips: DataFrame) -> DataFrame:
 
 def fill_gaps(trips: DataFrame) -> DataFrame:
     """Every trip with its gaps filled and marked. Without a route, or a trip on it that has the value, a gap stays."""
-    joined = join_side(trips, checkpointed(usual_values(trips)), ROUTE, "left")
-    marked = joined.withColumns({mark: _is_gap(name) & F.isnotnull(f"usual_{name}") for name, mark in FILL_MARKS.items()})
-    filled = marked.withColumns({name: F.expr(f"if({mark}, usual_{name}, {name})") for name, mark in FILL_MARKS.items()})
+    marks = {mark: _is_gap(name) & F.isnotnull(f"usual_{name}") for name, mark in FILL_MARKS.items()}
+    values = {name: F.expr(f"if({mark}, usual_{name}, {name})") for name, mark in FILL_MARKS.items()}
+    filled = join_side(trips, checkpointed(usual_values(trips)), ROUTE, "left").withColumns(marks).withColumns(values)
     return filled.select(*trips.columns, *FILL_MARKS.values())
 
 

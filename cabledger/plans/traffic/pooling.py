@@ -35,8 +35,9 @@ class Partnership:
 
     def reaches(self, latitude: float) -> dict[str, float]:
         """The limits along each coordinate, in degrees at this ``latitude``."""
-        north = (math.degrees(km / EARTH_RADIUS_KM) for km in (self.pickup_km, self.dropoff_km))
-        return dict(zip(COORDINATES, (arc / shrink for arc in north for shrink in (1, math.cos(math.radians(latitude))))))
+        pickup, dropoff = (math.degrees(km / EARTH_RADIUS_KM) for km in (self.pickup_km, self.dropoff_km))
+        shrink = math.cos(math.radians(latitude))
+        return dict(zip(COORDINATES, (pickup, pickup / shrink, dropoff, dropoff / shrink)))
 
 
 def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box: BoundingBox = CITY) -> DataFrame:
@@ -47,7 +48,8 @@ def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box:
     Only rides alone in their cell search the blocks around them. A block has a fixed number of
     cells, so a ride meets a bounded number of searchers however dense the trips become.
     """
-    timed = measurable_trips(trips, box=box).withColumns({"began": epoch_seconds(PICKUP), "ended": epoch_seconds(DROPOFF)})
+    seconds = {"began": epoch_seconds(PICKUP), "ended": epoch_seconds(DROPOFF)}
+    timed = measurable_trips(trips, box=box).withColumns(seconds)
     rides = checkpointed(timed.select(*_RIDE).distinct())
     nearest_to_equator, nearest_to_pole = min(max(box.south, 0), box.north), max(abs(box.south), abs(box.north))
     sides = {axis: reach / math.sqrt(2) / _MARGIN for axis, reach in limits.reaches(nearest_to_equator).items()}
@@ -58,7 +60,9 @@ def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box:
 
     # Every ride counts as shareable, those alone in their cell are taken off, and those that found a partner put back.
     tallies = ((rides, 1, 1), (alone, 0, -1), (partnered, 0, 1))
-    counted = stack(rows.selectExpr("*", f"{ride} AS ride", f"{shareable} AS shareable") for rows, ride, shareable in tallies)
+    counted = stack(
+        rows.selectExpr("*", f"{ride} AS ride", f"{shareable} AS shareable") for rows, ride, shareable in tallies
+    )
     place = (grid_cell("pickup_latitude").alias("cell_lat"), grid_cell("pickup_longitude").alias("cell_lon"))
     return counted.groupBy(*place, "pickup_hour").agg(
         F.sum("ride").alias("rides"),
@@ -69,7 +73,8 @@ def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box:
 
 def _with_partner(searchers: DataFrame, rides: DataFrame, limits: Partnership, latitude: float) -> DataFrame:
     """Those of ``searchers`` that have a partner among ``rides``."""
-    reaches = {axis: reach * _MARGIN for axis, reach in limits.reaches(latitude).items()} | {"began": limits.seconds + 1}
+    reaches = {axis: reach * _MARGIN for axis, reach in limits.reaches(latitude).items()}
+    reaches["began"] = limits.seconds + 1
     others = rides.toDF(*(f"other_{name}" for name in _RIDE))
     for axis, reach in reaches.items():
         width = reach * _REACHES_PER_BLOCK
@@ -83,13 +88,18 @@ def _with_partner(searchers: DataFrame, rides: DataFrame, limits: Partnership, l
 
 def _are_partners(limits: Partnership) -> Column:
     def km_apart(end: str) -> Column:
-        return haversine_km(*(F.col(f"{side}{end}_{axis}") for side in ("", "other_") for axis in ("latitude", "longitude")))
+        names = (f"{side}{end}_{axis}" for side in ("", "other_") for axis in ("latitude", "longitude"))
+        return haversine_km(*map(F.col, names))
 
     is_same_ride = F.expr(" AND ".join(f"{name} = other_{name}" for name in _RIDE))
     in_time = F.expr(f"abs(began - other_began) <= {limits.seconds}")
-    return ~is_same_ride & in_time & (km_apart("pickup") <= limits.pickup_km) & (km_apart("dropoff") <= limits.dropoff_km)
+    is_near = (km_apart("pickup") <= limits.pickup_km) & (km_apart("dropoff") <= limits.dropoff_km)
+    return ~is_same_ride & in_time & is_near
 
 
 def shared_ride_potential(spark: SparkSession, input_base: str) -> DataFrame:
-    """Where and when 2015's rides could be pooled with one that starts within ten minutes and 500 m and ends within 1 km."""
+    """Where and when the rides of 2015 could be pooled.
+
+    A partner starts within ten minutes and 500 m of a ride, and ends within 1 km of its end.
+    """
     return shareable_rides(read_trips(spark, input_base, COORD))

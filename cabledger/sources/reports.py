@@ -12,7 +12,9 @@ from cabledger.sources.tables import write_table
 from cabledger.sources.workspace import Outputs
 
 
-def deliver(spark: SparkSession, reports: Mapping[str, DataFrame], subject: str, outputs: Outputs) -> dict[str, DataFrame]:
+def deliver(
+    spark: SparkSession, reports: Mapping[str, DataFrame], subject: str, outputs: Outputs
+) -> dict[str, DataFrame]:
     """Store each report as ``reports/<subject>/<name>``, register it as a view of its name, and return them all.
 
     These reports have a few rows each, and come back in order of their first column.

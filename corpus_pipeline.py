@@ -18,7 +18,7 @@ from cabledger.llm.near_duplicates import drop_near_duplicates
 from cabledger.llm.pseudonyms import pseudonymise
 from cabledger.llm.quality_rules import keep_quality
 from cabledger.llm.queries import read_documents, read_vocabulary
-from cabledger.sources.tables import read_as_stored, write_table
+from cabledger.sources.tables import read_as_stored
 from cabledger.sources.workspace import Outputs
 
 
@@ -58,10 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_base: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as a table, from which the next stage reads."""
+    """Apply the stages to ``documents``. Each result is stored as a new table, from which the next stage reads."""
     docs, outputs = read_documents(spark, sf_dir), Outputs.under(spark, output_base)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), outputs.table(name))
+        stage(spark, docs, sf_dir).write.parquet(outputs.table(name))
+        docs = spark.read.parquet(outputs.table(name))
     return docs
 
 

@@ -53,7 +53,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def about(rows: Iterable[Sequence]) -> list[tuple]:
     """Expected rows in the order of ``tuples``, whose doubles may differ in their last digits."""
-    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in in_order(rows)]
+    return [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in in_order(rows)
+    ]
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

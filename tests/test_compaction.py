@@ -20,7 +20,9 @@ def test_each_month_is_listed_with_its_rows_and_files(spark, tmp_path, outputs):
     late = [trip(last) | {"received_at": datetime(2024, 2, night)} for night in (1, 2, 2)]
     base = write_input_base(tmp_path / "in", zone_trips=[trip(first), trip(first), trip(None)], late_zone_trips=late)
     months = tuples(trip_archive_compaction(spark, base, outputs.base))
-    assert [month[:-1] for month in months] == [(None, 1, 0, None, None, 1, 1), (date(2024, 1, 1), 5, 3, first, last, 3, 1)]
+    assert [month[:-1] for month in months] == [
+        (None, 1, 0, None, None, 1, 1), (date(2024, 1, 1), 5, 3, first, last, 3, 1)
+    ]
     files = sorted(Path(outputs.revisable("trip_archive")).rglob("*.parquet"))
     assert [month[-1] for month in months] == [file.stat().st_size for file in files]
 

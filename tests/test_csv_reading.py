@@ -75,7 +75,9 @@ def test_a_folder_reads_like_its_archive(spark, tmp_path, configure, layout):
 
 
 def test_only_line_1_and_blank_lines_are_skipped_in_either_form(spark, tmp_path):
-    declared, undeclared = {"a.csv": [ZONE.header, "\t", "\x01", "  ", ZONE.header]}, {"a": ["n", "1"], "b": ["", "x", "2"]}
+    declared, undeclared = {"a.csv": [ZONE.header, "\t", "\x01", "  ", ZONE.header]}, {
+        "a": ["n", "1"], "b": ["", "x", "2"]
+    }
     for files in (CsvFolder(spark, write_csv_files(tmp_path / "declared", declared)), archive(spark, declared)):
         assert tuples(read_trips_csv(files, ZONE).trips, "vendorid") == [(None,)] * 3
     for files in (CsvFolder(spark, write_csv_files(tmp_path / "undeclared", undeclared)), archive(spark, undeclared)):

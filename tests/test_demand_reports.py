@@ -1,4 +1,4 @@
-"""Demand reports against rows worked out by hand. An ordinary trip is 2 miles, 10 minutes and 14.00 on a Friday at 6."""
+"""Demand reports, worked out by hand. An ordinary trip is 2 miles, 10 minutes and 14.00 on a Friday at 6."""
 
 from datetime import date, datetime, timedelta
 
@@ -22,7 +22,9 @@ def route(start, end, **values):
 
 def test_hourly_load_counts_only_trips_with_a_vendor_but_measures_all(report):
     unnamed = {"vendorid": None, "passenger_count": None, "pulocationid": None}
-    trips = [trip(), trip(minutes=20, total_amount=6.0, **unnamed), trip("2023-05-01 22:30", **unnamed), trip(minutes=0)]
+    trips = [
+        trip(), trip(minutes=20, total_amount=6.0, **unnamed), trip("2023-05-01 22:30", **unnamed), trip(minutes=0)
+    ]
     assert report("hourly_load_all_hours", zone_trips=trips) == about([
         (date(2023, 5, 1), 22, "Late", 0, 0, None, 10.0, 2.0, 14.0, 14.0, 0.0),
         (date(2024, 1, 12), 6, "Morning", 1, 1, 1.0, 15.0, 2.0, 10.0, 20.0, 100 / 3),
@@ -93,6 +95,8 @@ def test_borough_flows_are_net_of_the_way_back(report):
 def test_a_new_edition_is_compared_by_its_first_line_per_id(report):
     lines = ["id,borough,zone", "1,,Elm", "1,,Ash", "3,,Fir", "4,,Yew", "x,,Box"]
     edition = [{"line_no": number, "raw_line": line} for number, line in enumerate(lines, 1)]
-    assert report("zone_lookup_changes", zone_trips=[route(2, 1)] * 2, zone_lookup=LOOKUP, lookup_csv_lines=edition) == [
+    assert report(
+        "zone_lookup_changes", zone_trips=[route(2, 1)] * 2, zone_lookup=LOOKUP, lookup_csv_lines=edition
+    ) == [
         (2, "gone", "Oak", None, 2), (3, "renamed", None, "Fir", 0), (4, "new", None, "Yew", 0)
     ]

@@ -21,7 +21,9 @@ def test_the_schemas_point_at_each_others_columns(report):
 
 def test_the_summary_skips_nulls_and_has_no_spread_for_one_value(report):
     trips = [trip(trip_distance=-1.0), trip(None, trip_distance=1.0), trip(None, trip_distance=3.0), trip(None, trip_distance=None)]
-    rows = [row for row in report("numeric_summary", zone_trips=trips) if row[1] in ("trip_distance", "duration_minutes")]
+    rows = [
+        row for row in report("numeric_summary", zone_trips=trips) if row[1] in ("trip_distance", "duration_minutes")
+    ]
     assert rows == about([
         (2015, "duration_minutes", 0, None, None, None, None),
         (2015, "trip_distance", 0, None, None, None, None),
@@ -44,7 +46,9 @@ def test_a_power_of_two_opens_its_bin(report):
 
 
 def test_null_vendors_and_months_are_groups_and_empty_text_is_no_null(report):
-    rows = report("monthly_null_profile", zone_trips=[trip(extra=None), trip(store_and_fwd_flag=""), trip(None, vendorid=None)])
+    rows = report(
+        "monthly_null_profile", zone_trips=[trip(extra=None), trip(store_and_fwd_flag=""), trip(None, vendorid=None)]
+    )
     assert len(rows) == 2 * 17
     assert [row for row in rows if row[4]] == [
         (None, None, "tpep_dropoff_datetime", 1, 1, 100.0),
@@ -55,7 +59,9 @@ def test_null_vendors_and_months_are_groups_and_empty_text_is_no_null(report):
 
 
 def test_padded_and_repeated_text_ids_match_once(report):
-    lines = [{"line_no": number, "raw_line": line} for number, line in enumerate(["2,head", " 01 ,a", '"1",b', "7.0,c"], 1)]
+    lines = [
+        {"line_no": number, "raw_line": line} for number, line in enumerate(["2,head", " 01 ,a", '"1",b', "7.0,c"], 1)
+    ]
     trips = [trip(pulocationid=zone) for zone in (1, 7, 7, None)]
     assert report("text_key_joinability", zone_trips=trips, lookup_csv_lines=lines) == [
         ("dropoff", 4, 0, 0, 4, 1, 0.0), ("pickup", 4, 1, 1, 2, 1, 25.0)
@@ -65,13 +71,19 @@ def test_padded_and_repeated_text_ids_match_once(report):
 def test_delays_are_whole_weeks_between_dates(report):
     late = [trip("2024-01-12 23:00") | {"received_at": datetime(2024, 1, day, 3)} for day in (13, 18, 19, 26)]
     late += [trip(pickup) | {"received_at": datetime(2024, 2, 1)} for pickup in (None, "2023-12-31 23:00")]
-    assert report("delivery_delay_profile", late_zone_trips=late) == [(0, 2, 50.0, 50.0), (1, 1, 25.0, 75.0), (2, 1, 25.0, 100.0)]
+    assert report("delivery_delay_profile", late_zone_trips=late) == [
+        (0, 2, 50.0, 50.0), (1, 1, 25.0, 75.0), (2, 1, 25.0, 100.0)
+    ]
 
 
 def test_gaps_take_the_lower_median_and_the_smallest_of_the_commonest_codes(report):
-    donors = [trip(trip_distance=miles, passenger_count=int(miles), ratecodeid=code) for miles, code in ((1.0, 5), (3.0, 2))]
+    donors = [
+        trip(trip_distance=miles, passenger_count=int(miles), ratecodeid=code) for miles, code in ((1.0, 5), (3.0, 2))
+    ]
     gaps = {"trip_distance": 0.0, "passenger_count": None, "ratecodeid": None}
-    trips = [*donors, trip(**gaps), trip(pulocationid=9, **gaps), trip(pulocationid=None), trip(pulocationid=None, **gaps)]
+    trips = [
+        *donors, trip(**gaps), trip(pulocationid=9, **gaps), trip(pulocationid=None), trip(pulocationid=None, **gaps)
+    ]
     assert [(row[7], *row[3:6], *row[-3:]) for row in report("trip_gap_filling", zone_trips=trips)] == [
         (None, None, 0.0, None, False, False, False),
         (9, None, 0.0, None, False, False, False),

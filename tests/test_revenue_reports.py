@@ -1,4 +1,4 @@
-"""Revenue reports against rows worked out by hand. An ordinary trip has a fare of 10.00, a tip of 2.00 and a total of 14.00."""
+"""Revenue reports, worked out by hand. An ordinary trip has a fare of 10.00, a tip of 2.00 and a total of 14.00."""
 
 from datetime import date, datetime
 
@@ -12,7 +12,9 @@ JANUARY = date(2024, 1, 1)
 
 
 def test_totals_are_reconciled_in_whole_cents(report):
-    trips = [trip(total_amount=total) for total in (14.0, 14.004, 14.005, 15.0, 13.0)] + [trip(vendorid=None, extra=None)]
+    trips = [trip(total_amount=total) for total in (14.0, 14.004, 14.005, 15.0, 13.0)] + [
+        trip(vendorid=None, extra=None)
+    ]
     assert report("total_reconciliation", zone_trips=trips) == [
         (2024, None, "incomplete", 1, None),
         (2024, 1, "equal", 2, 0),
@@ -28,7 +30,9 @@ def test_a_charge_covers_one_refund_of_its_full_amount(report):
 
 def test_a_fare_on_the_fence_is_no_outlier_and_a_small_route_has_none(report):
     totals = [6.99, 7.0, 10.0, 10.0, 11.0, 11.0, 12.0, 12.0, 12.0, 15.0, 15.01, 15.01]
-    trips = [trip(total_amount=total) for total in totals] + [trip(dolocationid=3, total_amount=total) for total in (1.0, 1.0, 1.0, 99.0)]
+    trips = [trip(total_amount=total) for total in totals] + [
+        trip(dolocationid=3, total_amount=total) for total in (1.0, 1.0, 1.0, 99.0)
+    ]
     assert [row[5:] for row in report("route_fare_outliers", zone_trips=trips)] == [
         (699, 1000, 1200, "low"), (1501, 1000, 1200, "high"), (1501, 1000, 1200, "high")
     ]
@@ -36,13 +40,17 @@ def test_a_fare_on_the_fence_is_no_outlier_and_a_small_route_has_none(report):
 
 def test_only_rows_equal_in_every_column_repeat_each_other(report):
     trips = [trip()] * 3 + [trip(store_and_fwd_flag="n")] + [trip(None, total_amount=None)] * 2
-    assert report("repeated_record_report", zone_trips=trips) == [(2024, 1, None, 2, 1, 2, 0), (2024, 1, JANUARY, 4, 2, 3, 2800)]
+    assert report("repeated_record_report", zone_trips=trips) == [
+        (2024, 1, None, 2, 1, 2, 0), (2024, 1, JANUARY, 4, 2, 3, 2800)
+    ]
 
 
 def test_each_effect_of_a_delivery_is_told_apart(report):
     stored = [trip(pulocationid=zone) for zone in (1, 2, 3, 4, 4)]
     totals = {1: 14.0, 2: 15.5, 3: 0.0, 4: 14.0, 5: 7.0}
-    late = [trip(pulocationid=zone, total_amount=total, received_at=datetime(2024, 2, 1)) for zone, total in totals.items()]
+    late = [
+        trip(pulocationid=zone, total_amount=total, received_at=datetime(2024, 2, 1)) for zone, total in totals.items()
+    ]
     assert report("revenue_restatement", zone_trips=stored, late_zone_trips=late) == [
         (JANUARY, "added", 1, 0, 700),
         (JANUARY, "corrected", 1, 1, 150),
@@ -74,7 +82,9 @@ def test_tariffs_by_service_zone_are_not_multiplied_by_a_repeated_id(report):
 
 
 def test_the_revenue_trend_counts_calendar_days(report):
-    trips = [trip(f"2024-01-0{day} 06:00", total_amount=total) for day, total in ((1, 7.0), (7, 14.0), (8, 14.0), (8, 7.0))]
+    trips = [
+        trip(f"2024-01-0{day} 06:00", total_amount=total) for day, total in ((1, 7.0), (7, 14.0), (8, 14.0), (8, 7.0))
+    ]
     assert report("daily_revenue_trend", zone_trips=[*trips, trip("2023-12-31 06:00"), trip(pulocationid=None)]) == [
         (1, date(2024, 1, 1), 1, 7.0, 1.0, 7.0, None),
         (1, date(2024, 1, 7), 1, 14.0, 3.0, 21.0, None),
@@ -84,7 +94,9 @@ def test_the_revenue_trend_counts_calendar_days(report):
 
 def test_tip_rates_keep_zero_tips_and_drop_negative_and_missing_ones(report):
     trips = [trip(), trip(tip_amount=0.0, fare_amount=30.0), trip(tip_amount=-1.0), trip(tip_amount=None), trip(payment_type=None)]
-    assert report("tip_rates", coord_trips=trips) == about([(2015, 1, None, 1, 1.0, 2.0, 20.0), (2015, 1, 1, 2, 0.5, 1.0, 5.0)])
+    assert report("tip_rates", coord_trips=trips) == about([
+        (2015, 1, None, 1, 1.0, 2.0, 20.0), (2015, 1, 1, 2, 0.5, 1.0, 5.0)
+    ])
 
 
 def test_the_cube_tells_a_null_value_from_a_subtotal_and_counts_zones_once(report):

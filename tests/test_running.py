@@ -52,7 +52,7 @@ def test_a_large_result_is_shown_in_order_too(spark, outputs):
     assert [row.id for row in cli.run_job(spark, countdown, arguments).take(3)] == [1, 2, 3]
 
 
-def test_commands_lead_from_one_csv_file_to_a_prepared_table_to_a_report_on_chosen_days(spark, tmp_path, outputs, capsys):
+def test_commands_lead_from_one_csv_file_to_a_report_on_chosen_days(spark, tmp_path, outputs, capsys):
     pickups = ["2024-01-12 06:00", *["2024-02-13 07:00"] * 2, *["2024-01-14 05:00"] * 3, "2024-03-14 08:00"]
     folder = write_csv_files(tmp_path, {"delivery.csv": [ZONE.header, *(csv_line(trip(pickup)) for pickup in pickups)]})
     cli.main(["prepare_zone_window", "--zone-csv", f"{folder}/delivery.csv", "--output-base", outputs.base])

@@ -32,17 +32,23 @@ def test_grid_routes_tie_by_their_cells(report):
 
 def test_a_corridor_carries_at_least_one_in_five_hundred_trips(report):
     trips = [trip()] * 997 + [trip(dropoff_latitude=40.785)] * 2 + [trip(dropoff_latitude=40.795)]
-    assert report("frequent_grid_routes", coord_trips=trips) == [(4075, -7399, 4077, -7398, 997), (4075, -7399, 4078, -7398, 2)]
+    assert report("frequent_grid_routes", coord_trips=trips) == [
+        (4075, -7399, 4077, -7398, 997), (4075, -7399, 4078, -7398, 2)
+    ]
 
 
 def test_travel_time_quantiles_are_durations_that_occur(report):
     trips = [trip(minutes=minutes) for minutes in range(11)] + [trip("2024-01-12 23:00"), trip(dolocationid=None)]
-    assert report("route_duration_quantiles", zone_trips=trips) == [(1, 2, "Late", 1, 10.0, 10.0), (1, 2, "Morning", 10, 5.0, 9.0)]
+    assert report("route_duration_quantiles", zone_trips=trips) == [
+        (1, 2, "Late", 1, 10.0, 10.0), (1, 2, "Morning", 10, 5.0, 9.0)
+    ]
 
 
 def test_partners_are_found_across_cells_and_dates_and_a_copy_is_none(report):
     # 0.004 degrees of latitude are 0.445 km, and 0.01 degrees 1.112 km.
-    across = [trip("2015-01-01 23:55:00"), trip("2015-01-02 00:05:00.9", pickup_latitude=40.759), trip("2015-01-02 00:15:01")]
+    across = [
+        trip("2015-01-01 23:55:00"), trip("2015-01-02 00:05:00.9", pickup_latitude=40.759), trip("2015-01-02 00:15:01")
+    ]
     apart = [trip("2015-01-03 09:00")] * 2 + [trip("2015-01-03 09:00", dropoff_latitude=40.785)]
     assert report("shared_ride_potential", coord_trips=across + apart) == [
         (4075, -7399, 0, 2, 1, 0.5), (4075, -7399, 9, 2, 0, 0.0), (4075, -7399, 23, 1, 1, 1.0)
