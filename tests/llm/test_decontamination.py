@@ -71,7 +71,7 @@ def test_odd_and_long_texts_and_items_in_one_block_or_several(spark, block_words
 
 
 def test_passages_are_cut_out_and_mostly_covered_documents_go(spark):
-    rows = [(1, "So, what is É? It is a letter."), (1, "So, what is É? It is a letter."), (2, "What is É, then?"), (None, None)]
+    rows = [*[(1, "So, what is É? It is a letter.")] * 2, (2, "What is É, then?"), (None, None)]
     docs = with_clashes(documents(spark, rows), "n_hit", "row", "earlier")
     cleaned = decontaminate(docs, benchmark(spark, [(1, "WHAT is É")]))
     assert cleaned.columns == docs.columns
