@@ -32,7 +32,8 @@ def test_hourly_load_counts_only_trips_with_a_vendor_but_measures_all(report):
 
 
 def test_weekday_load_divides_by_all_such_weekdays_and_takes_the_earliest_peak(report):
-    trips = [trip("2024-01-08 09:00"), trip("2024-01-01 09:00", total_amount=6.0), trip("2024-01-06 23:00"), trip("2023-01-02 09:00")]
+    mondays = [trip("2024-01-08 09:00"), trip("2024-01-01 09:00", total_amount=6.0), trip("2023-01-02 09:00")]
+    trips = [*mondays, trip("2024-01-06 23:00")]
     assert report("weekday_hour_load", zone_trips=trips) == about([
         ("Mon", 9, 0, 2, 2 / 53, date(2024, 1, 1), 1, 10.0),
         ("Sat", 23, 1, 1, 1 / 52, date(2024, 1, 6), 1, 14.0),

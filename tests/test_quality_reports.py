@@ -20,7 +20,7 @@ def test_the_schemas_point_at_each_others_columns(report):
 
 
 def test_the_summary_skips_nulls_and_has_no_spread_for_one_value(report):
-    trips = [trip(trip_distance=-1.0), trip(None, trip_distance=1.0), trip(None, trip_distance=3.0), trip(None, trip_distance=None)]
+    trips = [trip(trip_distance=-1.0), *(trip(None, trip_distance=miles) for miles in (1.0, 3.0, None))]
     rows = [
         row for row in report("numeric_summary", zone_trips=trips) if row[1] in ("trip_distance", "duration_minutes")
     ]

@@ -93,7 +93,8 @@ def test_the_revenue_trend_counts_calendar_days(report):
 
 
 def test_tip_rates_keep_zero_tips_and_drop_negative_and_missing_ones(report):
-    trips = [trip(), trip(tip_amount=0.0, fare_amount=30.0), trip(tip_amount=-1.0), trip(tip_amount=None), trip(payment_type=None)]
+    dropped = [trip(tip_amount=-1.0), trip(tip_amount=None)]
+    trips = [trip(), trip(tip_amount=0.0, fare_amount=30.0), trip(payment_type=None), *dropped]
     assert report("tip_rates", coord_trips=trips) == about([
         (2015, 1, None, 1, 1.0, 2.0, 20.0), (2015, 1, 1, 2, 0.5, 1.0, 5.0)
     ])
