@@ -21,6 +21,8 @@ _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 # A longer item enters the automaton in overlapping stretches, which hold the same windows.
 _STRETCH_WINDOWS = 4096
+# What a word takes in the automaton besides its own bytes.
+_BYTES_PER_WORD = 700
 _PASSAGES = f"struct<passages: {SPANS}, item_ids: array<string>>"
 _FINDINGS = f"""struct<
     n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>, spans: {SPANS}, clean_text: string
@@ -53,7 +55,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     and repeated documents each get the same result.
     """
     stretches = checkpointed(_item_stretches(benchmark, matching.window))
-    n_blocks = max(1, math.ceil((stretches.agg(F.sum(F.size("words"))).first()[0] or 0) / matching.block_words))
+    text_bytes = F.aggregate("words", F.lit(0), lambda total, word: total + F.octet_length(word))
+    load = stretches.agg(F.sum(F.size("words") + text_bytes / _BYTES_PER_WORD)).first()[0] or 1
+    n_blocks = math.ceil(load / matching.block_words)
 
     def automaton_of(block: int) -> SuffixAutomaton:
         rows = stretches.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == block).toArrow()

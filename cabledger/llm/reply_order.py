@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabledger.sources.workspace import checkpointed
 
 # A task follows the tours within this many consecutive ids on its own.
-BLOCK_IDS = 1 << 15
+BLOCK_IDS = 1 << 13
 
 _END = -1
 _RANKED = "step bigint, before bigint, entered bigint, open bigint"

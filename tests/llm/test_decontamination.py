@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabledger.crosscheck import crosscheck_sql
 from cabledger.llm import queries
 from cabledger.llm.decontamination import Matching, decontaminate, find_contamination
 from cabledger.llm.suffix_automaton import SuffixAutomaton
 from cabledger.sources.tables import literal_rows
-from tests.compare import plan_of, tuples
+from tests.compare import assert_same_rows, duckdb_result, plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashes
 
 
@@ -87,7 +88,7 @@ def test_no_items_and_no_documents(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
 
 
-def test_the_sample_documents_match_brute_force_without_a_shuffle(spark, sample_base):
+def test_the_sample_documents_match_brute_force_and_sql_without_a_shuffle(spark, sample_base):
     search = brute_force(
         [(str(item), words_of(text)) for item, text in stored_texts(sample_base, "benchmark").items()], 10
     )
@@ -99,3 +100,4 @@ def test_the_sample_documents_match_brute_force_without_a_shuffle(spark, sample_
     result = queries.benchmark_contamination(spark, sample_base)
     assert "Exchange" not in plan_of(result)
     assert tuples(result) == sorted(expected)
+    assert_same_rows(result, duckdb_result(crosscheck_sql("benchmark_contamination"), sample_base))

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger.crosscheck import crosscheck_sql
 from cabledger.llm import near_duplicates, queries
 from cabledger.llm.components import connected_components
 from cabledger.llm.minhash import MinHash
 from cabledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cabledger.sources.tables import literal_rows
-from tests.compare import tuples
+from tests.compare import assert_same_rows, duckdb_result, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_clashes
 
 
@@ -97,5 +98,7 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_the_sample_documents_match_brute_force(spark, sample_base):
-    assert tuples(queries.near_duplicate_components(spark, sample_base)) == brute_force(stored_texts(sample_base))
+def test_the_sample_documents_match_brute_force_and_sql(spark, sample_base):
+    result = queries.near_duplicate_components(spark, sample_base)
+    assert tuples(result) == brute_force(stored_texts(sample_base))
+    assert_same_rows(result, duckdb_result(crosscheck_sql("near_duplicate_components"), sample_base))
