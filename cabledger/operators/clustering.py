@@ -81,8 +81,9 @@ def _centres_of_cells(points: DataFrame, k: int, flat_map: FlatMap, cell_km: flo
         F.array(*map(F.avg, km)).alias("features"), F.count("*").alias("weight")
     )
     cells = checkpointed(cells.select(array_to_vector(F.col("features")).alias("features"), "weight"))
-    if cells.isEmpty():
-        return []
+    # MLlib fails on a single cell, and up to k cells are their own best centres anyway.
+    if len(few := cells.take(k + 1)) <= k:
+        return _in_order(cell.features.toArray() / flat_map for cell in few)
     model = KMeans(k=max(k, 2), weightCol="weight", seed=seed, tol=cell_km).fit(cells)
     return _in_order(centre / flat_map for centre in model.clusterCenters()[:k])
 

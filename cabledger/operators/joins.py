@@ -17,10 +17,10 @@ _SALTS_PER_TASK = 8
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Measure a flat DataFrame: eight bytes per value plus its text, against the broadcast limit."""
-    texts = (name for name, data_type in side.dtypes if data_type in ("string", "binary"))
-    fixed = F.lit(8 * (len(side.columns) + 1))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    """Measure plain columns and lists of numbers: eight bytes per value plus its text, against the broadcast limit."""
+    texts = (F.octet_length(name) for name, data_type in side.dtypes if data_type in ("string", "binary"))
+    lists = (8 * F.array_size(name) for name, data_type in side.dtypes if data_type.startswith("array"))
+    row_bytes = sum(map(F.zeroifnull, [*texts, *lists]), F.lit(8 * (len(side.columns) + 1)))
     return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -27,10 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cabledger-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new local folder that is removed when this process ends."""
+    folder = tempfile.mkdtemp(prefix="cabledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -43,9 +43,10 @@ def test_identical_rows_are_spread_over_the_join_tasks(spark, no_broadcast, conf
     assert max(task_rows) < 1.2 * 24_000 / 8
 
 
-def test_text_counts_towards_the_broadcast_limit(spark, monkeypatch):
+@pytest.mark.parametrize("unit", ["x" * 8, [0.5]], ids=["text", "list"])
+def test_texts_and_lists_count_towards_the_broadcast_limit(spark, monkeypatch, unit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
-    sides = [spark.range(10).withColumn("name", F.lit("x" * length)) for length in (10, 100)]
+    sides = [spark.range(10).withColumn("name", F.lit(unit * length)) for length in (2, 12)]
     assert list(map(fits_broadcast, sides)) == [True, False]
 
 

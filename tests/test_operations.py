@@ -143,7 +143,7 @@ def test_timed_variants_agree_and_really_differ(spark, rough_base, outputs):
     timings = timing.report_timing_comparison(spark, rough_base, outputs.base, run_tag="A").collect()
     assert all(row.same_result and row.result_rows and row.seconds > 0 and row.run_tag == "A" for row in timings)
     operators = {row.variant: row.operators for row in timings}
-    telling = {"pandas_udf": "ArrowEvalPython", "merge": "SortMergeJoin", "broadcast": "Broadcast", "csv": "csv"}
+    telling = {"pandas_udf": "ArrowEvalPython", "merge": "SortMergeJoin", "broadcast": "Broadcast", "csv": "text"}
     assert all(operator in operators[variant] for variant, operator in telling.items())
     assert spark.read.json(outputs.metrics("report_timings", "A")).count() == len(timings)
 

@@ -75,12 +75,12 @@ def test_the_profile_scans_each_year_twice_and_the_pickup_zones_once_more(spark,
     plans = []
 
     def recording(action):
-        return lambda rows, *arguments: plans.append(plan_of(rows, "cost")) or action(rows, *arguments)
+        return lambda rows, *arguments: plans.append(plan_of(rows)) or action(rows, *arguments)
 
     monkeypatch.setattr(overview, "checkpointed", recording(overview.checkpointed))
     monkeypatch.setattr(overview, "write_json", recording(overview.write_json))
     overview.eda_metrics_report(spark, rough_base)
-    assert len(re.findall(r"Relation \[vendorid", "".join(plans))) == 5
+    assert len(re.findall(r"Location: .*_trips\.parquet", "".join(plans))) == 5
 
 
 def test_a_python_distance_is_computed_once_and_in_batches(plan):
