@@ -17,7 +17,7 @@ from cabledger.settings import DEFAULT_RUN_TAG, DEFAULT_WINDOW_NUMBER
 from cabledger.sources.inventory import folder_inventory
 from cabledger.sources.revisable import RevisableTable
 from cabledger.sources.run_records import RunLog, Stopwatch
-from cabledger.sources.tables import literal_rows, write_table
+from cabledger.sources.tables import write_table
 from cabledger.sources.workspace import Outputs
 from cabledger.streaming.runner import Pace
 
@@ -55,11 +55,11 @@ def build_parser() -> argparse.ArgumentParser:
             flag, options = _JOB_OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **options)
     inventory = commands.add_parser("inventory", help="List the subfolders, files, bytes and rows under a folder.")
-    superseded = commands.add_parser("superseded", help="List the folders of a revisable table that may be deleted.")
-    for command in (inventory, superseded):
-        command.add_argument("folder")
+    inventory.add_argument("folder")
     for command in commands.choices.values():
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    superseded = commands.add_parser("superseded", help="List the folders of a revisable table that may be deleted.")
+    superseded.add_argument("folder")
     return parser
 
 
@@ -87,11 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabledger").setLevel(logging.INFO)
     spark = start_session(f"cabledger {arguments.command}")
-    if arguments.command == "inventory":
-        result = folder_inventory(spark, arguments.folder).orderBy("subfolder")
-    elif arguments.command == "superseded":
-        folders = RevisableTable(spark, arguments.folder, StructType()).superseded()
-        result = literal_rows(spark, zip(folders), "folder string")
+    if arguments.command == "superseded":
+        for folder in RevisableTable(spark, arguments.folder, StructType()).superseded():
+            print(folder)
+    elif arguments.command == "inventory":
+        folder_inventory(spark, arguments.folder).orderBy("subfolder").show(arguments.show, truncate=False)
     else:
-        result = run_job(spark, JOBS[arguments.command], arguments)
-    result.show(arguments.show, truncate=False)
+        run_job(spark, JOBS[arguments.command], arguments).show(arguments.show, truncate=False)

@@ -34,15 +34,24 @@ def start_archive(archive: RevisableTable, trips: DataFrame, late: DataFrame) ->
 def compact_archive(archive: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each month as files of about ``target_bytes`` that hold consecutive ranges of pickups.
 
-    One range sort serves all months. Rows of one pickup are told apart by their place in the old
-    files, so even a mass of copies is divided. The new files count only once they are all written.
+    A month of up to one and a half times that size becomes one file. One range sort serves all larger
+    ones; it tells rows of one pickup apart by their place in the old files, so even a mass of copies
+    is divided. The new files count only once they are all written.
     """
-    total_bytes = file_counts(archive).agg(F.sum("bytes")).first()[0]
-    if total_bytes:
-        placed = archive.read().withColumns({"part": archive.part, "place": F.xxhash64("_metadata")})
-        ranged = placed.repartitionByRange(math.ceil(total_bytes / target_bytes), "part", PICKUP, "place")
-        archive.store(ranged.drop("place"), parts=None, order=[PICKUP])
-        archive.remove_superseded()
+    stored = archive.read()
+    if stored.isEmpty():
+        return
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    # Small files are mostly overhead, so the fullest one tells what a row will take.
+    months = files.groupBy(_part_of_file()).agg(F.expr("sum(count) * max_by(file_size / count, count)")).collect()
+    large = {part: size for part, size in months if size > 1.5 * target_bytes}
+    dealt = archive.with_part(archive.read(dict(months).keys() - large)).repartition("part")
+    if large:
+        placed = archive.read(large).withColumns({"part": archive.part, "place": F.xxhash64("_metadata")})
+        ranged = placed.repartitionByRange(math.ceil(sum(large.values()) / target_bytes), "part", PICKUP, "place")
+        dealt = dealt.union(ranged.drop("place"))
+    archive.store(dealt, parts=None, order=[PICKUP])
+    archive.remove_superseded()
 
 
 def file_counts(archive: RevisableTable) -> DataFrame:
@@ -50,9 +59,8 @@ def file_counts(archive: RevisableTable) -> DataFrame:
     folders = list(archive.folders().values())
     if not folders:
         return literal_rows(archive.spark, [], "part int, files bigint, bytes bigint")
-    part = F.regexp_extract("file_path", r".*/part=(-?\d+)/revision=", 1).cast("int").alias("part")
-    files = list_files(archive.spark, folders)
-    return checkpointed(files.groupBy(part).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")))
+    parts = list_files(archive.spark, folders).groupBy(_part_of_file())
+    return checkpointed(parts.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")))
 
 
 def trip_archive_compaction(
@@ -82,6 +90,10 @@ def trip_archive_compaction(
     return months.join(before, "part").join(after, "part").drop("part")
 
 
+def _part_of_file() -> Column:
+    return F.regexp_extract("file_path", r".*/part=(-?\d+)/revision=", 1).cast("int").alias("part")
+
+
 def _delivery_name() -> Column:
     """The digits of ``received_at``, which make a folder name on any file system."""
     return F.coalesce(F.regexp_replace(F.col("received_at").cast("string"), r"\D", ""), F.lit("original"))

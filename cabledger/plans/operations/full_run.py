@@ -72,6 +72,9 @@ class FullRun:
     outputs: Outputs
     window_number: int = DEFAULT_WINDOW_NUMBER
     run_tag: str = DEFAULT_RUN_TAG
+    coord_csv: Sequence[str] = ()
+    zone_csv: Sequence[str] = ()
+    lookup_csv: Sequence[str] = ()
 
     def run(self) -> dict[str, int]:
         """Bring every stage up to date, and return the rows in the main output of each."""
@@ -83,8 +86,9 @@ class FullRun:
 
     def _waves(self) -> list[list[Stage]]:
         """The stages in groups that read only what earlier groups wrote."""
-        coord_csv, zone_csv = (csv_paths(self.input_base, layout.name) for layout in (COORD, ZONE))
-        lookup = lookup_paths(self.input_base)
+        coord_csv = self.coord_csv or csv_paths(self.input_base, COORD.name)
+        zone_csv = self.zone_csv or csv_paths(self.input_base, ZONE.name)
+        lookup = self.lookup_csv or lookup_paths(self.input_base)
         ingested, report = self.outputs.table(COORD.table), self.outputs.report
         coord_window, zone_window = (self.outputs.table(layout.window_table) for layout in (COORD, ZONE))
         return [
@@ -112,10 +116,11 @@ class FullRun:
         return write_window(self._ingested(), COORD, self._window, self.outputs)
 
     def prepare_zone_window(self) -> DataFrame:
-        return prepare(open_csv(self.spark, self.input_base, ZONE.name), ZONE, self._window, self.outputs)
+        files = open_csv(self.spark, self.input_base, ZONE.name, self.zone_csv)
+        return prepare(files, ZONE, self._window, self.outputs)
 
     def eda_metrics_report(self) -> DataFrame:
-        return publish_overview(self._prepared(), read_lookup(self.spark, self.input_base), self.outputs)
+        return publish_overview(self._prepared(), self._lookup(), self.outputs)
 
     def route_tip_correlation_report(self) -> DataFrame:
         return write_table(route_and_tip_figures(self._prepared()), self.outputs.report("routes_and_tips"))
@@ -129,14 +134,13 @@ class FullRun:
         return deliver(self.spark, reports, "speed", self.outputs)["speed_by_hour"]
 
     def rate_code_report(self) -> DataFrame:
-        lookup = read_lookup(self.spark, self.input_base)
-        arms = timed_rate_code_arms(self._ingested(), self._coord_files, lookup, self._log)
+        arms = timed_rate_code_arms(self._ingested(), self._coord_files, self._lookup(), self._log)
         return write_table(arms, self.outputs.report("rate_codes"))
 
     @cached_property
     def _coord_files(self) -> CsvFiles:
         """Shared by two stages, so that the headers are read once."""
-        return open_csv(self.spark, self.input_base, COORD.name)
+        return open_csv(self.spark, self.input_base, COORD.name, self.coord_csv)
 
     @property
     def _window(self) -> TripWindow:
@@ -146,6 +150,9 @@ class FullRun:
     def _log(self) -> RunLog:
         return RunLog(self.spark, self.outputs, self.window_number, self.run_tag)
 
+    def _lookup(self) -> DataFrame:
+        return read_lookup(self.spark, self.input_base, self.lookup_csv)
+
     def _ingested(self) -> DataFrame:
         return read_trips(self.spark, self.outputs.tables, COORD)
 
@@ -159,10 +166,14 @@ def run_all_reports(
     output_base: str | None = None,
     window_number: int = DEFAULT_WINDOW_NUMBER,
     run_tag: str = DEFAULT_RUN_TAG,
+    coord_csv: Sequence[str] = (),
+    zone_csv: Sequence[str] = (),
+    lookup_csv: Sequence[str] = (),
 ) -> DataFrame:
     """Load and prepare the CSV files, store the five main reports, and count each stage's rows.
 
     Started again with the same output base, it redoes only what is missing or out of date.
     """
-    stages = FullRun(spark, input_base, Outputs.under(spark, output_base), window_number, run_tag).run()
+    outputs = Outputs.under(spark, output_base)
+    stages = FullRun(spark, input_base, outputs, window_number, run_tag, coord_csv, zone_csv, lookup_csv).run()
     return literal_rows(spark, stages.items(), "stage string, output_rows bigint")

@@ -92,11 +92,13 @@ def rate_code_report(
     output_base: str | None = None,
     run_tag: str = DEFAULT_RUN_TAG,
     join_strategy: str | None = "merge",
+    coord_csv: Sequence[str] = (),
+    lookup_csv: Sequence[str] = (),
 ) -> DataFrame:
     """Paid 2015 trips per rate code from Parquet and from CSV, and per lookup name; each arm is timed."""
-    trips, files = read_trips(spark, input_base, COORD), open_csv(spark, input_base, COORD.name)
+    trips, files = read_trips(spark, input_base, COORD), open_csv(spark, input_base, COORD.name, coord_csv)
     log = RunLog(spark, Outputs.under(spark, output_base), run_tag=run_tag)
-    return timed_rate_code_arms(trips, files, read_lookup(spark, input_base), log, join_strategy)
+    return timed_rate_code_arms(trips, files, read_lookup(spark, input_base, lookup_csv), log, join_strategy)
 
 
 def rate_code_counts_sql(spark: SparkSession, input_base: str) -> DataFrame:

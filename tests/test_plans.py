@@ -72,15 +72,15 @@ def test_the_route_report_scans_each_year_once_for_tips_and_once_more_for_routes
 
 
 def test_the_profile_scans_each_year_twice_and_the_pickup_zones_once_more(spark, rough_base, monkeypatch):
-    plans = []
+    computed = []
 
     def recording(action):
-        return lambda rows, *arguments: plans.append(plan_of(rows)) or action(rows, *arguments)
+        return lambda rows, *arguments: computed.append(rows) or action(rows, *arguments)
 
     monkeypatch.setattr(overview, "checkpointed", recording(overview.checkpointed))
     monkeypatch.setattr(overview, "write_json", recording(overview.write_json))
     overview.eda_metrics_report(spark, rough_base)
-    assert len(re.findall(r"Location: .*_trips\.parquet", "".join(plans))) == 5
+    assert len(re.findall(r"Location: .*_trips\.parquet", "".join(map(plan_of, computed)))) == 5
 
 
 def test_a_python_distance_is_computed_once_and_in_batches(plan):
