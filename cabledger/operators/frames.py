@@ -30,6 +30,14 @@ def as_rows(label: str, groups: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is filtered on later.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.operators.frames import spare_name
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
@@ -58,14 +60,15 @@ def salted_join(
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = spare_name(rows, "_salt")
     # The partition id also tells identical rows apart, and a retried task draws the same one.
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    spread = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = side.withColumn("_salt", F.explode(every_salt))
-    return _null_safe_join(spread, with_strategy(copied, strategy), [*keys, "_salt"], how).drop("_salt")
+    copied = side.withColumn(salt, F.explode(every_salt))
+    return _null_safe_join(spread, with_strategy(copied, strategy), [*keys, salt], how).drop(salt)
 
 
 def _null_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    side_keys = {key: f"_side_{key}" for key in keys}
+    side_keys = {key: spare_name(rows, f"_side_{key}") for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in side_keys.items()))
     return rows.join(side.withColumnsRenamed(side_keys), same_key, how).drop(*side_keys.values())
