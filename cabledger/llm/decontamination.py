@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import row_function, spare_name, with_fields
+from cabledger.llm.batches import row_function, with_fields
 from cabledger.llm.spans import SPANS, covered, maximal_spans, without_spans
 from cabledger.llm.suffix_automaton import SuffixAutomaton
-from cabledger.operators.frames import stack
+from cabledger.operators.frames import spare_name, stack
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 

@@ -10,10 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import row_function, spare_name, with_fields
+from cabledger.llm.batches import row_function, with_fields
 from cabledger.llm.personal_data import GIVEN_NAMES, find_mentions
 from cabledger.llm.surrogates import Surrogates
-from cabledger.operators.frames import stack
+from cabledger.operators.frames import spare_name, stack
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 

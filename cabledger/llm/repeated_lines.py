@@ -12,9 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import row_function, spare_name, with_fields
+from cabledger.llm.batches import row_function, with_fields
 from cabledger.llm.groups import join_groups
 from cabledger.llm.spans import SPANS, without_spans
+from cabledger.operators.frames import spare_name
 from cabledger.sources.workspace import checkpointed
 
 # A unit takes the line ends after it along, so that removing it leaves no hole.

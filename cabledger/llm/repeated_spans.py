@@ -36,7 +36,7 @@ ANCHOR_BYTES = 1 << 20
 # An anchor is split into parts of about this many segments, as counted in a share of the documents.
 # The count only spreads the work; the result is the same whatever it finds.
 SEGMENTS_PER_SALT = 10_000
-SURVEYED_SHARE = 0.02
+COUNTED_SHARE = 0.02
 
 _ROWS_PER_BATCH = 1 << 16
 _SEGMENT = "anchor bigint, digest bigint, doc_id bigint, start bigint, n_windows bigint, periodic boolean"
@@ -81,8 +81,8 @@ def _recurring_segments(texts: DataFrame, width: int) -> DataFrame:
     def segments_of(rows: DataFrame) -> DataFrame:
         return _fingerprinted(rows, width, Fingerprinter.segments, _SEGMENT)
 
-    counted = segments_of(texts.sample(SURVEYED_SHARE, seed=0)).groupBy("anchor").count()
-    hot = counted.select("anchor", F.ceil(F.col("count") / (SURVEYED_SHARE * SEGMENTS_PER_SALT)).alias("salts"))
+    counted = segments_of(texts.sample(COUNTED_SHARE, seed=0)).groupBy("anchor").count()
+    hot = counted.select("anchor", F.ceil(F.col("count") / (COUNTED_SHARE * SEGMENTS_PER_SALT)).alias("salts"))
     hot = checkpointed(hot.where("salts > 1").orderBy(F.desc("salts"), "anchor").limit(MAX_HOT_KEYS))
     salted = segments_of(texts).join(F.broadcast(hot), "anchor", "left")
     salted = salted.withColumn("salt", F.pmod(_page_key(), "salts")).drop("salts")

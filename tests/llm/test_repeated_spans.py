@@ -78,7 +78,7 @@ def test_odd_periodic_and_long_texts(spark):
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"ANCHOR_BYTES": 60, "BLOCK_BYTES": 3000}, {"SURVEYED_SHARE": 1.0, "SEGMENTS_PER_SALT": 5}]
+    "limits", [{}, {"ANCHOR_BYTES": 60, "BLOCK_BYTES": 3000}, {"COUNTED_SHARE": 1.0, "SEGMENTS_PER_SALT": 5}]
 )
 def test_crowded_and_salted_anchors_lose_no_repeat(spark, monkeypatch, limits):
     for name, value in limits.items():
