@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.clock import date_of, month_start
 from cabledger.operators.upsert import never_corrected
+from cabledger.session import many_folders
 from cabledger.sources.inventory import list_files
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, PICKUP, ZONE
 from cabledger.sources.revisable import RevisableTable
@@ -56,10 +57,11 @@ def compact_archive(archive: RevisableTable, target_bytes: int = TARGET_FILE_BYT
 
 def file_counts(archive: RevisableTable) -> DataFrame:
     """The current ``files`` and ``bytes`` of each ``part``, from the listing alone."""
-    folders = list(archive.folders().values())
+    folders = archive.folders()
     if not folders:
         return literal_rows(archive.spark, [], "part int, files bigint, bytes bigint")
-    parts = list_files(archive.spark, folders).groupBy(_part_of_file())
+    with many_folders(archive.spark):
+        parts = list_files(archive.spark, folders).groupBy(_part_of_file())
     return checkpointed(parts.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,12 +18,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
-def numbered_entries(spark: SparkSession, path: str, key: str) -> list[int]:
-    """The number n of each entry ``<key>=<n>`` directly inside a folder; none if it is missing."""
-    filesystem, located = _locate(spark, path)
-    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
-    names = (entry.getPath().getName() for entry in entries)
-    return sorted(int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}="))
+def numbered_entries(spark: SparkSession, path: str, **levels: Collection[int] | None) -> list[tuple[int, ...]]:
+    """The numbers of the entries ``<level>=<n>/<level>=<m>...`` under ``path``; None allows any number at a level."""
+    choices = {
+        level: "*" if numbers is None else f"{{{','.join(map(str, numbers))}}}" for level, numbers in levels.items()
+    }
+    filesystem, pattern = _locate(spark, "/".join([path, *map("=".join, choices.items())]))
+    found = (entry.getPath().toString().split("/")[-len(levels) :] for entry in filesystem.globStatus(pattern) or ())
+    return sorted(tuple(int(name.partition("=")[2]) for name in names) for names in found)
 
 
 def depth(spark: SparkSession, path: str) -> int:

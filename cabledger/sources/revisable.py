@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabledger.session import many_folders
 from cabledger.sources import filesystem
 from cabledger.sources.tables import literal_rows
 
@@ -26,7 +28,7 @@ class RevisableTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: Column | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self.part = F.lit(0) if part is None else part
-        self._written: set[tuple[int, int]] = set()
+        self._written: dict[int, list[int]] = defaultdict(list)
 
     def exists(self) -> bool:
         """Whether the table was created, and that ran to its end."""
@@ -50,23 +52,27 @@ class RevisableTable:
         revision, levels = max(self._marked("begun"), default=-1) + 1, ["part", "revision", *subfolders]
         self._mark(revision, "begun")
         arranged = dealt.withColumn("revision", F.lit(revision)).sortWithinPartitions(*levels, *order)
-        arranged.write.mode("append").partitionBy(levels).parquet(self.path)
+        with many_folders(self.spark):
+            arranged.write.mode("append").partitionBy(levels).parquet(self.path)
+        stored = self._stored(parts)
         # A part that is left without rows still needs its folder, to hide the older ones.
-        for part in self._parts(parts):
+        for part in (part for part, revisions in stored.items() if revision not in revisions):
             filesystem.make_folder(self.spark, self._folder(part, revision))
-            self._written.add((part, revision))
         self._mark(revision, "complete")
+        for part in stored:
+            self._written[part].append(revision)
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
         folders = self.folders(parts)
         if not folders:
             return literal_rows(self.spark, [], self.schema.toNullable())
-        return self.spark.read.schema(self.schema).parquet(*folders.values(), recursiveFileLookup=True)
+        with many_folders(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def folders(self, parts: Collection[int] | None = None) -> dict[int, str]:
+    def folders(self, parts: Collection[int] | None = None) -> list[str]:
         """The folder with the current rows of each part."""
-        return {part: self._folder(part, revisions[-1]) for part, revisions in self._complete(parts).items()}
+        return [self._folder(part, revision) for part, revision in self._current(self._stored(parts)).items()]
 
     def with_part(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.fieldNames(), self.part.alias("part"))
@@ -80,32 +86,27 @@ class RevisableTable:
 
         What an earlier run wrote is never removed, since others may be reading it; ``superseded`` lists it.
         """
-        complete = self._complete({part for part, _ in self._written})
-        for part, revision in sorted(self._written):
-            if sum(later > revision for later in complete.get(part, ())) > spare:
-                filesystem.remove_folder(self.spark, self._folder(part, revision))
-                self._written.remove((part, revision))
+        for part, revisions in self._written.items():
+            while len(revisions) > 1 + spare:
+                filesystem.remove_folder(self.spark, self._folder(part, revisions.pop(0)))
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, and that can be deleted once the present ones are done."""
-        return [
-            self._folder(part, revision)
-            for part, revisions in sorted(self._complete(None).items())
-            for revision in self._revisions_of(part)
-            if revision < revisions[-1]
-        ]
-
-    def _complete(self, parts: Collection[int] | None) -> dict[int, list[int]]:
-        """The complete revisions of each part that has any, the oldest first."""
+        stored = self._stored(None)
+        current = self._current(stored)
+        return [self._folder(part, old) for part in current for old in stored[part] if old < current[part]]
+
+    def _stored(self, parts: Collection[int] | None) -> dict[int, list[int]]:
+        """The revisions that each part has a folder for, complete or not."""
+        stored = defaultdict(list)
+        for part, revision in filesystem.numbered_entries(self.spark, self.path, part=parts, revision=None):
+            stored[part].append(revision)
+        return stored
+
+    def _current(self, stored: Mapping[int, list[int]]) -> dict[int, int]:
+        """The latest complete revision of each part that has one."""
         marked = self._marked("complete")
-        found = {part: sorted(marked.intersection(self._revisions_of(part))) for part in self._parts(parts)}
-        return {part: revisions for part, revisions in found.items() if revisions}
-
-    def _parts(self, parts: Collection[int] | None) -> Collection[int]:
-        return filesystem.numbered_entries(self.spark, self.path, "part") if parts is None else parts
-
-    def _revisions_of(self, part: int) -> list[int]:
-        return filesystem.numbered_entries(self.spark, f"{self.path}/part={part}", "revision")
+        return {part: max(complete) for part, revisions in stored.items() if (complete := marked & set(revisions))}
 
     def _folder(self, part: int, revision: int) -> str:
         return f"{self.path}/part={part}/revision={revision}"
@@ -114,4 +115,4 @@ class RevisableTable:
         filesystem.touch(self.spark, f"{self.path}/{_LOG}/{state}={revision}")
 
     def _marked(self, state: str) -> set[int]:
-        return set(filesystem.numbered_entries(self.spark, f"{self.path}/{_LOG}", state))
+        return {number for (number,) in filesystem.numbered_entries(self.spark, f"{self.path}/{_LOG}", **{state: None})}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cabledger.session import settings_applied
+from cabledger.session import many_folders, settings_applied
 from cabledger.sources import filesystem
 from cabledger.sources.layouts import Layout
 from cabledger.sources.revisable import RevisableTable
@@ -82,7 +82,8 @@ class BatchTable:
         folders = ({} if self.day is None else {"day": self.day}) | {"batch_id": F.lit(batch_id)}
         dealt = rows.withColumns(folders) if self.day is None else rows.withColumns(folders).hint("rebalance", "day")
         writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(self.outputs.table(self.name))
+        with many_folders(rows.sparkSession):
+            writer.partitionBy(*folders).parquet(self.outputs.table(self.name))
 
     def read(self) -> DataFrame:
         path = self.outputs.table(self.name)
@@ -91,7 +92,7 @@ class BatchTable:
     def same_days_before(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches stored for the days of ``rows``. No other day is even listed."""
         path = self.outputs.table(self.name)
-        stored = set(filesystem.numbered_entries(self.spark, path, "day"))
+        stored = {day for (day,) in filesystem.numbered_entries(self.spark, path, day=None)}
         days = stored and stored.intersection(day for (day,) in rows.select(self.day).distinct().collect())
         earlier = self._scan([f"{path}/day={day}" for day in days]).where(F.col("batch_id") < batch_id)
         return earlier.select(*self.schema.names)
@@ -100,7 +101,8 @@ class BatchTable:
         schema = f"{self.schema.toNullable().toDDL()}, batch_id bigint"
         if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.outputs.table(self.name)).parquet(*folders)
+        with many_folders(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.outputs.table(self.name)).parquet(*folders)
 
 
 def stream_trips(spark: SparkSession, input_base: str, layout: Layout, pace: Pace = CATCH_UP) -> DataFrame:

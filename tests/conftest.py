@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from cabledger.catalog import JOBS
 from cabledger.operators import joins
 from cabledger.session import start_session
+from cabledger.sources import filesystem
 from cabledger.sources.workspace import Outputs
 from tests.compare import tuples
 from tests.samples import rough_tables, write_input_base
@@ -64,6 +66,25 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def stopped_before_completion(monkeypatch):
+    """A context in which a revisable table writes all its files, and is stopped before it can mark them complete."""
+    touch = filesystem.touch
+
+    def touch_or_stop(spark, path: str) -> None:
+        if "/complete=" in path:
+            raise InterruptedError("stopped for the test")
+        touch(spark, path)
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+            patched.setattr(filesystem, "touch", touch_or_stop)
+            yield
+
+    return stopping()
+
+
 @pytest.fixture
 def no_broadcast(configure, monkeypatch):
     """Treat every join side as too large to broadcast."""

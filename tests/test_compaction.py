@@ -4,11 +4,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from cabledger.operators.upsert import never_corrected
 from cabledger.plans.loading.compaction import compact_archive, start_archive, trip_archive, trip_archive_compaction
-from cabledger.sources import filesystem
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, PICKUP, ZONE
 from cabledger.sources.tables import read_late_trips, read_trips
 from tests.compare import assert_same_rows, tuples
@@ -40,15 +38,13 @@ def test_files_are_ordered_and_of_about_the_target_size_despite_a_hot_pickup(spa
     assert [pickup for file in files for pickup in pq.read_table(file)[PICKUP].to_pylist()] == sorted(pickups)
 
 
-def test_a_stopped_or_repeated_compaction_loses_and_doubles_nothing(spark, rough_base, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
+def test_a_stopped_or_repeated_compaction_loses_and_doubles_nothing(
+    spark, rough_base, tmp_path, stopped_before_completion
+):
     trips, late = read_trips(spark, rough_base, ZONE), read_late_trips(spark, rough_base)
     archive = trip_archive(spark, str(tmp_path / "archive"))
     start_archive(archive, trips, late)
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(filesystem, "make_folder", stop)
+    with stopped_before_completion:
         compact_archive(archive)
     for _ in range(2):
         assert_same_rows(archive.read(), never_corrected(trips).union(late))

@@ -11,7 +11,6 @@ from cabledger.crosscheck import crosscheck_sql
 from cabledger.operators.upsert import never_corrected
 from cabledger.plans.loading import corrections
 from cabledger.plans.loading.corrections import apply_deliveries, load_table, refresh_load, stored_load, trip_table
-from cabledger.sources import filesystem
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, ZONE
 from cabledger.sources.tables import read_late_trips, read_trips
 from tests.compare import assert_same_rows, duckdb_result, tuples
@@ -60,13 +59,9 @@ def test_what_an_earlier_run_wrote_is_listed_as_superseded_but_left_in_place(spa
     assert "part=12/revision=0" in capsys.readouterr().out
 
 
-def test_a_stopped_merge_is_invisible_and_can_be_run_again(spark, table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
+def test_a_stopped_merge_is_invisible_and_can_be_run_again(spark, table, stopped_before_completion):
     late = delivery(spark, JANUARY | {"total_amount": 20.0}, trip(None, total_amount=5.0))
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(filesystem, "touch", stop)
+    with stopped_before_completion:
         apply_deliveries(table, late)
     assert tuples(table.read(), "total_amount") == [(14.0,)] * 3
     apply_deliveries(table, late)

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from cabledger.crosscheck import crosscheck_sql
 from cabledger.operators.trips import picked_up, with_window_keys
-from cabledger.sources import filesystem
 from cabledger.sources.csv_trips import read_trips_csv
 from cabledger.sources.layouts import COORD, LOOKUP_SCHEMA, ZONE
 from cabledger.sources.revisable import RevisableTable
@@ -94,15 +93,11 @@ def test_late_copies_are_dropped_by_reading_only_their_own_days(spark, tmp_path,
     assert_same_rows(stored, frame(spark, [january, undated, trip("2024-01-02 06:00"), december]))
 
 
-def test_a_summary_stopped_in_mid_write_still_shows_its_last_table(spark, tmp_path, outputs, monkeypatch):
-    def stop(*_):
-        raise InterruptedError("stopped for the test")
-
+def test_a_summary_stopped_in_mid_write_still_shows_its_last_table(spark, tmp_path, outputs, stopped_before_completion):
     land(tmp_path, ZONE, "a", [trip()])
     schema = summaries.stream_hourly_load(spark, str(tmp_path), outputs.base).schema
     land(tmp_path, ZONE, "b", [trip()])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patched.setattr(filesystem, "make_folder", stop)
+    with stopped_before_completion:
         summaries.stream_hourly_load(spark, str(tmp_path), outputs.base)
     assert tuples(RevisableTable(spark, outputs.revisable("live_hourly_load"), schema).read(), "trips") == [(1,)]
     assert tuples(summaries.stream_hourly_load(spark, str(tmp_path), outputs.base), "trips") == [(2,)]
