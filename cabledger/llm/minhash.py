@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cabledger.llm.batches import batch_function, bounds_of, mixed, split_words
 
 _SHINGLES_AT_ONCE = 1024
+_MOST_PARITY_BITS = 1 << 16
 _SKETCH = "struct<n_shingles: bigint, set_digest: binary, bands: array<bigint>, signature: array<bigint>>"
 
 
@@ -54,6 +55,18 @@ class MinHash:
 
         return batch_function(as_lists, "array<bigint>")(text)
 
+    def parities(self, text: Column) -> Column:
+        """The whole set hashed into 4 to 8 bits per shingle, each the parity of the shingles that fall on it."""
+
+        def as_bitmap(members: np.ndarray) -> np.ndarray:
+            n_bits = min(max(64, 4 << len(members).bit_length()), _MOST_PARITY_BITS)
+            return np.packbits(np.bincount(members.view(np.int64) % n_bits, minlength=n_bits) & 1).view(np.int64)
+
+        def as_lists(texts: pa.Array) -> pa.Array:
+            return pa.array([as_bitmap(members) for members in self._sets(texts)], pa.list_(pa.int64()))
+
+        return batch_function(as_lists, "array<bigint>")(text)
+
     def similar(self, text: Column, other: Column, percent: int) -> Column:
         """Whether the intersection of the two whole sets is at least ``percent`` of their union."""
 
@@ -69,10 +82,8 @@ class MinHash:
     def estimate(self, signature: str, other: str) -> Column:
         """The similarity that two signature columns suggest, less the agreement that chance explains."""
         words = math.ceil(self.n_minima / 64)
-        differing = " + ".join(
-            "bit_count(" + " | ".join(f"({signature}[{i}] ^ {other}[{i}])" for i in range(word, words * self.bits, words)) + ")"
-            for word in range(words)
-        )
+        changes = [f"({signature}[{at}] ^ {other}[{at}])" for at in range(words * self.bits)]
+        differing = " + ".join(f"bit_count({' | '.join(changes[word::words])})" for word in range(words))
         return 1 - F.expr(differing) / (self.n_minima * (1 - 2.0**-self.bits))
 
     def estimate_error(self, similarity: float) -> float:
@@ -95,7 +106,8 @@ class MinHash:
             yield np.concatenate((members[:1], members[1:][members[1:] != members[:-1]]))
 
     def _sketch_batch(self, texts: pa.Array) -> pa.Array:
-        factors, shifts = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.n_minima, 1), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        factors, shifts = random.integers(1 << 32, size=(2, self.n_minima, 1), dtype=np.uint32)
         factors |= 1
         sets = list(self._sets(texts))
         minima = np.full((len(sets), self.n_minima), np.iinfo(np.uint32).max, np.uint32)
@@ -124,5 +136,16 @@ class MinHash:
         return np.hstack([np.packbits(padded & (1 << bit), axis=1) for bit in range(self.bits)]).view(np.uint64)
 
 
+def least_difference(parities: str, other: str) -> Column:
+    """How many shingles lie in just one of two sets at the least: one for every parity that differs.
+
+    A bitmap of twice the other's length is folded in half. Without comparable bitmaps this is 0.
+    """
+    words = f"least(size({parities}), size({other}))"
+    differing = f"{parities}[i] ^ {other}[i] ^ coalesce(get({parities}, i + {words}), get({other}, i + {words}), 0)"
+    counted = f"aggregate(sequence(0, {words} - 1), 0, (bits, i) -> bits + bit_count({differing}))"
+    return F.expr(f"if(array_size({parities}) / array_size({other}) BETWEEN 0.5 AND 2, {counted}, 0)")
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.view(np.int64).ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))

@@ -6,9 +6,10 @@ corpus, so its pairs are never listed. Only pairs that could still join two clas
 
 1. Each document meets the leaders of its buckets, which settles most buckets.
 2. In buckets that still hold several classes, those outside the largest meet a few members.
-3. They then meet all members, tile by tile, so no candidate is lost. Before that, documents in
-   crowded buckets are ruled out, exactly, by their shingles that no other class has. That empties
-   the buckets of documents that merely share a passage.
+3. They then meet all members, tile by tile, so no candidate is lost. Two exact bounds keep crowded
+   buckets from yielding pairs in vain. A document with too many shingles that no other class has
+   leaves first, which empties the buckets of those that merely share a passage. And a bitmap of
+   each whole set rules out the pairs that fall just short, which no estimate can tell from links.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import identified_texts, spare_name, text_or_empty, with_fields
+from cabledger.llm.batches import identified_texts, text_or_empty, with_fields
 from cabledger.llm.components import connected_components
 from cabledger.llm.groups import group_sizes, join_groups
-from cabledger.llm.minhash import MinHash
+from cabledger.llm.minhash import MinHash, least_difference
+from cabledger.operators.frames import spare_name
 from cabledger.operators.joins import join_side
 from cabledger.sources.tables import literal_rows
 from cabledger.sources.workspace import checkpointed
@@ -54,7 +56,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, minhash: MinHash
     classes = _with_class(sets.select("set_digest", "doc_id"), labels).drop("doc_id")
     placed = join_groups(sketches.select("doc_id", "n_shingles", "set_digest"), classes, "set_digest", sets)
     component = F.when(is_linkable, F.col("class")).otherwise(F.col("doc_id"))
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
@@ -84,7 +87,7 @@ class _Linker:
         self._entries = checkpointed(join_groups(entries, shared.drop("n_rows"), "bucket", shared))
         candidates = checkpointed(self._entries.select("doc_id").distinct())
         self._texts = checkpointed(join_side(texts, candidates, ["doc_id"], "left_semi"))
-        profiles = sets.select("doc_id", "signature", "n_shingles", F.col("n_shingles").alias("n_shared"))
+        profiles = sets.select("doc_id", "signature", "n_shingles")
         self._profiles = checkpointed(profiles.join(candidates, "doc_id", "left_semi"))
 
     def labels(self) -> DataFrame:
@@ -100,10 +103,11 @@ class _Linker:
     def _leader_pairs(self) -> DataFrame:
         pairs = self._entries.where("other_doc_id < doc_id").select("doc_id", "other_doc_id").distinct()
         sizes = group_sizes(pairs, "other_doc_id")
-        return self._plausible(join_groups(pairs.join(self._profiles, "doc_id"), _others(self._profiles), "other_doc_id", sizes))
+        profiled = pairs.join(self._profiles, "doc_id")
+        return self._plausible(join_groups(profiled, _others(self._profiles), "other_doc_id", sizes))
 
     def _unsettled(self, entries: DataFrame) -> DataFrame:
-        """The entries of buckets with several classes; ``n_minor`` of their ``n_rows`` are outside the ``major`` one."""
+        """The entries of buckets of several classes; ``n_minor`` of ``n_rows`` lie outside the ``major`` one."""
         classed = _with_class(entries.select("bucket", "doc_id"), self._labels)
         buckets = classed.groupBy("bucket", "class").count().groupBy("bucket").agg(
             F.sum("count").alias("n_rows"),
@@ -114,25 +118,31 @@ class _Linker:
         return checkpointed(join_groups(classed, mixed, "bucket", mixed))
 
     def _possible_partners(self, entries: DataFrame) -> DataFrame:
-        """Entries with their profiles, without those that have too many shingles of their own for any link.
-
-        In a crowded bucket, ``n_shared`` bounds what a document has in common with one of another class.
-        """
+        """Entries with their profiles. In crowded buckets: those that share enough for a link, with ``parities``."""
         is_crowded = F.col("n_rows") > DRAWN_MEMBERS
-        roomy = entries.where(~is_crowded).join(self._profiles, "doc_id")
+        roomy = entries.where(~is_crowded).withColumn("parities", F.lit(None).cast("array<bigint>"))
         crowd = checkpointed(entries.where(is_crowded).select("doc_id", "class").distinct())
         if crowd.isEmpty():
-            return roomy
+            return roomy.join(self._profiles, "doc_id")
+        sharing = join_side(self._texts, checkpointed(self._sharing_enough(crowd)), ["doc_id"], "left_semi")
+        bitmaps = checkpointed(sharing.select("doc_id", self._minhash.parities(F.col("text")).alias("parities")))
+        thinned = self._unsettled(entries.where(is_crowded).join(bitmaps, "doc_id", "left_semi"))
+        return roomy.unionByName(thinned.join(bitmaps, "doc_id")).join(self._profiles, "doc_id")
+
+    def _sharing_enough(self, crowd: DataFrame) -> DataFrame:
+        """The documents that may have enough in common with another class of the ``crowd``.
+
+        A shingle that only one class has is counted against its first and last holder, which takes no join.
+        """
         sets = join_side(self._texts, crowd, ["doc_id"]).withColumn("shingles", self._minhash.shingles(F.col("text")))
         holders = sets.select("doc_id", "class", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
             (F.min("class") == F.max("class")).alias("is_private"),
-            F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"))).alias("known_holders"),
+            F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"))).alias("holders"),
         )
-        private = holders.where("is_private").select(F.explode("known_holders").alias("doc_id")).groupBy("doc_id").count()
-        bounded = self._profiles.join(private, "doc_id", "left").withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("count"))
-        possible = checkpointed(bounded.where(100 * F.col("n_shared") >= self._percent * F.col("n_shingles")).drop("count"))
-        thinned = self._unsettled(entries.where(is_crowded).join(possible, "doc_id", "left_semi"))
-        return roomy.unionByName(thinned.join(possible, "doc_id"))
+        private = holders.where("is_private").select(F.explode("holders").alias("doc_id")).groupBy("doc_id").count()
+        counted = crowd.join(self._profiles, "doc_id").join(private, "doc_id", "left")
+        shared = F.col("n_shingles") - F.zeroifnull("count")
+        return counted.where(100 * shared >= self._percent * F.col("n_shingles")).select("doc_id")
 
     def _pairs_across(self, entries: DataFrame, drawn: int | None = None) -> DataFrame:
         """Plausible pairs of a bucket's minor members with all, or about ``drawn``, members of other classes."""
@@ -142,17 +152,20 @@ class _Linker:
         minor = _tiled(entries.where("class <> major"), "tile_row", minor_blocks, "tile_column", member_blocks)
         members = _others(_tiled(members, "tile_column", member_blocks, "tile_row", minor_blocks))
         same_tile = [F.col(key) == F.col(f"other_{key}") for key in ("bucket", "tile_row", "tile_column")]
-        return self._plausible(minor.join(members, same_tile).where("class <> other_class"))
-
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sizes allow a link and whose ``estimate`` does not speak against it."""
-        threshold = self._percent / 100
-        most_common = F.least("n_shared", "other_n_shared")
-        least_union = F.col("n_shingles") + F.col("other_n_shingles") - most_common
-        possible = pairs.where(100 * most_common >= self._percent * least_union)
+        pairs = minor.join(members, same_tile).where("class <> other_class")
+        return self._plausible(pairs, 0 if drawn else least_difference("parities", "other_parities"))
+
+    def _plausible(self, pairs: DataFrame, difference: Column | int = 0) -> DataFrame:
+        """The pairs whose sizes, known ``difference`` and ``estimate`` all allow a link; the cheapest test first."""
+        threshold, size, other_size = self._percent / 100, F.col("n_shingles"), F.col("other_n_shingles")
+        least_estimate = threshold - _ESTIMATE_MARGIN * self._minhash.estimate_error(threshold)
         estimate = self._minhash.estimate("signature", "other_signature")
-        estimated = possible.select("doc_id", "other_doc_id", estimate.alias("estimate"))
-        return estimated.where(F.col("estimate") >= threshold - _ESTIMATE_MARGIN * self._minhash.estimate_error(threshold))
+
+        def is_bearable(differing: Column | int) -> Column:
+            return (100 - self._percent) * (size + other_size) >= (100 + self._percent) * differing
+
+        possible = is_bearable(F.abs(size - other_size)) & (estimate >= least_estimate) & is_bearable(difference)
+        return pairs.where(possible).select("doc_id", "other_doc_id", estimate.alias("estimate"))
 
     def _confirm(self, pairs: DataFrame) -> bool:
         """Try the new ``pairs`` on their whole sets and merge the classes of those that hold; did any?"""
@@ -160,10 +173,13 @@ class _Linker:
         pairs = checkpointed(pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).subtract(self._tried))
         if pairs.isEmpty():
             return False
-        sizes = group_sizes(pairs, "other_doc_id")
-        others = join_side(_others(self._texts), sizes.drop("n_rows"), ["other_doc_id"], "left_semi")
-        both = join_groups(join_side(self._texts, pairs, ["doc_id"]), others, "other_doc_id", sizes)
-        links = checkpointed(both.where(self._minhash.similar(F.col("text"), F.col("other_text"), self._percent)).select(*ends))
+        both = pairs
+        for end, other_end, texts in zip(ends, reversed(ends), (self._texts, _others(self._texts))):
+            sizes = group_sizes(pairs, end)
+            needed = join_side(texts, sizes.select(end), [end], "left_semi")
+            both = join_groups(both, needed, end, sizes, spread_by=other_end)
+        is_link = self._minhash.similar(F.col("text"), F.col("other_text"), self._percent)
+        links = checkpointed(both.where(is_link).select(*ends))
         self._tried = self._tried.union(pairs)
         if links.isEmpty():
             return False
