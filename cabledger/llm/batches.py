@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,13 +16,21 @@ from cabledger.operators.frames import spare_name
 
 # Working arrays take some tens of bytes per byte of text; at this size they stay in the CPU's cache.
 SLICE_BYTES = 1 << 20
+# Spark's own 64 MB per Arrow batch of text cost every task some 100 MB outside the heap.
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def batch_function(function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that gives ``function`` its arguments as Arrow arrays.
 
     A call sees at most ``limit`` bytes of text and elements of lists, or one longer row on its own.
+    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -16,14 +16,20 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from cabledger.llm.batches import batch_function, bounds_of, cut_bytes, flat_bytes, text_or_empty, with_fields
+from cabledger.llm.batches import (
+    BATCH_BYTES,
+    batch_function,
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    text_or_empty,
+    with_fields,
+)
 from cabledger.llm.merge_trees import GONE, Merges
 
 # How byte-level tokenizers cut text into the pieces within which they merge.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,7 +65,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. A special token's string becomes its id, and none is added.
     Rows are encoded one by one, so repeated rows stay and no other column matters.
     """
-    encoded = batch_function(_Encoder(vocabulary).encode_batch, "array<int>", _BATCH_BYTES)
+    encoded = batch_function(_Encoder(vocabulary).encode_batch, "array<int>", BATCH_BYTES)
     return docs.withColumn("token_ids", encoded(text_or_empty()))
 
 
@@ -81,7 +87,7 @@ def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         is_unchanged = pc.equal(decoder.decode_batch(ids), texts)
         return pa.StructArray.from_arrays([ids, is_unchanged], ["token_ids", "round_trip_ok"])
 
-    checked = batch_function(round_trip, "struct<token_ids: array<int>, round_trip_ok: boolean>", _BATCH_BYTES)
+    checked = batch_function(round_trip, "struct<token_ids: array<int>, round_trip_ok: boolean>", BATCH_BYTES)
     return with_fields(docs, checked(text_or_empty()))
 
 
