@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import batch_function, spare_name, text_or_empty
+from cabledger.llm.batches import text_or_empty
 from cabledger.llm.bin_packing import best_fit_decreasing, pack_into
-from cabledger.llm.groups import join_groups, numbered
+from cabledger.llm.groups import numbered
+from cabledger.operators.frames import spare_name
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
 ID_BYTES = 8
 
+# A row is as much work to write as about this many more bytes.
+_ROW_COST = 1024
+
 
 def document_size() -> Column:
     """The UTF-8 bytes of the ``text``, none if it is null, and those of an id."""
@@ -28,6 +34,7 @@ def assign_shards(
     n_shards: int | None = None,
     group: Column | None = None,
     size: Column | None = None,
+    piece_size: int | None = None,
 ) -> DataFrame:
     """Add ``shard``, counted from 0, by best-fit-decreasing packing of indivisible groups.
 
@@ -36,6 +43,9 @@ def assign_shards(
     ``group`` is the rows of one text, null being empty, and ``size`` is ``document_size``. Null
     groups form one group, a size that is null or below 1 counts as 1, and repeated rows all stay.
 
+    ``piece`` deals a shard's rows, by a hash, into parts of about ``piece_size`` that one task can
+    write; by default, the size of an input split.
+
     Only the histogram of group sizes is collected. As d distinct sizes add up to d * d / 2 at
     least, it has fewer than 15 million rows for 100 TB.
     """
@@ -52,30 +62,39 @@ def assign_shards(
     packing = best_fit_decreasing(histogram, capacity) if capacity else pack_into(histogram, n_shards)
     first_items, bins = np.array(packing.first_items), np.array(packing.bins, np.int32)
 
+    @F.arrow_udf("int")
     def shard_of(items: pa.Array) -> pa.Array:
         return pa.array(bins[np.searchsorted(first_items, items.to_numpy(), "right") - 1])
 
-    items = numbered(groups.drop("n_rows"), [F.desc("size"), key], "item")
-    placed = items.select(key, batch_function(shard_of, "int")("item").alias("shard"))
-    return join_groups(keyed.drop("shard"), placed, key, groups).drop(key)
+    placed = checkpointed(numbered(groups, [F.desc("size"), key], "item").withColumn("shard", shard_of("item")))
+    piece_size = piece_size or _split_bytes(docs.sparkSession)
+    pieces = placed.groupBy("shard").agg(
+        F.ceil((F.sum("size") + _ROW_COST * F.sum("n_rows")) / piece_size).alias("piece")
+    )
+    assigned = join_side(join_side(keyed.drop("shard", "piece"), placed.select(key, "shard"), [key]), pieces, ["shard"])
+    return assigned.withColumn("piece", F.pmod(F.xxhash64("doc_id", key), "piece")).drop(key)
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Write one folder per ``shard`` under the new ``path``, and return the stored rows with their ``slot``.
+    """Write the folders ``shard=<n>/piece=<m>`` under the new ``path``, and return the stored rows with their ``slot``.
 
-    A slot is a row's position in its shard, from 0, when the files are read in the order of their
-    names. Rows lie in order of ``doc_id``, nulls first. Many tasks write a large shard.
+    A slot is a row's position in its shard, from 0, when the pieces are read in order. Within a
+    piece, rows lie in order of ``doc_id``, nulls first.
     """
-    order = ("shard", "doc_id")
-    writer = assigned.drop("slot").repartitionByRange(*order).sortWithinPartitions(*order).write
-    writer.parquet(path, partitionBy="shard", compression="zstd")
-
-    stored = assigned.sparkSession.read.schema(assigned.drop("slot").schema).parquet(path)
-    file, before = spare_name(stored, "file"), spare_name(stored, "before")
-    metadata = stored.metadataColumn("_metadata")
-    located = stored.withColumns({file: metadata["file_name"], "slot": metadata["row_index"]})
-    files = located.groupBy("shard", file).agg(F.count("*").alias(before))
-    in_order = Window.partitionBy("shard").orderBy(file)
-    offsets = checkpointed(files.withColumn(before, F.sum(before).over(in_order) - F.col(before)))
-    placed = join_side(located, offsets, ["shard", file])
-    return placed.withColumn("slot", F.col("slot") + F.col(before)).drop(file, before)
+    rows, folders = assigned.drop("slot"), ["shard", "piece"]
+    writer = rows.repartition(*folders).sortWithinPartitions(*folders, "doc_id").write.option("maxRecordsPerFile", 0)
+    writer.parquet(path, partitionBy=folders, compression="zstd")
+
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    before = spare_name(stored, "before")
+    pieces = stored.groupBy(folders).agg(F.count("*").alias(before))
+    in_order = Window.partitionBy("shard").orderBy("piece")
+    offsets = checkpointed(pieces.withColumn(before, F.sum(before).over(in_order) - F.col(before)))
+    placed = join_side(stored.withColumn("slot", stored.metadataColumn("_metadata")["row_index"]), offsets, folders)
+    return placed.withColumn("slot", F.col("slot") + F.col(before)).drop(before)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The setting ``spark.sql.files.maxPartitionBytes``, which is spelled like "128m", as a number."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

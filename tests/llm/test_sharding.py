@@ -74,11 +74,12 @@ def test_own_groups_and_sizes_fill_few_shards(spark):
 def test_odd_rows_and_a_hot_group_are_stored_at_their_slots(spark, tmp_path, no_broadcast):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000), *["copy"] * 600]), (None, "copy"), (3, "one"), (3, "one")]
     docs = with_clashes(documents(spark, rows), "shard", "slot", "size", "file", "group_key", "_salt", "_metadata")
-    stored = write_shards(assign_shards(docs, n_shards=4), str(tmp_path / "shards")).collect()
+    stored = write_shards(assign_shards(docs, n_shards=4, piece_size=100_000), str(tmp_path / "shards")).collect()
     assert in_order((row.doc_id, row.text) for row in stored) == in_order(rows)
     assert {row.shard for row in stored if row.text == "copy"} == {1} and {row.file for row in stored} == {"mine"}
+    assert len({row.piece for row in stored if row.text == "copy"}) > 1
     for shard in range(4):
-        files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("*.parquet"))
+        files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("piece=?/*.parquet"))
         ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
         assert in_order((row.slot, row.doc_id) for row in stored if row.shard == shard) == list(enumerate(ids))
 
