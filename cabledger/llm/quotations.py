@@ -36,11 +36,11 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     without ``conv_id`` form one conversation, and a null text stays null. Other columns are ignored.
     """
     keyed = messages.select("conv_id", "turn", "role", "text", _message_key().alias("key"))
-    passages_of = row_function(_passages, "array<struct<digest: binary, level: int, n_words: int>>")
+    passages_of = row_function(_passages, "array<struct<digest: bigint, level: int, n_words: int>>")
     distinct = checkpointed(keyed.select("conv_id", "turn", "key").distinct())
     ids = numbered(distinct, ["conv_id", F.asc_nulls_last("turn"), "key"], "id")
     hashed = keyed.select("key", passages_of("text").alias("passages")).dropDuplicates(["key"]).join(ids, "key")
-    passages = hashed.select("conv_id", "id", "turn", F.inline("passages"))
+    passages = checkpointed(hashed.drop("key")).select("conv_id", "id", "turn", F.inline("passages"))
     tree = checkpointed(ids.join(_parents(passages), "id", "left"))
     placed = tree.join(depth_first_order(tree), "id").withColumn("quoted_turns", F.coalesce("quoted_turns", F.array()))
     own_text = row_function(without_quotes, "string")("text")
@@ -84,12 +84,14 @@ def _passages(text: str | None) -> list[tuple[bytes, int, int]]:
         if filled:
             paragraph = [line for _, line in members]
             found |= dict.fromkeys((passage, level) for passage in paragraph + _SENTENCE_END.split(" ".join(paragraph)))
-    return [(xxhash.xxh3_64_digest(passage.encode()), level, passage.count(" ") + 1) for passage, level in found]
+    return [
+        (xxhash.xxh3_64_intdigest(passage.encode()) >> 1, level, passage.count(" ") + 1) for passage, level in found
+    ]
 
 
 def _parents(passages: DataFrame) -> DataFrame:
     """For the ``id`` of each message that quotes earlier ones: its ``parent``, ``reply_to`` and ``quoted_turns``."""
-    keyed = passages.withColumn("passage", F.struct(F.to_json(F.array("conv_id")), "digest"))
+    keyed = passages.withColumn("passage", F.struct("conv_id", "digest"))
     is_quote = F.col("level") > 0
     uses = keyed.groupBy("passage").agg(
         F.count_if(is_quote).alias("n_rows"),
