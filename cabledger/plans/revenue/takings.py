@@ -65,7 +65,7 @@ def route_and_tip_figures(years: Mapping[int, DataFrame]) -> DataFrame:
     zone_years = {ZONE.year: years[ZONE.year]}
     figures = stack([stack_years(zone_years, _route_figures), stack_years(years, _tip_figures)])
     listed = figures.select("data_year", "metric", *ROUTE, "vendorid", "metric_value")
-    return listed.orderBy("data_year", "metric", "vendorid", F.desc("metric_value"), *ROUTE)
+    return listed.coalesce(1).orderBy("data_year", "metric", "vendorid", F.desc("metric_value"), *ROUTE)
 
 
 def _route_figures(trips: DataFrame) -> DataFrame:
