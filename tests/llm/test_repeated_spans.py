@@ -14,6 +14,7 @@ from cabledger.llm.repeated_spans import remove_repeated_spans
 from cabledger.llm.suffix_array import common_prefixes, suffix_array
 from tests.compare import plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashes
+from tests.test_lost_tasks import failing_once
 
 few_letters = st.lists(st.sampled_from([0, 1, 97, 255]), max_size=200).map(bytes)
 
@@ -88,6 +89,12 @@ def test_crowded_and_salted_anchors_lose_no_repeat(spark, monkeypatch, limits):
     assert_as_brute_force(spark, texts | dict.fromkeys(range(100, 140), texts[7] + texts[8]), 15)
 
 
+def test_tasks_that_are_lost_and_run_again_change_nothing(spark):
+    texts = {doc_id: prose(doc_id, 30) + prose(doc_id % 3, 60) for doc_id in range(12)}
+    found = by_id(remove_repeated_spans(failing_once(documents(spark, texts.items()))))
+    assert {doc_id: (len(row.spans), row.kept) for doc_id, row in found.items()} == brute_force(texts, 100)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     text = prose(4, 50)
     docs = with_clashes(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, text)]), "items", "kept")
