@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.operators.frames import spare_name
+from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
 ROWS_PER_SALT = 128
@@ -48,6 +49,15 @@ def group_sizes(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("n_rows"))
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``rows.distinct()`` for wide rows whose ``key`` seldom repeats: of the others, only the key is shuffled."""
+    repeated = checkpointed(group_sizes(rows, key).where("n_rows > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    folded = checkpointed(join_side(rows, repeated, [key], "left_semi").distinct())
+    return join_side(rows, repeated, [key], "left_anti").union(folded)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all ``rows`` from 0 in this ``order``: a range sort, plus the row counts of earlier ranges."""
     local, part, before = (spare_name(rows, stem) for stem in ("_local", "_part", "_before"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.batches import identified_texts, text_or_empty, with_fields
 from cabledger.llm.components import connected_components
-from cabledger.llm.groups import group_sizes, join_groups
+from cabledger.llm.groups import distinct_rows, group_sizes, join_groups
 from cabledger.llm.minhash import MinHash, least_difference
 from cabledger.operators.frames import spare_name
 from cabledger.operators.joins import join_side
@@ -86,7 +86,7 @@ class _Linker:
         shared = checkpointed(buckets.where("n_rows > 1"))
         self._entries = checkpointed(join_groups(entries, shared.drop("n_rows"), "bucket", shared))
         candidates = checkpointed(self._entries.select("doc_id").distinct())
-        self._texts = checkpointed(join_side(texts, candidates, ["doc_id"], "left_semi"))
+        self._texts = distinct_rows(checkpointed(join_side(texts, candidates, ["doc_id"], "left_semi")), "doc_id")
         profiles = sets.select("doc_id", "signature", "n_shingles")
         self._profiles = checkpointed(profiles.join(candidates, "doc_id", "left_semi"))
 

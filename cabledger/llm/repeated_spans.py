@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.anchors import PAGE, Fingerprinter
 from cabledger.llm.batches import identified_texts, places_in_runs, row_function, rows_of, with_fields
-from cabledger.llm.groups import MAX_HOT_KEYS
+from cabledger.llm.groups import MAX_HOT_KEYS, distinct_rows
 from cabledger.llm.spans import SPANS, maximal_spans, without_spans
 from cabledger.llm.suffix_array import common_prefixes, suffix_array
 from cabledger.sources.workspace import checkpointed
@@ -54,8 +54,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     if not 1 <= min_bytes <= PAGE:
         raise ValueError(f"min_bytes must be between 1 and {PAGE}")
-    # All three joins below take the texts in this very form, so Spark shuffles them only once.
-    texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    # Unless rows repeat, all three joins below take the texts in this very form, so Spark shuffles them only once.
+    rows = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = distinct_rows(rows, "doc_id")
     segments = checkpointed(_recurring_segments(texts, min_bytes))
     firsts = segments.where("source_id IS NULL")
     copies = segments.where("source_id IS NOT NULL").select(*_COPY)
@@ -66,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     repeats = blocks.mapInArrow(partial(_repeats_per_block, min_bytes), "doc_id bigint, start bigint, end bigint")
 
     others = docs.where("doc_id IS NULL OR text IS NULL").selectExpr("doc_id", "binary(text) AS text")
-    marked = texts.join(_per_document(repeats), "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    marked = rows.join(_per_document(repeats), "doc_id", "left").unionByName(others, allowMissingColumns=True)
     removed = row_function(_without_repeats, f"struct<n_bytes: bigint, spans: {SPANS}, kept: binary>")
     return with_fields(marked, removed("text", "items")).drop("text", "items")
 

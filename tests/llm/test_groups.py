@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cabledger.llm.groups import group_sizes, join_groups, numbered
+from cabledger.llm.groups import distinct_rows, group_sizes, join_groups, numbered
 from tests.compare import tuples
 
 
@@ -18,3 +18,10 @@ def test_a_hot_group_is_joined_whole_and_in_many_tasks(spark, no_broadcast, conf
 def test_rows_are_numbered_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert tuples(numbered(spark.range(1000), [F.desc("id")], "place")) == [(id_, 999 - id_) for id_ in range(1000)]
+
+
+def test_repeated_rows_are_folded_and_a_table_without_any_is_untouched(spark, no_broadcast):
+    rows = spark.range(3000).selectExpr("if(id < 1000, 0, nullif(id DIV 2, 700)) AS key", "id % 3 AS value")
+    assert tuples(distinct_rows(rows, "key")) == tuples(rows.distinct())
+    unique = spark.range(10)
+    assert distinct_rows(unique, "id") is unique

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabledger.crosscheck import crosscheck_sql
 from cabledger.llm import near_duplicates, queries
+from cabledger.llm.batches import row_function
 from cabledger.llm.components import connected_components
 from cabledger.llm.minhash import MinHash
 from cabledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -102,3 +103,20 @@ def test_the_sample_documents_match_brute_force_and_sql(spark, sample_base):
     result = queries.near_duplicate_components(spark, sample_base)
     assert tuples(result) == brute_force(stored_texts(sample_base))
     assert_same_rows(result, duckdb_result(crosscheck_sql("near_duplicate_components"), sample_base))
+
+
+def test_repeated_rows_do_not_multiply_the_comparisons(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        compared.add(1)
+        return text
+
+    class CountingMinHash(MinHash):
+        def similar(self, text, other, percent):
+            return super().similar(row_function(counted, "string")(text), other, percent)
+
+    rows = [(1, prose(1, 200)), (2, prose(1, 200) + " The end.")] * 100
+    classes = near_duplicate_classes(documents(spark, rows), minhash=CountingMinHash())
+    assert tuples(classes, "doc_id", "component_id") == [(1, 1)] * 100 + [(2, 1)] * 100
+    assert compared.value == 1

@@ -113,3 +113,11 @@ def test_the_sample_documents_are_shuffled_once_and_match_brute_force(spark, sam
     result = queries.repeated_span_removal(spark, sample_base)
     assert tuples(result) == expected
     assert "ReusedExchange" in plan_of(result, "simple")
+
+
+def test_each_of_many_repeated_rows_gets_the_result_of_its_document(spark):
+    passage = prose(1, 40)
+    rows = [(1, passage), (2, passage + "!")] * 500
+    assert tuples(remove_repeated_spans(documents(spark, rows)), "doc_id", "kept") == (
+        [(1, passage.encode())] * 500 + [(2, b"!")] * 500
+    )
