@@ -1,4 +1,4 @@
-"""Detecting personal data in a text: contact details, account numbers, credentials and names."""
+"""Detecting personal data in a text: contact details, streets, account numbers, credentials and names."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import regex
 
-FEMALE, MALE, GIVEN, FAMILY = "female_name", "male_name", "given_name", "family_name"
-NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
+FEMALE, MALE, GIVEN, FAMILY, STREET = "female_name", "male_name", "given_name", "family_name", "street"
+NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY, STREET)
 
 # Common given names in Latin, Cyrillic and Greek script. Real corpora call for a longer list.
 GIVEN_NAMES = dict.fromkeys(
@@ -40,22 +40,39 @@ FEMININE_ENDINGS = {"ова": "ов", "ева": "ев", "ина": "ин", "ск
 # A group's name is the kind of entity, and it spans what is replaced. Of two that fit, the first wins.
 _FORMATS = regex.compile(
     r"""
+    (?(DEFINE)
+        (?P<key_prefix> AKIA | AIza | eyJ | gh[oprsu]_ | sk[_-] | xox[abp]- )
+        (?P<place> \p{Lu}\p{Ll}{1,30}+ (?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2} )
+    )
       (?<![\w.+%-]) (?P<email> [\w.+%-]++ @ (?:[\w-]{1,63}\.){1,8} ) \p{L}{2,24}
     | (?i: token | secret | passw(?:or)?d | (?:api|access)[_-]?key ) \w{0,20} ["']? [ \t]{0,8} [:=] [ \t]{0,8}
-      (?: ["'] | (?=[^\s"']{0,64}[0-9]) ) (?P<secret> [^\s"']{6,}+ )
-    | \b (?: AKIA | gh[oprsu]_ | sk[_-] | xox[abp]- | Bearer[ ] ) (?P<secret> [A-Za-z0-9_-]{16}[A-Za-z0-9_.-]*+ )
+      (?: ["'] | (?=[^\s"']{0,64}[0-9]) ) (?&key_prefix)? (?P<secret> [^\s"']{5,} [^\s"'.,;)\]}] )
+    | \b (?: Bearer[ ] (?&key_prefix)? | (?&key_prefix) ) (?P<secret> [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]++)*+ )
+    | :// [^\s/:@]{0,64}+ : (?P<secret> [^\s/@]++ ) @
     | (?<!\w|[0-9][.,]) (?:
           (?P<iban> [A-Z]{2} [0-9]{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? )
         | (?P<card> [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | 3[0-9]{3} [ -][0-9]{6} [ -][0-9]{5} )
         | (?P<national_id> [0-9]{3} - [0-9]{2} - [0-9]{4} )
         | (?P<ipv4> [0-9]{1,3} (?:\.[0-9]{1,3}){3} )
+        | (?P<mac> [0-9A-Fa-f]{2} (?:[:-][0-9A-Fa-f]{2}){5} ) (?![:-]+\w)
         | (?P<ipv6> [0-9A-Fa-f]{1,4} (?:::?[0-9A-Fa-f]{1,4}){2,7} )
         | (?:\+?1[ .-]?)? (?P<phone> \([0-9]{3}\)[ -]? [0-9]{3} [ .-] [0-9]{4} | [0-9]{3} [.-] [0-9]{3} [.-] [0-9]{4} )
         | \+ (?: [0-9]{1,3}[ .-] | [17] | [0-9]{2} ) (?P<phone> \(?[0-9]{1,4}\)? (?:[ .-]?[0-9]{2,4}){2,4} )
+        | 0 (?P<phone> [1-9] (?:[ .][0-9]{2}){4} | [1-9][0-9]{1,3} \)? [ /-] [0-9]{3,4} [ -]? [0-9]{3,4} )
+        | [0-9]{1,5}[A-Za-z]? [ ] (?P<street> (?&place) ) [ ] (?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St)
+        | [0-9]{1,5} ,? [ ] (?i:avenue|boulevard|chemin|rue) [ ] (?:de[ ]la[ ]|des?[ ]|du[ ])? (?P<street> (?&place) )
+        | (?i:avenida|calle|paseo) [ ] (?:de[ ]la[ ]|del?[ ])? (?P<street> (?&place) ) (?=,?[ ][0-9]{1,4}\b)
+        | (?P<street> \p{Lu}\p{Ll}{2,30}? ) [ -]? (?:[Ss]tra(?:ß|ss)e|[Ss]tr\.|allee|gasse) (?=[ ][0-9]{1,4}[a-z]?\b)
       ) (?!\w|\.[0-9])
     """,
     regex.VERBOSE,
 )
+_FORMAT_KINDS = ("email", "secret", "iban", "card", "national_id", "ipv4", "mac", "ipv6", "phone", STREET)
+# The body of a private key, which is the one entity that spans lines.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/]{16,}+(?:\r?\n *+[A-Za-z0-9+/]++)*+)"
+)
+_SHORTEST_IBAN = 15
 # Only lines with one of these characters are searched for the formats.
 _FORMAT_SIGN = re.compile(r"[0-9@=:_]")
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}\b"
@@ -93,13 +110,19 @@ def iban_digits(country: str, account: str) -> str:
 
 
 def _formatted_mentions(text: str) -> Iterator[Mention]:
+    for key in _PRIVATE_KEY.finditer(text):
+        yield Mention(*key.span(1), "secret", key[1])
     line_end = 0
     while sign := _FORMAT_SIGN.search(text, line_end):
         line_start, line_end = text.rfind("\n", 0, sign.start()) + 1, text.find("\n", sign.start()) + 1 or len(text)
         for match in _FORMATS.finditer(text, line_start, line_end):
-            kind = next(name for name, written in match.groupdict().items() if written)
-            if value := _normal_value(kind, match[kind]):
-                yield Mention(*match.span(kind), kind, value)
+            kind = next(filter(match.group, _FORMAT_KINDS))
+            start, written = match.start(kind), match[kind]
+            # What follows an account number, such as a currency, can look like more of its groups.
+            while kind == "iban" and " " in written and not _normal_value(kind, written):
+                written = written.rpartition(" ")[0]
+            if value := _normal_value(kind, written):
+                yield Mention(start, start + len(written), kind, value)
 
 
 def _normal_value(kind: str, written: str) -> str | None:
@@ -108,7 +131,7 @@ def _normal_value(kind: str, written: str) -> str | None:
     match kind:
         case "secret":
             return written if compact else None
-        case "email":
+        case "email" | "street":
             return written.lower() if compact else None
         case "ipv4":
             octets = [int(octet) for octet in written.split(".")]
@@ -116,7 +139,8 @@ def _normal_value(kind: str, written: str) -> str | None:
         case "ipv6":
             return written.lower() if _is_ipv6(written) else None
         case "iban":
-            return compact if compact[2:4] == iban_digits(compact[:2], compact[4:]) else None
+            is_account = len(compact) >= _SHORTEST_IBAN and compact[2:4] == iban_digits(compact[:2], compact[4:])
+            return compact if is_account else None
         case "card":
             # Sixteen digits count even with a wrong check digit: a mistyped number is still sensitive.
             return compact if len(compact) == 16 or compact[-1] == luhn_digit(compact[:-1]) else None

@@ -16,6 +16,7 @@ from cabledger.llm.personal_data import (
     GIVEN,
     MALE,
     NAME_KINDS,
+    STREET,
     Mention,
     iban_digits,
     luhn_digit,
@@ -27,9 +28,9 @@ _ATTEMPTS_IN_FORMAT = 8
 _ATTEMPTS_FROM_LIST = 2
 # Per script: the consonants and vowels of invented names, and their ending for each kind.
 _NAME_PARTS = {
-    "LATIN": ("bdfgklmnprstv", "aeiou", {FEMALE: "na", MALE: "ro", GIVEN: "n", FAMILY: "ton"}),
-    "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", {FEMALE: "на", MALE: "мир", GIVEN: "ша", FAMILY: "нов"}),
-    "GREEK": ("βγδζθκλμνπρτφ", "αεηιο", {FEMALE: "να", MALE: "της", GIVEN: "ν", FAMILY: "κος"}),
+    "LATIN": ("bdfgklmnprstv", "aeiou", {FEMALE: "na", MALE: "ro", GIVEN: "n", FAMILY: "ton", STREET: "l"}),
+    "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", {FEMALE: "на", MALE: "мир", GIVEN: "ша", FAMILY: "нов", STREET: "ная"}),
+    "GREEK": ("βγδζθκλμνπρτφ", "αεηιο", {FEMALE: "να", MALE: "της", GIVEN: "ν", FAMILY: "κος", STREET: "λας"}),
 }
 
 
@@ -53,6 +54,9 @@ class Surrogates:
         if kind == "card":
             digits = value[0] + _alike(value[1:-1] + "0" * extra, dice)
             return digits + luhn_digit(digits)
+        if kind == "phone":
+            # A leading 0 or 1 would read as a dialling prefix.
+            return _pick("23456789", dice) + _alike(value[1:] + "0" * extra, dice)
         if kind == "iban":
             account = _alike(value[4:] + "0" * extra, dice)
             return value[:2] + iban_digits(value[:2], account) + account
@@ -87,7 +91,7 @@ class Surrogates:
         if script not in _NAME_PARTS:
             return _alike(value + value[-1] * attempt, dice)
         consonants, vowels, endings = _NAME_PARTS[script]
-        syllables = max(2, attempt + (kind == FAMILY))
+        syllables = max(2, attempt + (kind in (FAMILY, STREET)))
         return "".join(_pick(consonants, dice) + _pick(vowels, dice) for _ in range(syllables)) + endings[kind]
 
 
