@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.money import cents
 from cabledger.operators.frames import stack_years
-from cabledger.operators.joins import join_side
+from cabledger.operators.joins import fits_broadcast, join_side
 from cabledger.operators.quantiles import LOWER_QUARTILE, UPPER_QUARTILE, value_at, with_ranks
 from cabledger.operators.trips import routed_trips
 from cabledger.operators.upsert import TRIP_IDENTITY
@@ -35,10 +35,16 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """Each refunded trip and amount with its refunds, its charges, and the refunds left over.
 
     Both are counted in one aggregate. A join would pair every copy of a refund with every copy
-    of its charge.
+    of its charge. While the hashes of all refunds fit a broadcast, they keep the charges that no
+    refund can match out of the shuffle; the result is the same either way.
     """
     total = F.col("total_amount")
-    bookings = trips.where(total != 0).groupBy(*TRIP_IDENTITY, F.abs(total).alias("amount")).agg(
+    booked = trips.where(total != 0).select(*TRIP_IDENTITY, total, F.abs(total).alias("amount"))
+    booking_hash = F.xxhash64(*TRIP_IDENTITY, "amount")
+    refunded = checkpointed(booked.where(total < 0).select(booking_hash.alias("refund_hash")).distinct())
+    if fits_broadcast(refunded):
+        booked = booked.join(F.broadcast(refunded), booking_hash == F.col("refund_hash"), "left_semi")
+    bookings = booked.groupBy(*TRIP_IDENTITY, "amount").agg(
         F.count_if(total < 0).alias("refund_rows"), F.count_if(total > 0).alias("charge_rows")
     )
     unmatched = F.expr("greatest(refund_rows - charge_rows, 0)")

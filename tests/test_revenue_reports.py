@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
+from cabledger.plans.revenue.billing import refund_matching
 from cabledger.plans.revenue.rate_codes import rate_code_report
-from tests.compare import about
+from tests.compare import about, plan_of, tuples
 from tests.samples import trip
 
 JANUARY = date(2024, 1, 1)
@@ -28,6 +29,14 @@ def test_a_charge_covers_one_refund_of_its_full_amount(report):
     assert [row[5:] for row in report("refund_matching", zone_trips=trips)] == [(7.0, 1, 0, 1), (14.0, 2, 1, 1)]
 
 
+def test_refunds_match_alike_with_and_without_a_broadcast(spark, sample_base, request):
+    filtered = refund_matching(spark, sample_base)
+    request.getfixturevalue("no_broadcast")
+    whole = refund_matching(spark, sample_base)
+    assert "LeftSemi" in plan_of(filtered) and "Broadcast" not in plan_of(whole)
+    assert tuples(filtered) == tuples(whole) != []
+
+
 def test_a_fare_on_the_fence_is_no_outlier_and_a_small_route_has_none(report):
     totals = [6.99, 7.0, 10.0, 10.0, 11.0, 11.0, 12.0, 12.0, 12.0, 15.0, 15.01, 15.01]
     trips = [trip(total_amount=total) for total in totals] + [
