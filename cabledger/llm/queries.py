@@ -57,8 +57,8 @@ def repeated_span_removal(spark: SparkSession, input_base: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, input_base: str) -> DataFrame:
-    """Per document: its text without the lines that occur earlier, and where these stood."""
-    return remove_repeated_units(_texts(spark, input_base))
+    """Per document: its text without the lines, and long parts of lines, that occur earlier, and where these stood."""
+    return remove_repeated_units(_texts(spark, input_base), passage_words=20)
 
 
 def benchmark_contamination(spark: SparkSession, input_base: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Removing lines or paragraphs that have occurred earlier in a corpus, by grouping their digests."""
+"""Removing lines or paragraphs that have occurred earlier in a corpus, by grouping their digests.
+
+A passage that is pasted into other text begins and ends inside a line, and a short one may fill
+none. To find these too, the clauses of a unit can be hashed and grouped along with it.
+"""
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -14,8 +19,9 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.batches import row_function, with_fields
 from cabledger.llm.groups import join_groups
-from cabledger.llm.spans import SPANS, without_spans
+from cabledger.llm.spans import SPANS, Span, count_touched, maximal_spans, without_spans
 from cabledger.operators.frames import spare_name
+from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
 # A unit takes the line ends after it along, so that removing it leaves no hole.
@@ -23,36 +29,47 @@ UNITS = {
     "line": re.compile(r"[^\n]+\n?"),
     "paragraph": re.compile(r"\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+\s*"),
 }
+# A clause ends at a stop with no other in the twelve characters before it. So it is too long to recur
+# by chance very often, and a passage is cut at the same places wherever it stands.
+_CLAUSE_END = re.compile(r"[,.:;!?](?<=[^,.:;!?]{12}.)\s++(?=\S)")
+_HASHED = "array<struct<digest: binary, place: bigint>>"
 _CLEANED = f"struct<text: string, n_units: bigint, n_removed: bigint, spans: {SPANS}>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 10, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 10,
+    rank: Column | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Take repeated units out of each row's ``text``; ``spans`` are their character ranges in the original.
 
     Units are equal if they are after NFKC, case folding and collapsing white space. The earliest
     occurrence stays: by ``rank`` if one is given, nulls last, then by ``doc_id`` and offset. Others
     go where they add up to ``min_words`` in a row, which spares a lone "Yes."; 1 removes them all.
-    ``n_removed`` of ``n_units`` units went. Blank units never count, and a null text stays null.
-    A row without an id neither loses units nor causes a loss. An id stands for one text: rows that
-    repeat it are one document, and each gets its result.
+    With ``passage_words``, so many words of repeated clauses in a row go too, even from a new unit.
+
+    ``n_removed`` of ``n_units`` units went, wholly or in part. Blank units never count, and a null
+    text stays null. A row without an id neither loses units nor causes a loss. An id stands for one
+    text: rows that repeat it are one document, and each gets its result.
     """
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {sorted(UNITS)}")
-    digests = row_function(partial(_digests, UNITS[unit]), "array<struct<digest: binary, start: bigint>>")
+    cutter = _Cutter(UNITS[unit], min_words, passage_words)
     ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
+    digests = row_function(cutter.digests, _HASHED)
     hashed = docs.dropna(subset="doc_id").select(*ranks, "doc_id", digests("text").alias("units"))
     units = hashed.select(*hashed.columns[:-1], F.inline("units"))
-    place = F.struct(*hashed.columns[:-1], "start")
+    order = F.struct(*hashed.columns[:-1], "place")
 
-    groups = units.groupBy("digest").agg(F.count("*").alias("n_rows"), F.min(place).alias("earliest"))
+    groups = units.groupBy("digest").agg(F.count("*").alias("n_rows"), F.min(order).alias("earliest"))
     repeated = checkpointed(groups.where("n_rows > 1"))
-    later = join_groups(units, repeated.drop("n_rows"), "digest", repeated).where(place > F.col("earliest"))
-    starts = spare_name(docs, "starts")
-    marked = docs.join(later.groupBy("doc_id").agg(F.collect_set("start").alias(starts)), "doc_id", "left")
-    cleaned = row_function(partial(_cleaned, UNITS[unit], min_words), _CLEANED)
-    return with_fields(marked, cleaned("text", starts)).drop(starts)
+    later = join_groups(units, repeated.drop("n_rows"), "digest", repeated).where(order > F.col("earliest"))
+    places = spare_name(docs, "places")
+    per_document = checkpointed(later.groupBy("doc_id").agg(F.collect_set("place").alias(places)))
+    marked = join_side(docs, per_document, ["doc_id"], "left")
+    return with_fields(marked, row_function(cutter.cleaned, _CLEANED)("text", places)).drop(places)
 
 
 def normal_words(passage: str) -> list[str]:
@@ -60,20 +77,57 @@ def normal_words(passage: str) -> list[str]:
     return unicodedata.normalize("NFKC", passage).casefold().split()
 
 
-def _units(pattern: re.Pattern, text: str | None) -> Iterator[re.Match]:
-    return (unit for unit in pattern.finditer(text or "") if not unit[0].isspace())
-
-
-def _digests(pattern: re.Pattern, text: str | None) -> list[tuple[bytes, int]]:
-    spellings = ((" ".join(normal_words(unit[0])), unit.start()) for unit in _units(pattern, text))
-    return [(xxhash.xxh3_128_digest(spelling.encode()), start) for spelling, start in spellings]
-
-
-def _cleaned(pattern: re.Pattern, min_words: int, text: str | None, starts: list[int] | None) -> tuple:
-    units, repeated, spans, n_removed = list(_units(pattern, text)), set(starts or ()), [], 0
-    for is_repeat, members in groupby(units, lambda unit: unit.start() in repeated):
-        run = list(members)
-        if is_repeat and len(text[run[0].start() : run[-1].end()].split()) >= min_words:
-            spans.append((run[0].start(), run[-1].end()))
-            n_removed += len(run)
-    return without_spans(text, spans) if spans else text, len(units), n_removed, spans
+@dataclass(frozen=True)
+class _Cutter:
+    """The work on one text. A unit's place is 2 * start and a clause's 2 * start + 1, as both may start together."""
+
+    pattern: re.Pattern
+    min_words: int
+    passage_words: int | None
+
+    def digests(self, text: str | None) -> list[tuple[bytes, int]]:
+        hashed = []
+        for start, end in self._units(text):
+            hashed.append((_digest(text[start:end]), 2 * start))
+            if self.passage_words and len(clauses := _clauses(text, start, end)) > 1:
+                hashed += [(_digest(text[first:last]), 2 * first + 1) for first, last in clauses]
+        return hashed
+
+    def cleaned(self, text: str | None, places: list[int] | None) -> tuple:
+        units, repeated = self._units(text), set(places or ())
+        if not repeated:
+            return text, len(units), 0, []
+        whole = _long_runs(text, ((2 * start in repeated, start, end) for start, end in units), self.min_words)
+        spans = maximal_spans([*whole, *self._passages(text, units, repeated)] if self.passage_words else whole)
+        return without_spans(text, spans), len(units), count_touched(units, spans), spans
+
+    def _units(self, text: str | None) -> list[Span]:
+        return [unit.span() for unit in self.pattern.finditer(text or "") if not unit[0].isspace()]
+
+    def _passages(self, text: str, units: list[Span], repeated: set[int]) -> Iterator[Span]:
+        """Long runs of repeated clauses. One that begins inside a unit leaves the line ends after it."""
+        clauses = (
+            (2 * start in repeated or 2 * first + 1 in repeated, first, last)
+            for start, end in units
+            for first, last in _clauses(text, start, end)
+        )
+        unit_starts = {start for start, _ in units}
+        for start, end in _long_runs(text, clauses, self.passage_words):
+            yield start, end if start in unit_starts else start + len(text[start:end].rstrip("\r\n"))
+
+
+def _clauses(text: str, start: int, end: int) -> list[Span]:
+    return list(pairwise([start, *(stop.end() for stop in _CLAUSE_END.finditer(text, start, end)), end]))
+
+
+def _digest(passage: str) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(normal_words(passage)).encode())
+
+
+def _long_runs(text: str, pieces: Iterable[tuple[bool, int, int]], min_words: int) -> Iterator[Span]:
+    """The runs of ``min_words`` or more that consecutive repeated ``pieces`` (is repeated, start, end) make."""
+    for is_repeated, members in groupby(pieces, itemgetter(0)):
+        if is_repeated:
+            _, starts, ends = zip(*members)
+            if len(text[starts[0] : ends[-1]].split()) >= min_words:
+                yield starts[0], ends[-1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from typing import AnyStr
 
@@ -24,6 +25,12 @@ def covered(spans: Iterable[Span]) -> int:
     return sum(end - start for start, end in spans)
 
 
+def count_touched(pieces: Iterable[Span], spans: Sequence[Span]) -> int:
+    """How many of ``pieces`` overlap one of the ascending, disjoint ``spans``."""
+    ends = [end for _, end in spans]
+    return sum((at := bisect_right(ends, start)) < len(spans) and spans[at][0] < end for start, end in pieces)
+
+
 def without_spans(text: AnyStr, spans: Sequence[Span]) -> AnyStr:
     """What is left of ``text`` around ascending, disjoint ``spans``."""
     starts, ends = [0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)]

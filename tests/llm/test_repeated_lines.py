@@ -51,6 +51,37 @@ def test_paragraphs_match_however_they_are_wrapped(spark):
         remove_repeated_units(docs, "chapter")
 
 
+def test_a_passage_pasted_into_a_line_goes_and_the_text_around_it_stays(spark):
+    passage = prose(1, 63).replace("\n", " ")
+    first_clause, rest = passage.split(". ", 1)
+    texts = {
+        1: f"Seen here first: {passage} And so it ends.",
+        2: f"Now {passage}\nThe next line is new.",
+        3: f"{passage.upper()} Only this stays.",
+        4: f"One sentence is too little. {first_clause}. So nothing goes.",
+        5: prose(2, 500),
+    }
+    found = by_id(remove_repeated_units(documents(spark, texts.items()), passage_words=20))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | {
+        2: f"Now {first_clause}. \nThe next line is new.", 3: "Only this stays."
+    }
+    assert (found[2].n_units, found[2].n_removed, texts[2][slice(*found[2].spans[0])]) == (2, 1, rest)
+    assert remove_repeated_units(documents(spark, texts.items())).where("n_removed > 0").isEmpty()
+
+
+def test_passages_add_to_the_lines_and_take_only_words_seen_before(spark, sample_base):
+    texts = stored_texts(sample_base) | dict(enumerate([*ODD_TEXTS, prose(1, 200_000), "So " + prose(1, 26)], 10**6))
+    docs = documents(spark, texts.items())
+    lines, passages = by_id(remove_repeated_units(docs)), by_id(remove_repeated_units(docs, passage_words=20))
+    assert sum(row.n_removed for row in passages.values()) > sum(row.n_removed for row in lines.values())
+    seen = set()
+    for doc_id, text in sorted(texts.items()):
+        spans = passages[doc_id].spans
+        assert all(any(start <= first and last <= end for start, end in spans) for first, last in lines[doc_id].spans)
+        seen.update((passages[doc_id].text or "").casefold().split())
+        assert all(seen.issuperset(text[start:end].casefold().split()) for start, end in spans)
+
+
 def test_the_best_rank_wins_and_ties_go_to_the_smaller_id(spark):
     docs = literal_rows(
         spark, [(1, LINE, None), (2, LINE, 9), (3, LINE, 5), (4, LINE, 5)], "doc_id int, text string, rank int"
