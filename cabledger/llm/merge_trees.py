@@ -14,9 +14,11 @@ import pandas as pd
 # Stands where a token has been merged into its left neighbour, and beyond the end of a piece.
 GONE = -1
 
-# The trees of pieces up to this length advance together, so many at a time, one merge per step.
-_LONGEST_IN_STEP = 127
-_TREES_IN_STEP = 8192
+# Trees of one width advance together, one merge per step, with about so many leaves in all.
+_LEAVES_IN_STEP = 1 << 18
+# A step costs as much as this many merges in a single tree. Fewer trees go one by one, unless they are narrow.
+_FEWEST_IN_STEP = 24
+_NARROW_WIDTH = 128
 
 
 class Merges:
@@ -29,22 +31,35 @@ class Merges:
     def apply(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Merge within each piece ``ids[bounds[i] : bounds[i + 1]]``; the places that are freed hold ``GONE``."""
         merged, starts, lengths = np.append(ids, GONE), bounds[:-1], np.diff(bounds)
-        for piece in np.flatnonzero(lengths > _LONGEST_IN_STEP):
-            places = slice(bounds[piece], bounds[piece + 1])
-            merged[places] = self._merge_one(ids[places].tolist())
-        for width in 1 << np.arange(2, _LONGEST_IN_STEP.bit_length() + 1):
+        for bits in range(2, int(lengths.max(initial=0)).bit_length() + 1):
+            width, at_once = 1 << bits, max(1, _LEAVES_IN_STEP >> bits)
             fitting = np.flatnonzero((width // 2 <= lengths) & (lengths < width))
-            for first in range(0, len(fitting), _TREES_IN_STEP):
-                pieces, columns = fitting[first : first + _TREES_IN_STEP, None], np.arange(width)
-                places = np.where(columns < lengths[pieces], starts[pieces] + columns, len(ids))
-                merged[places] = self._merge_in_step(merged[places])
+            for first in range(0, len(fitting), at_once):
+                pieces = fitting[first : first + at_once]
+                if width <= _NARROW_WIDTH or len(pieces) >= _FEWEST_IN_STEP:
+                    columns = np.arange(width)
+                    places = np.where(columns < lengths[pieces, None], starts[pieces, None] + columns, len(ids))
+                    merged[places] = self._merge_in_step(merged[places])
+                else:
+                    for start, end in zip(bounds[pieces], bounds[pieces + 1]):
+                        merged[start:end] = self._merge_one(ids[start:end], width)
         return merged[:-1]
 
-    def _merge_one(self, ids: list[int]) -> list[int]:
-        width = 1 << len(ids).bit_length()
-        idle, merged_ids = self._no_rank * width, self._merged
-        tokens, tree = [*ids, GONE], [idle] * (2 * width)
-        following, preceding = list(range(1, len(tokens) + 1)), [len(ids), *range(len(ids))]
+    def _trees(self, pieces: np.ndarray) -> np.ndarray:
+        """A tree for each row of ``pieces``, which all end in ``GONE``. Node n has the children 2n and 2n + 1."""
+        (count, width), tokens = pieces.shape, pieces.ravel()
+        trees = np.empty((count, 2 * width), np.int64)
+        trees[:, width:] = self._ranks(tokens, np.roll(tokens, -1)).reshape(pieces.shape) * width + np.arange(width)
+        for level in width >> np.arange(1, width.bit_length()):
+            below = trees[:, 2 * level : 4 * level]
+            trees[:, level : 2 * level] = np.minimum(below[:, ::2], below[:, 1::2])
+        return trees
+
+    def _merge_one(self, ids: np.ndarray, width: int) -> np.ndarray:
+        """Memory views read single elements as fast as lists do, at a quarter of their size."""
+        piece, idle = np.pad(ids.astype(np.int64), (0, width - len(ids)), constant_values=GONE), self._no_rank * width
+        tokens, tree, merged_ids = map(memoryview, (piece, self._trees(piece[None])[0], self._merged))
+        following, preceding = map(memoryview, (np.arange(1, len(ids) + 2), np.roll(np.arange(len(ids) + 1), 1)))
 
         def put(place: int, left: int, right: int) -> None:
             node, pair = width + place, _pair_key(left, right)
@@ -54,30 +69,23 @@ class Merges:
                 value = min(value, tree[node ^ 1])
                 node >>= 1
 
-        for place in range(len(ids)):
-            put(place, tokens[place], tokens[place + 1])
-        while tree[1] != idle:
+        while tree[1] < idle:
             rank, left = divmod(tree[1], width)
             right = following[left]
             before, after = preceding[left], following[right]
-            tokens[left], tokens[right] = int(merged_ids[rank]), GONE
+            tokens[left], tokens[right] = merged_ids[rank], GONE
             following[left], preceding[after] = after, left
             put(right, GONE, GONE)
             put(before, tokens[before], tokens[left])
             put(left, tokens[left], tokens[after])
-        return tokens[:-1]
+        return piece[: len(ids)]
 
     def _merge_in_step(self, pieces: np.ndarray) -> np.ndarray:
         """``_merge_one`` for each row of ``pieces``, which all end in ``GONE``. Places count through all rows."""
-        count, width = pieces.shape
+        width = pieces.shape[1]
         tokens, places = pieces.ravel().astype(np.int64), np.arange(pieces.size).reshape(pieces.shape)
         following, preceding = places.ravel() + 1, np.roll(places, 1, axis=1).ravel()
-        trees = np.empty((count, 2 * width), np.int64)
-        trees[:, width:] = self._ranks(tokens, np.roll(tokens, -1)).reshape(pieces.shape) * width + np.arange(width)
-        for level in width >> np.arange(1, width.bit_length()):
-            below = trees[:, 2 * level : 4 * level]
-            trees[:, level : 2 * level] = np.minimum(below[:, ::2], below[:, 1::2])
-        nodes, firsts = trees.ravel(), places[:, 0]
+        nodes, firsts = self._trees(tokens.reshape(pieces.shape)).ravel(), places[:, 0]
 
         def put(firsts: np.ndarray, place: np.ndarray, rank: np.ndarray | int) -> None:
             origins, node, value = 2 * firsts, width + place - firsts, rank * width + place - firsts

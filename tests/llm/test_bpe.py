@@ -52,6 +52,15 @@ def test_odd_and_long_texts_encode_as_in_the_library_and_decode_back(spark, voca
         assert coded[doc_id].decoded == (text or "")
 
 
+def test_scripts_without_spaces_encode_as_in_the_library(spark, vocabulary, tokenizer):
+    dice = np.random.default_rng(0)
+    lengths = [*dice.integers(1, 400, 300), *dice.integers(400, 5000, 5)]
+    texts = ["".join(map(chr, dice.integers(0x3041, 0x3094, length))) + "。" for length in lengths]
+    coded = by_id(bpe.encode(documents(spark, enumerate(texts)).coalesce(1), vocabulary))
+    for doc_id, expected in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert coded[doc_id].token_ids == expected.ids
+
+
 def test_every_character_is_cut_into_pieces_as_in_the_library(spark, vocabulary, tokenizer):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(f"{character}'s " for character in characters[start::16]) for start in range(16)]
