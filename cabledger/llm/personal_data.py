@@ -5,10 +5,13 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import regex
 
+from cabledger.llm.spans import Span
+
 FEMALE, MALE, GIVEN, FAMILY, STREET = "female_name", "male_name", "given_name", "family_name", "street"
 NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY, STREET)
 
@@ -37,19 +40,37 @@ TITLES = (
 # Endings of women's family names, and those of their male relatives.
 FEMININE_ENDINGS = {"ова": "ов", "ева": "ев", "ина": "ин", "ская": "ский", "ου": "ος"}
 
+# How the keys of common services begin.
+_KEY_PREFIX = r"(?:AKIA|AIza|eyJ|gh[oprsu]_|sk[_-]|xox[abp]-)"
+_PLACE = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
+
+
+class _Format(NamedTuple):
+    """A costly ``pattern``, and a cheap ``hint`` that a line must hold for it to find anything."""
+
+    hint: re.Pattern
+    pattern: str
+
+
 # A group's name is the kind of entity, and it spans what is replaced. Of two that fit, the first wins.
-_FORMATS = regex.compile(
-    r"""
-    (?(DEFINE)
-        (?P<key_prefix> AKIA | AIza | eyJ | gh[oprsu]_ | sk[_-] | xox[abp]- )
-        (?P<place> \p{Lu}\p{Ll}{1,30}+ (?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2} )
-    )
-      (?<![\w.+%-]) (?P<email> [\w.+%-]++ @ (?:[\w-]{1,63}\.){1,8} ) \p{L}{2,24}
-    | (?i: token | secret | passw(?:or)?d | (?:api|access)[_-]?key ) \w{0,20} ["']? [ \t]{0,8} [:=] [ \t]{0,8}
-      (?: ["'] | (?=[^\s"']{0,64}[0-9]) ) (?&key_prefix)? (?P<secret> [^\s"']{5,} [^\s"'.,;)\]}] )
-    | \b (?: Bearer[ ] (?&key_prefix)? | (?&key_prefix) ) (?P<secret> [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]++)*+ )
-    | :// [^\s/:@]{0,64}+ : (?P<secret> [^\s/@]++ ) @
-    | (?<!\w|[0-9][.,]) (?:
+_FORMATS = (
+    _Format(re.compile("@"), r"(?<![\w.+%-]) (?P<email> [\w.+%-]++ @ (?:[\w-]{1,63}\.){1,8} ) \p{L}{2,24}"),
+    _Format(
+        re.compile("[:=]"),
+        r"""
+        (?i: token | secret | passw(?:or)?d | (?:api|access)[_-]?key ) \w{0,20} ["']? [ \t]{0,8} [:=] [ \t]{0,8}
+        (?: ["'] | (?=[^\s"']{0,64}[0-9]) ) (?&key_prefix)? (?P<secret> [^\s"']{5,} [^\s"'.,;)\]}] )
+        """,
+    ),
+    _Format(
+        re.compile(f"Bearer |{_KEY_PREFIX}"),
+        r"\b (?:Bearer[ ] (?&key_prefix)? | (?&key_prefix)) (?P<secret> [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]++)*+ )",
+    ),
+    _Format(re.compile("://"), r":// [^\s/:@]{0,64}+ : (?P<secret> [^\s/@]++ ) @"),
+    _Format(
+        re.compile(r"[0-9](?:(?:[ ./()-]{0,2}[0-9]){6}|\.[0-9]+\.|(?<=[A-Z]{2}.)[0-9])|[:-][0-9A-Fa-f]{1,4}[:-]"),
+        r"""
+        (?<!\w|[0-9][.,]) (?:
           (?P<iban> [A-Z]{2} [0-9]{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? )
         | (?P<card> [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | 3[0-9]{3} [ -][0-9]{6} [ -][0-9]{5} )
         | (?P<national_id> [0-9]{3} - [0-9]{2} - [0-9]{4} )
@@ -59,13 +80,20 @@ _FORMATS = regex.compile(
         | (?:\+?1[ .-]?)? (?P<phone> \([0-9]{3}\)[ -]? [0-9]{3} [ .-] [0-9]{4} | [0-9]{3} [.-] [0-9]{3} [.-] [0-9]{4} )
         | \+ (?: [0-9]{1,3}[ .-] | [17] | [0-9]{2} ) (?P<phone> \(?[0-9]{1,4}\)? (?:[ .-]?[0-9]{2,4}){2,4} )
         | 0 (?P<phone> [1-9] (?:[ .][0-9]{2}){4} | [1-9][0-9]{1,3} \)? [ /-] [0-9]{3,4} [ -]? [0-9]{3,4} )
-        | [0-9]{1,5}[A-Za-z]? [ ] (?P<street> (?&place) ) [ ] (?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St)
+        ) (?!\w|\.[0-9])
+        """,
+    ),
+    _Format(
+        re.compile(r" (?:Ave|Blvd|Lane|Road|Rd|St)|tra[ßs]|tr\.|allee|gasse|(?i:aven|boulev|chemin|rue |calle|paseo)"),
+        r"""
+        (?<!\w|[0-9][.,]) (?:
+          [0-9]{1,5}[A-Za-z]? [ ] (?P<street> (?&place) ) [ ] (?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St)
         | [0-9]{1,5} ,? [ ] (?i:avenue|boulevard|chemin|rue) [ ] (?:de[ ]la[ ]|des?[ ]|du[ ])? (?P<street> (?&place) )
         | (?i:avenida|calle|paseo) [ ] (?:de[ ]la[ ]|del?[ ])? (?P<street> (?&place) ) (?=,?[ ][0-9]{1,4}\b)
         | (?P<street> \p{Lu}\p{Ll}{2,30}? ) [ -]? (?:[Ss]tra(?:ß|ss)e|[Ss]tr\.|allee|gasse) (?=[ ][0-9]{1,4}[a-z]?\b)
-      ) (?!\w|\.[0-9])
-    """,
-    regex.VERBOSE,
+        ) (?!\w|\.[0-9])
+        """,
+    ),
 )
 _FORMAT_KINDS = ("email", "secret", "iban", "card", "national_id", "ipv4", "mac", "ipv6", "phone", STREET)
 # The body of a private key, which is the one entity that spans lines.
@@ -73,8 +101,9 @@ _PRIVATE_KEY = re.compile(
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/]{16,}+(?:\r?\n *+[A-Za-z0-9+/]++)*+)"
 )
 _SHORTEST_IBAN = 15
-# Only lines with one of these characters are searched for the formats.
-_FORMAT_SIGN = re.compile(r"[0-9@=:_]")
+# Every format holds one of these characters, or else begins with one of these words.
+_SIGNS = "0123456789@=:_-"
+_SIGN_WORDS = ("AKIA", "AIza", "Bearer", "eyJ")
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}\b"
 _CAPITALISED_RUN = regex.compile(rf"\p{{Lu}}(?<!\w.)\p{{Ll}}++(?=(\.)? ({_NAME})(?: ({_NAME}))?)")
 _CAPITALISED_WORD = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}+\b)")
@@ -112,11 +141,10 @@ def iban_digits(country: str, account: str) -> str:
 def _formatted_mentions(text: str) -> Iterator[Mention]:
     for key in _PRIVATE_KEY.finditer(text):
         yield Mention(*key.span(1), "secret", key[1])
-    line_end = 0
-    while sign := _FORMAT_SIGN.search(text, line_end):
-        line_start, line_end = text.rfind("\n", 0, sign.start()) + 1, text.find("\n", sign.start()) + 1 or len(text)
-        for match in _FORMATS.finditer(text, line_start, line_end):
-            kind = next(filter(match.group, _FORMAT_KINDS))
+    for line in _lines_with_signs(text):
+        formats = tuple(format_.pattern for format_ in _FORMATS if format_.hint.search(text, *line))
+        for match in _any_of(formats).finditer(text, *line) if formats else ():
+            kind = next(filter(match.groupdict().get, _FORMAT_KINDS))
             start, written = match.start(kind), match[kind]
             # What follows an account number, such as a currency, can look like more of its groups.
             while kind == "iban" and " " in written and not _normal_value(kind, written):
@@ -125,6 +153,22 @@ def _formatted_mentions(text: str) -> Iterator[Mention]:
                 yield Mention(start, start + len(written), kind, value)
 
 
+def _lines_with_signs(text: str) -> list[Span]:
+    lines = set()
+    for sign in (*_SIGNS, *_SIGN_WORDS):
+        end = 0
+        while (found := text.find(sign, end)) >= 0:
+            end = text.find("\n", found) + 1 or len(text)
+            lines.add((text.rfind("\n", 0, found) + 1, end))
+    return sorted(lines)
+
+
+@cache
+def _any_of(patterns: tuple[str, ...]) -> regex.Pattern:
+    shared = f"(?(DEFINE)(?P<key_prefix>{_KEY_PREFIX})(?P<place>{_PLACE}))"
+    return regex.compile(f"(?:{'|'.join(patterns)}){shared}", regex.VERBOSE)
+
+
 def _normal_value(kind: str, written: str) -> str | None:
     """The value behind a spelling, or None if it only looks like one of its ``kind``."""
     compact = "".join(filter(str.isalnum, written)).lower()
