@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.robust_covariance import chi_squared_quantile, fit_estimates, squared_distance
 from cabledger.llm.text_statistics import COUNTS, shape_statistics, with_counts
-from cabledger.operators.frames import spare_name
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
@@ -54,32 +53,44 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     against the corpus. If even that has too few, ``distance`` is null and they are kept. Repeated
     rows get the same verdict, ids play no part, and other columns are ignored.
     """
-    return _verdicts(docs, rules).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
+    described = checkpointed(_described(docs, F.col("doc_id"), rules))
+    judged = _judged(described, _estimates(described, rules), rules)
+    return judged.select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    content = spare_name(docs, "content")
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select(F.col("content").alias(content)).distinct()
-    return join_side(docs.withColumn(content, _content()), checkpointed(rejected), [content], "left_anti").drop(content)
+    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged.
+
+    Texts are counted once to fit and once more to filter. So they meet one estimate per source,
+    and not a list of verdicts that grows with the corpus.
+    """
+    estimates = _estimates(checkpointed(_described(docs, F.col("doc_id"), rules)), rules)
+    return _judged(_described(docs, F.struct("*").alias("row"), rules), estimates, rules).where("kept").select("row.*")
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    statistics, dimensions = shape_statistics(), len(TOLERANCES)
-    counted = with_counts(docs.select("doc_id", "lang", "source", "text", _content().alias("content"))).drop("text")
+def _described(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """Each row's ``carried`` column, ``lang``, ``source``, counts, ``base_failed`` and ``vector`` of statistics."""
+    statistics = shape_statistics()
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    described = checkpointed(counted.withColumns({
+    return with_counts(docs.select(carried, "lang", "source", "text")).drop("text").withColumns({
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
         "vector": F.array(*(statistics[name] / tolerance for name, tolerance in TOLERANCES.items())),
-    }))
+    })
+
+
+def _estimates(described: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``lang`` and ``source`` that has a pool, that pool's estimate."""
     eligible = described.where(~F.col("base_failed"))
     chosen = checkpointed(_narrowest_pools(eligible, rules.min_pool))
     memberships = eligible.select(F.explode(_pools()).alias("pool"), "vector")
     points = join_side(memberships, chosen.select("pool").distinct(), ["pool"], "left_semi")
-    estimates = checkpointed(join_side(chosen, fit_estimates(points, dimensions, rules.support), ["pool"]))
+    return checkpointed(join_side(chosen, fit_estimates(points, len(TOLERANCES), rules.support), ["pool"]))
+
+
+def _judged(described: DataFrame, estimates: DataFrame, rules: QualityRules) -> DataFrame:
     measured = join_side(described, estimates, ["lang", "source"], "left")
-    measured = measured.withColumn("distance", F.sqrt(squared_distance(dimensions)))
-    is_typical = F.zeroifnull("distance") <= chi_squared_quantile(rules.confidence, dimensions) ** 0.5
+    measured = measured.withColumn("distance", F.sqrt(squared_distance(len(TOLERANCES))))
+    is_typical = F.zeroifnull("distance") <= chi_squared_quantile(rules.confidence, len(TOLERANCES)) ** 0.5
     return measured.withColumn("kept", ~F.col("base_failed") & is_typical)
 
 
@@ -96,8 +107,3 @@ def _pools() -> Column:
     """The pools that a row lies in: its source within its language, its language, and the corpus."""
     scopes = (F.array("lang", "source"), F.array("lang"))
     return F.array(*(F.xxhash64(F.to_json(scope)) for scope in scopes), F.lit(0).cast("long"))
-
-
-def _content() -> Column:
-    """A digest of everything in a row that its verdict depends on."""
-    return F.unhex(F.md5(F.to_json(F.array("lang", "source", F.md5("text")))))
