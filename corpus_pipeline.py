@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_base: str | None = None) -> Dat
 
 
 def _with_new_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Take only ``text`` from ``rewrite``. The other columns travel in a struct, where no name can clash."""
-    rewritten = rewrite(docs.select(F.struct("*").dropFields("text").alias("others"), "text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return rewritten.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+    """Take only ``text`` from ``rewrite``. The other columns travel under their numbers, so no name can clash."""
+    names = ["text" if name.lower() == "text" else f"column_{at}" for at, name in enumerate(docs.columns)]
+    rewritten = rewrite(docs.toDF(*names)).select(names).toDF(*docs.columns)
+    return rewritten.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rewritten
