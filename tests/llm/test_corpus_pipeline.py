@@ -57,3 +57,9 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, input_base,
     assert len(result.collect()) == n_kept
     assert name == "tokens" or result.dtypes == docs.dtypes
     assert stage(spark, literal_rows(spark, [], DOCUMENTS), input_base).collect() == []
+
+
+@pytest.mark.parametrize("name", ["decontamination", "personal_data"])
+def test_a_stage_that_rewrites_needs_no_column_but_the_text(spark, input_base, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, literal_rows(spark, [("Plain.",)], "Text string"), input_base)
+    assert (result.columns, tuples(result)) == (["Text"], [("Plain.",)])
