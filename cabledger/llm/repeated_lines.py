@@ -39,15 +39,15 @@ _CLEANED = f"struct<text: string, n_units: bigint, n_removed: bigint, spans: {SP
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = 10,
+    min_words: int = 1,
     rank: Column | None = None,
     passage_words: int | None = None,
 ) -> DataFrame:
     """Take repeated units out of each row's ``text``; ``spans`` are their character ranges in the original.
 
     Units are equal if they are after NFKC, case folding and collapsing white space. The earliest
-    occurrence stays: by ``rank`` if one is given, nulls last, then by ``doc_id`` and offset. Others
-    go where they add up to ``min_words`` in a row, which spares a lone "Yes."; 1 removes them all.
+    occurrence stays: by ``rank`` if one is given, nulls last, then by ``doc_id`` and offset. All
+    others go, unless ``min_words`` is raised: then only where they add up to so many words in a row.
     With ``passage_words``, so many words of repeated clauses in a row go too, even from a new unit.
 
     ``n_removed`` of ``n_units`` units went, wholly or in part. Blank units never count, and a null
@@ -63,11 +63,17 @@ def remove_repeated_units(
     units = hashed.select(*hashed.columns[:-1], F.inline("units"))
     order = F.struct(*hashed.columns[:-1], "place")
 
-    groups = units.groupBy("digest").agg(F.count("*").alias("n_rows"), F.min(order).alias("earliest"))
+    groups = units.groupBy("digest").agg(
+        F.count("*").alias("n_rows"),
+        F.min(order).alias("earliest"),
+        F.min(F.when(F.col("place") % 2 == 0, order)).alias("earliest_unit"),
+    )
     repeated = checkpointed(groups.where("n_rows > 1"))
     later = join_groups(units, repeated.drop("n_rows"), "digest", repeated).where(order > F.col("earliest"))
+    # A unit whose words came before only as a clause is still the first of its kind, so it counts as a clause.
+    place = F.when(order == F.col("earliest_unit"), F.col("place") + 1).otherwise(F.col("place"))
     places = spare_name(docs, "places")
-    per_document = checkpointed(later.groupBy("doc_id").agg(F.collect_set("place").alias(places)))
+    per_document = checkpointed(later.groupBy("doc_id").agg(F.collect_set(place).alias(places)))
     marked = join_side(docs, per_document, ["doc_id"], "left")
     return with_fields(marked, row_function(cutter.cleaned, _CLEANED)("text", places)).drop(places)
 

@@ -1,14 +1,20 @@
 """Repeated lines and paragraphs go, and their first occurrence stays."""
 
+import re
+import unicodedata
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger.llm import queries
 from cabledger.llm.repeated_lines import remove_repeated_units
-from cabledger.sources.tables import literal_rows
+from cabledger.sources.tables import literal_rows, table_path
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashes
 
 LINE = "The first line has ten words in it, no more."
+STOPS = set(",.:;!?")
 
 
 def test_every_later_line_goes_as_by_brute_force(spark, sample_base):
@@ -26,19 +32,58 @@ def test_every_later_line_goes_as_by_brute_force(spark, sample_base):
         assert len(text or "") - len(found[doc_id].text or "") == sum(end - start for start, end in found[doc_id].spans)
 
 
+def plain_clauses(text, start, end):
+    cuts = [
+        end - len(text[at + 1 : end].lstrip())
+        for at in range(max(start, 12), end)
+        if text[at] in STOPS and STOPS.isdisjoint(text[at - 12 : at]) and re.match(r"\s+\S", text[at + 1 : end])
+    ]
+    return [text[first:last] for first, last in zip([start, *cuts], [*cuts, end])]
+
+
+def test_the_query_takes_every_later_line_and_passage_as_by_brute_force(spark, sample_base):
+    def words(piece):
+        return tuple(unicodedata.normalize("NFKC", piece).casefold().split())
+
+    found = by_id(queries.repeated_line_removal(spark, sample_base))
+    lines, pieces = set(), set()
+    for doc_id, text in sorted(stored_texts(sample_base).items()):
+        marked, kept = [], []
+        for line in re.finditer(r"(?m)^.*\S.*\n?", text or ""):
+            is_later = words(line[0]) in lines
+            for clause in plain_clauses(text, *line.span()):
+                marked.append((is_later or words(clause) in pieces, is_later, clause))
+                pieces.add(words(clause))
+            lines.add(words(line[0]))
+            pieces.add(words(line[0]))
+        for is_repeated, members in groupby(marked, lambda member: member[0]):
+            run = list(members)
+            if not is_repeated or sum(len(clause.split()) for *_, clause in run) < 20:
+                kept += [clause for _, is_later, clause in run if not is_later]
+        assert (found[doc_id].text or "").split() == "".join(kept).split()
+
+
+def test_the_query_keeps_a_short_line_once_even_if_a_clause_came_first(spark, tmp_path):
+    texts = {1: "Here is the whole story. Read more", 2: "A\nRead more\nB", 3: "C\nread  MORE\nD\nYes.", 4: "Yes.\nE"}
+    documents(spark, texts.items()).write.parquet(table_path(str(tmp_path), "documents"))
+    found = dict(tuples(queries.repeated_line_removal(spark, str(tmp_path)), "doc_id", "text"))
+    assert found == texts | {3: "C\nD\nYes.", 4: "E"}
+
+
 def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
     respelled = "  THE ﬁrst   line has ten words in it, no more.\r\n"
-    found = by_id(
-        remove_repeated_units(documents(spark, [(1, f"Yes.\n{LINE}\n{LINE}"), (2, f"Yes.\n😀\n{respelled}End")]))
-    )
+    docs = documents(spark, [(1, f"Yes.\n{LINE}\n{LINE}"), (2, f"Yes.\n😀\n{respelled}End")])
+    found = by_id(remove_repeated_units(docs))
     assert (found[1].text, found[1].n_units, found[1].n_removed) == (f"Yes.\n{LINE}\n", 3, 1)
-    assert (found[2].text, found[2].spans[0][:]) == ("Yes.\n😀\nEnd", (7, 7 + len(respelled)))
+    assert (found[2].text, [span[:] for span in found[2].spans]) == ("😀\nEnd", [(0, 5), (7, 7 + len(respelled))])
+    spared = by_id(remove_repeated_units(docs, min_words=10))
+    assert (spared[2].text, spared[2].spans[0][:]) == ("Yes.\n😀\nEnd", (7, 7 + len(respelled)))
 
 
 def test_a_run_of_short_lines_counts_as_a_whole(spark):
     poem = LINE.replace(" ", "\n")
     assert tuples(
-        remove_repeated_units(documents(spark, [(1, poem), (2, f"New\n{poem}")])), "text"
+        remove_repeated_units(documents(spark, [(1, poem), (2, f"New\n{poem}")]), min_words=10), "text"
     ) == [("New\n",), (poem,)]
 
 
