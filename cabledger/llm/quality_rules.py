@@ -12,7 +12,8 @@ from cabledger.llm.text_statistics import COUNTS, shape_statistics, with_counts
 from cabledger.operators.joins import join_side
 from cabledger.sources.workspace import checkpointed
 
-# For each shape statistic, a difference that is unremarkable even in a source where it never varies.
+# For each shape statistic, a difference that is unremarkable in a source where it hardly ever varies.
+# Where it does vary, the spread that is fitted to the source takes its place.
 TOLERANCES = {
     "word_length": 0.15,
     "symbols": 0.04,
@@ -22,6 +23,10 @@ TOLERANCES = {
     "repeated_lines": 0.15,
     "repeated_words": 0.15,
 }
+# A core favours long texts, whose ratios are steady. Below this length, chance widens the fitted variance.
+_STEADY_WORDS = 500
+# One number or repeated line weighs most in a short text. Between these lengths, a tolerance's variance falls.
+_TOLERANCE_WORDS = (100, 200)
 
 
 @dataclass(frozen=True)
@@ -89,11 +94,25 @@ def _estimates(described: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _judged(described: DataFrame, estimates: DataFrame, rules: QualityRules) -> DataFrame:
     measured = join_side(described, estimates, ["lang", "source"], "left")
+    measured = measured.withColumn("vector", _weighed_by_length())
     measured = measured.withColumn("distance", F.sqrt(squared_distance(len(TOLERANCES))))
     is_typical = F.zeroifnull("distance") <= chi_squared_quantile(rules.confidence, len(TOLERANCES)) ** 0.5
     return measured.withColumn("kept", ~F.col("base_failed") & is_typical)
 
 
+def _weighed_by_length() -> Column:
+    """``vector`` with its offsets from ``centre`` scaled, as the variance of a ratio is inverse to a text's length."""
+    short, long = _TOLERANCE_WORDS
+    fitted = F.least("n_words", F.lit(_STEADY_WORDS)) / _STEADY_WORDS
+    floored = F.greatest(F.least("n_words", F.lit(long)), F.lit(short)) / short
+
+    def weighed(value: Column, at: Column) -> Column:
+        centre = F.col("centre")[at]
+        return centre + (value - centre) * F.sqrt(F.when(F.col("floored")[at], floored).otherwise(fitted))
+
+    return F.transform("vector", weighed)
+
+
 def _narrowest_pools(eligible: DataFrame, min_pool: int) -> DataFrame:
     """For each ``lang`` and ``source``, the first of its pools that is large enough."""
     sources = checkpointed(eligible.groupBy("lang", "source").count())

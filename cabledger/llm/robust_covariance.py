@@ -2,9 +2,9 @@
 
 The estimate is the mean and scatter of the core: the share of a group's points whose scatter has
 the least determinant. Concentration steps (Rousseeuw and Van Driessen, 1999) find it by taking the
-points nearest to the current estimate again and again. The identity is added to every scatter, as
-in the regularised MCD, so that a coordinate that is constant in the core does no harm; scale the
-coordinates so that a difference of 1 is unremarkable.
+points nearest to the current estimate again and again. A small ridge keeps every scatter invertible,
+as in the regularised MCD. Only a coordinate that is about constant in the core, so that its spread
+cannot be fitted, gets a variance of 1; scale each so that a difference of 1 is then unremarkable.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from cabledger.sources.workspace import checkpointed
 START_POINTS = 2000
 
 _RANDOM_STARTS = 4
+_RIDGE = 0.15**2
+_CONSTANT_VARIANCE = 1e-3
 _LEAST_GAIN = 5e-3
 _SHELLS_PER_LOG = 64
 _ESTIMATE = (
@@ -37,7 +39,8 @@ def fit_estimates(points: DataFrame, dimensions: int, support: float) -> DataFra
 
     Equal vectors of a pool count once, so a mass of copies cannot pose as the core. Each step sums
     moments per thin shell of distance in Spark, so a task sees a few hundred rows of a pool at most.
-    A pool stops once its determinant no longer falls, and the determinant cannot fall below 1.
+    A pool stops once its determinant no longer falls, and the ridge bounds the determinant from below.
+    ``floored`` tells for each coordinate whether it is about constant, and so has a variance of 1.
     """
     points = checkpointed(points.select("pool", "vector").distinct())
     steps = [checkpointed(_starts(points, support))]
@@ -46,11 +49,13 @@ def fit_estimates(points: DataFrame, dimensions: int, support: float) -> DataFra
     # The core of normal data is narrower than the whole by this factor.
     widening = support / chi_squared_cdf(chi_squared_quantile(support, dimensions), dimensions + 2)
 
-    @F.pandas_udf("array<double>")
-    def inverse(scatters: pd.Series) -> pd.Series:
-        return scatters.map(lambda scatter: _inverse(widening * scatter.reshape(dimensions, -1)).ravel())
+    @F.pandas_udf("inverse array<double>, floored array<boolean>")
+    def spread(centres: pd.Series, scatters: pd.Series) -> pd.DataFrame:
+        covariances = (widening * scatter.reshape(dimensions, -1) for scatter in scatters)
+        return pd.DataFrame(map(_floored_inverse, centres, covariances), columns=["inverse", "floored"])
 
-    return checkpointed(stack(steps).where("settled").select("pool", "centre", inverse("scatter").alias("inverse")))
+    fitted = stack(steps).where("settled").withColumn("spread", spread("centre", "scatter"))
+    return checkpointed(fitted.select("pool", "centre", "spread.*"))
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -136,9 +141,17 @@ def _estimate(
     return pd.DataFrame([(pool, centre, scatter.ravel(), _inverse(scatter).ravel(), log_det, settled)])
 
 
+def _floored_inverse(centre: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    variances = np.diag(covariance)
+    # A coordinate that is 0 in most of the core has a mean below its deviation, which a few stray points set.
+    about_constant = (variances < _CONSTANT_VARIANCE) | (centre**2 < variances)
+    lift = about_constant * np.maximum(1 - _RIDGE - variances, 0)
+    return _inverse(covariance + np.diag(lift)).ravel(), lift > 0
+
+
 def _inverse(scatter: np.ndarray) -> np.ndarray:
-    return np.linalg.inv(scatter + np.eye(len(scatter)))
+    return np.linalg.inv(scatter + _RIDGE * np.eye(len(scatter)))
 
 
 def _log_det(scatter: np.ndarray) -> float:
-    return np.linalg.slogdet(scatter + np.eye(len(scatter)))[1]
+    return np.linalg.slogdet(scatter + _RIDGE * np.eye(len(scatter)))[1]

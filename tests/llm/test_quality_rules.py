@@ -56,7 +56,7 @@ def test_steps_over_all_points_find_the_core_despite_outliers_and_copies(spark,
     spoilt = [*clean, *dice.normal([80, -80], 5, (2000, 2)), *[np.array([-90.0, 90.0])] * 9000]
     rows = [(1, list(point)) for point in clean] + [(2, list(point)) for point in spoilt] + [(3, [7.0, 7.0])]
     estimates = tuples(fit_estimates(literal_rows(spark, rows, "pool bigint, vector array<double>"), 2, 0.6))
-    np.testing.assert_allclose([centre for _, centre, _ in estimates], [[5, -5], [5, -5], [7, 7]], atol=1.5)
+    np.testing.assert_allclose([centre for _, centre, *_ in estimates], [[5, -5], [5, -5], [7, 7]], atol=1.5)
     np.testing.assert_allclose(np.linalg.inv(np.reshape(estimates[0][2], (2, 2))), covariance, rtol=0.25)
 
 
@@ -73,6 +73,28 @@ def test_a_document_is_judged_among_its_own_source_or_else_its_language(spark):
     ]
 
 
+def test_mild_junk_goes_from_a_source_of_prose_and_short_clean_texts_stay(spark):
+    clean = {n: prose(n, 50 + 7 * n) for n in range(100)}
+    # Made up for the test: prose with a year, then words run together, words torn apart and a third of digits.
+    clean[100] = f"{prose(100, 60)} In 1984."
+    junk = {
+        200: re.sub(r" (\S+ \S+ \S+)", r"\1", prose(200, 600)),
+        201: re.sub(r"(\w{5})(?=\w)", r"\1 ", prose(201, 600)),
+        202: re.sub(r"(\S\s*\S\s*)[a-z]", r"\g<1>7", prose(202, 300)),
+    }
+    docs = literal_rows(spark, [(n, text, "en", "books") for n, text in (clean | junk).items()], SOURCED)
+    assert tuples(judge_quality(docs).where("NOT kept"), "doc_id", "base_failed") == [(n, False) for n in junk]
+    assert tuples(keep_quality(docs), "doc_id") == [(n,) for n in clean]
+
+
+def test_only_coordinates_that_are_about_constant_get_a_floor(spark):
+    rows = [(1, [float(value), 3.0, 0.2 * (n % 4 == 0)]) for n, value in enumerate(np.linspace(9.5, 10.5, 200))]
+    estimate = fit_estimates(literal_rows(spark, rows, "pool bigint, vector array<double>"), 3, 0.9).first()
+    variances = np.diag(np.linalg.inv(np.reshape(estimate.inverse, (3, 3))))
+    np.testing.assert_allclose(variances, [1 / 12, 1, 1], atol=0.03)
+    assert estimate.floored == [False, True, True]
+
+
 def test_few_documents_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     good = [(1, prose(1, 50), "en", "a"), (1, prose(1, 50), "en", "a"), (None, prose(2, 50), None, None)]
     docs = with_clashes(
