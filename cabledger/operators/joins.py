@@ -49,7 +49,8 @@ def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str =
     """
     if fits_broadcast(side):
         return _null_safe_join(rows, F.broadcast(side), keys, how)
-    return salted_join(rows, side, keys, how)
+    # Left to choose, Spark may still broadcast the side: its estimate misses the rows that an explode adds.
+    return salted_join(rows, side, keys, how, "merge")
 
 
 def salted_join(

@@ -34,6 +34,14 @@ def test_null_matches_null_in_every_kind_of_join(spark, request, how, side_fits,
     assert tuples(joined) == in_order(by_nested_loops(side, how))
 
 
+def test_a_side_measured_as_too_large_is_not_broadcast_on_sparks_lower_estimate(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    side = spark.range(1).select(F.explode(F.sequence("id", F.lit(999))).alias("key"))
+    joined = join_side(spark.range(2000).toDF("key"), side, ["key"])
+    assert tuples(joined) == [(key,) for key in range(1000)]
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_identical_rows_are_spread_over_the_join_tasks(spark, no_broadcast, configure):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(0, 24_000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
