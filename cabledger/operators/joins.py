@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabledger.operators.frames import spare_name
@@ -14,16 +15,14 @@ JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 # Keys with more than this share of the rows are spread over many tasks.
 _HOT_KEY_SHARE = 0.002
-# Salts are hashed to tasks, so it takes several per task to load them evenly.
-_SALTS_PER_TASK = 8
+# A shuffled join gets enough tasks that each has about this much to hold, or less.
+_ROWS_PER_TASK = 500_000
+_SIDE_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Measure plain columns and lists of numbers: eight bytes per value plus its text, against the broadcast limit."""
-    texts = (F.octet_length(name) for name, data_type in side.dtypes if data_type in ("string", "binary"))
-    lists = (8 * F.array_size(name) for name, data_type in side.dtypes if data_type.startswith("array"))
-    row_bytes = sum(map(F.zeroifnull, [*texts, *lists]), F.lit(8 * (len(side.columns) + 1)))
-    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    """Measure ``side`` against the broadcast limit."""
+    return _measured_bytes(side) <= BROADCAST_LIMIT_BYTES
 
 
 def with_strategy(side: DataFrame, strategy: str | None) -> DataFrame:
@@ -47,29 +46,56 @@ def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str =
     larger one the hot keys of ``rows`` are salted. ``side`` is computed twice, once to measure it,
     so checkpoint one that is costly.
     """
-    if fits_broadcast(side):
+    side_bytes = _measured_bytes(side)
+    if side_bytes <= BROADCAST_LIMIT_BYTES:
         return _null_safe_join(rows, F.broadcast(side), keys, how)
     # Left to choose, Spark may still broadcast the side: its estimate misses the rows that an explode adds.
-    return salted_join(rows, side, keys, how, "merge")
+    return salted_join(rows, side, keys, how, "merge", min_tasks=math.ceil(side_bytes / _SIDE_BYTES_PER_TASK))
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
+    spread_by: Sequence[str] = (),
+    min_tasks: int = 1,
 ) -> DataFrame:
-    """Find the hot keys in one pass, split their rows by a salt, and copy their side rows to every salt."""
+    """Find the hot keys in one pass, split their rows by a salt, and copy their side rows to every salt.
+
+    The salt is the number of a row's task, and the tasks grow in number with the rows. Spark would size
+    them by compressed bytes, and so put a hot key's rows, which compress to almost nothing, together again.
+    The columns ``spread_by`` split even those rows of a hot key that arrive in one partition.
+    """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seen = Observation()
+    hashes = rows.select(key_hash.alias("key")).observe(seen, F.count("*").alias("rows"))
+    is_hot = key_hash.isin(hashes.freqItems(["key"], _HOT_KEY_SHARE).first()[0])
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, min_tasks, math.ceil(seen.get["rows"] / _ROWS_PER_TASK))
     salt = spare_name(rows, "_salt")
+    own_task = F.pmod(key_hash, F.lit(tasks)).cast("int")
     # The partition id also tells identical rows apart, and a retried task draws the same one.
-    spread = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = side.withColumn(salt, F.explode(every_salt))
-    return _null_safe_join(spread, with_strategy(copied, strategy), [*keys, salt], how).drop(salt)
+    any_task = (F.pmod(F.hash(*keys, *spread_by), F.lit(tasks)) + F.spark_partition_id()) % tasks
+    spread = rows.withColumn(salt, F.when(is_hot, any_task).otherwise(own_task)).repartitionById(tasks, salt)
+    its_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
+    copied = side.withColumn(salt, F.explode(its_tasks)).repartitionById(tasks, salt)
+    return _null_safe_join(spread, with_strategy(copied, strategy), [*keys, salt], how, never_null=[salt]).drop(salt)
 
 
-def _null_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _measured_bytes(side: DataFrame) -> int:
+    """The size of plain columns and lists of numbers: eight bytes per value plus its text."""
+    texts = (F.octet_length(name) for name, data_type in side.dtypes if data_type in ("string", "binary"))
+    lists = (8 * F.array_size(name) for name, data_type in side.dtypes if data_type.startswith("array"))
+    row_bytes = sum(map(F.zeroifnull, [*texts, *lists]), F.lit(8 * (len(side.columns) + 1)))
+    return side.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _null_safe_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, never_null: Sequence[str] = ()
+) -> DataFrame:
+    """Keys that are ``never_null`` are compared plainly, so that sides dealt by them are not shuffled again."""
     side_keys = {key: spare_name(rows, f"_side_{key}") for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in side_keys.items()))
-    return rows.join(side.withColumnsRenamed(side_keys), same_key, how).drop(*side_keys.values())
+    equal = (f"`{key}` {'=' if key in never_null else '<=>'} `{other}`" for key, other in side_keys.items())
+    return rows.join(side.withColumnsRenamed(side_keys), F.expr(" AND ".join(equal)), how).drop(*side_keys.values())

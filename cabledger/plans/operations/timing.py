@@ -109,10 +109,12 @@ def joined_then_counted(trips: DataFrame, lookup: DataFrame, strategy: str) -> D
 
     One code holds most trips, so the strategies that shuffle have to find and split it.
     """
-    codes, names = paid_trips(trips).select("ratecodeid").dropna(), zone_labels(lookup, "ratecodeid")
+    measures = ("trip_distance", "fare_amount")
+    codes = paid_trips(trips).where("ratecodeid IS NOT NULL").select("ratecodeid", *measures)
+    names = zone_labels(lookup, "ratecodeid")
     if strategy == "broadcast":
         return trips_per(codes.join(with_strategy(names, strategy), "ratecodeid"), "zone_name")
-    return trips_per(salted_join(codes, names, ["ratecodeid"], strategy=strategy), "zone_name")
+    return trips_per(salted_join(codes, names, ["ratecodeid"], strategy=strategy, spread_by=measures), "zone_name")
 
 
 def _busiest_hours_comparison(trips: DataFrame) -> Comparison:

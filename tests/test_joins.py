@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabledger.operators import joins
-from cabledger.operators.joins import fits_broadcast, join_side, with_strategy
+from cabledger.operators.joins import fits_broadcast, join_side, salted_join, with_strategy
 from cabledger.plans.demand.places import trips_by_zone_name
 from cabledger.sources.tables import literal_rows
 from tests.compare import assert_same_rows, in_order, plan_of, tuples
@@ -51,6 +51,39 @@ def test_identical_rows_are_spread_over_the_join_tasks(spark, no_broadcast, conf
     assert max(task_rows) < 1.2 * 24_000 / 8
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("strategy", ["merge", "shuffle_hash"])
+def test_a_hot_key_that_compresses_well_stays_spread(spark, strategy):
+    rows = spark.range(0, 24_000, 1, 8).selectExpr("id DIV 24000 AS key")
+    joined = salted_join(rows, spark.range(3).toDF("key"), ["key"], strategy=strategy)
+    assert rows_per_task(joined) == [3000] * 8
+    assert plan_of(joined, "simple").count("Exchange") == 2
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_more_rows_in_one_partition_make_more_tasks_and_no_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 1000)
+    rows = spark.range(0, size, 1, 1).selectExpr(f"id DIV {size} AS key", "id")
+    joined = salted_join(rows, spark.range(3).toDF("key"), ["key"], strategy="merge", spread_by=["id"])
+    task_rows = rows_per_task(joined)
+    assert sum(task_rows) == size and max(task_rows) < 1200
+
+
+def test_a_large_side_makes_more_tasks_too(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "_SIDE_BYTES_PER_TASK", 16_000)
+    joined = join_side(spark.range(1000).toDF("key"), spark.range(20_000).toDF("key"), ["key"])
+    assert len(rows_per_task(joined)) == 20
+
+
+def test_a_salted_join_takes_no_rows_and_its_own_result(spark, no_broadcast):
+    keys = spark.range(3).toDF("key")
+    for nothing in (keys.where("false"), keys.distinct().where("key > 5"), literal_rows(spark, [], "key bigint")):
+        assert join_side(join_side(nothing, keys, ["key"]), keys, ["key"]).collect() == []
+
+
 @pytest.mark.parametrize("unit", ["x" * 8, [0.5]], ids=["text", "list"])
 def test_texts_and_lists_count_towards_the_broadcast_limit(spark, monkeypatch, unit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
