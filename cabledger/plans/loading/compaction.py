@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import date_of, month_start
+from cabledger.operators.ordering import GroupSize, ordered_ranges
 from cabledger.operators.upsert import never_corrected
-from cabledger.session import many_folders
+from cabledger.session import many_folders, settings_applied
 from cabledger.sources.inventory import list_files
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, PICKUP, ZONE
 from cabledger.sources.revisable import RevisableTable
@@ -17,6 +18,8 @@ from cabledger.sources.tables import literal_rows, read_late_trips, read_trips
 from cabledger.sources.workspace import Outputs, checkpointed
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A file's packs go to Python a few at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def trip_archive(spark: SparkSession, path: str) -> RevisableTable:
@@ -27,31 +30,34 @@ def trip_archive(spark: SparkSession, path: str) -> RevisableTable:
 
 def start_archive(archive: RevisableTable, trips: DataFrame, late: DataFrame) -> None:
     """Fill the archive with ``trips`` and, in files of its own, each delivery of ``late``."""
-    rows = archive.with_part(never_corrected(trips).unionByName(late))
-    dealt = rows.withColumn("delivery", _delivery_name()).hint("rebalance", "part", "delivery")
-    archive.store(dealt, parts=None, subfolders=["delivery"])
+    # A task that fills many folders has to sort its rows. Dealt apart, only the few delivered ones are sorted.
+    originals, deliveries = (
+        archive.with_part(rows).withColumn("delivery", _delivery_name()).hint("rebalance", "part", "delivery")
+        for rows in (never_corrected(trips), late)
+    )
+    archive.store(originals.union(deliveries), parts=None, subfolders=["delivery"], sort=False)
 
 
 def compact_archive(archive: RevisableTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each month as files of about ``target_bytes`` that hold consecutive ranges of pickups.
 
-    A month of up to one and a half times that size becomes one file. One range sort serves all larger
-    ones; it tells rows of one pickup apart by their place in the old files, so even a mass of copies
-    is divided. The new files count only once they are all written.
+    A month of up to one and a half times that size becomes one file. One range sort serves all months;
+    it tells rows of one pickup apart by their place in the old files, so even a mass of copies is divided.
+    A task holds at most one file, and that compressed. The new files count only once they are all written.
     """
     stored = archive.read()
     if stored.isEmpty():
         return
     files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
     # Small files are mostly overhead, so the fullest one tells what a row will take.
-    months = files.groupBy(_part_of_file()).agg(F.expr("sum(count) * max_by(file_size / count, count)")).collect()
-    large = {part: size for part, size in months if size > 1.5 * target_bytes}
-    dealt = archive.with_part(archive.read(dict(months).keys() - large)).repartition("part")
-    if large:
-        placed = archive.read(large).withColumns({"part": archive.part, "place": F.xxhash64("_metadata")})
-        ranged = placed.repartitionByRange(math.ceil(sum(large.values()) / target_bytes), "part", PICKUP, "place")
-        dealt = dealt.union(ranged.drop("place"))
-    archive.store(dealt, parts=None, order=[PICKUP])
+    month_bytes = F.expr("sum(count) * max_by(file_size / count, count)")
+    months = {
+        part: GroupSize(rows, math.ceil(size / target_bytes) if size > 1.5 * target_bytes else 1)
+        for part, rows, size in files.groupBy(_part_of_file()).agg(F.sum("count"), month_bytes).collect()
+    }
+    placed = stored.withColumns({"part": archive.part, "place": F.xxhash64("_metadata")})
+    with settings_applied(archive.spark, _SMALL_BATCHES):
+        archive.store(ordered_ranges(placed, "part", PICKUP, "place", months), parts=None, sort=False)
     archive.remove_superseded()
 
 

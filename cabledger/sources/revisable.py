@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabledger.session import many_folders
+from cabledger.session import many_folders, settings_applied
 from cabledger.sources import filesystem
 from cabledger.sources.tables import literal_rows
 
 _LOG = "_revisions"
+# Spark sorts a task's rows by folder unless the task may keep a file open in each.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class RevisableTable:
@@ -43,16 +45,18 @@ class RevisableTable:
         self.store(self.with_part(rows).hint("rebalance", "part"), parts)
 
     def store(
-        self, dealt: DataFrame, parts: Collection[int] | None, subfolders: Sequence[str] = (), order: Sequence[str] = ()
+        self, dealt: DataFrame, parts: Collection[int] | None, subfolders: Sequence[str] = (), sort: bool = True
     ) -> None:
         """``revise`` for rows ``with_part`` that the caller has dealt to tasks.
 
-        The columns ``subfolders`` divide a part further, and each file is sorted by ``order``.
+        The columns ``subfolders`` divide a part further. Without ``sort``, a task that fills only
+        a few folders writes its rows in the order in which they come, and holds none back.
         """
         revision, levels = max(self._marked("begun"), default=-1) + 1, ["part", "revision", *subfolders]
         self._mark(revision, "begun")
-        arranged = dealt.withColumn("revision", F.lit(revision)).sortWithinPartitions(*levels, *order)
-        with many_folders(self.spark):
+        numbered = dealt.withColumn("revision", F.lit(revision))
+        arranged = numbered.sortWithinPartitions(*levels) if sort else numbered
+        with many_folders(self.spark), settings_applied(self.spark, {} if sort else _UNSORTED_WRITE):
             arranged.write.mode("append").partitionBy(levels).parquet(self.path)
         stored = self._stored(parts)
         # A part that is left without rows still needs its folder, to hide the older ones.

@@ -4,7 +4,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from cabledger.operators import ordering
 from cabledger.operators.upsert import never_corrected
 from cabledger.plans.loading.compaction import compact_archive, start_archive, trip_archive, trip_archive_compaction
 from cabledger.sources.layouts import LATE_TRIP_SCHEMA, PICKUP, ZONE
@@ -38,6 +40,24 @@ def test_files_are_ordered_and_of_about_the_target_size_despite_a_hot_pickup(spa
     assert [pickup for file in files for pickup in pq.read_table(file)[PICKUP].to_pylist()] == sorted(pickups)
 
 
+def test_a_month_becomes_one_ordered_file_though_no_task_sorts_it_whole(spark, outputs, monkeypatch):
+    pickups = [datetime(2024, 1, 1) + timedelta(seconds=number * 7919 % 6000) for number in range(6000)]
+    trips, archive = frame(spark, map(trip, pickups)), trip_archive(spark, outputs.revisable("archive"))
+    sort, sorted_rows = type(trips).sortWithinPartitions, []
+
+    def counting_sort(rows, *order):
+        sorted_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(trips), "sortWithinPartitions", counting_sort)
+    monkeypatch.setattr(ordering, "_ROWS_PER_SORT", 250)
+    start_archive(archive, trips, frame(spark, [], LATE_TRIP_SCHEMA))
+    compact_archive(archive)
+    assert max(sorted_rows) < 500
+    [file] = Path(archive.path).rglob("*.parquet")
+    assert pq.read_table(file)[PICKUP].to_pylist() == sorted(pickups)
+
+
 def test_a_stopped_or_repeated_compaction_loses_and_doubles_nothing(
     spark, rough_base, tmp_path, stopped_before_completion
 ):
