shared_ride_potential: copy rides to blocks after the shuffle

Symptom: 36 MB of trips (1.2 M rows) caused 504 MB of shuffle, 14 times the input.
Evidence: Lone rides were copied to every block in reach before the join's shuffle, 8.1 M rows and 328 MB; the cell count and the join's other side shuffled all rides again, 66 and 56 MB.
Fix: Shuffle the rides once by 40-minute period, over as many tasks as they need, and count cells and search blocks inside each task. A period too large for one task is still dealt out by cell and block.
Effect: at 1 GB of input CPU 727 -> 508 s, shuffle 6.86 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4624 -> 1892 s, shuffle 36.31 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 721 -> 530 s, shuffle 6.79 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import epoch_seconds
 from cabledger.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km
 from cabledger.operators.frames import stack
-from cabledger.operators.joins import join_side
+from cabledger.operators.joins import join_side, with_strategy
 from cabledger.operators.trips import measurable_trips
 from cabledger.settings import CITY, BoundingBox
 from cabledger.sources.layouts import COORD, COORDINATES, DROPOFF, PICKUP
@@ -23,6 +24,8 @@ _RIDE = ("began", "ended", *COORDINATES, "pickup_hour")
 _REACHES_PER_BLOCK = 4
 # Covers rounding, and the curvature that a flat grid ignores.
 _MARGIN = 1.01
+# A task sorts five copies of a ride on average, so this many come to about 25 MB. A period with more is busy.
+_RIDES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,16 @@ class Partnership:
         shrink = math.cos(math.radians(latitude))
         return dict(zip(COORDINATES, (pickup, pickup / shrink, dropoff, dropoff / shrink)))
 
+    def longest_reaches(self, box: BoundingBox) -> dict[str, float]:
+        """Along each coordinate and in time, a distance that no two partners in ``box`` exceed."""
+        reaches = self.reaches(max(abs(box.south), abs(box.north)))
+        return {axis: reach * _MARGIN for axis, reach in reaches.items()} | {"began": self.seconds + 1}
+
+    def cell_sides(self, box: BoundingBox) -> dict[str, float]:
+        """The sides of a cell so small that, anywhere in ``box``, any two rides in it are partners."""
+        reaches = self.reaches(min(max(box.south, 0), box.north))
+        return {axis: reach / math.sqrt(2) / _MARGIN for axis, reach in reaches.items()} | {"began": self.seconds + 1}
+
 
 def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box: BoundingBox = CITY) -> DataFrame:
     """Per pickup cell and hour: the distinct rides, and those that have a partner.
@@ -47,19 +60,26 @@ def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box:
     into cells so small that any two rides in one are partners, which settles every crowd by a count.
     Only rides alone in their cell search the blocks around them. A block has a fixed number of
     cells, so a ride meets a bounded number of searchers however dense the trips become.
+
+    A period is the span of time that a block covers. The rides in reach of an ordinary period go to one
+    task, and are cut into cells and blocks only there. Those of a busy one are dealt out by cell and by block.
     """
     seconds = {"began": epoch_seconds(PICKUP), "ended": epoch_seconds(DROPOFF)}
     timed = measurable_trips(trips, box=box).withColumns(seconds)
     rides = checkpointed(timed.select(*_RIDE).distinct())
-    nearest_to_equator, nearest_to_pole = min(max(box.south, 0), box.north), max(abs(box.south), abs(box.north))
-    sides = {axis: reach / math.sqrt(2) / _MARGIN for axis, reach in limits.reaches(nearest_to_equator).items()}
-    cell = (F.floor(F.col(axis) / side) for axis, side in (sides | {"began": limits.seconds + 1}).items())
-    cells = rides.groupBy(*cell).agg(F.count("*").alias("rides"), *(F.first(name).alias(name) for name in _RIDE))
-    alone = checkpointed(cells.where("rides = 1").select(*_RIDE))
-    partnered = _with_partner(alone, rides, limits, nearest_to_pole)
-
-    # Every ride counts as shareable, those alone in their cell are taken off, and those that found a partner put back.
-    tallies = ((rides, 1, 1), (alone, 0, -1), (partnered, 0, 1))
+    reach = limits.longest_reaches(box)["began"]
+    own_period, periods_around = _own_block("began", reach), _blocks_around("began", reach)
+    by_period = rides.withColumn("period", F.explode(periods_around))
+    busy, tasks = _busy_periods_and_tasks(by_period)
+
+    # Every ride counts as shareable, and those without a partner are taken off.
+    unpartnered = _without_partner(by_period.where(~F.col("period").isin(busy)), tasks, limits, box)
+    tallies = [(rides, 1, 1), (unpartnered, 0, -1)]
+    if busy:
+        # Here all that are alone in their cell are taken off, and those that find a partner put back.
+        alone = checkpointed(_alone_in_cell(rides.where(own_period.isin(busy)), limits, box))
+        nearby = rides.where(F.exists(periods_around, lambda period: period.isin(busy)))
+        tallies += [(alone, 0, -1), (_with_partner(alone, nearby, limits, box), 0, 1)]
     counted = stack(
         rows.selectExpr("*", f"{ride} AS ride", f"{shareable} AS shareable") for rows, ride, shareable in tallies
     )
@@ -71,19 +91,74 @@ def shareable_rides(trips: DataFrame, limits: Partnership = Partnership(), box:
     )
 
 
-def _with_partner(searchers: DataFrame, rides: DataFrame, limits: Partnership, latitude: float) -> DataFrame:
-    """Those of ``searchers`` that have a partner among ``rides``."""
-    reaches = {axis: reach * _MARGIN for axis, reach in limits.reaches(latitude).items()}
-    reaches["began"] = limits.seconds + 1
-    others = rides.toDF(*(f"other_{name}" for name in _RIDE))
+def _busy_periods_and_tasks(by_period: DataFrame) -> tuple[list[int], int]:
+    """The periods with more rides in reach than one task should hold, and the number of tasks that the others need."""
+    sizes = by_period.groupBy("period").agg(F.count("*").alias("rides"))
+    is_busy = F.col("rides") > _RIDES_PER_TASK
+    busy, ordinary_rides = sizes.agg(
+        F.collect_list(F.when(is_busy, F.col("period"))), F.zeroifnull(F.sum(F.when(~is_busy, F.col("rides"))))
+    ).first()
+    configured = int(by_period.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return busy, max(configured, math.ceil(ordinary_rides / _RIDES_PER_TASK))
+
+
+def _without_partner(by_period: DataFrame, tasks: int, limits: Partnership, box: BoundingBox) -> DataFrame:
+    """Of the rides in reach of each ``period``, those that began in it and have no partner.
+
+    One shuffle serves the count per cell and both sides of the search.
+    """
+    reaches = limits.longest_reaches(box)
+    is_own = F.col("period") == _own_block("began", reaches.pop("began"))
+    # Taking turns spreads the rush hours more evenly than a hash. Were the number nullable,
+    # Spark would filter one side of the join for nulls, and so shuffle each side separately.
+    task = F.zeroifnull(F.pmod("period", F.lit(tasks))).cast("int")
+    dealt = by_period.withColumn("task", task).repartitionById(tasks, "task")
+
+    own_block = F.xxhash64("period", *(_own_block(axis, reach) for axis, reach in reaches.items()))
+    in_cell = F.count("*").over(Window.partitionBy("block", "task", *_cell(limits, box)))
+    placed = dealt.withColumn("block", own_block).withColumn("rides", in_cell)
+    searchers = placed.where(is_own & (F.col("rides") == 1))
+    others = _in_blocks_around(dealt, reaches, ["period"])
+    others = with_strategy(others.toDF(*(f"other_{name}" for name in others.columns)), "merge")
+    meet = F.expr("block = other_block AND task = other_task")
+    return searchers.join(others, meet & _are_partners(limits), "left_anti").select(*_RIDE)
+
+
+def _alone_in_cell(rides: DataFrame, limits: Partnership, box: BoundingBox) -> DataFrame:
+    """Those of ``rides`` whose cell holds no other. Unlike a window, an aggregate brings no crowd to one task."""
+    any_ride = (F.first(name).alias(name) for name in _RIDE)
+    cells = rides.groupBy(*_cell(limits, box)).agg(F.count("*").alias("rides"), *any_ride)
+    return cells.where("rides = 1").select(*_RIDE)
+
+
+def _with_partner(searchers: DataFrame, rides: DataFrame, limits: Partnership, box: BoundingBox) -> DataFrame:
+    """Those of ``searchers`` that have a partner among ``rides``, however many share a period or a block."""
+    reaches = limits.longest_reaches(box)
+    own_block = F.xxhash64(*(_own_block(axis, reach) for axis, reach in reaches.items()))
+    others = rides.select(*(F.col(name).alias(f"other_{name}") for name in _RIDE), own_block.alias("block"))
+    met = join_side(others, _in_blocks_around(searchers, reaches), ["block"])
+    return met.where(_are_partners(limits)).select(*_RIDE).distinct()
+
+
+def _in_blocks_around(rides: DataFrame, reaches: dict[str, float], within: Sequence[str] = ()) -> DataFrame:
+    """A copy of each ride for every ``block`` in its reach. The columns ``within`` also tell blocks apart."""
     for axis, reach in reaches.items():
-        width = reach * _REACHES_PER_BLOCK
-        around = F.sequence(F.floor((F.col(axis) - reach) / width), F.floor((F.col(axis) + reach) / width))
-        searchers = searchers.withColumn(f"{axis}_block", F.explode(around))
-        others = others.withColumn(f"{axis}_block", F.floor(F.col(f"other_{axis}") / width))
+        rides = rides.withColumn(f"{axis}_block", F.explode(_blocks_around(axis, reach)))
     blocks = [f"{axis}_block" for axis in reaches]
-    others, searchers = (rows.withColumn("block", F.xxhash64(*blocks)).drop(*blocks) for rows in (others, searchers))
-    return join_side(others, searchers, ["block"]).where(_are_partners(limits)).select(*_RIDE).distinct()
+    return rides.withColumn("block", F.xxhash64(*within, *blocks)).drop(*blocks)
+
+
+def _cell(limits: Partnership, box: BoundingBox) -> list[Column]:
+    return [F.floor(F.col(axis) / side) for axis, side in limits.cell_sides(box).items()]
+
+
+def _own_block(axis: str, reach: float) -> Column:
+    return F.floor(F.col(axis) / (reach * _REACHES_PER_BLOCK))
+
+
+def _blocks_around(axis: str, reach: float) -> Column:
+    width = reach * _REACHES_PER_BLOCK
+    return F.sequence(F.floor((F.col(axis) - reach) / width), F.floor((F.col(axis) + reach) / width))
 
 
 def _are_partners(limits: Partnership) -> Column:

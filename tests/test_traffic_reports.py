@@ -1,14 +1,16 @@
 """Traffic reports against rows worked out by hand. An ordinary trip leads from cell (4075, -7399) to (4077, -7398)."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from cabledger.crosscheck import crosscheck_sql
+from cabledger.plans.traffic import pooling
 from cabledger.plans.traffic.pooling import shared_ride_potential
 from cabledger.sources.layouts import COORDINATES
-from tests.compare import assert_same_rows, duckdb_result
+from tests.compare import assert_same_rows, duckdb_result, plan_of
 from tests.samples import trip, write_input_base
 
 
@@ -66,3 +68,50 @@ def test_pooling_in_a_crowd_that_thins_out_equals_comparing_all_pairs(spark, tmp
     ]
     base = write_input_base(tmp_path, coord_trips=trips)
     assert_same_rows(shared_ride_potential(spark, base), duckdb_result(crosscheck_sql("shared_ride_potential"), base))
+
+
+@pytest.mark.parametrize("rides_per_task", [1, 400])
+def test_partners_meet_across_busy_and_ordinary_periods(spark, tmp_path, monkeypatch, no_broadcast, rides_per_task):
+    monkeypatch.setattr(pooling, "_RIDES_PER_TASK", rides_per_task)
+    dice, usual = random.Random(6), trip()
+    trips = [
+        trip(
+            datetime(1970, 1, 1) + timedelta(seconds=dice.gauss(0, 3000)),
+            **{name: dice.gauss(usual[name], 0.008) for name in COORDINATES},
+        )
+        for _ in range(1500)
+    ]
+    base = write_input_base(tmp_path, coord_trips=trips)
+    assert_same_rows(shared_ride_potential(spark, base), duckdb_result(crosscheck_sql("shared_ride_potential"), base))
+
+
+@pytest.mark.parametrize("rides_per_task", [1, 100])
+def test_nulls_and_copies_make_no_partners(report, monkeypatch, rides_per_task):
+    monkeypatch.setattr(pooling, "_RIDES_PER_TASK", rides_per_task)
+    alone = [trip(), trip(), trip(total_amount=-14.0), trip(None), trip(minutes=11, dropoff_latitude=None)]
+    pair = [trip("2024-01-12 09:00"), trip("2024-01-12 09:00", minutes=11)]
+    assert report("shared_ride_potential", coord_trips=alone + pair * 2) == [
+        (4075, -7399, 6, 1, 0, 0.0), (4075, -7399, 9, 2, 2, 1.0)
+    ]
+
+
+def test_rides_are_shuffled_once_for_the_search_and_before_they_are_copied_to_blocks(spark, rough_base, no_broadcast):
+    shares = shared_ride_potential(spark, rough_base)
+    shares.collect()
+    plan = plan_of(shares)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not [columns for columns in shuffled if "block" in columns]
+    assert "ReusedExchange" in plan
+
+
+def test_a_crowd_at_the_edge_of_a_period_reaches_the_task_of_neither_side(report, monkeypatch):
+    search, dealt = pooling._without_partner, []
+    monkeypatch.setattr(pooling, "_without_partner", lambda rides, *rest: dealt.append(rides) or search(rides, *rest))
+    monkeypatch.setattr(pooling, "_RIDES_PER_TASK", 20)
+    # One period ends, and the next begins, with the first second of 1970.
+    crowd = [trip("1970-01-01 00:00", minutes=minutes) for minutes in range(1, 31)]
+    trips = [*crowd, trip("1969-12-31 23:55"), trip()]
+    assert report("shared_ride_potential", coord_trips=trips) == [
+        (4075, -7399, 0, 30, 30, 1.0), (4075, -7399, 6, 1, 0, 0.0), (4075, -7399, 23, 1, 1, 1.0)
+    ]
+    assert {ride.pickup_hour for ride in dealt[0].collect()} == {6}
